@@ -13,7 +13,15 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from heatledger.jobs import database, indicators, on_request, result_tables, settings, telemetry
+from heatledger.jobs import (
+    database,
+    housekeeping,
+    indicators,
+    on_request,
+    result_tables,
+    settings,
+    telemetry,
+)
 from heatledger.plans.catalogue import QUERIES
 from heatledger.session import build_session
 from heatledger.streaming import devices, meters, rooms
@@ -40,6 +48,7 @@ JOBS = (
     settings.load_settings,
     settings.import_params,
     settings.update_params,
+    housekeeping.compact_table,
 )
 
 STREAMS = (
@@ -80,12 +89,13 @@ def _add_commands(
     commands = group.add_subparsers(required=True, metavar="NAME")
     for function in functions:
         text = inspect.getdoc(function).replace("`", "")
-        command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0]
+        command = commands.add_parser(function.__name__, help=summary, description=text)
         command.set_defaults(function=function)
         for name, parameter in inspect.signature(function).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--save", metavar="FOLDER", help="write the result as new Parquet files")
+        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, help="print the first result rows")
     return list(commands.choices.values())
 

@@ -52,6 +52,11 @@ def instant(moment: date | datetime) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds, the unit of Spark's timestamps."""
+    return length // timedelta(microseconds=1)
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first of the month of ``day``, or of a month that many later."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -29,7 +29,7 @@ from heatledger.schemas import (
     MONTHLY_INDICATORS,
     SILO_AUTONOMY,
 )
-from heatledger.session import checkpointed
+from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.documents import DOCUMENT_COLUMNS, export_split_json
 from heatledger.sources.inputs import read_checked_params, read_month_profiles, scan_telemetry
 from heatledger.sources.kpi_tables import (
@@ -182,19 +182,31 @@ def publish_portfolio(
         kpi_ids = [kpi_id for kpi_id in MONTHLY_INDICATORS if kpi_id in indicators]
         return checkpointed(monthly_indicators(readings, settings, weights, as_of, kpi_ids))
 
+    def publish(kpi_id: str) -> None:
+        if kpi_id == SILO_AUTONOMY:
+            _publish(kpi_id, silo_rows(readings, settings), settings, building_target)
+        elif kpi_id == DISCOMFORT_HOURS:
+            rows = kpi_discomfort_hours(readings, settings, start, end)
+            _publish(kpi_id, rows, settings, dwelling_target)
+        else:
+            _publish_and_export(kpi_id, monthly_rows(), settings, building_target, exports)
+
     failures = {}
-    for kpi_id in indicators:
-        try:
-            if kpi_id == SILO_AUTONOMY:
-                _publish(kpi_id, silo_rows(readings, settings), settings, building_target)
-            elif kpi_id == DISCOMFORT_HOURS:
-                rows = kpi_discomfort_hours(readings, settings, start, end)
-                _publish(kpi_id, rows, settings, dwelling_target)
-            else:
-                _publish_and_export(kpi_id, monthly_rows(), settings, building_target, exports)
-        except Exception as error:
-            log.exception("%s failed", kpi_id)
-            failures[kpi_id] = error
+
+    def publish_in_turn(*kpi_ids: str) -> None:
+        for kpi_id in sorted(set(kpi_ids) & set(indicators)):
+            try:
+                publish(kpi_id)
+            except Exception as error:
+                log.exception("%s failed", kpi_id)
+                failures[kpi_id] = error
+
+    # Each table has one writer.
+    side_by_side(
+        spark,
+        lambda: publish_in_turn(SILO_AUTONOMY, *MONTHLY_INDICATORS),
+        lambda: publish_in_turn(DISCOMFORT_HOURS),
+    )
     if failures:
         raise ExceptionGroup(f"Failed indicators: {', '.join(failures)}", list(failures.values()))
 

@@ -1,11 +1,13 @@
 """Looking after the result tables: taking them over, exporting and repairing them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators.audits import POINT_KEYS, repair_report, stored_points
 from heatledger.schemas import KPI_EDI, SLICE
-from heatledger.session import checkpointed
+from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.documents import DOCUMENT_COLUMNS, export_split_json, read_split_json
 from heatledger.sources.files import Folder
 from heatledger.sources.inputs import read_table
@@ -51,11 +53,14 @@ def repair_results(spark: SparkSession, *, kpi_edi: str, kpi_viv: str, output: s
         name: read_table(spark, location, RESULT_LAYOUTS[name].schema)
         for name, location in (("kpi_edi", kpi_edi), ("kpi_viv", kpi_viv))
     }
-    reports = []
-    for name, stored in tables.items():
+
+    def repair(name: str, stored: DataFrame) -> DataFrame:
         points = checkpointed(stored_points(stored, name))
         conflicts = stored.join(points.where("NOT consistent"), list(POINT_KEYS[name]), "left_semi")
         store(conflicts, f"{output}/quarantine/{name}", RESULT_LAYOUTS[name])
         store(points.where("consistent"), f"{output}/{name}", RESULT_LAYOUTS[name])
-        reports.append(repair_report(points, name))
-    return DataFrame.unionByName(*reports)
+        return repair_report(points, name)
+
+    repairs = (partial(repair, name, stored) for name, stored in tables.items())
+    buildings, dwellings = side_by_side(spark, *repairs)
+    return buildings.unionByName(dwellings)

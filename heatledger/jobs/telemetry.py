@@ -12,7 +12,7 @@ from heatledger.operators.counters import daily_extremes, merged_extremes, use_f
 from heatledger.operators.filters import filter_half_open
 from heatledger.operators.validation import PLAUSIBLE_RANGES, judge_readings, verdict_report
 from heatledger.schemas import DEVICE, INT, LONG, MEASURES, STRING, TELEMETRY, extended
-from heatledger.session import checkpointed
+from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.gateway import parse_gateway_messages
 from heatledger.sources.inputs import read_checked_params, read_table, scan_telemetry
 from heatledger.sources.tables import Layout, VersionedTable, conform, store
@@ -101,8 +101,11 @@ def split_telemetry(
     raw = read_table(spark, telemetry, TELEMETRY)
     limits = {**PLAUSIBLE_RANGES, **(ranges or {})}
     judged = judge_readings(raw, read_checked_params(spark, params), limits)
-    rejected = store(judged.where("verdict != 'ok'"), quarantine, _REJECTED_READINGS)
-    clean = store(judged.where("verdict = 'ok'"), target, TELEMETRY_LAYOUT)
+    clean, rejected = side_by_side(
+        spark,
+        lambda: store(judged.where("verdict = 'ok'"), target, TELEMETRY_LAYOUT),
+        lambda: store(judged.where("verdict != 'ok'"), quarantine, _REJECTED_READINGS),
+    )
     return verdict_report(rejected.unionByName(clean.withColumn("verdict", F.lit("ok"))))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.operators.counters import total_use
+from heatledger.operators.series import spread_buildings
 from heatledger.session import checkpointed
 
 _FEATURES = (
@@ -36,6 +37,7 @@ def _own_history(daily: DataFrame) -> DataFrame:
     return (
         total_use(daily, "actual_kwh")
         .where("actual_kwh IS NOT NULL")
+        .transform(spread_buildings)
         .selectExpr(
             "*",
             f"max(actual_kwh) {before(1)} AS yesterday_kwh",
@@ -79,7 +81,8 @@ def forecast_heat_use(daily: DataFrame, learn_before: date) -> DataFrame:
     if training.isEmpty():
         predicted = upcoming.withColumn("prediction", F.lit(0.0))
     else:
-        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(upcoming)
+        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+        predicted = model.transform(upcoming)
     return predicted.selectExpr(
         "edificio_id",
         "day",

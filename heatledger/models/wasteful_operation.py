@@ -17,21 +17,29 @@ from heatledger.functions.periods import utc_day
 from heatledger.operators.counters import daily_counter_use, total_use
 from heatledger.operators.filters import filter_entity_pattern
 from heatledger.operators.lookups import attach_building_params, attach_month_weight
+from heatledger.operators.series import spread_buildings
 from heatledger.operators.validation import PLAUSIBLE_RANGES
 from heatledger.schemas import DOUBLE, GAUGES, extended
 from heatledger.session import checkpointed
 
 # A day above this many times the building's heavy days is a counter reset, not heat.
 _RESET_FACTOR = 5
-# Fewer buildings than this say nothing about a day's weather.
+# Fewer buildings than this say nothing about a day.
 _MIN_PEERS = 5
 
 
+def _with_daily_figures(days: DataFrame, **figures: str) -> DataFrame:
+    """Add aggregates over all the buildings of each row's day; null where there are too few."""
+    per_day = days.groupBy("day").agg(*named(n_peers="count(*)", **figures))
+    # One row per calendar day.
+    return days.join(F.broadcast(per_day.where(f"n_peers >= {_MIN_PEERS}")), "day", "left")
+
+
 def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each building's days with plausible use, and what could explain that use.
 
-    ``season`` is the month's baseline against an average month. ``weather`` is how far the median
-    building ran above that on the day. ``indoor_temp`` is null without room sensors.
+    ``season`` is the month's baseline against an average month. ``weather`` is how hard the other
+    buildings ran on the day, against their own means. ``indoor_temp`` is null without sensors.
     """
     own = "OVER (PARTITION BY edificio_id)"
     days = checkpointed(
@@ -39,10 +47,7 @@ def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame)
         .where("use_kwh > 0")
         .selectExpr("edificio_id", "day", "use_kwh", f"percentile(use_kwh, 0.8) {own} AS heavy_kwh")
         .where(f"use_kwh <= {_RESET_FACTOR} * heavy_kwh")
-        .selectExpr("*", f"use_kwh / avg(use_kwh) {own} AS load", "trunc(day, 'month') AS month_start")
-    )
-    peers = days.groupBy("day").agg(
-        *named(peer_load=f"if(count(*) >= {_MIN_PEERS}, percentile_approx(load, 0.5), NULL)")
+        .selectExpr("*", f"use_kwh / avg(use_kwh) {own} AS load")
     )
     temperature = GAUGES["temp"]
     indoors = (
@@ -52,8 +57,8 @@ def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame)
         .agg(*named(indoor_temp=f"avg({temperature})"))
     )
     return (
-        # One row of peers per calendar day.
-        days.join(F.broadcast(peers), "day")
+        _with_daily_figures(days, total_load="sum(load)")
+        .withColumn("month_start", F.trunc("day", "month"))
         .transform(attach_month_weight, profiles, ["energy"])
         .join(indoors, ["edificio_id", "day"], "left")
         .selectExpr(
@@ -61,31 +66,45 @@ def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame)
             "day",
             "use_kwh",
             "coalesce(12 * energy_weight, 1) AS season",
-            "peer_load - season AS weather",
+            "coalesce((total_load - load) / (n_peers - 1), season) AS weather",
             "indoor_temp",
         )
     )
 
 
 def _habit_fitter(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def causes(days: pd.DataFrame) -> np.ndarray:
+        season, weather, indoors = days[["season", "weather", "indoor_temp"]].to_numpy(float).T
+        known = ~np.isnan(indoors)
+        indoors = np.where(known, indoors, indoors[known].mean() if known.any() else 0)
+        # Buildings start heating in different weather, so each range of it gets its own slope.
+        knots = np.quantile(weather, [0, 0.3, 0.4, 0.5, 0.7, 1])
+        raw = np.column_stack([season, indoors, weather[:, None].clip(knots[:-1], knots[1:])])
+        scores = (raw - raw.mean(axis=0)) / (raw.std(axis=0) + 1e-6)
+        return np.column_stack([np.ones(len(days)), scores])
+
+    def rising_fit(design: np.ndarray, use: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        # No cause lowers heat use. One that seems to is explaining waste away, and is dropped.
+        while True:
+            weighted = design.T * weights
+            gram = weighted @ design + 1e-3 * np.eye(len(weighted))
+            slopes = np.linalg.solve(gram, weighted @ use)
+            if (slopes[1:] >= 0).all():
+                return design @ slopes
+            design = np.delete(design, 1 + slopes[1:].argmin(), axis=1)
+
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         if len(days) < min_days:
             return days.assign(expected_kwh=None, scatter=None)
-        causes = days[["season", "weather", "indoor_temp"]].astype(float)
-        scores = ((causes - causes.mean()) / (causes.std() + 1e-6)).fillna(0).to_numpy()
-        design = np.column_stack([np.ones(len(days)), scores])
         typical_kwh = days["use_kwh"].median()
-        use = days["use_kwh"].to_numpy() / typical_kwh
-        ridge = np.diag([0, 1e-3, 1e-3, 1e-3])
+        design, use = causes(days), days["use_kwh"].to_numpy() / typical_kwh
         weights = 1 / np.maximum(use, 1) ** 2
-        # Reweighting by relative error lets wasteful days drop out of what counts as normal.
+        # Tukey's biweight of the relative error drops wasteful days from what counts as normal.
         for _ in range(10):
-            weighted = design.T * weights
-            coefficients = np.linalg.solve(weighted @ design + ridge, weighted @ use)
-            expected = np.maximum(design @ coefficients, np.quantile(use, 0.1))
+            expected = np.maximum(rising_fit(design, use, weights), np.quantile(use, 0.1) / 2)
             error = use / expected - 1
             scatter = max(1.4826 * np.median(np.abs(error)), 0.01)
-            weights = 1 / (expected**2 * (1 + (error / (2 * scatter)) ** 2))
+            weights = (np.maximum(1 - (error / (4.685 * scatter)) ** 2, 0) / expected) ** 2
         return days.assign(expected_kwh=expected * typical_kwh, scatter=scatter)
 
     return fit
@@ -97,7 +116,8 @@ def with_expected_use(days: DataFrame, min_days: int = 60) -> DataFrame:
     Both are null for a building with fewer than ``min_days`` days to learn from.
     """
     schema = extended(days.schema, expected_kwh=DOUBLE, scatter=DOUBLE)
-    return days.groupBy("edificio_id").applyInPandas(_habit_fitter(min_days), schema)
+    buildings = spread_buildings(days).groupBy("edificio_id")
+    return buildings.applyInPandas(_habit_fitter(min_days), schema)
 
 
 def wasteful_spells(
@@ -110,14 +130,16 @@ def wasteful_spells(
 ) -> DataFrame:
     """One row per lasting spell of wasteful days, with the heat and money lost on them.
 
-    A day is wasteful if its use exceeds the expected by the share ``min_excess`` and by twice the
-    building's scatter. A spell has at least ``min_days`` of them, with no longer pause between
-    two than ``max_pause_days``.
+    A day is wasteful if its use exceeds the expected by the share ``min_excess``, by twice the
+    building's scatter, and by twice the error within which most buildings stayed that day. A spell
+    has at least ``min_days`` such days, with no longer pause between two than ``max_pause_days``.
     """
+    fitted = with_expected_use(explained_days(readings, params, profiles))
     in_order = "OVER (PARTITION BY edificio_id ORDER BY day)"
     return (
-        with_expected_use(explained_days(readings, params, profiles))
-        .where(f"use_kwh > expected_kwh * (1 + greatest({float(min_excess)}D, 2 * scatter))")
+        checkpointed(fitted.selectExpr("*", "use_kwh / expected_kwh - 1 AS excess"))
+        .transform(_with_daily_figures, usual_error="percentile_approx(abs(excess), 0.7)")
+        .where(f"excess > greatest({float(min_excess)}D, 2 * scatter, 2 * usual_error)")
         .selectExpr("*", f"datediff(day, lag(day) {in_order}) - 1 AS pause_days")
         .selectExpr("*", f"count_if(pause_days > {max_pause_days:d}) {in_order} AS spell")
         .groupBy("edificio_id", "spell")

@@ -97,7 +97,7 @@ def judge_hours(means: DataFrame, params: DataFrame, zone: str | None = None) ->
     settings = (*COMFORT_LIMITS, *SEASON_LIMITS)
     return (
         means.withColumn("day", day)
-        .transform(attach_building_params, params, *settings, spread_by=["v", "day"])
+        .transform(attach_building_params, params, *settings, skewed=True)
         .transform(label_season)
         .transform(flag_discomfort)
     )

@@ -141,10 +141,16 @@ def savings_versus_cold_hours(hours: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def daily_dwelling_temperatures(readings: DataFrame) -> DataFrame:
-    """``dwelling_temp``: the exact median temperature per dwelling and day, over all sensors."""
-    days = extract_dwelling(filter_entity_pattern(readings)).withColumn("day", utc_day("time_index"))
-    medians = exact_median(days, [*DWELLING, "day"], GAUGES["temp"])
-    return medians.selectExpr(*DWELLING, "day", "median AS dwelling_temp")
+    """``dwelling_temp``: the exact median temperature per dwelling and day, over all sensors.
+
+    Spark's median counts each distinct value, of which one home has few in one day.
+    """
+    return (
+        extract_dwelling(filter_entity_pattern(readings))
+        .groupBy(*DWELLING, utc_day("time_index").alias("day"))
+        .agg(*named(dwelling_temp=f"median({GAUGES['temp']})"))
+        .where("dwelling_temp IS NOT NULL")
+    )
 
 
 def peer_deviation(temperatures: DataFrame) -> DataFrame:

@@ -2,22 +2,18 @@
 
 The indicators take a period's use as its largest minus its smallest value. That rule needs no
 ordering and ignores repeated readings, but it misses what was used between two periods and turns
-a counter reset into a huge figure. The step-based operators at the end have neither fault.
+a counter reset into a huge figure. `heatledger.operators.counter_steps` has neither fault.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import named, stacked
 from heatledger.functions.numbers import percent_of
 from heatledger.functions.periods import utc_day, utc_day_sql
-from heatledger.operators.filters import filter_meters
-from heatledger.operators.series import cumulative_use, with_neighbours
-from heatledger.schemas import BIOMASS, COUNTERS, DEVICE, GAS
-
-COUNTER = ("edificio_id", "counter")
-
-_MICROS_PER_DAY = 86_400_000_000
+from heatledger.operators.filters import heat_meters
+from heatledger.operators.lookups import fits_broadcast
+from heatledger.operators.series import cumulative_use
+from heatledger.schemas import COUNTERS, DEVICE
 
 
 def counter_extremes() -> list[Column]:
@@ -50,10 +46,19 @@ def total_use(df: DataFrame, name: str = "use_kwh") -> DataFrame:
 
 
 def _meter_extremes(
-    readings: DataFrame, params: DataFrame, period: Column, count: Column
+    readings: DataFrame, params: DataFrame, period: Column, *counts: Column
 ) -> DataFrame:
-    per_device = readings.groupBy(*DEVICE, period).agg(count, *counter_extremes())
-    return filter_meters(per_device, params).drop("entity_id")
+    """``counts`` and `counter_extremes` of each building's own heat meter, per ``period``.
+
+    Raw readings are never shuffled. If the list of meters fits a broadcast, other devices are
+    dropped in the scan; otherwise all devices are aggregated, and the meters picked afterwards.
+    """
+    meters, aggregates = heat_meters(params), [*counts, *counter_extremes()]
+    if fits_broadcast(meters):
+        own = readings.join(F.broadcast(meters), list(DEVICE), "left_semi")
+        return own.groupBy("edificio_id", period).agg(*aggregates)
+    per_device = readings.groupBy(*DEVICE, period).agg(*aggregates)
+    return per_device.join(meters, list(DEVICE), "left_semi").drop("entity_id")
 
 
 def daily_extremes(readings: DataFrame, params: DataFrame) -> DataFrame:
@@ -90,87 +95,3 @@ def with_biomass_share(use: DataFrame) -> DataFrame:
     """Add ``total_kwh`` and ``biomass_pct``, the part of it that biomass covered."""
     share = percent_of("biomass_kwh", "total_kwh")
     return total_use(use, "total_kwh").withColumn("biomass_pct", share)
-
-
-def counter_steps(readings: DataFrame, params: DataFrame) -> DataFrame:
-    """One row per building, ``counter`` and instant with a value, beside its neighbours.
-
-    ``kwh`` is the largest value reported for the instant and ``lowest_kwh`` the smallest.
-    ``rise_kwh`` is the increase since the previous instant: 0 for a fall and for the first one.
-    """
-    per_instant = (
-        readings.where(f"{BIOMASS} IS NOT NULL OR {GAS} IS NOT NULL")
-        .groupBy(*DEVICE, "time_index")
-        .agg(*counter_extremes())
-    )
-    per_counter = stacked(
-        ("counter", "kwh", "lowest_kwh"),
-        {name: (f"{name}_max", f"{name}_min") for name in COUNTERS},
-    )
-    points = (
-        filter_meters(per_instant, params)
-        .select("edificio_id", "time_index", per_counter)
-        .where("kwh IS NOT NULL")
-    )
-    return with_neighbours(points, COUNTER, "kwh").withColumns(
-        {"day": utc_day("time_index"), "rise_kwh": F.expr("greatest(kwh - previous_kwh, 0)")}
-    )
-
-
-def reset_safe_daily_use(steps: DataFrame) -> DataFrame:
-    """Daily use as the sum of a counter's rises, with the number of falls that were skipped."""
-    return steps.groupBy(*COUNTER, "day").agg(
-        *named(use_kwh="sum(rise_kwh)", n_falls="count_if(kwh < previous_kwh)")
-    )
-
-
-def interpolated_daily_use(steps: DataFrame) -> DataFrame:
-    """Use on every calendar day of a counter's life, each rise spread evenly over its time."""
-    start, end = "unix_micros(previous_time)", "unix_micros(time_index)"
-    midnight = f"unix_date(day) * {_MICROS_PER_DAY}"
-    overlap = f"least({end}, {midnight} + {_MICROS_PER_DAY}) - greatest({start}, {midnight})"
-    spanned_days = F.sequence(utc_day("coalesce(previous_time, time_index)"), "reading_day")
-    return (
-        steps.withColumnRenamed("day", "reading_day")
-        .withColumn("day", F.explode(spanned_days))
-        .groupBy(*COUNTER, "day")
-        .agg(
-            *named(
-                use_kwh=f"coalesce(sum(rise_kwh * (({overlap}) / ({end} - {start}))), 0)",
-                has_reading="bool_or(day = reading_day)",
-            )
-        )
-    )
-
-
-def meter_resets(steps: DataFrame) -> DataFrame:
-    """Every fall of a counter, and whether it lasted.
-
-    It is a ``glitch`` if the next value is back at the old level, a ``reset`` if it is not, and
-    ``open`` while there is no next value.
-    """
-    return steps.where("kwh < previous_kwh").selectExpr(
-        *COUNTER,
-        "time_index",
-        "previous_time",
-        "previous_kwh",
-        "kwh AS value_kwh",
-        """CASE WHEN next_kwh IS NULL THEN 'open'
-                WHEN next_kwh >= previous_kwh THEN 'glitch'
-                ELSE 'reset' END AS kind""",
-    )
-
-
-def reconcile_monthly_use(steps: DataFrame) -> DataFrame:
-    """A month's use measured three ways: its range, its days' ranges, and the sum of rises."""
-    days = steps.groupBy(*COUNTER, "day").agg(
-        *named(low="min(lowest_kwh)", high="max(kwh)", rises="sum(rise_kwh)")
-    )
-    return days.groupBy(*COUNTER, *named(month_start="trunc(day, 'month')")).agg(
-        *named(
-            n_days="int(count(*))",
-            monthly_range_kwh="max(high) - min(low)",
-            daily_ranges_kwh="sum(high - low)",
-            rises_kwh="sum(rises)",
-        )
-    )

@@ -6,35 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named, stacked
-from heatledger.functions.periods import utc_hour
+from heatledger.functions.periods import micros, utc_day
 from heatledger.operators.comfort import extract_dwelling
 from heatledger.operators.filters import filter_entity_pattern
-from heatledger.operators.lookups import join_lookup
 from heatledger.operators.ranks import exact_median
-from heatledger.operators.series import constant_runs, with_neighbours
+from heatledger.operators.series import constant_runs, over_day
 from heatledger.schemas import DEVICE, DWELLING, GAUGES
 
 
-def reporting_intervals(readings: DataFrame) -> DataFrame:
-    """The ``micros`` from each distinct instant of a device, ``previous_time``, to its next."""
+def _intervals(points: DataFrame, previous_time: str) -> DataFrame:
     return (
-        with_neighbours(readings.select(*DEVICE, "time_index").distinct(), DEVICE)
-        .where("previous_time IS NOT NULL")
-        .selectExpr(
-            *DEVICE,
-            "previous_time",
-            "time_index",
-            "unix_micros(time_index) - unix_micros(previous_time) AS micros",
-        )
+        points.selectExpr(*DEVICE, "day", "time_index", f"{previous_time} AS previous_time")
+        .selectExpr("*", "unix_micros(time_index) - unix_micros(previous_time) AS micros")
+        .where("micros IS NOT NULL")
     )
 
 
-def reporting_gaps(intervals: DataFrame, factor: float = 3.0) -> DataFrame:
-    """The intervals longer than ``factor`` times the median interval of their own device."""
-    usual = exact_median(intervals, DEVICE, "micros")
+def reporting_gaps(readings: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Intervals between a device's distinct instants that exceed ``factor`` times its median one.
+
+    Intervals within a day come from ordering that day, and the others from the days' ends alone.
+    The median is handed to each day in turn, so a busy device's instants never meet in one task.
+    """
+    device_day = [*DEVICE, "day"]
+    instants = (
+        readings.select(*DEVICE, "time_index", utc_day("time_index").alias("day"))
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in device_day))
+        .distinct()
+    )
+    days = instants.groupBy(*device_day).agg(
+        *named(time_index="min(time_index)", last_time="max(time_index)")
+    )
+    day_before = "OVER (PARTITION BY edificio_id, entity_id ORDER BY day)"
+    within_days = _intervals(instants, f"lag(time_index) {over_day(DEVICE)}")
+    between_days = _intervals(days, f"lag(last_time) {day_before}")
+
+    paces = exact_median(within_days.unionByName(between_days), DEVICE, "micros").select(
+        *DEVICE, "median", (F.col("median") * factor).alias("tolerated")
+    )
+    long_days = (
+        days.join(paces, list(DEVICE))
+        .where("unix_micros(last_time) - unix_micros(time_index) > tolerated")
+        .drop("time_index", "last_time")
+    )
     return (
-        join_lookup(intervals, usual, DEVICE, spread_by=["time_index"])
-        .where(F.col("micros") > F.col("median") * factor)
+        # The window has left the instants partitioned and sorted just as a merge join needs them.
+        within_days.join(long_days.hint("merge"), device_day)
+        .unionByName(between_days.join(paces, list(DEVICE)))
+        .where("micros > tolerated")
         .selectExpr(
             *DEVICE,
             "previous_time AS gap_start",
@@ -57,12 +76,15 @@ def stuck_sensors(
         filter_entity_pattern(readings)
         .groupBy(*DEVICE, "time_index")
         .agg(*(F.expr(f"max({column}) AS {column}") for column in gauges))
-        .select(*DEVICE, "time_index", stacked(("gauge", "value"), gauges))
+        .withColumn("day", utc_day("time_index"))
+        # Shuffling before the gauges are stacked moves a third of the rows.
+        .repartition(*DEVICE, "day")
+        .select(*DEVICE, "time_index", "day", stacked(("gauge", "value"), gauges))
         .where("value IS NOT NULL")
     )
-    long_enough = F.expr(
-        f"""n_instants >= {min_instants:d} AND
-            unix_micros(last_time) - unix_micros(first_time) >= {min_length // timedelta.resolution}"""
+    long_enough = (
+        f"n_instants >= {min_instants:d} AND"
+        f" unix_micros(last_time) - unix_micros(first_time) >= {micros(min_length)}"
     )
     runs = constant_runs(points, [*DEVICE, "gauge"], long_enough)
     return runs.withColumnRenamed("value", "stuck_value")
@@ -71,21 +93,27 @@ def stuck_sensors(
 def dwelling_code_collisions(readings: DataFrame) -> DataFrame:
     """Dwelling codes that several sensors share, and how many hours they report together.
 
-    The only lists built are those of one code's distinct sensor ids, which the report shows.
+    A sensor's hours are kept as a bit mask per day. The only list built is that of a code's
+    distinct sensor ids, which the report shows.
     """
+    hour_bit = "shiftleft(1, int(pmod(unix_seconds(time_index), 86400) div 3600))"
+    earlier_sensors = """OVER (PARTITION BY edificio_id, v, day ORDER BY entity_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
-        extract_dwelling(filter_entity_pattern(readings))
-        .groupBy(*DWELLING, utc_hour("time_index").alias("hour_start"))
-        .agg(*named(sensors="collect_set(entity_id)"))
-        .selectExpr(*DWELLING, "posexplode(sensors) AS (place, entity_id)")
+        filter_entity_pattern(readings)
+        .groupBy(*DEVICE, utc_day("time_index").alias("day"))
+        .agg(*named(hours=f"bit_or({hour_bit})"))
+        .transform(extract_dwelling)
+        .selectExpr("*", f"hours & coalesce(bit_or(hours) {earlier_sensors}, 0) AS seen")
+        .selectExpr("*", f"seen & coalesce(bit_or(seen) {earlier_sensors}, 0) AS seen_twice")
         .groupBy(*DWELLING)
         .agg(
             *named(
                 n_sensors="bigint(size(collect_set(entity_id)))",
                 entity_ids="array_join(sort_array(collect_set(entity_id)), ',')",
-                sensor_hours="count(*)",
-                clock_hours="count_if(place = 0)",
-                shared_hours="count_if(place = 1)",
+                sensor_hours="sum(bit_count(hours))",
+                clock_hours="sum(bit_count(hours & ~seen))",
+                shared_hours="sum(bit_count(seen & ~seen_twice))",
             )
         )
         .where("n_sensors >= 2")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from heatledger.defaults import SENSOR_PATTERN
 from heatledger.functions.periods import instant, month_start, trailing_year
 from heatledger.operators.lookups import attach_building_params, join_lookup
-from heatledger.schemas import DEVICE
 
 _PLAIN_SUFFIX = re.compile(r"\.\*([\w:-]+)")
 
@@ -24,22 +23,10 @@ def heat_meters(params: DataFrame) -> DataFrame:
     return params.selectExpr("edificio_id", "meter_entity AS entity_id")
 
 
-def filter_meters(df: DataFrame, params: DataFrame) -> DataFrame:
-    """Rows of each building's own heat meter.
-
-    Apply this after aggregating by device. Catalyst moves the semi join below the aggregate when
-    the settings are small enough to broadcast; otherwise only aggregated rows are shuffled.
-    """
-    return df.join(heat_meters(params), list(DEVICE), "left_semi")
-
-
 def filter_meter_readings(readings: DataFrame, params: DataFrame, *settings: str) -> DataFrame:
-    """`filter_meters` for raw readings, of which a single building may send a large share.
-
-    Any named ``settings`` are attached on the way.
-    """
+    """The readings of each building's own heat meter, with any named ``settings`` attached."""
     return (
-        attach_building_params(readings, params, "meter_entity", *settings, spread_by=["time_index"])
+        attach_building_params(readings, params, "meter_entity", *settings, skewed=True)
         .transform(filter_entity, F.col("meter_entity"))
         .drop("meter_entity")
     )
@@ -103,7 +90,8 @@ def narrow_to_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
     once and filters on them as literals, which lets the scan skip all other files and row groups.
     """
     last = "max(period_end)" if "period_end" in periods.columns else "timestamp(NULL)"
-    start, end = periods.selectExpr("unix_micros(min(period_start))", f"unix_micros({last})").first()
+    span = periods.selectExpr("unix_micros(min(period_start))", f"unix_micros({last})")
+    start, end = span.first()
     if start is None:
         return df.where("false")
     df = df.where(f"time_index >= timestamp_micros({start})")
@@ -118,7 +106,7 @@ def filter_own_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
     bounds = periods.select("edificio_id", "period_start", "period_end")
     return (
         narrow_to_periods(df, bounds)
-        .transform(join_lookup, bounds, ["edificio_id"], spread_by=["entity_id", "time_index"])
+        .transform(join_lookup, bounds)
         .where("time_index >= period_start AND time_index <= period_end")
         .drop("period_start", "period_end")
     )

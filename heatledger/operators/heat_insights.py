@@ -11,7 +11,7 @@ from heatledger.operators.counters import total_use
 from heatledger.operators.lookups import attach_building_params
 from heatledger.operators.ranks import median_of_ranks, value_ranks
 from heatledger.operators.savings import gas_emissions
-from heatledger.operators.series import label_runs
+from heatledger.operators.series import label_runs, spread_buildings
 
 
 def heat_intensity(use: DataFrame, params: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ def abnormal_days(
     return (
         total_use(daily)
         .where("use_kwh IS NOT NULL")
+        .transform(spread_buildings)
         .selectExpr(
             "edificio_id",
             "day",

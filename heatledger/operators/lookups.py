@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+SALTS = 64
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -14,39 +14,32 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a table with one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one building may own a large share, to one row per building.
 
     A lookup that fits the broadcast threshold is broadcast. A larger one is repeated once per
-    salt, and the rows of each key are dealt over the salts by a hash of ``spread_by``. As the
-    join's partitioning then serves no later step, adaptive execution is free to split any
-    partition that is still too large. ``how`` is ``inner`` or one of the left joins.
+    salt, and each partition of ``rows`` takes one salt. Unlike a hash of the row, that also splits
+    a mass of identical rows; unlike a random salt, it is the same when a task is run again. The
+    join's partitioning then serves no later step, which leaves adaptive execution free to split
+    it further. ``how`` is 'inner' or 'left'.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        return rows.join(F.broadcast(lookup), "edificio_id", how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, ["edificio_id", "_salt"], how).drop("_salt")
 
 
 def attach_building_params(
-    df: DataFrame, params: DataFrame, *settings: str, spread_by: Sequence[str] = ()
+    df: DataFrame, params: DataFrame, *settings: str, skewed: bool = False
 ) -> DataFrame:
     """Add the named settings of each row's building, dropping buildings that have none.
 
-    A frame with a row per building and day or month has no hot key. For anything finer, name
-    columns to ``spread_by``, so that a large estate is not joined in a single task.
+    A frame with a row per building and day or month has no hot key. Mark anything finer as
+    ``skewed``, so that a large estate is not joined in a single task.
     """
     lookup = params.select("edificio_id", *settings)
-    if spread_by:
-        return join_lookup(df, lookup, ["edificio_id"], spread_by)
-    return df.join(lookup, "edificio_id")
+    return join_lookup(df, lookup) if skewed else df.join(lookup, "edificio_id")
 
 
 def attach_month_weight(

@@ -1,13 +1,13 @@
 """Exact ranks and medians of groups too large for one task.
 
 Equal values are counted first. The distinct values of a group are then cut into narrow bands,
-which are ordered independently; only one total per band is brought together per group.
+which are ordered independently; only one total per band is brought together per group. Rows with
+a null value or group key are left out.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 
@@ -21,11 +21,13 @@ _COVERS_MIDDLE = "2 * n_below <= n_total AND 2 * (n_below + n) >= n_total"
 def _ranked(df: DataFrame, group: Sequence[str], value: str, wanted: str) -> DataFrame:
     keys = ", ".join(group)
     band = f"bigint(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})"
+    # With no nulls among the join keys, Catalyst adds no filter to either use of the counts. Their
+    # plans stay equal, so the input is scanned and shuffled once.
     counts = (
-        df.where(f"{value} IS NOT NULL")
+        df.where(" AND ".join(f"{name} IS NOT NULL" for name in (*group, value)))
         .groupBy(*group, value)
         .agg(*named(n="count(*)"))
-        .selectExpr("*", f"{band} AS band")
+        .selectExpr("*", f"coalesce({band}, 0) AS band")
     )
     bands = (
         counts.groupBy(*group, "band")

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named, stacked
 from heatledger.functions.numbers import percent_below

@@ -6,11 +6,19 @@ of raw instants has no such bound, so it is worked on day by day and joined up a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import utc_day
+
+
+def spread_buildings(df: DataFrame) -> DataFrame:
+    """Partition by building for a step that is costly per row.
+
+    Adaptive execution goes by bytes, and would put such work into too few tasks.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, "edificio_id")
 
 
 def cumulative_use(
@@ -39,68 +47,74 @@ def label_runs(df: DataFrame, series: Sequence[str], position: str) -> DataFrame
     return df.withColumn("run", F.expr(position) - place)
 
 
-def with_neighbours(points: DataFrame, series: Sequence[str], *values: str) -> DataFrame:
-    """Add ``previous_time``, ``next_time`` and the neighbours' ``values``, prefixed likewise.
+def over_day(series: Sequence[str], frame: str = "") -> str:
+    """SQL text for a window over the points of one series and ``day``, in time order."""
+    return f"OVER (PARTITION BY {', '.join(series)}, day ORDER BY time_index {frame})"
+
 
-    ``points`` has one row per series and ``time_index``. Neighbours are first sought within each
-    day. Only a day's first and last point can lack one, and only those are brought together per
-    series, so no task holds more than one day, or two points per day, of a busy device.
+def with_neighbours(
+    points: DataFrame, series: Sequence[str], value: str, wanted: str = "true"
+) -> DataFrame:
+    """The ``wanted`` points, with the time and ``value`` of the ``previous_`` and ``next_`` one.
+
+    ``points`` has one row per series and ``time_index``, with its ``day``. Neighbours are first
+    sought within each day. Only a day's first and last point can lack one, and only those are
+    brought together per series.
     """
-    sources = {"time": "time_index", **{value: value for value in values}}
-    keys = ", ".join(series)
 
-    def neighbours(partition: str) -> dict[str, str]:
+    def neighbours(window: str) -> dict[str, str]:
         return {
-            f"{side}_{name}": f"{shift}({source}) OVER (PARTITION BY {partition} ORDER BY time_index)"
+            f"{side}_{name}": f"{shift}({source}) {window}"
             for side, shift in (("previous", "lag"), ("next", "lead"))
-            for name, source in sources.items()
+            for name, source in (("time", "time_index"), (value, value))
         }
 
-    within_days = (
-        points.withColumn("_day", utc_day("time_index"))
-        .select("*", *named(**neighbours(f"{keys}, _day")))
-        .drop("_day")
-    )
     on_edge = "previous_time IS NULL OR next_time IS NULL"
-    across_days = {
+    # Inner points are complete, and stay with their day.
+    over_edges = (
+        f"OVER (PARTITION BY {', '.join(series)}, if({on_edge}, NULL, day) ORDER BY time_index)"
+    )
+    completed = {
         name: f"if({name.partition('_')[0]}_time IS NULL, {among_edges}, {name})"
-        for name, among_edges in neighbours(keys).items()
+        for name, among_edges in neighbours(over_edges).items()
     }
-    edges = within_days.where(on_edge).select(*points.columns, *named(**across_days))
-    return within_days.where(f"NOT ({on_edge})").unionByName(edges)
+    return (
+        points.select("*", *named(**neighbours(over_day(series))))
+        .where(f"{on_edge} OR {wanted}")
+        .select(*points.columns, *named(**completed))
+        .where(wanted)
+    )
 
 
-def constant_runs(points: DataFrame, series: Sequence[str], wanted: Column) -> DataFrame:
+def constant_runs(points: DataFrame, series: Sequence[str], wanted: str) -> DataFrame:
     """Longest runs of consecutive points with one ``value``, as far as they are ``wanted``.
 
-    ``points`` has one row per series and ``time_index``, with a non-null value. A run has
-    ``first_time``, ``last_time``, ``n_instants`` and ``value``, which ``wanted`` may test. Runs
-    are cut within each day. Pieces in the middle of a day are final and can be judged at once;
+    ``points`` has one row per series and ``time_index``, with its ``day`` and a non-null value. A
+    run has ``first_time``, ``last_time``, ``n_instants`` and ``value``, which ``wanted`` may test.
+    Runs are cut within each day. Pieces in the middle of a day are final and are judged at once;
     only wanted ones and those on a day's edge are brought together per series and joined up.
     """
-    keys = ", ".join(series)
-    in_day = f"OVER (PARTITION BY {keys}, day ORDER BY time_index)"
+    in_day, so_far = over_day(series), over_day(series, "ROWS UNBOUNDED PRECEDING")
+    opens_day = "n_instants = place"
     pieces = (
-        points.withColumn("day", utc_day("time_index"))
-        .selectExpr("*", f"lag(value) {in_day} AS before", f"lead(value) {in_day} AS after")
-        .selectExpr("*", f"count_if(value != before) {in_day} AS piece")
-        .groupBy(*series, "day", "piece")
-        .agg(
-            *named(
-                first_time="min(time_index)",
-                last_time="max(time_index)",
-                n_instants="count(*)",
-                value="max(value)",
-                opens_day="bool_or(before IS NULL)",
-                closes_day="bool_or(after IS NULL)",
-            )
+        points.selectExpr(
+            "*",
+            f"row_number() {in_day} AS place",
+            f"value <=> lag(value) {in_day} AS repeats",
+            f"lead(value) {in_day} AS next_value",
+        )
+        .selectExpr(
+            "*",
+            f"max(if(repeats, NULL, time_index)) {so_far} AS first_time",
+            "time_index AS last_time",
+            f"place - max(if(repeats, NULL, place)) {so_far} + 1 AS n_instants",
         )
-        .where(F.expr("opens_day OR closes_day") | wanted)
+        .where(f"next_value IS NULL OR next_value != value AND ({opens_day} OR {wanted})")
     )
-    in_series = f"OVER (PARTITION BY {keys} ORDER BY first_time)"
+    in_series = f"OVER (PARTITION BY {', '.join(series)} ORDER BY first_time)"
     return (
-        pieces.selectExpr("*", f"opens_day AND value <=> lag(value) {in_series} AS continues")
-        .selectExpr("*", f"count_if(NOT continues) {in_series} AS run")
+        pieces.selectExpr("*", f"{opens_day} AND value <=> lag(value) {in_series} AS goes_on")
+        .selectExpr("*", f"count_if(NOT goes_on) {in_series} AS run")
         .groupBy(*series, "run")
         .agg(
             *named(

@@ -169,19 +169,17 @@ def delivery_schedule(
     The silo starts full. Each delivery depends on the one before, which no window can express,
     so a building's days, at most 366 a year, are folded as one array.
     """
-    deliveries = """
+    none_yet = "cast(array() AS array<struct<day: date, stock: double>>)"
+    tonight = "silo.stock - today.biomass_kwh"
+    one_more = f"array_append(silo.due, struct(today.day AS day, {tonight} AS stock))"
+    deliveries = f"""
         aggregate(
             days,
-            struct(full_kwh AS stock, cast(array() AS array<struct<day: date, stock: double>>) AS due),
+            struct(full_kwh AS stock, {none_yet} AS due),
             (silo, today) -> if(
-                silo.stock - today.biomass_kwh < reserve_kwh,
-                struct(
-                    full_kwh AS stock,
-                    array_append(
-                        silo.due, struct(today.day AS day, silo.stock - today.biomass_kwh AS stock)
-                    ) AS due
-                ),
-                struct(silo.stock - today.biomass_kwh AS stock, silo.due AS due)
+                {tonight} < reserve_kwh,
+                struct(full_kwh AS stock, {one_more} AS due),
+                struct({tonight} AS stock, silo.due AS due)
             ),
             silo -> silo.due
         )"""

@@ -12,7 +12,15 @@ from heatledger.functions.columns import named, stacked
 from heatledger.functions.periods import utc_month
 from heatledger.operators.filters import heat_meters, matches_entity
 from heatledger.operators.lookups import join_lookup
-from heatledger.schemas import BIOMASS, BUILDING_PARAMS, DEVICE, GAS, GAUGES, MEASURES, SILO_SETTINGS
+from heatledger.schemas import (
+    BIOMASS,
+    BUILDING_PARAMS,
+    DEVICE,
+    GAS,
+    GAUGES,
+    MEASURES,
+    SILO_SETTINGS,
+)
 
 # The lowest and highest plausible value of each measure, both allowed.
 PLAUSIBLE_RANGES = {
@@ -57,7 +65,7 @@ def judge_readings(
         .when(reduce(or_, implausible, F.lit(False)), "out_of_range")
         .otherwise("ok")
     )
-    joined = join_lookup(raw, meters, ["edificio_id"], ["entity_id", "time_index"], "left")
+    joined = join_lookup(raw, meters, "left")
     return joined.withColumn("verdict", verdict).drop("meter_entity", "registered")
 
 

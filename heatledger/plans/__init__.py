@@ -1,6 +1,6 @@
 """Ready-made queries over one data folder, each a function of ``(spark, data_dir)``.
 
 A query that writes does so in a fresh work folder, on copies of the stored result tables; the data
-folder is only ever read. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL,
-written independently of the operators, for the tests to compare with.
+folder is only ever read. Beside a module, ``<module>_sql`` states the same results in plain DuckDB
+SQL, for the tests to compare with.
 """

@@ -48,7 +48,8 @@ SELECT edificio_id, month_start,
        v, observed_hours, breach_hours, discomfort_pct
 FROM (
     SELECT edificio_id, v, {_MONTH}, count(*) AS observed_hours,
-           sum(discomfort)::BIGINT AS breach_hours, 100 * sum(discomfort) / count(*) AS discomfort_pct
+           sum(discomfort)::BIGINT AS breach_hours,
+           100 * sum(discomfort) / count(*) AS discomfort_pct
     FROM hours GROUP BY ALL
 ) WHERE breach_hours > 0 QUALIFY place <= 3"""
 

@@ -26,7 +26,7 @@ def approx_reporting_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_intensity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bands of heat use per square metre, to judge a building against its peers."""
+    """Daily bands of heat use per square metre, to compare a building with its peers."""
     data = DataFolder(spark, data_dir)
     daily = counters.daily_counter_use(data.readings, data.params)
     return sketches.intensity_bands(heat_insights.heat_intensity(daily, data.params))

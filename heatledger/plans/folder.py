@@ -48,8 +48,9 @@ class DataFolder:
 
     def copy_of(self, table: str) -> str:
         """The location of a copy of a result table, for a job to update."""
-        copy_results(self._spark, table=table, source=self.location(table), target=self.output(table))
-        return self.output(table)
+        copy = self.output(table)
+        copy_results(self._spark, table=table, source=self.location(table), target=copy)
+        return copy
 
     @cached_property
     def _work_folder(self) -> str:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.operators import counters, heat_insights
+from heatledger.operators import counter_steps, counters, heat_insights
 from heatledger.plans.folder import DataFolder
+from heatledger.session import checkpointed
 
 
 def daily_counter_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +22,23 @@ def monthly_counter_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_safe_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily use that survives counter resets and keeps what was used overnight."""
     data = DataFolder(spark, data_dir)
-    return counters.reset_safe_daily_use(counters.counter_steps(data.readings, data.params))
+    points = counter_steps.counter_points(data.readings, data.params)
+    return counter_steps.reset_safe_daily_use(points)
 
 
 def interpolated_daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series without gaps: use between readings is spread over the days it spans."""
     data = DataFolder(spark, data_dir)
-    return counters.interpolated_daily_use(counters.counter_steps(data.readings, data.params))
+    points = counter_steps.counter_points(data.readings, data.params)
+    return counter_steps.interpolated_daily_use(points)
 
 
 def energy_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buildings ranked each month by heat used per square metre."""
     data = DataFolder(spark, data_dir)
     monthly = counters.monthly_counter_use(data.readings, data.params)
-    return heat_insights.intensity_ranking(heat_insights.heat_intensity(monthly, data.params))
+    intensity = checkpointed(heat_insights.heat_intensity(monthly, data.params))
+    return heat_insights.intensity_ranking(intensity)
 
 
 def abnormal_daily_use(

@@ -115,7 +115,8 @@ def _with_winners(*columns: str) -> str:
     texts, values, tests = [], [], []
     for name in ("edificio_id", *columns):
         kind = BUILDING_PARAMS[name].dataType.simpleString()
-        texts.append(f"max(setting_value) FILTER ((section, setting) = {SETTING_NAMES[name]}) {name}")
+        is_named = f"(section, setting) = {SETTING_NAMES[name]}"
+        texts.append(f"max(setting_value) FILTER ({is_named}) AS {name}")
         values.append(f"try_cast(t.{name} AS {kind}) AS {name}")
         tests.append(
             f"(t.{name} IS NULL OR regexp_full_match(t.{name}, '{shapes[kind]}')"
@@ -127,7 +128,8 @@ winners AS (
     FROM (SELECT config_id, {", ".join(texts)} FROM settings GROUP BY config_id) t
     JOIN config_files USING (config_id)
     WHERE t.edificio_id IS NOT NULL AND {" AND ".join(tests)}
-    QUALIFY row_number() OVER (PARTITION BY t.edificio_id ORDER BY saved_at DESC, config_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY t.edificio_id
+                               ORDER BY saved_at DESC, config_id DESC) = 1
 )"""
 
 

@@ -140,7 +140,8 @@ def kpi_restatement_diff(spark: SparkSession, data_dir: str, *, as_of: date = AS
     """Which stored monthly figures publishing would add, remove or change. Writes nothing."""
     data = DataFolder(spark, data_dir)
     fresh = savings.monthly_indicators(data.readings, data.params, data.profiles, as_of)
-    return audits.restatement(data.kpi_edi, fresh, portfolio_slices(data.params, *MONTHLY_INDICATORS))
+    slices = portfolio_slices(data.params, *MONTHLY_INDICATORS)
+    return audits.restatement(data.kpi_edi, fresh, slices)
 
 
 def building_scorecard(

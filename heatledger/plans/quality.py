@@ -5,9 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.jobs.telemetry import split_telemetry
-from heatledger.operators import counters, device_health, validation
+from heatledger.operators import counter_steps, device_health, validation
 from heatledger.plans.folder import DataFolder
-from heatledger.session import checkpointed
 
 
 def validate_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +26,19 @@ def validate_building_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_use_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly heat use measured three ways, to show what the indicators' rule loses or invents."""
     data = DataFolder(spark, data_dir)
-    return counters.reconcile_monthly_use(counters.counter_steps(data.readings, data.params))
+    points = counter_steps.counter_points(data.readings, data.params)
+    return counter_steps.reconcile_monthly_use(points)
 
 
 def meter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall of a heat counter, as a lasting reset or a passing glitch."""
     data = DataFolder(spark, data_dir)
-    return counters.meter_resets(counters.counter_steps(data.readings, data.params))
+    return counter_steps.meter_resets(counter_steps.counter_points(data.readings, data.params))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
     """The outages of every device, judged by its own usual pace."""
-    intervals = device_health.reporting_intervals(DataFolder(spark, data_dir).readings)
-    return device_health.reporting_gaps(checkpointed(intervals), factor)
+    return device_health.reporting_gaps(DataFolder(spark, data_dir).readings, factor)
 
 
 def stuck_sensors(

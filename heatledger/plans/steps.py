@@ -79,7 +79,9 @@ def filter_time_range(
 
 def filter_trailing_year(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The meter readings that count towards the monthly indicators."""
-    return filters.filter_trailing_year(filter_entity(spark, data_dir), as_of)
+    data = DataFolder(spark, data_dir)
+    year = filters.filter_trailing_year(data.readings, as_of)
+    return filters.filter_meter_readings(year, data.params)
 
 
 # Silo autonomy

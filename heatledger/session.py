@@ -2,17 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 RECOMMENDED_SETTINGS = {
     # Results never depend on the session's zone; UTC only makes printed times match the periods.
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams cut their lineage in every batch, and would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -53,3 +62,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that one fills the cores that another leaves idle.
+
+    All have ended when this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -117,8 +117,9 @@ def config_settings(lines: DataFrame) -> DataFrame:
     """The settings of valid files. Sections have those of DEFAULT they lack, as ``inherited``."""
     valid = lines.where("fault IS NULL").drop("fault")
     own = valid.where("setting IS NOT NULL")
-    sections = valid.where("setting IS NULL AND section != 'DEFAULT'").select("config_id", "section")
-    offered = own.where("section = 'DEFAULT'").drop("section").join(sections, "config_id")
+    headers = valid.where("setting IS NULL AND section != 'DEFAULT'")
+    defaults = own.where("section = 'DEFAULT'").drop("section")
+    offered = headers.select("config_id", "section").join(defaults, "config_id")
     return (
         own.selectExpr("*", "false AS inherited")
         .unionByName(offered.selectExpr("*", "true AS inherited"))

@@ -3,9 +3,12 @@
 They go through the session's Hadoop file systems, so every location that Spark reads will do.
 """
 
+import io
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -43,14 +46,24 @@ class Folder:
             for entry in self._files.listStatus(self._path(subfolder)):
                 yield entry.getPath().getName()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def _read_from(self, name: str, offset: int) -> bytes:
         stream = self._files.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(offset)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self._read_from(name, 0).decode()
+
+    def parquet_schema(self, name: str = ".") -> pa.Schema:
+        """The schema in a Parquet file's footer, for which Spark's reader would start a job."""
+        trailer = self._files.getFileStatus(self._path(name)).getLen() - 8
+        footer_length = int.from_bytes(self._read_from(name, trailer)[:4], "little")
+        return pq.read_schema(io.BytesIO(self._read_from(name, max(trailer - footer_length, 0))))
+
     def add_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if it is there."""
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)

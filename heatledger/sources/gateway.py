@@ -59,7 +59,7 @@ def parse_gateway_messages(messages: DataFrame, params: DataFrame) -> DataFrame:
         **{measure: finite_sql(f"try_cast({measure} AS double)") for measure in MEASURES},
     }
     return (
-        join_lookup(messages, counter_names, ["edificio_id"], ["message_id"], "left")
+        join_lookup(messages, counter_names, "left")
         .transform(_with_members)
         .selectExpr(
             "*", *(f"members['{_TAG}' || {name}] AS {to}" for to, name in member_names.items())

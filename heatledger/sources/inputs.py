@@ -5,23 +5,22 @@ over good ones. So every reader first compares the declaration with what is stor
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from heatledger import schemas
 from heatledger.defaults import MONTH_WEIGHTS
 from heatledger.functions.numbers import finite_sql
+from heatledger.sources.files import Folder
 from heatledger.sources.tables import VersionedTable, is_versioned
 
 # Pairs of a stored type and a declared one that it can be read as without loss.
-_WIDENINGS = {
-    ("int", "bigint"),
-    ("int", "double"),
-    ("float", "double"),
-    ("timestamp_ntz", "timestamp"),
-}
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 class InputError(ValueError):
@@ -42,14 +41,36 @@ def require_columns(stored: StructType, declared: StructType, source: str) -> No
         raise InputError(f"{source}: {'; '.join(faults)}")
 
 
+def _require_file_columns(spark: SparkSession, file: str, declared: StructType) -> None:
+    """`require_columns` for one Parquet file. Columns that its folders are named by count too."""
+    in_file = StructType([field for field in declared if f"/{field.name}=" not in file])
+    wanted = {name.lower() for name in in_file.names}
+    stored = Folder(spark, file).parquet_schema()
+    found = pa.schema(field for field in stored if field.name.lower() in wanted)
+    require_columns(from_arrow_schema(found), in_file, file)
+
+
+def read_parquet(
+    spark: SparkSession, location: str, schema: StructType, require_files: bool = True
+) -> DataFrame:
+    """The declared columns of plain Parquet files, of which the first and last are checked."""
+    df = spark.read.schema(schema).parquet(location)
+    # Unlike df.inputFiles(), this leaves the list, which may be very long, in the JVM.
+    files = df._jdf.inputFiles()
+    if require_files and not len(files):
+        raise InputError(f"{location}: there are no files")
+    for uri in {files[0], files[-1]} if len(files) else ():
+        _require_file_columns(spark, unquote(uri), schema)
+    return df if df.columns == schema.names else df.to(schema)
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The declared columns of plain Parquet files or of a `VersionedTable`, values untouched."""
-    if is_versioned(spark, location):
-        table = VersionedTable(spark, location)
-        require_columns(table.layout.schema, schema, location)
-        return table.read().to(schema)
-    require_columns(spark.read.parquet(location).schema, schema, location)
-    return spark.read.schema(schema).parquet(location).selectExpr(*map(_quoted, schema.names))
+    if not is_versioned(spark, location):
+        return read_parquet(spark, location, schema)
+    table = VersionedTable(spark, location)
+    require_columns(table.layout.schema, schema, location)
+    return table.read().to(schema)
 
 
 def without_non_finite(df: DataFrame) -> DataFrame:

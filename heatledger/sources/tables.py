@@ -116,6 +116,10 @@ class VersionedTable:
         labels = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
         return [label for (label,) in labels.selectExpr("string(part)").collect()]
 
+    def stored_partitions_of(self, rows: DataFrame) -> list[str]:
+        """Those of `partitions_of` that hold rows already. An empty table need not look."""
+        return sorted(self._folders.keys() & self.partitions_of(rows)) if self._folders else []
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the update with this mark, or a later one of its series, has been applied."""
         return mark is not None and self._marks.get(mark[0], mark[1] - 1) >= mark[1]
@@ -137,7 +141,7 @@ class VersionedTable:
         Only the partitions of ``keys`` are rewritten. Name them if they are known already.
         """
         if partitions is None:
-            partitions = self._stored_partitions_of(keys)
+            partitions = self.stored_partitions_of(keys)
         if self._folders.keys() & partitions:
             kept = self.read(partitions).join(keys, keys.columns, "left_anti")
             rows = kept.unionByName(conform(rows, self.layout.schema))
@@ -164,11 +168,17 @@ class VersionedTable:
         if self.has(mark):
             return
         if partitions is None:
-            partitions = self._stored_partitions_of(rows)
+            partitions = self.stored_partitions_of(rows)
         if self._folders.keys() & partitions:
             rows = combine(self.read(partitions).unionByName(rows))
         self._commit(rows, partitions, mark)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        scattered = [label for label, folders in self._folders.items() if len(folders) > 1]
+        if scattered:
+            self._commit(self.read(scattered), scattered)
+
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use.
 
@@ -182,9 +192,6 @@ class VersionedTable:
         )
         return sorted(f"{self.location}/{folder}" for folder in written if folder not in in_use)
 
-    def _stored_partitions_of(self, rows: DataFrame) -> list[str]:
-        return self.partitions_of(rows) if self._folders else []
-
     def _written_partitions(self, write: str) -> dict[str, str]:
         names = (name for name in self._folder.names(write) if name.startswith("part="))
         return {name.removeprefix("part="): f"{write}/{name}" for name in names}

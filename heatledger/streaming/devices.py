@@ -1,10 +1,12 @@
 """Streams over all devices: the archive of readings and the device register."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import utc_month
+from heatledger.functions.periods import micros, utc_month
 from heatledger.schemas import DATE, DEVICE, DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, schema_of
 from heatledger.sources.tables import Layout, Mark, VersionedTable
 from heatledger.streaming.feed import read_telemetry_stream, run_stream
@@ -41,12 +43,13 @@ def archive_telemetry(
     same_reading = " AND ".join(f"new.{name} <=> old.{name}" for name in _ARCHIVE.schema.names)
 
     def add_unseen(batch: DataFrame, mark: Mark) -> None:
-        stored = archive.read(archive.partitions_of(batch)).alias("old")
+        stored = archive.read(archive.stored_partitions_of(batch)).alias("old")
         unseen = batch.distinct().alias("new").join(stored, F.expr(same_reading), "left_anti")
         archive.append(unseen, mark)
 
     readings = read_telemetry_stream(spark, telemetry).drop("received_at")
-    run_stream(readings.withColumn("month_start", utc_month("time_index")), add_unseen, output, every)
+    by_month = readings.withColumn("month_start", utc_month("time_index"))
+    run_stream(by_month, add_unseen, output, every)
     return archive.read()
 
 
@@ -56,7 +59,7 @@ def device_status(register: DataFrame, silent_hours: float = 24) -> DataFrame:
     A device falls silent by others reporting, so this is worked out on reading and not stored.
     """
     now = register.selectExpr("unix_micros(max(last_received))").scalar()
-    silent = now - F.unix_micros("last_time") > int(silent_hours * 3_600_000_000)
+    silent = now - F.unix_micros("last_time") > micros(timedelta(hours=silent_hours))
     return register.withColumn("silent", silent).drop("last_received")
 
 

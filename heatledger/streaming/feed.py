@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.schemas import TELEMETRY
 from heatledger.sources.files import Folder
-from heatledger.sources.inputs import require_columns, without_non_finite
+from heatledger.sources.inputs import read_parquet, without_non_finite
 from heatledger.sources.tables import Mark, is_versioned
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
@@ -21,10 +21,8 @@ def read_telemetry_stream(spark: SparkSession, location: str) -> DataFrame:
     """
     if is_versioned(spark, location):
         raise ValueError(f"{location} is a table whose rows get rewritten, not a landing folder.")
-    folder = Folder(spark, location)
-    if any(not name.startswith(("_", ".")) for name in folder.names()):
-        require_columns(spark.read.parquet(location).schema, TELEMETRY, location)
-    if folder.is_file():
+    read_parquet(spark, location, TELEMETRY, require_files=False)
+    if Folder(spark, location).is_file():
         # The file source refuses a single file, but takes a pattern that matches only it.
         location = re.sub(r"[^/]+$", r"{\g<0>}", location)
     reader = spark.readStream.schema(TELEMETRY).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -4,11 +4,13 @@ A batch is merged into the stored sensor-hours once. The days it touched are the
 that table, so a late reading can undo an earlier verdict. Settings are read when a stream starts.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import day_start, utc_day
+from heatledger.functions.periods import day_start, micros, utc_day
 from heatledger.operators import comfort
 from heatledger.operators.filters import filter_entity_pattern, filter_meter_readings
 from heatledger.operators.lookups import attach_building_params
@@ -24,7 +26,7 @@ from heatledger.schemas import (
     TELEMETRY,
     schema_of,
 )
-from heatledger.session import checkpointed
+from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.inputs import read_checked_params
 from heatledger.sources.tables import Layout, Mark, VersionedTable
 from heatledger.streaming.feed import read_telemetry_stream, run_stream
@@ -76,11 +78,15 @@ def track_hourly_means(
     diverted = VersionedTable(
         spark, f"{output}/late_readings", Layout.by_month(TELEMETRY, "time_index")
     )
-    late = f"unix_micros(received_at) - unix_micros(time_index) > {int(late_hours * 3_600_000_000)}"
+    allowed_delay = micros(timedelta(hours=late_hours))
+    late = f"unix_micros(received_at) - unix_micros(time_index) > {allowed_delay}"
 
     def route(batch: DataFrame, mark: Mark) -> None:
-        diverted.append(batch.where(late), mark)
-        hours.add(batch.where(f"NOT ({late})"), mark)
+        side_by_side(
+            spark,
+            lambda: hours.add(batch.where(f"NOT ({late})"), mark),
+            lambda: diverted.append(batch.where(late), mark),
+        )
 
     run_stream(filter_entity_pattern(read_telemetry_stream(spark, telemetry)), route, output, every)
     means = (f"mean_{gauge}" for gauge in GAUGES)
@@ -142,7 +148,7 @@ def track_discomfort_alarms(
 
 def _cold_dwellings(means: DataFrame, settings: DataFrame) -> DataFrame:
     return (
-        attach_building_params(means, settings, "temp_min_winter", spread_by=["v", "day"])
+        attach_building_params(means, settings, "temp_min_winter", skewed=True)
         .where("mean_temp < temp_min_winter")
         .groupBy(*_DWELLING_DAY)
         .agg(*named(cold_hours="count(*)", lowest_temp="min(mean_temp)"))
@@ -166,8 +172,11 @@ def track_cold_without_heat(
     def match(batch: DataFrame, mark: Mark) -> None:
         touched = _touched_days(batch, "edificio_id")
         months = findings.partitions_of(touched)
-        hours.add(filter_entity_pattern(batch), mark, months)
-        meters.add(filter_meter_readings(batch, settings), mark, months)
+        side_by_side(
+            spark,
+            lambda: hours.add(filter_entity_pattern(batch), mark, months),
+            lambda: meters.add(filter_meter_readings(batch, settings), mark, months),
+        )
         heatless = meters.heatless(months).join(touched, _BUILDING_DAY, "left_semi")
         means = hours.read(months).join(heatless, _BUILDING_DAY, "left_semi")
         findings.replace(_cold_dwellings(means, settings), touched, months)

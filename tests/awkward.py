@@ -153,10 +153,14 @@ def write_awkward_tables(folder: Path) -> Path:
     kpi_ids = [*schemas.INDICATORS, "KPI_19 ", "kpi_06", ""]
     days = [point.date() for point in _TURNING_POINTS]
     values = [None, 1.5, 1.5, 1.5, 1.5, math.nan, math.inf, 0.1, 100.0]
+    logged_at = utc("2022-10-01")
+
+    def one_each(*options: list) -> tuple:
+        return tuple(map(chance.choice, options))
 
     def stored_keys() -> list[tuple]:
         times = _TURNING_POINTS[1:3] + _TURNING_POINTS[-4:]
-        return [(*map(chance.choice, (SENDERS, kpi_ids, times)),) for _ in range(300)]
+        return [one_each(SENDERS, kpi_ids, times) for _ in range(300)]
 
     tables = {
         "etbuilding": (schemas.TELEMETRY, readings),
@@ -174,19 +178,16 @@ def write_awkward_tables(folder: Path) -> Path:
         ),
         "silo_refills": (
             schemas.SILO_REFILLS,
-            [
-                (n, chance.choice([*SENDERS, "silent"]), chance.choice([*days, None]), utc("2022-10-01"))
-                for n in range(40)
-            ],
+            [(n, *one_each([*SENDERS, "silent"], [*days, None]), logged_at) for n in range(40)],
         ),
         "run_requests": (
             schemas.RUN_REQUESTS,
-            [(n, *map(chance.choice, (SENDERS, kpi_ids, days))) for n in range(80)],
+            [(n, *one_each(SENDERS, kpi_ids, days)) for n in range(80)],
         ),
         "kpi_edi": (
             schemas.KPI_EDI,
             [
-                (name, kpi_id, f"{time:%Y-%m}", chance.choice(values), chance.choice(values), None, time)
+                (name, kpi_id, f"{time:%Y-%m}", *one_each(values, values), None, time)
                 for name, kpi_id, time in stored_keys()
             ],
         ),

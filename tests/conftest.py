@@ -41,3 +41,8 @@ def sample_data() -> Path:
 def awkward_data(tmp_path_factory) -> Path:
     """A small data folder that is dense with edge cases."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_data, awkward_data) -> dict[str, Path]:
+    return {"sample": sample_data, "awkward": awkward_data}

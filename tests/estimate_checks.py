@@ -1,0 +1,149 @@
+"""What each estimated or learnt result must achieve, measured against exact figures from DuckDB."""
+
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from heatledger.plans.shared_sql import WITH_SHARED
+from tests.support import assert_same_table, run_sql
+
+
+def _exact(statement: str, data_dir: Path) -> pa.Table:
+    return run_sql(f"{WITH_SHARED} {statement}", data_dir)
+
+
+def _beside(result: pa.Table, exact: pa.Table, keys: list[str]) -> pd.DataFrame:
+    """Both tables side by side, once they are found to agree in all the columns they share."""
+    shared = [name for name in result.column_names if name in exact.column_names]
+    assert_same_table(result.select(shared), exact.select(shared))
+    extra = exact.drop_columns([name for name in shared if name not in keys])
+    return result.to_pandas().merge(extra.to_pandas(), on=keys, validate="1:1")
+
+
+def _check_percentiles(rows: pd.DataFrame, percents: tuple[int, ...]) -> None:
+    for _, row in rows.iterrows():
+        values, n = row["sample"], len(row["sample"])
+        estimates = [row[f"p{percent:02}"] for percent in percents]
+        assert estimates == sorted(estimates)
+        for percent, estimate in zip(percents, estimates, strict=True):
+            assert estimate in values
+            assert (values < estimate).sum() <= (percent + 1) / 100 * n + 1
+            assert (values <= estimate).sum() >= (percent - 1) / 100 * n - 1
+
+
+def approx_gauge_quantiles(result: pa.Table, data_dir: Path) -> None:
+    statement = """
+        SELECT edificio_id, date_trunc('month', time_index)::DATE AS month_start, gauge,
+               count(*) AS n_values, list(value) AS sample
+        FROM sensor_rows
+        UNPIVOT (value FOR gauge IN (temperatura_ambiente, humedad_relativa, nivel_co2))
+        GROUP BY ALL"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "month_start", "gauge"])
+    _check_percentiles(rows, (5, 50, 95))
+
+
+def approx_daily_intensity_bands(result: pa.Table, data_dir: Path) -> None:
+    statement = """
+        SELECT day, count(*) AS n_buildings, list((biomass_kwh + gas_kwh) / area_m2) AS sample
+        FROM meter_days JOIN params USING (edificio_id)
+        WHERE biomass_kwh + gas_kwh IS NOT NULL AND area_m2 > 0 GROUP BY ALL"""
+    _check_percentiles(_beside(result, _exact(statement, data_dir), ["day"]), (10, 50, 90))
+
+
+def approx_reporting_dwellings(result: pa.Table, data_dir: Path) -> None:
+    statement = """
+        SELECT period, count(*) AS n_readings, count(DISTINCT (edificio_id, v)) AS true_dwellings,
+               count(DISTINCT (edificio_id, entity_id, hour_start)) AS true_sensor_hours
+        FROM (SELECT *, unnest([strftime(time_index, '%Y-%m-%d'), strftime(time_index, '%Y-%m'),
+                                'all']) AS period FROM sensor_rows)
+        GROUP BY ALL"""
+    rows = _beside(result, _exact(statement, data_dir), ["period"])
+    for name in ("dwellings", "sensor_hours"):
+        true = rows[f"true_{name}"]
+        assert ((rows[name] - true).abs() <= 0.05 * true).all()
+
+
+def fit_month_profile(result: pa.Table, data_dir: Path) -> None:
+    qualifying = """FROM ledger WHERE n_days >= 25 AND use_kwh > 0
+                    AND use_kwh <= area_m2 * baseline_kwh_m2 / 2"""
+    counts = f"""SELECT month(month_start)::INT AS month_of_year, count(*) AS n_building_months,
+                        energy_weight AS configured_weight {qualifying} GROUP BY ALL"""
+    fitted = _beside(result, _exact(counts, data_dir), ["month_of_year"])
+    cells = f"SELECT edificio_id AS building, month(month_start) AS month, use_kwh {qualifying}"
+    cells = _exact(cells, data_dir).to_pandas().assign(weight=1.0)
+    for _ in range(200):
+        by_building = cells.groupby("building")[["use_kwh", "weight"]].transform("sum")
+        cells["level"] = by_building.use_kwh / by_building.weight
+        by_month = cells.groupby("month")[["use_kwh", "level"]].transform("sum")
+        cells["weight"] = by_month.use_kwh / by_month.level
+    weights = cells.groupby("month").weight.first()[fitted.month_of_year]
+    np.testing.assert_allclose(fitted.fitted_weight, weights / weights.sum(), rtol=1e-6)
+
+
+def cluster_dwelling_climates(result: pa.Table, data_dir: Path) -> dict[str, float]:
+    statement = """
+        SELECT edificio_id, v, median(temperatura_ambiente) AS median_temp,
+               median(humedad_relativa) AS median_rh, median(nivel_co2) AS median_co2
+        FROM sensor_rows GROUP BY ALL HAVING median_temp + median_rh + median_co2 IS NOT NULL"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "v"])
+    medians = rows.filter(like="median")
+    scores = ((medians - medians.mean()) / medians.std(ddof=0)).fillna(0)
+    centres = scores.groupby(rows.cluster).mean()
+    assert list(centres.index) == [0, 1, 2, 3]
+    squares = ((scores.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
+    own = squares[np.arange(len(rows)), rows.cluster]
+    remainder = own.sum() / (scores**2).sum().sum()
+    assert remainder <= 0.65
+    assert (own <= squares.min(axis=1)).mean() >= 0.95
+    return {"variance left": remainder}
+
+
+def forecast_daily_heat_use(result: pa.Table, data_dir: Path) -> dict[str, float]:
+    statement = """
+        SELECT d.edificio_id, d.day, d.biomass_kwh + d.gas_kwh AS actual_kwh,
+               max(h.biomass_kwh + h.gas_kwh) FILTER (h.day = d.day - 1) AS day_before,
+               avg(h.biomass_kwh + h.gas_kwh) AS fortnight
+        FROM meter_days d JOIN meter_days h
+          ON h.edificio_id = d.edificio_id AND h.day BETWEEN d.day - 14 AND d.day - 1
+        WHERE d.day >= DATE '2022-03-01'
+        GROUP BY ALL HAVING actual_kwh + day_before IS NOT NULL"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "day"])
+    assert (np.isfinite(rows.predicted_kwh) & (rows.predicted_kwh >= 0)).all()
+    errors = {
+        name: (rows[name] - rows.actual_kwh).abs().median()
+        for name in ("predicted_kwh", "day_before", "fortnight")
+    }
+    assert errors["predicted_kwh"] < min(errors["day_before"], errors["fortnight"])
+    return errors
+
+
+def predict_next_day_discomfort(result: pa.Table, data_dir: Path) -> dict[str, float]:
+    statement = """
+        SELECT edificio_id, v, day, 4 * breach_hours > observed_hours AS uncomfortable,
+               (SELECT avg((4 * breach_hours > observed_hours)::INT) FROM dwelling_days
+                WHERE day < DATE '2022-08-15') AS base_rate
+        FROM dwelling_days d
+        WHERE day >= DATE '2022-08-15' AND EXISTS (
+            FROM dwelling_days y
+            WHERE y.edificio_id = d.edificio_id AND y.v = d.v AND y.day = d.day - 1)"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "v", "day"])
+    assert rows.probability.between(0, 1).all()
+    errors = {
+        name: ((rows[name] - rows.uncomfortable) ** 2).mean()
+        for name in ("probability", "base_rate")
+    }
+    assert errors["probability"] <= 0.8 * errors["base_rate"]
+    return errors
+
+
+def detect_wasteful_operation(result: pa.Table, data_dir: Path) -> dict[str, float]:
+    spells = result.to_pandas().sort_values(["edificio_id", "first_day"])
+    assert (spells.wasteful_days >= 7).all()
+    assert (spells.excess_pct > 20).all()
+    for _, own in spells.groupby("edificio_id"):
+        assert (own.first_day.to_numpy()[1:] > own.last_day.to_numpy()[:-1]).all()
+    flagged = spells.wasteful_days.sum() / _exact("FROM meter_days", data_dir).num_rows
+    assert flagged < 0.1
+    return {"spells": len(spells), "share of days": flagged}

@@ -11,11 +11,6 @@ from tests.support import assert_same_table, run_sql, running_ahead, selected_ca
 EXACT = [name for name, query in QUERIES.items() if query.__module__ != estimates.__name__]
 
 
-@pytest.fixture(scope="module")
-def folders(sample_data, awkward_data):
-    return {"sample": sample_data, "awkward": awkward_data}
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """Awkward data is run without broadcasts, along the plans that a huge portfolio gets."""
