@@ -53,10 +53,10 @@ def _publish(kpi_id: str, rows: DataFrame, settings: DataFrame, target: str) ->
 def _publish_and_export(
     kpi_id: str, monthly_rows: DataFrame, settings: DataFrame, target: str, exports: str
 ) -> DataFrame:
+    """The table comes last, so that an indicator that fails at any point keeps its stored rows."""
     rows = monthly_rows.where(F.col("kpi_id") == kpi_id)
-    published = _publish(kpi_id, rows, settings, target)
     export_split_json(rows, DOCUMENT_COLUMNS[kpi_id], exports, portfolio_slices(settings, kpi_id))
-    return published
+    return _publish(kpi_id, rows, settings, target)
 
 
 def silo_rows(readings: DataFrame, settings: DataFrame) -> DataFrame:

@@ -29,28 +29,29 @@ def _departure(kwh: str) -> str:
     return f"greatest(-1D, least(1D, ({kwh} - level_kwh) / (level_kwh + 1)))"
 
 
-def _own_history(daily: DataFrame) -> DataFrame:
-    def before(days: int) -> str:
-        return f"""OVER (PARTITION BY edificio_id ORDER BY day
-                         RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"""
+def _eves(daily: DataFrame) -> DataFrame:
+    """What is known on the eve of each ``day`` that follows a metered one, and any outcome."""
+    by_day = "PARTITION BY edificio_id ORDER BY eve"
+
+    def median_of_last(days: int) -> str:
+        return f"percentile(use_kwh, 0.5) OVER ({by_day} RANGE {days - 1} PRECEDING)"
 
     return (
-        total_use(daily, "actual_kwh")
-        .where("actual_kwh IS NOT NULL")
+        total_use(daily.withColumnRenamed("day", "eve"))
+        .where("use_kwh IS NOT NULL")
         .transform(spread_buildings)
         .selectExpr(
             "*",
-            f"max(actual_kwh) {before(1)} AS yesterday_kwh",
-            f"percentile(actual_kwh, 0.5) {before(5)} AS level_kwh",
-            f"percentile(actual_kwh, 0.5) {before(14)} AS fortnight_kwh",
+            f"{median_of_last(5)} AS level_kwh",
+            f"{median_of_last(14)} AS fortnight_kwh",
+            f"max(use_kwh) OVER ({by_day} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS actual_kwh",
         )
-        .where("yesterday_kwh IS NOT NULL")
         .selectExpr(
             "edificio_id",
-            "day",
+            "date_add(eve, 1) AS day",
             "actual_kwh",
             "level_kwh",
-            f"{_departure('yesterday_kwh')} AS yesterday",
+            f"{_departure('use_kwh')} AS yesterday",
             f"{_departure('fortnight_kwh')} AS fortnight",
             f"{_departure('actual_kwh')} AS label",
         )
@@ -62,11 +63,14 @@ def forecast_examples(daily: DataFrame) -> DataFrame:
 
     How the whole portfolio departed from its levels yesterday stands in for the weather.
     """
-    own = checkpointed(_own_history(daily))
-    portfolio = own.groupBy("day").agg(*named(portfolio_yesterday="avg(yesterday)"))
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-    # One row per calendar day.
-    return own.join(F.broadcast(portfolio), "day").withColumn("features", features)
+    eves = checkpointed(_eves(daily))
+    portfolio = eves.groupBy("day").agg(*named(portfolio_yesterday="avg(yesterday)"))
+    return (
+        eves.where("actual_kwh IS NOT NULL")
+        # One row per calendar day.
+        .join(F.broadcast(portfolio), "day")
+        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+    )
 
 
 def forecast_heat_use(daily: DataFrame, learn_before: date) -> DataFrame:

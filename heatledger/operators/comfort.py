@@ -157,8 +157,12 @@ def discomfort_alarm_7d(readings: DataFrame, params: DataFrame, threshold_pct: f
     return alarm_days(daily_discomfort_hours(sensor_hours(readings, params)), threshold_pct)
 
 
-def alarm_events(alarms: DataFrame) -> DataFrame:
-    """The days on which an alarm changes, with ``event`` 'raised' or 'cleared'. It starts off."""
-    before = "lag(alarm, 1, false) OVER (PARTITION BY edificio_id, v ORDER BY day)"
+def alarm_events(alarms: DataFrame, was_on: str = "false") -> DataFrame:
+    """The days on which an alarm changes, with ``event`` 'raised' or 'cleared'.
+
+    Before a dwelling's first day the alarm is off, unless the column ``was_on`` is true.
+    """
+    day_before = "lag(alarm) OVER (PARTITION BY edificio_id, v ORDER BY day)"
+    before = f"coalesce({day_before}, {was_on}, false)"
     event = f"CASE WHEN alarm != {before} THEN if(alarm, 'raised', 'cleared') END"
     return alarms.selectExpr("*", f"{event} AS event").where("event IS NOT NULL")

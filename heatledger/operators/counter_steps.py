@@ -32,7 +32,10 @@ def counter_points(readings: DataFrame, params: DataFrame) -> DataFrame:
         .transform(filter_meter_readings, params)
         .groupBy("edificio_id", "time_index")
         .agg(*counter_extremes())
-        .select("edificio_id", "time_index", utc_day("time_index").alias("day"), per_counter)
+        .withColumn("day", utc_day("time_index"))
+        # Shuffling before the counters are stacked moves half the rows.
+        .repartition("edificio_id", "day")
+        .select("edificio_id", "time_index", "day", per_counter)
         .where("kwh IS NOT NULL")
     )
 

@@ -20,7 +20,7 @@ _COVERS_MIDDLE = "2 * n_below <= n_total AND 2 * (n_below + n) >= n_total"
 
 def _ranked(df: DataFrame, group: Sequence[str], value: str, wanted: str) -> DataFrame:
     keys = ", ".join(group)
-    band = f"bigint(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})"
+    band = f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})"
     # With no nulls among the join keys, Catalyst adds no filter to either use of the counts. Their
     # plans stay equal, so the input is scanned and shuffled once.
     counts = (

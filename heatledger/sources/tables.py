@@ -27,6 +27,9 @@ from heatledger.sources.files import Folder
 # Names an update that must not be applied twice: a series, and a number that rises within it.
 Mark = tuple[str, int]
 
+# Turns rows among which keys repeat into one row per key.
+Combiner = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -153,13 +156,7 @@ class VersionedTable:
             rows = checkpointed(rows)
         self.replace(rows, rows.select(*key))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        mark: Mark | None = None,
-        partitions: Sequence[str] | None = None,
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combiner, mark: Mark | None = None) -> None:
         """Rewrite the partitions of ``rows`` as ``combine`` of their stored rows and these.
 
         ``rows`` must already be combined among themselves. Nothing happens if ``mark`` shows that
@@ -167,17 +164,16 @@ class VersionedTable:
         """
         if self.has(mark):
             return
-        if partitions is None:
-            partitions = self.stored_partitions_of(rows)
-        if self._folders.keys() & partitions:
+        if partitions := self.stored_partitions_of(rows):
             rows = combine(self.read(partitions).unionByName(rows))
         self._commit(rows, partitions, mark)
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders as one."""
-        scattered = [label for label, folders in self._folders.items() if len(folders) > 1]
-        if scattered:
-            self._commit(self.read(scattered), scattered)
+    def compact(self, max_folders: int = 1, combine: Combiner | None = None) -> None:
+        """Rewrite as one each partition that appends have spread over too many folders."""
+        crowded = [label for label, folders in self._folders.items() if len(folders) > max_folders]
+        if crowded:
+            rows = self.read(crowded)
+            self._commit(combine(rows) if combine else rows, crowded)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use.

@@ -1,20 +1,23 @@
 """Streams over room sensors: hourly means, discomfort, alarms, and cold homes without heat.
 
-A batch is merged into the stored sensor-hours once. The days it touched are then judged afresh from
+A batch is added to the stored sensor-hours once. The days it touched are then judged afresh from
 that table, so a late reading can undo an earlier verdict. Settings are read when a stream starts.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import day_start, micros, utc_day
+from heatledger.functions.periods import day_start, micros, utc_day, utc_hour
 from heatledger.operators import comfort
 from heatledger.operators.filters import filter_entity_pattern, filter_meter_readings
 from heatledger.operators.lookups import attach_building_params
 from heatledger.schemas import (
+    COUNTERS,
     DATE,
     DEVICE,
     DOUBLE,
@@ -24,40 +27,45 @@ from heatledger.schemas import (
     LONG,
     STRING,
     TELEMETRY,
+    extended,
     schema_of,
 )
 from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.inputs import read_checked_params
 from heatledger.sources.tables import Layout, Mark, VersionedTable
 from heatledger.streaming.feed import read_telemetry_stream, run_stream
-from heatledger.streaming.summaries import MeterDays, SensorHours
+from heatledger.streaming.summaries import METER_DAYS, SENSOR_HOURS, SummaryTable
 
-_BUILDING_DAY = ["edificio_id", "day"]
 _DWELLING_DAY = [*DWELLING, "day"]
+_MEANS = {f"mean_{gauge}": f"try_divide({gauge}_sum, {gauge}_count)" for gauge in GAUGES}
+
+# Readings that count are at most a day old, so a batch seldom touches more than one week.
+_HOURLY_MEANS = Layout(
+    extended(SENSOR_HOURS.schema, **dict.fromkeys(_MEANS, DOUBLE)), "trunc(day, 'week')"
+)
+
+# Both counters were seen at two instants or more, and neither moved.
+_HEATLESS = " AND ".join(
+    f"{name}_min_time < {name}_max_time AND {name}_min = {name}_max" for name in COUNTERS
+)
 
 
 def _per_dwelling_day(**columns: DataType) -> Layout:
     return Layout.by_month(schema_of(edificio_id=STRING, v=STRING, day=DATE, **columns), "day")
 
 
-def _gauge_stream(spark: SparkSession, telemetry: str) -> DataFrame:
-    sensors = filter_entity_pattern(read_telemetry_stream(spark, telemetry))
-    return sensors.select(*DEVICE, "time_index", *GAUGES.values())
+def _keyed_stream(spark: SparkSession, telemetry: str) -> DataFrame:
+    periods = {"day": utc_day("time_index"), "hour_start": utc_hour("time_index")}
+    return comfort.extract_dwelling(read_telemetry_stream(spark, telemetry)).withColumns(periods)
 
 
-def _touched_days(batch: DataFrame, *keys: str) -> DataFrame:
-    return checkpointed(batch.select(*keys, utc_day("time_index").alias("day")).distinct())
+def _gauge_stream(spark: SparkSession, telemetry: str) -> DataFrame:
+    sensors = filter_entity_pattern(_keyed_stream(spark, telemetry))
+    return sensors.select(*SENSOR_HOURS.keys, *GAUGES.values())
 
 
-def _revise_days(
-    hours: SensorHours, batch: DataFrame, mark: Mark, settings: DataFrame
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Merge a batch, and give the dwelling days it touched: their totals, keys and months."""
-    touched = _touched_days(comfort.extract_dwelling(batch), *DWELLING)
-    months = hours.partitions_of(touched)
-    hours.add(batch, mark, months)
-    means = hours.read(months).join(touched, _DWELLING_DAY, "left_semi")
-    return comfort.daily_discomfort_hours(comfort.judge_hours(means, settings)), touched, months
+def _with_means(hours: DataFrame) -> DataFrame:
+    return hours.select("*", *named(**_MEANS))
 
 
 def track_hourly_means(
@@ -68,29 +76,51 @@ def track_hourly_means(
     late_hours: float = 24,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the hourly means of all room sensors current in ``<output>/sensor_hours``.
+    """Keep the hourly means of all room sensors current in ``<output>/hourly_means``.
 
     A reading that took more than ``late_hours`` to arrive goes to ``<output>/late_readings``
     instead. That is judged by its own two timestamps and not by a watermark, so the outcome does
     not depend on how arrivals are batched. Returns the means.
     """
-    hours = SensorHours(spark, output)
+    means = VersionedTable(spark, f"{output}/hourly_means", _HOURLY_MEANS)
     diverted = VersionedTable(
         spark, f"{output}/late_readings", Layout.by_month(TELEMETRY, "time_index")
     )
     allowed_delay = micros(timedelta(hours=late_hours))
     late = f"unix_micros(received_at) - unix_micros(time_index) > {allowed_delay}"
 
+    def ready_to_store(hours: DataFrame) -> DataFrame:
+        # Without this, every task would write a small file to every week.
+        weekly = _with_means(hours).withColumn("week", F.expr(_HOURLY_MEANS.partition))
+        return weekly.hint("rebalance", "week").drop("week")
+
+    def combine(pieces: DataFrame) -> DataFrame:
+        return ready_to_store(SENSOR_HOURS.combined(pieces))
+
     def route(batch: DataFrame, mark: Mark) -> None:
+        hours = ready_to_store(SENSOR_HOURS.of(batch.where(f"NOT ({late})")))
         side_by_side(
             spark,
-            lambda: hours.add(batch.where(f"NOT ({late})"), mark),
+            lambda: means.merge(hours, combine, mark),
             lambda: diverted.append(batch.where(late), mark),
         )
 
-    run_stream(filter_entity_pattern(read_telemetry_stream(spark, telemetry)), route, output, every)
-    means = (f"mean_{gauge}" for gauge in GAUGES)
-    return hours.read().select(*DEVICE, "v", "hour_start", "n_rows", *means)
+    run_stream(filter_entity_pattern(_keyed_stream(spark, telemetry)), route, output, every)
+    return means.read().select(*DEVICE, "v", "hour_start", "n_rows", *_MEANS)
+
+
+def _revise_days(
+    hours: SummaryTable, batch: DataFrame, mark: Mark, settings: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Add a batch, and give the dwelling days it touched: their totals, keys and months."""
+    touched, _ = side_by_side(
+        hours.spark,
+        lambda: checkpointed(batch.select(*_DWELLING_DAY).distinct()),
+        lambda: hours.add(batch, mark),
+    )
+    months = hours.partitions_of(touched)
+    judged = comfort.judge_hours(_with_means(hours.rows_for(touched, months)), settings)
+    return comfort.daily_discomfort_hours(judged), touched, months
 
 
 def track_discomfort_hours(
@@ -98,7 +128,7 @@ def track_discomfort_hours(
 ) -> DataFrame:
     """Keep KPI_06 of every dwelling and day current in ``<output>/kpi_viv``, and return it."""
     settings = read_checked_params(spark, params)
-    hours = SensorHours(spark, output)
+    hours = SummaryTable(spark, f"{output}/sensor_hours", SENSOR_HOURS)
     results = VersionedTable(spark, f"{output}/kpi_viv", Layout.by_month(KPI_VIV, "time"))
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
@@ -110,6 +140,30 @@ def track_discomfort_hours(
     return results.read()
 
 
+def _redone_alarms(
+    days: DataFrame, log: DataFrame, touched: DataFrame, months: Sequence[str], threshold_pct: float
+) -> DataFrame:
+    """Each touched dwelling's alarms from its earliest touched day on, and if it ``was_on`` then.
+
+    That needs no more history than the six days before, and the last logged event.
+    """
+    earliest = touched.groupBy(*DWELLING).agg(*named(changed_from="min(day)"))
+    last_events = (
+        log.join(earliest, list(DWELLING))
+        .where("day < changed_from")
+        .groupBy(*DWELLING)
+        .agg(*named(was_on="max_by(event = 'raised', day)"))
+    )
+    first_month = F.array_min(F.lit(list(months)).cast("array<date>"))
+    return (
+        days.where(F.col("day") >= F.date_sub(first_month, 6))
+        .join(earliest, list(DWELLING))
+        .transform(comfort.alarm_days, threshold_pct)
+        .where("day >= changed_from")
+        .join(last_events, list(DWELLING), "left")
+    )
+
+
 def track_discomfort_alarms(
     spark: SparkSession,
     *,
@@ -125,7 +179,7 @@ def track_discomfort_alarms(
     from the daily totals in ``<output>/dwelling_days``. Returns the log.
     """
     settings = read_checked_params(spark, params)
-    hours = SensorHours(spark, output)
+    hours = SummaryTable(spark, f"{output}/sensor_hours", SENSOR_HOURS)
     totals = VersionedTable(
         spark, f"{output}/dwelling_days", _per_dwelling_day(observed_hours=LONG, breach_hours=LONG)
     )
@@ -136,19 +190,17 @@ def track_discomfort_alarms(
     def correct(batch: DataFrame, mark: Mark) -> None:
         days, touched, months = _revise_days(hours, batch, mark, settings)
         totals.replace(days, touched, months)
-        earliest = touched.groupBy(*DWELLING).agg(*named(changed_from="min(day)"))
-        history = totals.read().join(earliest, list(DWELLING))
-        events = comfort.alarm_events(comfort.alarm_days(history, threshold_pct))
-        redone = "day >= changed_from"
-        log.replace(events.where(redone), history.where(redone).select(*_DWELLING_DAY))
+        alarms = _redone_alarms(totals.read(), log.read(), touched, months, threshold_pct)
+        alarms = checkpointed(alarms)
+        log.replace(comfort.alarm_events(alarms, "was_on"), alarms.select(*_DWELLING_DAY))
 
     run_stream(_gauge_stream(spark, telemetry), correct, output, every)
     return log.read()
 
 
-def _cold_dwellings(means: DataFrame, settings: DataFrame) -> DataFrame:
+def _cold_dwellings(hours: DataFrame, settings: DataFrame) -> DataFrame:
     return (
-        attach_building_params(means, settings, "temp_min_winter", skewed=True)
+        attach_building_params(_with_means(hours), settings, "temp_min_winter", skewed=True)
         .where("mean_temp < temp_min_winter")
         .groupBy(*_DWELLING_DAY)
         .agg(*named(cold_hours="count(*)", lowest_temp="min(mean_temp)"))
@@ -164,22 +216,23 @@ def track_cold_without_heat(
     show heat, or warmer hours, after all. Returns the findings.
     """
     settings = read_checked_params(spark, params)
-    hours, meters = SensorHours(spark, output), MeterDays(spark, output)
+    hours = SummaryTable(spark, f"{output}/sensor_hours", SENSOR_HOURS)
+    meters = SummaryTable(spark, f"{output}/meter_days", METER_DAYS)
     findings = VersionedTable(
         spark, f"{output}/findings", _per_dwelling_day(cold_hours=LONG, lowest_temp=DOUBLE)
     )
 
     def match(batch: DataFrame, mark: Mark) -> None:
-        touched = _touched_days(batch, "edificio_id")
-        months = findings.partitions_of(touched)
-        side_by_side(
+        touched, *_ = side_by_side(
             spark,
-            lambda: hours.add(filter_entity_pattern(batch), mark, months),
-            lambda: meters.add(filter_meter_readings(batch, settings), mark, months),
+            lambda: checkpointed(batch.select("edificio_id", "day").distinct()),
+            lambda: hours.add(filter_entity_pattern(batch), mark),
+            lambda: meters.add(filter_meter_readings(batch, settings), mark),
         )
-        heatless = meters.heatless(months).join(touched, _BUILDING_DAY, "left_semi")
-        means = hours.read(months).join(heatless, _BUILDING_DAY, "left_semi")
-        findings.replace(_cold_dwellings(means, settings), touched, months)
+        months = findings.partitions_of(touched)
+        heatless = meters.rows_for(touched, months).where(_HEATLESS).select(*touched.columns)
+        cold = _cold_dwellings(hours.rows_for(heatless, months), settings)
+        findings.replace(cold, touched, months)
 
-    run_stream(read_telemetry_stream(spark, telemetry).drop("received_at"), match, output, every)
+    run_stream(_keyed_stream(spark, telemetry).drop("received_at"), match, output, every)
     return findings.read()

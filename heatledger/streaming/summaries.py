@@ -1,104 +1,89 @@
-"""Stored summaries that a batch of readings can be merged into, whatever their age."""
+"""Summaries of readings that later readings of any age can be added to."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import utc_day, utc_hour
-from heatledger.operators.comfort import SENSOR_HOUR, extract_dwelling
-from heatledger.operators.counters import counter_extremes, merged_extremes
-from heatledger.schemas import (
-    COUNTERS,
-    DAILY_EXTREMES,
-    DATE,
-    DOUBLE,
-    GAUGES,
-    LONG,
-    STRING,
-    TIMESTAMP,
-    extended,
-    schema_of,
-)
+from heatledger.schemas import COUNTERS, DATE, DOUBLE, GAUGES, LONG, STRING, TIMESTAMP, schema_of
 from heatledger.sources.tables import Layout, Mark, VersionedTable
 
+# A month's appended batches are combined into one when there are more than this.
+MAX_PIECES = 24
 
-class SensorHours(VersionedTable):
-    """``<output>/sensor_hours``: each gauge's mean per sensor-hour, with its sum and count."""
-
-    _TOTALS = {
-        "n_rows": LONG,
-        **{f"{gauge}_sum": DOUBLE for gauge in GAUGES},
-        **{f"{gauge}_count": LONG for gauge in GAUGES},
-    }
-
-    def __init__(self, spark: SparkSession, output: str):
-        schema = schema_of(
-            edificio_id=STRING,
-            entity_id=STRING,
-            v=STRING,
-            day=DATE,
-            hour_start=TIMESTAMP,
-            **self._TOTALS,
-            **{f"mean_{gauge}": DOUBLE for gauge in GAUGES},
-        )
-        super().__init__(spark, f"{output}/sensor_hours", Layout.by_month(schema, "day"))
-
-    def add(self, readings: DataFrame, mark: Mark, months: Sequence[str] | None = None) -> None:
-        """Count room-sensor readings in, unless ``mark`` shows that they were."""
-        totals = (
-            F.expr(f"{total}({column}) AS {gauge}_{total}")
-            for total in ("sum", "count")
-            for gauge, column in GAUGES.items()
-        )
-        hours = (
-            readings.withColumn("hour_start", utc_hour("time_index"))
-            .groupBy(*SENSOR_HOUR)
-            .agg(F.expr("count(*) AS n_rows"), *totals)
-        )
-        self.merge(self._completed(hours), self._added_up, mark, months)
 
-    def _added_up(self, hours: DataFrame) -> DataFrame:
-        sums = named(**{total: f"sum({total})" for total in self._TOTALS})
-        return self._completed(hours.groupBy(*SENSOR_HOUR).agg(*sums))
+@dataclass(frozen=True)
+class Figure:
+    """An aggregate that can be taken in parts: a count, sum, min or max of some expression."""
 
-    @staticmethod
-    def _completed(totals: DataFrame) -> DataFrame:
-        means = {f"mean_{gauge}": f"try_divide({gauge}_sum, {gauge}_count)" for gauge in GAUGES}
-        day = utc_day("hour_start").alias("day")
-        return extract_dwelling(totals).select("*", day, *named(**means))
+    function: str
+    of: str
+    kind: DataType = DOUBLE
 
 
-class MeterDays(VersionedTable):
-    """``<output>/meter_days``: each counter's extreme values per day, and when it had any."""
+@dataclass(frozen=True)
+class Summary:
+    """Figures per key."""
 
-    _TIMES = [(name, extreme) for name in COUNTERS for extreme in ("min", "max")]
+    keys: dict[str, DataType]
+    figures: dict[str, Figure]
 
-    def __init__(self, spark: SparkSession, output: str):
-        times = {f"{name}_{extreme}_time": TIMESTAMP for name, extreme in self._TIMES}
-        layout = Layout.by_month(extended(DAILY_EXTREMES, **times), "day")
-        super().__init__(spark, f"{output}/meter_days", layout)
+    @property
+    def schema(self) -> StructType:
+        return schema_of(**self.keys, **{name: part.kind for name, part in self.figures.items()})
 
-    def add(self, readings: DataFrame, mark: Mark, months: Sequence[str] | None = None) -> None:
-        """Count heat-meter readings in, unless ``mark`` shows that they were."""
-        times = {
-            f"{name}_{extreme}_time": f"{extreme}(nvl2({COUNTERS[name]}, time_index, NULL))"
-            for name, extreme in self._TIMES
-        }
-        days = readings.groupBy("edificio_id", utc_day("time_index").alias("day"))
-        self.merge(days.agg(*counter_extremes(), *named(**times)), self._widened, mark, months)
+    def of(self, readings: DataFrame) -> DataFrame:
+        """The summary of readings that have the key columns."""
+        figures = {name: f"{part.function}({part.of})" for name, part in self.figures.items()}
+        return readings.groupBy(*self.keys).agg(*named(**figures))
 
-    def _widened(self, days: DataFrame) -> DataFrame:
-        times = {
-            f"{name}_{extreme}_time": f"{extreme}({name}_{extreme}_time)"
-            for name, extreme in self._TIMES
+    def combined(self, pieces: DataFrame) -> DataFrame:
+        """One row per key, from the summaries of several batches."""
+        figures = {
+            name: f"{'sum' if part.function == 'count' else part.function}({name})"
+            for name, part in self.figures.items()
         }
-        return days.groupBy("edificio_id", "day").agg(*merged_extremes(), *named(**times))
+        return pieces.groupBy(*self.keys).agg(*named(**figures))
+
+
+SENSOR_HOURS = Summary(
+    keys=dict(edificio_id=STRING, entity_id=STRING, v=STRING, day=DATE, hour_start=TIMESTAMP),
+    figures={
+        "n_rows": Figure("count", "*", LONG),
+        **{f"{gauge}_sum": Figure("sum", column) for gauge, column in GAUGES.items()},
+        **{f"{gauge}_count": Figure("count", column, LONG) for gauge, column in GAUGES.items()},
+    },
+)
 
-    def heatless(self, months: Sequence[str]) -> DataFrame:
-        """The days on which both counters were seen at two instants or more, and neither moved."""
-        still = (
-            f"{name}_min_time < {name}_max_time AND {name}_min = {name}_max" for name in COUNTERS
+# Each counter's extreme values, and the first and last instant at which it had any.
+METER_DAYS = Summary(
+    keys=dict(edificio_id=STRING, day=DATE),
+    figures={
+        f"{name}_{extreme}{suffix}": Figure(extreme, expression, kind)
+        for name, column in COUNTERS.items()
+        for extreme in ("min", "max")
+        for suffix, expression, kind in (
+            ("", column, DOUBLE),
+            ("_time", f"nvl2({column}, time_index, NULL)", TIMESTAMP),
         )
-        return self.read(months).where(" AND ".join(still)).select("edificio_id", "day")
+    },
+)
+
+
+class SummaryTable(VersionedTable):
+    """A stored summary by month. Each batch appends its own piece and rewrites nothing."""
+
+    def __init__(self, spark: SparkSession, location: str, summary: Summary):
+        super().__init__(spark, location, Layout.by_month(summary.schema, "day"))
+        self._summary = summary
+
+    def add(self, readings: DataFrame, mark: Mark) -> None:
+        """Count readings in, unless ``mark`` shows that they were."""
+        self.append(self._summary.of(readings), mark)
+        self.compact(MAX_PIECES, self._summary.combined)
+
+    def rows_for(self, keys: DataFrame, months: Sequence[str]) -> DataFrame:
+        """The complete figures of the rows that match ``keys``, which lie within ``months``."""
+        return self._summary.combined(self.read(months).join(keys, keys.columns, "left_semi"))

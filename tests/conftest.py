@@ -11,20 +11,25 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     java_options = (
-        "-Duser.timezone=UTC -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
-        f" -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch / 'derby.log'}"
+        "-Duser.timezone=UTC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        " -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        f" -Dderby.stream.error.file={scratch / 'derby.log'}"
     )
     session = build_session(
         "heatledger tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.shuffle.partitions": "8",
             # Not even whole hours from UTC, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries spend much of their time on describing themselves.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -78,12 +79,17 @@ def write_table(path: Path, rows: Iterable[Mapping | tuple], schema: StructType)
     return str(path)
 
 
+@cache
+def _database(data_dir: Path | None = None) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"threads": 2})
+    for file in data_dir.glob("*.parquet") if data_dir else ():
+        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
+    return connection
+
+
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
-    connection = duckdb.connect()
-    for file in data_dir.glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
-    return connection.sql(statement).to_arrow_table()
+    return _database(data_dir).cursor().sql(statement).to_arrow_table()
 
 
 def statement_of(query: Callable) -> str:
@@ -136,7 +142,13 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Assert equal column names, types and rows."""
     result, expected = _naive_utc(result), _naive_utc(expected)
     assert result.schema == expected.schema, f"got\n{result.schema}\nexpected\n{expected.schema}"
-    assert_rows(result, rows_of(expected))
+    # Identical rows cancel out at once, which leaves only the others to compare cell by cell.
+    connection = _database().cursor()
+    connection.register("result", result)
+    connection.register("expected", expected)
+    surplus = connection.sql("FROM result EXCEPT ALL FROM expected").to_arrow_table()
+    lacking = connection.sql("FROM expected EXCEPT ALL FROM result").to_arrow_table()
+    assert_rows(surplus, rows_of(lacking))
 
 
 @contextmanager

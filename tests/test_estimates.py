@@ -129,6 +129,11 @@ def test_heat_forecast_does_not_look_at_the_day_itself_or_later(spark):
     assert {name for name, *_ in expected} == {"a", "b", "newcomer"}
     assert_rows(forecasts(altered), expected)
 
+    def still_reports(row):
+        return row[0] != "b" or row[1] < changed_from
+
+    assert_rows(forecasts(filter(still_reports, days)), filter(still_reports, expected))
+
 
 def test_heat_forecast_without_anything_to_learn_from_is_the_recent_level(spark):
     days = [("a", date(2022, 5, day), use, 0) for day, use in ((1, 10), (2, 30), (3, 5), (5, 5))]

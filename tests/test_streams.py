@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from contextlib import suppress
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from heatledger.schemas import BUILDING_PARAMS, TELEMETRY
 from heatledger.sources.files import Folder
 from heatledger.sources.inputs import InputError
 from heatledger.sources.tables import VersionedTable
-from heatledger.streaming import devices, meters, rooms
+from heatledger.streaming import devices, meters, rooms, summaries
 from tests.support import (
     METER,
     SENSOR,
@@ -61,6 +60,8 @@ def stop_after():
 
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(Folder, "add_text", add_text_then_stop)
+        # The third delivery then makes the summary tables combine their pieces.
+        patched.setattr(summaries, "MAX_PIECES", 2)
         yield countdowns
 
 
@@ -84,10 +85,11 @@ def results(request, spark, awkward_data, tmp_path_factory, stop_after):
         pq.write_table(readings.take(deliveries[1]), landing / "1.parquet")
         for commits in itertools.count(1):
             stop_after[output] = commits
-            with suppress(StreamingQueryException):
+            try:
                 resume()
                 break
-            assert stop_after[output] == 0, "the stream failed by itself"
+            except StreamingQueryException as failure:
+                assert "stopped for the test" in str(failure)
         assert commits > 1, "the stream was never stopped"
         stop_after[output] = -1
         pq.write_table(readings.take(deliveries[2]), landing / "2.parquet")
