@@ -19,6 +19,8 @@ from heatledger.sources.tables import Layout, VersionedTable, conform, store
 
 TELEMETRY_LAYOUT = Layout.by_month(TELEMETRY, "time_index")
 
+_INSTANT = (*DEVICE, "time_index")
+
 _MERGED = Layout.by_month(extended(TELEMETRY, message_id=LONG), "time_index")
 _REJECTED_READINGS = Layout.by_month(extended(TELEMETRY, verdict=STRING), "time_index")
 _REJECTED_MESSAGES = Layout(extended(schemas.GATEWAY_MESSAGES, status=STRING))
@@ -54,8 +56,8 @@ def ingest_messages(
 def _latest_per_instant(readings: DataFrame) -> DataFrame:
     # Structs compare field by field with nulls lowest, so the greatest one is the winning row.
     precedence = ", ".join(("received_at", "message_id", *MEASURES))
-    winners = readings.groupBy(*DEVICE, "time_index").agg(*named(row=f"max(struct({precedence}))"))
-    return winners.select(*DEVICE, "time_index", "row.*")
+    winners = readings.groupBy(*_INSTANT).agg(*named(row=f"max(struct({precedence}))"))
+    return winners.select(*_INSTANT, "row.*")
 
 
 def merge_messages(
@@ -80,7 +82,7 @@ def merge_messages(
     incoming = conform(parsed.where("status = 'ok'"), _MERGED.schema)
     if history is not None:
         incoming = incoming.unionByName(history, allowMissingColumns=True)
-    table.merge(_latest_per_instant(incoming), _latest_per_instant)
+    table.merge(_latest_per_instant(incoming), _INSTANT, _latest_per_instant)
     return table.read()
 
 
@@ -126,10 +128,8 @@ def apply_counter_load(
     """
     table = VersionedTable(readings.sparkSession, target, _DAILY_COUNTERS)
     loads = dict.fromkeys(("first_load", "last_load"), F.lit(load))
-    mark = (f"load {load}", 0)
-    if not table.has(mark):
-        days = checkpointed(daily_extremes(readings, settings).withColumns(loads))
-        table.merge(days, _merge_days, mark)
+    days = daily_extremes(readings, settings).withColumns(loads)
+    table.merge(days, ["edificio_id", "day"], _merge_days, mark=(f"load {load}", 0))
     return use_from_extremes(table.read()).select(
         "edificio_id", "day", "biomass_kwh", "gas_kwh", "n_rows", "first_load", "last_load"
     )

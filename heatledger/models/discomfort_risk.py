@@ -20,11 +20,11 @@ _STRAIN = """least(1D, greatest(-1D,
 
 # Each feature is the mean of a daily figure over some calendar days before the day in question.
 _FEATURES = (
-    ("label", 1),
+    ("bad_day", 1),
     ("share", 1),
     ("evening_share", 1),
     ("strain", 1),
-    ("label", 7),
+    ("bad_day", 7),
     ("share", 7),
     ("strain", 7),
 )
@@ -35,25 +35,22 @@ def risk_examples(hours: DataFrame, threshold_pct: float) -> DataFrame:
 
     The label is 1 if more than ``threshold_pct`` of the dwelling's sensor-hours broke a limit.
     """
-    features = (
-        f"""avg({figure}) OVER (PARTITION BY edificio_id, v ORDER BY day
-                                RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"""
-        for figure, days in _FEATURES
-    )
+    by_day = "PARTITION BY edificio_id, v ORDER BY day"
+    features = (f"avg({name}) OVER ({by_day} RANGE {n - 1} PRECEDING)" for name, n in _FEATURES)
+    outcome = f"max(bad_day) OVER ({by_day} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
     evening = "avg(discomfort) FILTER (WHERE pmod(unix_seconds(hour_start), 86400) >= 18 * 3600)"
     return (
         hours.groupBy(*DWELLING, "day")
         .agg(
             *named(
-                label=f"double(100 * sum(discomfort) > {float(threshold_pct)}D * count(*))",
+                bad_day=f"double(100 * sum(discomfort) > {float(threshold_pct)}D * count(*))",
                 share="avg(discomfort)",
                 evening_share=f"coalesce({evening}, avg(discomfort))",
                 strain=f"avg({_STRAIN})",
             )
         )
-        .selectExpr(*DWELLING, "day", "label", f"array({', '.join(features)}) AS features")
-        .where("features[0] IS NOT NULL")
-        .withColumn("features", array_to_vector("features"))
+        .select(*DWELLING, "day", *named(label=outcome, features=f"array({', '.join(features)})"))
+        .withColumns({"day": F.date_add("day", 1), "features": array_to_vector("features")})
     )
 
 
@@ -62,14 +59,15 @@ def predict_discomfort(
 ) -> DataFrame:
     """Learn from the days before ``learn_before``, and give each later day its ``probability``.
 
-    ``hours`` is the result of `sensor_hours`; ``uncomfortable`` is how the day turned out. With
-    nothing to learn from, the chance is the dwelling's share of such days in the week before.
+    ``hours`` is the result of `sensor_hours`. Every day after an observed one is judged, and
+    ``uncomfortable`` is null until it is observed too. With nothing to learn from, the chance is
+    the dwelling's share of such days in the week before.
     """
     examples = checkpointed(risk_examples(hours, threshold_pct))
-    training = examples.where(F.col("day") < learn_before)
+    training = examples.where(F.col("day") < learn_before).where("label IS NOT NULL")
     upcoming = examples.where(F.col("day") >= learn_before)
     if training.isEmpty():
-        chance = vector_to_array("features")[_FEATURES.index(("label", 7))]
+        chance = vector_to_array("features")[_FEATURES.index(("bad_day", 7))]
     else:
         upcoming = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(upcoming)
         chance = vector_to_array("probability")[1]

@@ -34,7 +34,8 @@ def _eves(daily: DataFrame) -> DataFrame:
     by_day = "PARTITION BY edificio_id ORDER BY eve"
 
     def median_of_last(days: int) -> str:
-        return f"percentile(use_kwh, 0.5) OVER ({by_day} RANGE {days - 1} PRECEDING)"
+        # The cap keeps the arithmetic finite, whatever a broken counter sends.
+        return f"percentile(least(use_kwh, 1e15), 0.5) OVER ({by_day} RANGE {days - 1} PRECEDING)"
 
     return (
         total_use(daily.withColumnRenamed("day", "eve"))
@@ -53,7 +54,7 @@ def _eves(daily: DataFrame) -> DataFrame:
             "level_kwh",
             f"{_departure('use_kwh')} AS yesterday",
             f"{_departure('fortnight_kwh')} AS fortnight",
-            f"{_departure('actual_kwh')} AS label",
+            f"nvl2(actual_kwh, {_departure('actual_kwh')}, NULL) AS label",
         )
     )
 
@@ -65,18 +66,16 @@ def forecast_examples(daily: DataFrame) -> DataFrame:
     """
     eves = checkpointed(_eves(daily))
     portfolio = eves.groupBy("day").agg(*named(portfolio_yesterday="avg(yesterday)"))
-    return (
-        eves.where("actual_kwh IS NOT NULL")
-        # One row per calendar day.
-        .join(F.broadcast(portfolio), "day")
-        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
-    )
+    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    # One row per calendar day.
+    return eves.join(F.broadcast(portfolio), "day").withColumn("features", features)
 
 
 def forecast_heat_use(daily: DataFrame, learn_before: date) -> DataFrame:
     """Learn from the days before ``learn_before``, and forecast each later day one day ahead.
 
-    ``daily`` is the result of `daily_counter_use`. With nothing to learn from, the forecast is the
+    ``daily`` is the result of `daily_counter_use`. Every day after a metered one is forecast, and
+    ``actual_kwh`` is null until it is metered too. With nothing to learn from, the forecast is the
     building's recent level.
     """
     examples = forecast_examples(daily)

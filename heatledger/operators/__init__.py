@@ -1,4 +1,6 @@
-"""Lazy ``DataFrame -> DataFrame`` steps, from single formulas up to whole indicators.
+"""``DataFrame -> DataFrame`` steps, from single formulas up to whole indicators.
+
+All are lazy, except for the filters that fetch their time bounds from another table.
 
 Throughout, ``readings`` is telemetry and ``params`` holds one row of settings per building, both
 with non-finite numbers already turned into null, as ``heatledger.sources.inputs`` returns them.

@@ -98,6 +98,16 @@ def interpolated_daily_use(points: DataFrame) -> DataFrame:
     )
 
 
+def interpolated_monthly_use(points: DataFrame) -> DataFrame:
+    """`interpolated_daily_use` as ``biomass_kwh`` and ``gas_kwh`` per building and month."""
+    sums = {f"{name}_kwh": f"sum(use_kwh) FILTER (WHERE counter = '{name}')" for name in COUNTERS}
+    return (
+        interpolated_daily_use(points)
+        .groupBy("edificio_id", *named(month_start="trunc(day, 'month')"))
+        .agg(*named(**sums))
+    )
+
+
 def reconcile_monthly_use(points: DataFrame) -> DataFrame:
     """A month's use measured three ways: its range, its days' ranges, and the sum of rises."""
     return (
@@ -130,3 +140,9 @@ def meter_resets(points: DataFrame) -> DataFrame:
                 WHEN next_kwh >= previous_kwh THEN 'glitch'
                 ELSE 'reset' END AS kind""",
     )
+
+
+def without_glitches(points: DataFrame) -> DataFrame:
+    """The points less one-off dips, whose recovery would otherwise count as a huge rise."""
+    glitches = meter_resets(points).where("kind = 'glitch'")
+    return points.join(glitches, [*COUNTER, "time_index"], "left_anti")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from heatledger.functions.numbers import percent_of
 from heatledger.functions.periods import utc_day, utc_day_sql
 from heatledger.operators.filters import heat_meters
-from heatledger.operators.lookups import fits_broadcast
 from heatledger.operators.series import cumulative_use
 from heatledger.schemas import COUNTERS, DEVICE
+from heatledger.session import fits_broadcast
 
 
 def counter_extremes() -> list[Column]:

@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 64
-
+from heatledger.session import fits_broadcast
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the estimated size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+SALTS = 64
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

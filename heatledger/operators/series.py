@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
+from heatledger.session import estimated_bytes
 
 
 def spread_buildings(df: DataFrame) -> DataFrame:
-    """Partition by building for a step that is costly per row.
+    """Partition by building, with at least a task per core, for a step that is costly per row.
 
     Adaptive execution goes by bytes, and would put such work into too few tasks.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, "edificio_id")
+    spark = df.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) >> 20)
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(min(useful, allowed), "edificio_id")
 
 
 def cumulative_use(

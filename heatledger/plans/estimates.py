@@ -12,7 +12,8 @@ from heatledger.models import (
     wasteful_operation,
 )
 from heatledger.operators import comfort, counters, heat_insights, sketches
-from heatledger.plans.folder import ALARM_PCT, DataFolder
+from heatledger.operators.filters import filter_half_open
+from heatledger.plans.folder import ALARM_PCT, AS_OF, WEEK_END, DataFolder
 
 
 def approx_gauge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,14 @@ def forecast_daily_heat_use(
     """Each building's heat use forecast one day ahead, beside what it turned out to be."""
     data = DataFolder(spark, data_dir)
     daily = counters.daily_counter_use(data.readings, data.params)
-    return heat_forecast.forecast_heat_use(daily, learn_before)
+    return heat_forecast.forecast_heat_use(daily, learn_before).where("actual_kwh IS NOT NULL")
+
+
+def expected_heat_use(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The heat that each building is expected to use on ``as_of``, learnt from all days before."""
+    data = DataFolder(spark, data_dir)
+    daily = counters.daily_counter_use(filter_half_open(data.readings, before=as_of), data.params)
+    return heat_forecast.forecast_heat_use(daily, as_of).drop("actual_kwh")
 
 
 def predict_next_day_discomfort(
@@ -68,7 +76,17 @@ def predict_next_day_discomfort(
     """The chance of an uncomfortable day in each dwelling, judged the day before."""
     data = DataFolder(spark, data_dir)
     hours = comfort.sensor_hours(data.readings, data.params)
-    return discomfort_risk.predict_discomfort(hours, learn_before, threshold_pct)
+    chances = discomfort_risk.predict_discomfort(hours, learn_before, threshold_pct)
+    return chances.where("uncomfortable IS NOT NULL")
+
+
+def dwellings_at_risk(
+    spark: SparkSession, data_dir: str, *, as_of: date = WEEK_END, threshold_pct: float = ALARM_PCT
+) -> DataFrame:
+    """Each dwelling's chance of being uncomfortable on ``as_of``, learnt from all days before."""
+    data = DataFolder(spark, data_dir)
+    hours = comfort.sensor_hours(filter_half_open(data.readings, before=as_of), data.params)
+    return discomfort_risk.predict_discomfort(hours, as_of, threshold_pct).drop("uncomfortable")
 
 
 def detect_wasteful_operation(

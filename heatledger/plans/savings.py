@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.operators import savings
+from heatledger.operators import counter_steps, savings
 from heatledger.plans.folder import AS_OF, DataFolder
 
+_LEDGER_COLUMNS = ("edificio_id", "month_start", *savings.ENERGY_FIGURES, *savings.CO2_FIGURES)
+
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
@@ -41,8 +43,7 @@ def annual_co2_reduction(spark: SparkSession, data_dir: str, *, as_of: date = AS
 
 def monthly_savings_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, money and CO2 savings side by side, for every month on record."""
-    figures = (*savings.ENERGY_FIGURES, *savings.CO2_FIGURES)
-    return _ledger(spark, data_dir).select("edificio_id", "month_start", *figures)
+    return _ledger(spark, data_dir).select(*_LEDGER_COLUMNS)
 
 
 def portfolio_savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,11 @@ def portfolio_savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_annual_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of each building's trailing twelve-month energy saving."""
     return savings.rolling_annual_savings(_ledger(spark, data_dir))
+
+
+def corrected_savings_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly ledger with counter resets, stray zeros and outages corrected for."""
+    data = DataFolder(spark, data_dir)
+    points = counter_steps.counter_points(data.readings, data.params)
+    monthly = counter_steps.interpolated_monthly_use(counter_steps.without_glitches(points))
+    return savings.ledger_from_use(monthly, data.params, data.profiles).select(*_LEDGER_COLUMNS)

@@ -45,3 +45,33 @@ LEFT JOIN (SELECT * FROM ledger WHERE use_kwh + baseline_kwh IS NOT NULL) w
   ON w.edificio_id = m.edificio_id
  AND w.month_start BETWEEN m.month_start - INTERVAL 11 MONTH AND m.month_start
 GROUP BY ALL"""
+
+CORRECTED_SAVINGS_LEDGER = f"""{WITH_SHARED},
+rises AS (
+    SELECT edificio_id, counter, coalesce(lag(time_index) OVER w, time_index) AS since,
+           time_index AS till, if(kwh > lag(kwh) OVER w, kwh - lag(kwh) OVER w, 0) AS rise
+    FROM counter_steps WHERE (kwh < previous_kwh AND next_kwh >= previous_kwh) IS NOT TRUE
+    WINDOW w AS (PARTITION BY edificio_id, counter ORDER BY time_index)
+),
+parts AS (
+    SELECT *, if(rise = 0, 0, rise * epoch(least(till, month + INTERVAL 1 MONTH)
+                                           - greatest(since, month)) / epoch(till - since)) AS kwh
+    FROM (SELECT *, unnest(generate_series(date_trunc('month', since), till, INTERVAL 1 MONTH))
+                    AS month FROM rises)
+),
+months AS (
+    SELECT edificio_id, month::DATE AS month_start, sum(kwh) FILTER (counter = 'gas') AS gas,
+           sum(kwh) FILTER (counter = 'biomass') AS biomass
+    FROM parts GROUP BY 1, 2
+)
+SELECT edificio_id, month_start, biomass + gas AS use_kwh,
+       area_m2 * baseline_kwh_m2 * e.weight AS baseline_kwh,
+       (baseline_kwh - use_kwh) / nullif(baseline_kwh, 0) * 100 AS saving_pct,
+       (baseline_kwh - use_kwh) * price_eur_kwh AS saving_eur,
+       gas * gas_scale * gas_kg_per_kwh AS actual_kg,
+       area_m2 * baseline_kwh_m2 * c.weight * baseline_kg_per_kwh AS baseline_kg,
+       (baseline_kg - actual_kg) / nullif(baseline_kg, 0) * 100 AS reduction_pct,
+       (baseline_kg - actual_kg) / 1000 AS avoided_tonnes
+FROM months JOIN params USING (edificio_id)
+LEFT JOIN weights e ON e.profile = 'energy' AND e.month = month(month_start)
+LEFT JOIN weights c ON c.profile = 'co2' AND c.month = month(month_start)"""

@@ -1,4 +1,4 @@
-"""Session settings, and the shared folder in which intermediate results are kept."""
+"""Working with the Spark session: its settings, its shared folder and its size estimates."""
 
 import tempfile
 import uuid
@@ -61,7 +61,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Fresh column identities let the result be compared with the frames it was made from.
+    return df.toDF(*df.columns).checkpoint()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``. Nothing is run to get it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The size of ``df`` as text, found by reading it. Estimates after a join are far too high."""
+    (size,) = df.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
+    return size
+
+
+def fits_broadcast(df: DataFrame, size_of: Callable[[DataFrame], int] = estimated_bytes) -> bool:
+    """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_of(df) <= limit
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from heatledger.functions.periods import utc_day_sql
-from heatledger.session import checkpointed
+from heatledger.session import checkpointed, fits_broadcast, measured_bytes
 from heatledger.sources.files import Folder
 
 # Names an update that must not be applied twice: a series, and a number that rises within it.
@@ -156,16 +157,26 @@ class VersionedTable:
             rows = checkpointed(rows)
         self.replace(rows, rows.select(*key))
 
-    def merge(self, rows: DataFrame, combine: Combiner, mark: Mark | None = None) -> None:
-        """Rewrite the partitions of ``rows`` as ``combine`` of their stored rows and these.
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], combine: Combiner, mark: Mark | None = None
+    ) -> None:
+        """Add ``rows``, one per ``key``, and ``combine`` them with stored rows of the same key.
 
-        ``rows`` must already be combined among themselves. Nothing happens if ``mark`` shows that
-        they were merged before.
+        Nothing happens if ``mark`` shows that they were merged before. If they are few, the other
+        rows of their partitions are copied over without a shuffle.
         """
         if self.has(mark):
             return
+        if self._folders:
+            rows = checkpointed(rows)
         if partitions := self.stored_partitions_of(rows):
-            rows = combine(self.read(partitions).unionByName(rows))
+            stored, keys = self.read(partitions), rows.select(*key)
+            if fits_broadcast(keys, measured_bytes):
+                matched = stored.join(F.broadcast(keys), list(key), "left_semi")
+                others = stored.join(F.broadcast(keys), list(key), "left_anti")
+                rows = others.unionByName(combine(matched.unionByName(rows)))
+            else:
+                rows = combine(stored.unionByName(rows))
         self._commit(rows, partitions, mark)
 
     def compact(self, max_folders: int = 1, combine: Combiner | None = None) -> None:

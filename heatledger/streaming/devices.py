@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.columns import named
 from heatledger.functions.periods import micros, utc_month
 from heatledger.schemas import DATE, DEVICE, DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, schema_of
+from heatledger.session import fits_broadcast
 from heatledger.sources.tables import Layout, Mark, VersionedTable
 from heatledger.streaming.feed import read_telemetry_stream, run_stream
 
@@ -43,9 +44,14 @@ def archive_telemetry(
     same_reading = " AND ".join(f"new.{name} <=> old.{name}" for name in _ARCHIVE.schema.names)
 
     def add_unseen(batch: DataFrame, mark: Mark) -> None:
-        stored = archive.read(archive.stored_partitions_of(batch)).alias("old")
-        unseen = batch.distinct().alias("new").join(stored, F.expr(same_reading), "left_anti")
-        archive.append(unseen, mark)
+        stored = archive.read(archive.stored_partitions_of(batch))
+        hashes = batch.select(F.xxhash64(*DEVICE, "time_index").alias("hash"))
+        if fits_broadcast(hashes):
+            # A small batch thus has only its likely copies shuffled, and not whole months.
+            is_likely_copy = F.xxhash64(*DEVICE, "time_index") == F.col("hash")
+            stored = stored.join(F.broadcast(hashes), is_likely_copy, "left_semi")
+        new, old = batch.distinct().alias("new"), stored.alias("old")
+        archive.append(new.join(old, F.expr(same_reading), "left_anti"), mark)
 
     readings = read_telemetry_stream(spark, telemetry).drop("received_at")
     by_month = readings.withColumn("month_start", utc_month("time_index"))

@@ -6,7 +6,6 @@ Settings are read once, when a stream starts.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from heatledger.functions.columns import named
 from heatledger.functions.periods import utc_day, utc_month
 from heatledger.operators.counters import counter_extremes, use_from_extremes
 from heatledger.operators.filters import filter_meter_readings
@@ -33,29 +32,26 @@ def _changing_use(readings: DataFrame, settings: DataFrame, period: Column) -> D
     return use_from_extremes(meters.groupBy("edificio_id", period).agg(*counter_extremes()))
 
 
-def _revised_stock(stored: DataFrame, changed: DataFrame, settings: DataFrame) -> DataFrame:
-    """The stock of each building in ``changed``, from its earliest changed day on."""
-    earliest = changed.groupBy("edificio_id").agg(*named(changed_from="min(day)"))
-    unchanged = stored.select(*changed.columns).join(changed, _BUILDING_DAY, "left_anti")
-    days = unchanged.unionByName(changed).join(earliest, "edificio_id")
-    return stock_from_use(days, settings).where("day >= changed_from")
-
-
 def track_silo_stock(
     spark: SparkSession, *, telemetry: str, params: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep each silo's daily stock since its refill current in ``<output>/silo_stock``.
 
-    A reading that changes a day's use also lowers the stock of all the days after it. Returns the
-    stock in kWh and as a percentage.
+    A reading that changes a day's use also lowers the stock of all the days after it. So the series
+    of a building that reported is worked out afresh, and the rows that differ are swapped. That
+    also takes in a new refill date after a restart. Returns the stock in kWh and as a percentage.
     """
     settings = read_checked_params(spark, params).where("refill_date IS NOT NULL")
     stock = VersionedTable(spark, f"{output}/silo_stock", _STOCK)
     readings = read_telemetry_stream(spark, telemetry)
     daily = _changing_use(readings, settings, utc_day("time_index").alias("day")).drop("gas_kwh")
 
-    def revise(changed: DataFrame, _: Mark) -> None:
-        stock.upsert(_revised_stock(stock.read(), checkpointed(changed), settings), _BUILDING_DAY)
+    def revise(batch: DataFrame, _: Mark) -> None:
+        changed = checkpointed(batch)
+        old = stock.read().join(changed, "edificio_id", "left_semi")
+        days = old.select(*changed.columns).join(changed, _BUILDING_DAY, "left_anti").union(changed)
+        new = checkpointed(stock_from_use(days, settings).select(*old.columns))
+        stock.replace(new.subtract(old), keys=old.subtract(new).select(*_BUILDING_DAY))
 
     run_stream(daily, revise, output, every)
     return stock.read().drop("biomass_kwh")

@@ -101,7 +101,7 @@ def track_hourly_means(
         hours = ready_to_store(SENSOR_HOURS.of(batch.where(f"NOT ({late})")))
         side_by_side(
             spark,
-            lambda: means.merge(hours, combine, mark),
+            lambda: means.merge(hours, comfort.SENSOR_HOUR, combine, mark),
             lambda: diverted.append(batch.where(late), mark),
         )
 

@@ -147,8 +147,8 @@ def _config_files(chance: random.Random) -> list[tuple]:
     return [(n, utc(f"2022-01-0{chance.randint(1, 2)}"), body) for n, body in enumerate(bodies)]
 
 
-def write_awkward_tables(folder: Path) -> Path:
-    chance = random.Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
+    chance = random.Random(seed)
     readings = _readings(chance)
     kpi_ids = [*schemas.INDICATORS, "KPI_19 ", "kpi_06", ""]
     days = [point.date() for point in _TURNING_POINTS]

@@ -119,6 +119,27 @@ def forecast_daily_heat_use(result: pa.Table, data_dir: Path) -> dict[str, float
     return errors
 
 
+def expected_heat_use(result: pa.Table, data_dir: Path) -> None:
+    statement = """
+        SELECT y.edificio_id, y.day + 1 AS day, d.biomass_kwh + d.gas_kwh AS actual_kwh
+        FROM meter_days y LEFT JOIN meter_days d
+          ON d.edificio_id = y.edificio_id AND d.day = y.day + 1
+        WHERE y.day = DATE '2022-09-14' AND y.biomass_kwh + y.gas_kwh IS NOT NULL"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "day"])
+    assert (rows.predicted_kwh / rows.actual_kwh - 1).abs().median() < 0.2
+
+
+def dwellings_at_risk(result: pa.Table, data_dir: Path) -> None:
+    statement = """
+        SELECT y.edificio_id, y.v, y.day + 1 AS day,
+               (4 * d.breach_hours > d.observed_hours)::INT AS outcome
+        FROM dwelling_days y LEFT JOIN dwelling_days d
+          ON d.edificio_id = y.edificio_id AND d.v = y.v AND d.day = y.day + 1
+        WHERE y.day = DATE '2022-08-19'"""
+    rows = _beside(result, _exact(statement, data_dir), ["edificio_id", "v", "day"])
+    assert ((rows.probability - rows.outcome) ** 2).mean() <= 0.8 * rows.outcome.var(ddof=0)
+
+
 def predict_next_day_discomfort(result: pa.Table, data_dir: Path) -> dict[str, float]:
     statement = """
         SELECT edificio_id, v, day, 4 * breach_hours > observed_hours AS uncomfortable,

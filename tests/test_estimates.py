@@ -128,17 +128,16 @@ def test_heat_forecast_does_not_look_at_the_day_itself_or_later(spark):
     expected = rows_of(forecasts(days))
     assert {name for name, *_ in expected} == {"a", "b", "newcomer"}
     assert_rows(forecasts(altered), expected)
-
-    def still_reports(row):
-        return row[0] != "b" or row[1] < changed_from
-
-    assert_rows(forecasts(filter(still_reports, days)), filter(still_reports, expected))
+    assert_rows(forecasts(row for row in days if row[1] < changed_from), expected)
 
 
 def test_heat_forecast_without_anything_to_learn_from_is_the_recent_level(spark):
     days = [("a", date(2022, 5, day), use, 0) for day, use in ((1, 10), (2, 30), (3, 5), (5, 5))]
     result = forecast_heat_use(frame(spark, days, DAILY), learn_before=date(2022, 3, 1))
-    assert_rows(result, [("a", date(2022, 5, 2), 30, 10), ("a", date(2022, 5, 3), 5, 20)])
+    assert_rows(
+        result.selectExpr("dayofmonth(day)", "actual_kwh", "predicted_kwh"),
+        [(2, 30, 10), (3, 5, 20), (4, None, 10), (6, None, 7.5)],
+    )
 
 
 def discomfort_chances(spark, temperature, learn_before):
@@ -158,8 +157,10 @@ def test_discomfort_risk_does_not_look_at_the_day_itself(spark):
     def hot_at_the_end(home, day):
         return 35 if day == 20 else usual(home, day)
 
-    expected = rows_of(discomfort_chances(spark, usual, date(2022, 8, 15)))
-    assert_rows(discomfort_chances(spark, hot_at_the_end, date(2022, 8, 15)), expected)
+    before = discomfort_chances(spark, usual, date(2022, 8, 15))
+    after = discomfort_chances(spark, hot_at_the_end, date(2022, 8, 15))
+    assert_rows(after.where("day <= '2022-08-20'"), rows_of(before.where("day <= '2022-08-20'")))
+    assert after.where("day = '2022-08-21' AND probability > 0.5").count() == 4
 
 
 @pytest.mark.parametrize("learn_before", [date(2022, 1, 1), date(2022, 8, 15)])

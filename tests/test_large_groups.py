@@ -8,10 +8,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators.lookups import SALTS, fits_broadcast, join_lookup
+from heatledger.operators.lookups import SALTS, join_lookup
 from heatledger.operators.ranks import exact_median, value_ranks
 from heatledger.operators.series import constant_runs, with_neighbours
 from heatledger.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema_of
+from heatledger.session import fits_broadcast
 from tests.support import assert_rows, frame, rows_of, utc
 
 VALUES = schema_of(key=STRING, value=DOUBLE)

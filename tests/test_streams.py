@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -143,6 +144,21 @@ def test_a_late_meter_reading_withdraws_a_finding_of_no_heat(deliver, params):
     assert_rows(deliver(stream, reading(METER, "2022-01-10 23:00", gas=6)), [])
 
 
+def test_a_refill_entered_days_later_restarts_the_silos_series(deliver, params, tmp_path):
+    def day(number):
+        return [reading(METER, f"2022-04-{number} {at}:00", biomass=at * 10) for at in (10, 20)]
+
+    stock = deliver(meters.track_silo_stock, *day(10), *day(11), params=params)
+    assert_rows(stock.select("remaining_kwh"), [(40852,), (40752,)])
+
+    refilled = [building(refill_date=date(2022, 4, 11))]
+    params = write_table(tmp_path / "new params", refilled, BUILDING_PARAMS)
+    assert_rows(
+        deliver(meters.track_silo_stock, *day(12), params=params).select("day", "remaining_kwh"),
+        [(date(2022, 4, 11), 40852), (date(2022, 4, 12), 40752)],
+    )
+
+
 def test_readings_more_than_a_day_late_are_diverted(spark, deliver, tmp_path):
     means = deliver(
         rooms.track_hourly_means,

@@ -98,6 +98,21 @@ def test_an_upsert_rewrites_only_its_months_and_spares_earlier_readers(spark, tm
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2022-02-01"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_merging_combines_rows_of_the_same_key_once(spark, tmp_path, broadcast_limit):
+    def added_up(rows):
+        return rows.groupBy("key", "time").sum("n").toDF("key", "time", "n")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    table = VersionedTable(session, str(tmp_path), EVENTS)
+    table.append(events(session, ("a", "2022-01-01", 1), ("b", "2022-01-01", 2)))
+    more = events(session, ("a", "2022-01-01", 10), ("a", "2022-02-01", 20))
+    for _ in range(2):
+        table.merge(more, ["key", "time"], added_up, mark=("load", 1))
+    assert_rows(table.read().select("key", "n"), [("a", 11), ("b", 2), ("a", 20)])
+
+
 def test_compacting_keeps_the_rows_and_lists_only_unused_folders(spark, target):
     append_kpi_rows(results(spark, STORED[:1]), target)
     unused = [row.folder for row in compact_table(spark, target=target).collect()]
