@@ -10,7 +10,7 @@ from heatledger import schemas
 from heatledger.functions.columns import named
 from heatledger.operators.counters import daily_extremes, merged_extremes, use_from_extremes
 from heatledger.operators.filters import filter_half_open
-from heatledger.operators.validation import PLAUSIBLE_RANGES, judge_readings, verdict_report
+from heatledger.operators.validation import PLAUSIBLE_RANGES, assess_readings, verdict_report
 from heatledger.schemas import DEVICE, INT, LONG, MEASURES, STRING, TELEMETRY, extended
 from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.gateway import parse_gateway_messages
@@ -102,11 +102,11 @@ def split_telemetry(
     """
     raw = read_table(spark, telemetry, TELEMETRY)
     limits = {**PLAUSIBLE_RANGES, **(ranges or {})}
-    judged = judge_readings(raw, read_checked_params(spark, params), limits)
+    assessed = assess_readings(raw, read_checked_params(spark, params), limits)
     clean, rejected = side_by_side(
         spark,
-        lambda: store(judged.where("verdict = 'ok'"), target, TELEMETRY_LAYOUT),
-        lambda: store(judged.where("verdict != 'ok'"), quarantine, _REJECTED_READINGS),
+        lambda: store(assessed.where("verdict = 'ok'"), target, TELEMETRY_LAYOUT),
+        lambda: store(assessed.where("verdict != 'ok'"), quarantine, _REJECTED_READINGS),
     )
     return verdict_report(rejected.unionByName(clean.withColumn("verdict", F.lit("ok"))))
 

@@ -59,7 +59,7 @@ def predict_discomfort(
 ) -> DataFrame:
     """Learn from the days before ``learn_before``, and give each later day its ``probability``.
 
-    ``hours`` is the result of `sensor_hours`. Every day after an observed one is judged, and
+    ``hours`` is the result of `sensor_hours`. Every day after an observed one is assessed, and
     ``uncomfortable`` is null until it is observed too. With nothing to learn from, the chance is
     the dwelling's share of such days in the week before.
     """

@@ -1,6 +1,6 @@
 """From room-sensor readings to uncomfortable hours, days and alarms.
 
-The unit of judgement is the sensor-hour: one sensor's mean values over one UTC clock hour.
+The unit of assessment is the sensor-hour: one sensor's mean values over one UTC clock hour.
 Sensors that share a dwelling code count separately, so a dwelling's day can exceed 24 hours.
 """
 
@@ -87,7 +87,7 @@ def flag_discomfort(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", f"if({breach_sql()}, 1, 0) AS discomfort")
 
 
-def judge_hours(means: DataFrame, params: DataFrame, zone: str | None = None) -> DataFrame:
+def assess_hours(means: DataFrame, params: DataFrame, zone: str | None = None) -> DataFrame:
     """Add ``day``, the season, its limits and ``discomfort`` to hourly means.
 
     Days are UTC, or the calendar days of ``zone``. Hours are always cut in UTC, which keeps the
@@ -107,7 +107,7 @@ def sensor_hours(
     readings: DataFrame, params: DataFrame, pattern: str = SENSOR_PATTERN, zone: str | None = None
 ) -> DataFrame:
     """Every sensor-hour of a building with settings, with its means, limits and verdict."""
-    return judge_hours(hourly_gauge_means(readings, pattern), params, zone)
+    return assess_hours(hourly_gauge_means(readings, pattern), params, zone)
 
 
 def daily_discomfort_hours(hours: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def constant_runs(points: DataFrame, series: Sequence[str], wanted: str) -> Data
 
     ``points`` has one row per series and ``time_index``, with its ``day`` and a non-null value. A
     run has ``first_time``, ``last_time``, ``n_instants`` and ``value``, which ``wanted`` may test.
-    Runs are cut within each day. Pieces in the middle of a day are final and are judged at once;
+    Runs are cut within each day. Pieces in the middle of a day are final and are assessed at once;
     only wanted ones and those on a day's edge are brought together per series and joined up.
     """
     in_day, so_far = over_day(series), over_day(series, "ROWS UNBOUNDED PRECEDING")

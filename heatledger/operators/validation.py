@@ -49,7 +49,7 @@ _SETTING_PROBLEMS = {
 }
 
 
-def judge_readings(
+def assess_readings(
     raw: DataFrame, params: DataFrame, ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES
 ) -> DataFrame:
     """Add a ``verdict`` to telemetry that still has its NaNs: 'ok', or the first fault found."""
@@ -69,9 +69,9 @@ def judge_readings(
     return joined.withColumn("verdict", verdict).drop("meter_entity", "registered")
 
 
-def verdict_report(judged: DataFrame) -> DataFrame:
+def verdict_report(assessed: DataFrame) -> DataFrame:
     """Rows and distinct devices per building, month and verdict."""
-    return judged.groupBy(
+    return assessed.groupBy(
         "edificio_id", utc_month("time_index").alias("month_start"), "verdict"
     ).agg(*named(n_rows="count(*)", n_devices="count(DISTINCT entity_id)"))
 

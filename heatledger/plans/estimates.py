@@ -73,7 +73,7 @@ def predict_next_day_discomfort(
     learn_before: date = date(2022, 8, 15),
     threshold_pct: float = ALARM_PCT,
 ) -> DataFrame:
-    """The chance of an uncomfortable day in each dwelling, judged the day before."""
+    """The chance of an uncomfortable day in each dwelling, as seen the day before."""
     data = DataFolder(spark, data_dir)
     hours = comfort.sensor_hours(data.readings, data.params)
     chances = discomfort_risk.predict_discomfort(hours, learn_before, threshold_pct)

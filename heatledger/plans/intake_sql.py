@@ -21,7 +21,7 @@ members AS (
     FROM (SELECT *, try_cast(payload AS JSON) AS doc FROM gateway_messages) m
     LEFT JOIN params p ON p.edificio_id = m.edificio_id
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
         WHEN json_type(doc, '/entity_id') IS DISTINCT FROM 'VARCHAR'
@@ -40,7 +40,7 @@ messages AS (
            if(status = 'ok', doc ->> '/entity_id', NULL) AS entity_id,
            make_timestamp(if(status = 'ok', millis, NULL) * 1000) AS time_index,
            {_TYPED_MEASURES}, make_timestamp(epoch_us(received_at)) AS received_at
-    FROM judged
+    FROM assessed
 )"""
 
 INGEST_GATEWAY_MESSAGES = f"{_WITH_MESSAGES} SELECT * EXCLUDE (received_at) FROM messages"

@@ -37,7 +37,7 @@ def meter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
-    """The outages of every device, judged by its own usual pace."""
+    """The outages of every device, measured against its own usual pace."""
     return device_health.reporting_gaps(DataFolder(spark, data_dir).readings, factor)
 
 

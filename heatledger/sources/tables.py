@@ -179,10 +179,13 @@ class VersionedTable:
                 rows = combine(stored.unionByName(rows))
         self._commit(rows, partitions, mark)
 
+    def crowded_partitions(self, max_folders: int = 1) -> list[str]:
+        """The partitions that appends have spread over more than ``max_folders`` folders."""
+        return [label for label, folders in self._folders.items() if len(folders) > max_folders]
+
     def compact(self, max_folders: int = 1, combine: Combiner | None = None) -> None:
-        """Rewrite as one each partition that appends have spread over too many folders."""
-        crowded = [label for label, folders in self._folders.items() if len(folders) > max_folders]
-        if crowded:
+        """Rewrite each of the `crowded_partitions` as one folder."""
+        if crowded := self.crowded_partitions(max_folders):
             rows = self.read(crowded)
             self._commit(combine(rows) if combine else rows, crowded)
 

@@ -55,7 +55,7 @@ def archive_telemetry(
 
     readings = read_telemetry_stream(spark, telemetry).drop("received_at")
     by_month = readings.withColumn("month_start", utc_month("time_index"))
-    run_stream(by_month, add_unseen, output, every)
+    run_stream("archive", by_month, add_unseen, output, every)
     return archive.read()
 
 
@@ -100,5 +100,5 @@ def track_devices(
             )
         )
     )
-    run_stream(devices, lambda changed, _: register.upsert(changed, DEVICE), output, every)
+    run_stream("devices", devices, lambda batch, _: register.upsert(batch, DEVICE), output, every)
     return device_status(register.read(), silent_hours)

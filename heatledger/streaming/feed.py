@@ -13,6 +13,8 @@ from heatledger.sources.tables import Mark, is_versioned
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 << 30
 
+_OWNER_FILE = "stream.txt"
+
 
 def read_telemetry_stream(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file, or a folder that files keep landing in, as a stream of telemetry.
@@ -29,17 +31,31 @@ def read_telemetry_stream(spark: SparkSession, location: str) -> DataFrame:
     return without_non_finite(reader.parquet(location).select(*TELEMETRY.names))
 
 
+def _claim(output: Folder, name: str) -> None:
+    """Another stream's checkpoint would make this one skip, unnoticed, all that the other read."""
+    if not output.exists(_OWNER_FILE):
+        output.add_text(_OWNER_FILE, name)
+    elif (owner := output.read_text(_OWNER_FILE)) != name:
+        raise ValueError(f"{output.uri()} is the output of the {owner} stream.")
+
+
 def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, Mark], None], output: str, every: str | None
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Mark], None],
+    output: str,
+    every: str | None,
 ) -> None:
     """Hand each batch of new or changed rows to ``handle``, with a mark that names the batch.
 
     With an interval such as '5 minutes' in ``every``, this runs until it is stopped. Without, it
     returns once all files that have landed are worked off. A failure is raised either way.
     """
+    _claim(Folder(stream.sparkSession, output), name)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.queryName(f"{name} to {output}")
+        .outputMode("update")
         .foreachBatch(lambda batch, number: handle(batch, ("batch", number)))
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)

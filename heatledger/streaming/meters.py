@@ -53,7 +53,7 @@ def track_silo_stock(
         new = checkpointed(stock_from_use(days, settings).select(*old.columns))
         stock.replace(new.subtract(old), keys=old.subtract(new).select(*_BUILDING_DAY))
 
-    run_stream(daily, revise, output, every)
+    run_stream("silo stock", daily, revise, output, every)
     return stock.read().drop("biomass_kwh")
 
 
@@ -80,5 +80,5 @@ def track_monthly_savings(
         rows = monthly_kpi_rows(ledger_from_use(changed, settings, weights))
         results.upsert(rows, [*SLICE, "time"])
 
-    run_stream(monthly, upsert, output, every)
+    run_stream("monthly savings", monthly, upsert, output, every)
     return results.read()

@@ -1,6 +1,6 @@
 """Streams over room sensors: hourly means, discomfort, alarms, and cold homes without heat.
 
-A batch is added to the stored sensor-hours once. The days it touched are then judged afresh from
+A batch is added to the stored sensor-hours once. The days it touched are then assessed afresh from
 that table, so a late reading can undo an earlier verdict. Settings are read when a stream starts.
 """
 
@@ -79,7 +79,7 @@ def track_hourly_means(
     """Keep the hourly means of all room sensors current in ``<output>/hourly_means``.
 
     A reading that took more than ``late_hours`` to arrive goes to ``<output>/late_readings``
-    instead. That is judged by its own two timestamps and not by a watermark, so the outcome does
+    instead. That is decided by its own two timestamps and not by a watermark, so the outcome does
     not depend on how arrivals are batched. Returns the means.
     """
     means = VersionedTable(spark, f"{output}/hourly_means", _HOURLY_MEANS)
@@ -105,7 +105,8 @@ def track_hourly_means(
             lambda: diverted.append(batch.where(late), mark),
         )
 
-    run_stream(filter_entity_pattern(_keyed_stream(spark, telemetry)), route, output, every)
+    sensors = filter_entity_pattern(_keyed_stream(spark, telemetry))
+    run_stream("hourly means", sensors, route, output, every)
     return means.read().select(*DEVICE, "v", "hour_start", "n_rows", *_MEANS)
 
 
@@ -119,8 +120,8 @@ def _revise_days(
         lambda: hours.add(batch, mark),
     )
     months = hours.partitions_of(touched)
-    judged = comfort.judge_hours(_with_means(hours.rows_for(touched, months)), settings)
-    return comfort.daily_discomfort_hours(judged), touched, months
+    assessed = comfort.assess_hours(_with_means(hours.rows_for(touched, months)), settings)
+    return comfort.daily_discomfort_hours(assessed), touched, months
 
 
 def track_discomfort_hours(
@@ -136,7 +137,7 @@ def track_discomfort_hours(
         keys = touched.select(*DWELLING, day_start("day").alias("time"))
         results.replace(comfort.discomfort_kpi_rows(days), keys, months)
 
-    run_stream(_gauge_stream(spark, telemetry), upsert, output, every)
+    run_stream("discomfort hours", _gauge_stream(spark, telemetry), upsert, output, every)
     return results.read()
 
 
@@ -194,7 +195,7 @@ def track_discomfort_alarms(
         alarms = checkpointed(alarms)
         log.replace(comfort.alarm_events(alarms, "was_on"), alarms.select(*_DWELLING_DAY))
 
-    run_stream(_gauge_stream(spark, telemetry), correct, output, every)
+    run_stream("discomfort alarms", _gauge_stream(spark, telemetry), correct, output, every)
     return log.read()
 
 
@@ -234,5 +235,6 @@ def track_cold_without_heat(
         cold = _cold_dwellings(hours.rows_for(heatless, months), settings)
         findings.replace(cold, touched, months)
 
-    run_stream(_keyed_stream(spark, telemetry).drop("received_at"), match, output, every)
+    readings = _keyed_stream(spark, telemetry).drop("received_at")
+    run_stream("cold without heat", readings, match, output, every)
     return findings.read()

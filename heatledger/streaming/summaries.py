@@ -86,4 +86,6 @@ class SummaryTable(VersionedTable):
 
     def rows_for(self, keys: DataFrame, months: Sequence[str]) -> DataFrame:
         """The complete figures of the rows that match ``keys``, which lie within ``months``."""
-        return self._summary.combined(self.read(months).join(keys, keys.columns, "left_semi"))
+        pieces = self.read(months).join(keys, keys.columns, "left_semi")
+        is_whole = set(months).isdisjoint(self.crowded_partitions())
+        return pieces if is_whole else self._summary.combined(pieces)

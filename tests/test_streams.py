@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from datetime import date
 from functools import partial
 
@@ -173,3 +174,35 @@ def test_readings_more_than_a_day_late_are_diverted(spark, deliver, tmp_path):
 def test_a_stream_does_not_start_on_files_of_another_kind(spark, params, tmp_path):
     with pytest.raises(InputError, match="entity_id is missing"):
         devices.archive_telemetry(spark, telemetry=params, output=str(tmp_path / "output"))
+
+
+def test_a_stream_does_not_resume_from_the_checkpoint_of_another(deliver):
+    deliver(devices.archive_telemetry, reading(SENSOR, "2022-01-10"))
+    with pytest.raises(ValueError, match="output of the archive stream"):
+        deliver(devices.track_devices)
+
+
+def test_a_running_stream_starts_on_an_empty_folder_and_picks_up_files(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing.mkdir()
+    locations = {"telemetry": str(landing), "output": str(output)}
+    run = partial(devices.archive_telemetry, spark, **locations, every="1 second")
+    with running_ahead({"archive": run}) as futures:
+
+        def wait_for(condition):
+            deadline = time.monotonic() + 120
+            while not condition() and not futures["archive"].done():
+                assert time.monotonic() < deadline
+                time.sleep(0.1)
+
+        try:
+            wait_for(lambda: spark.streams.active)
+            for number in range(2):
+                rows = [reading(SENSOR, "2022-01-10", temp=temp) for temp in (20, 21 + number)]
+                write_table(landing / ".partial", rows, TELEMETRY)
+                (landing / ".partial").rename(landing / f"{number}.parquet")
+                wait_for((output / "checkpoint" / "commits" / str(number)).exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(futures["archive"].result().select("temperatura_ambiente"), zip([20, 21, 22]))
