@@ -103,7 +103,10 @@ def _add_commands(
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(
-        prog="heatledger", description="Energy, fuel and comfort indicators for buildings."
+        prog="heatledger",
+        description="Energy, fuel and comfort indicators for buildings.",
+        epilog="@FILE stands for the arguments in a file, one per line. Keep passwords there.",
+        fromfile_prefix_chars="@",
     )
     groups = parser.add_subparsers(required=True)
     _add_commands(groups.add_parser("job", help="run a batch job on given locations"), JOBS)

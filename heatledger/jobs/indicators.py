@@ -160,6 +160,9 @@ def publish_portfolio(
     end: date | None = None,
     profiles: str | None = None,
     indicators: Sequence[str] = INDICATORS,
+    pattern: str = SENSOR_PATTERN,
+    zone: str | None = None,
+    whole_months: bool = False,
 ) -> None:
     """Publish several indicators, with their JSON documents, in one run.
 
@@ -172,6 +175,7 @@ def publish_portfolio(
         raise ValueError(f"Unknown indicators: {', '.join(sorted(unknown))}")
     readings = scan_telemetry(spark, telemetry)
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
+    # Opening a target fails if something else lies there.
     building_results(spark, building_target)
     dwelling_results(spark, dwelling_target)
     end = end or as_of
@@ -180,13 +184,14 @@ def publish_portfolio(
     @cache
     def monthly_rows() -> DataFrame:
         kpi_ids = [kpi_id for kpi_id in MONTHLY_INDICATORS if kpi_id in indicators]
-        return checkpointed(monthly_indicators(readings, settings, weights, as_of, kpi_ids))
+        rows = monthly_indicators(readings, settings, weights, as_of, kpi_ids, whole_months)
+        return checkpointed(rows)
 
     def publish(kpi_id: str) -> None:
         if kpi_id == SILO_AUTONOMY:
             _publish(kpi_id, silo_rows(readings, settings), settings, building_target)
         elif kpi_id == DISCOMFORT_HOURS:
-            rows = kpi_discomfort_hours(readings, settings, start, end)
+            rows = kpi_discomfort_hours(readings, settings, start, end, pattern, zone)
             _publish(kpi_id, rows, settings, dwelling_target)
         else:
             _publish_and_export(kpi_id, monthly_rows(), settings, building_target, exports)

@@ -73,7 +73,7 @@ def _fit_weights(patterns: DataFrame, actual: np.ndarray, start: np.ndarray) ->
         length = np.ptp(step)
         weights = weights * np.exp(step * (np.log1p(length) / length if length else 1))
         weights /= weights.sum()
-        if length < _TOLERANCE:
+        if length < _TOLERANCE or np.allclose(modelled, actual, rtol=1e-13, atol=0):
             return weights
     raise ArithmeticError(f"The month profile did not settle in {_MAX_STEPS} steps.")
 

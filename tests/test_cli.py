@@ -30,6 +30,29 @@ def test_options_are_typed_like_the_functions_arguments():
     assert (job.properties, job.building, job.connections) == ({"a": "b"}, None, 8)
 
 
+def test_options_can_be_kept_in_a_file(tmp_path):
+    (tmp_path / "site").write_text("--telemetry=a folder\n--output=out\n")
+    assert parsed(f"stream track_devices @{tmp_path}/site").telemetry == "a folder"
+
+
+@pytest.mark.parametrize(
+    ("group", "functions"),
+    [("job", cli.JOBS), ("stream", cli.STREAMS), ("query", cli.QUERIES.values())],
+)
+def test_every_command_is_listed_and_explains_itself(capsys, group, functions):
+    parser = cli.build_parser()
+
+    def help_of(*command):
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*command, "--help"])
+        return capsys.readouterr().out
+
+    listing = help_of(group)
+    for function in functions:
+        assert function.__name__ in listing
+        assert function.__doc__.split()[0] in help_of(group, function.__name__)
+
+
 def test_a_missing_location_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         parsed("stream track_devices --telemetry landing")

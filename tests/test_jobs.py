@@ -68,6 +68,15 @@ def test_a_failing_indicator_keeps_its_rows_and_a_restart_completes_the_run(
     )
 
 
+def test_stored_rows_stay_if_a_document_cannot_be_written(spark, data, tmp_path):
+    (tmp_path / "007").write_text("a file where the building's folder belongs")
+    target = data.copy_of("kpi_edi")
+    options = data.locations("telemetry", "params") | {"target": target, "as_of": AS_OF}
+    with pytest.raises(Exception, match="007"):
+        indicators.publish_co2_reduction(spark, **options, exports=str(tmp_path))
+    assert_same_table(stored(spark, target), data.kpi_edi)
+
+
 @pytest.mark.parametrize("spoiled", ["telemetry", "params", "profiles"])
 def test_nothing_is_written_if_any_input_lacks_a_column(spark, data, tmp_path, spoiled):
     options = data.locations("telemetry", "params", "profiles")
