@@ -18,7 +18,7 @@ from heatledger.plans import estimates
 from heatledger.plans.catalogue import QUERIES
 from heatledger.schemas import DATE, DOUBLE, INT, STRING, schema_of
 from heatledger.sources.inputs import read_month_profiles
-from tests import estimate_checks
+from tests import accuracy
 from tests.support import (
     METER,
     assert_rows,
@@ -58,7 +58,7 @@ def results(request, spark, folders):
     [(name, "sample") for name in ESTIMATES] + [(name, "awkward") for name in SKETCHES],
 )
 def test_estimate_is_accurate_enough(results, folders, name, data):
-    getattr(estimate_checks, name)(results[name, data].result(), folders[data])
+    getattr(accuracy, name)(results[name, data].result(), folders[data])
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
