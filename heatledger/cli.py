@@ -24,7 +24,7 @@ from heatledger.jobs import (
 )
 from heatledger.plans.catalogue import QUERIES
 from heatledger.session import build_session
-from heatledger.streaming import devices, meters, rooms
+from heatledger.streaming import devices, gateway, meters, rooms
 
 JOBS = (
     indicators.publish_portfolio,
@@ -39,7 +39,9 @@ JOBS = (
     result_tables.export_documents,
     result_tables.repair_results,
     database.extract_telemetry,
+    database.refresh_telemetry,
     database.publish_to_database,
+    database.publish_without_transactions,
     telemetry.ingest_messages,
     telemetry.merge_messages,
     telemetry.split_telemetry,
@@ -48,12 +50,15 @@ JOBS = (
     settings.load_settings,
     settings.import_params,
     settings.update_params,
+    settings.publish_from_settings,
     housekeeping.compact_table,
+    housekeeping.snapshot_table,
 )
 
 STREAMS = (
     devices.archive_telemetry,
     devices.track_devices,
+    gateway.track_indicators,
     meters.track_silo_stock,
     meters.track_monthly_savings,
     rooms.track_hourly_means,

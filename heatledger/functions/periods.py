@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # The trailing year runs between the midnights this many days before the first of the month.
 TRAILING_YEAR_DAYS_BACK = (366, 1)
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def utc_day_sql(timestamp: str) -> str:
     """SQL text for the UTC date of a timestamp."""

@@ -1,7 +1,8 @@
-"""Keeping any table that the library writes quick to read."""
+"""Keeping any table that the library writes quick to read, and open to other readers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.sources.files import Folder
 from heatledger.sources.tables import VersionedTable
 
 
@@ -14,3 +15,15 @@ def compact_table(spark: SparkSession, *, target: str) -> DataFrame:
     table = VersionedTable(spark, target)
     table.compact()
     return spark.createDataFrame([(name,) for name in table.superseded_folders()], "folder string")
+
+
+def snapshot_table(spark: SparkSession, *, source: str, snapshots: str) -> DataFrame:
+    """Write a table's current rows as plain Parquet, which any reader can load.
+
+    They go to ``<snapshots>/<version>``, which appears whole or not at all. The numbers have one
+    length, so the last folder by name is the newest. Returns the rows as read from there.
+    """
+    table = VersionedTable(spark, source)
+    version = f"{table.version:08}"
+    Folder(spark, snapshots).add_parquet(version, table.read())
+    return spark.read.schema(table.layout.schema).parquet(f"{snapshots}/{version}")

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.defaults import SENSOR_PATTERN
-from heatledger.functions.periods import day_start, month_start
+from heatledger.functions.periods import month_start, trailing_year
 from heatledger.operators.comfort import kpi_discomfort_hours
-from heatledger.operators.filters import filter_half_open, narrow_to_periods
+from heatledger.operators.counters import condensed_meter_readings
+from heatledger.operators.filters import earliest_refill, filter_half_open, with_known_sensors
 from heatledger.operators.results import portfolio_slices
 from heatledger.operators.savings import monthly_indicators, monthly_kpi_rows, savings_ledger
 from heatledger.operators.silo import kpi_silo_autonomy
 from heatledger.schemas import (
     BIOMASS,
+    BUILDING_INDICATORS,
     CO2_REDUCTION,
     DISCOMFORT_HOURS,
     ENERGY_SAVINGS,
@@ -30,8 +32,8 @@ from heatledger.schemas import (
     SILO_AUTONOMY,
 )
 from heatledger.session import checkpointed, side_by_side
-from heatledger.sources.documents import DOCUMENT_COLUMNS, export_split_json
-from heatledger.sources.inputs import read_checked_params, read_month_profiles, scan_telemetry
+from heatledger.sources.documents import DOCUMENT_COLUMNS, document_paths, export_split_json
+from heatledger.sources.inputs import StoredTelemetry, read_checked_params, read_month_profiles
 from heatledger.sources.kpi_tables import (
     append_kpi_rows,
     building_results,
@@ -43,9 +45,43 @@ from heatledger.sources.kpi_tables import (
 log = logging.getLogger(__name__)
 
 
+def indicator_slices(settings: DataFrame, *kpi_ids: str) -> DataFrame:
+    """The slices that publishing replaces. Those of KPI_06 need a valid pattern for the sensors."""
+    known = with_known_sensors(settings) if kpi_ids == (DISCOMFORT_HOURS,) else settings
+    return portfolio_slices(known, *kpi_ids)
+
+
+def silo_rows(readings: StoredTelemetry, settings: DataFrame) -> DataFrame:
+    """`kpi_silo_autonomy`, from the months since the earliest refill."""
+    since = earliest_refill(settings)
+    return kpi_silo_autonomy(readings.covering(since), settings, since)
+
+
+def building_rows(
+    readings: StoredTelemetry,
+    settings: DataFrame,
+    weights: DataFrame,
+    as_of: date,
+    kpi_ids: Sequence[str] = BUILDING_INDICATORS,
+) -> DataFrame:
+    """The rows of any of KPI_03, KPI_19 and KPI_20, from one pass over the months they need."""
+    first, last = trailing_year(as_of)
+    monthly = [kpi_id for kpi_id in MONTHLY_INDICATORS if kpi_id in kpi_ids]
+    if SILO_AUTONOMY not in kpi_ids:
+        return monthly_indicators(readings.covering(first, last), settings, weights, as_of, monthly)
+    if not monthly:
+        return silo_rows(readings, settings)
+    since = min(first, earliest_refill(settings))
+    needed = filter_half_open(readings.covering(since), since)
+    meters = checkpointed(condensed_meter_readings(needed, settings))
+    return monthly_indicators(meters, settings, weights, as_of, monthly).unionByName(
+        kpi_silo_autonomy(meters, settings, since), allowMissingColumns=True
+    )
+
+
 def _publish(kpi_id: str, rows: DataFrame, settings: DataFrame, target: str) -> DataFrame:
     replace = replace_dwelling_kpi if kpi_id == DISCOMFORT_HOURS else replace_building_kpi
-    table = replace(rows, target, portfolio_slices(settings, kpi_id), [kpi_id])
+    table = replace(rows, target, indicator_slices(settings, kpi_id), [kpi_id])
     log.info("Published %s as version %d of %s", kpi_id, table.version, target)
     return table.read([kpi_id]).join(settings, "edificio_id", "left_semi")
 
@@ -55,16 +91,11 @@ def _publish_and_export(
 ) -> DataFrame:
     """The table comes last, so that an indicator that fails at any point keeps its stored rows."""
     rows = monthly_rows.where(F.col("kpi_id") == kpi_id)
-    export_split_json(rows, DOCUMENT_COLUMNS[kpi_id], exports, portfolio_slices(settings, kpi_id))
+    expected = document_paths(portfolio_slices(settings, kpi_id))
+    export_split_json(rows, DOCUMENT_COLUMNS[kpi_id], exports, expected)
     return _publish(kpi_id, rows, settings, target)
 
 
-def silo_rows(readings: DataFrame, settings: DataFrame) -> DataFrame:
-    """`kpi_silo_autonomy`, scanning only the telemetry since the earliest refill."""
-    refills = settings.select(day_start("refill_date").alias("period_start"))
-    return kpi_silo_autonomy(narrow_to_periods(readings, refills), settings)
-
-
 def publish_silo_autonomy(
     spark: SparkSession, *, telemetry: str, params: str, target: str, biomass_col: str = BIOMASS
 ) -> DataFrame:
@@ -72,7 +103,7 @@ def publish_silo_autonomy(
 
     Returns the new rows as read back from the building result table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry, column_map={BIOMASS: biomass_col})
+    readings = StoredTelemetry(spark, telemetry, column_map={BIOMASS: biomass_col})
     settings = read_checked_params(spark, params)
     return _publish(SILO_AUTONOMY, silo_rows(readings, settings), settings, target)
 
@@ -91,10 +122,11 @@ def publish_discomfort_hours(
     """Publish KPI_06: the hours per day that each dwelling spent outside its comfort limits.
 
     Readings count from the UTC midnight of ``start`` through that of ``end``, for sensors whose
-    whole id matches ``pattern``. Days are UTC unless ``zone`` names a time zone. Returns the new
-    rows as read back from the dwelling result table at ``target``.
+    whole id matches their building's ``sensor_pattern``, or else ``pattern``. A building whose own
+    pattern is invalid keeps its stored rows. Days are UTC unless ``zone`` names a time zone.
+    Returns the rows as read back from the dwelling result table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry)
+    readings = StoredTelemetry(spark, telemetry).covering(start, end)
     settings = read_checked_params(spark, params)
     rows = kpi_discomfort_hours(readings, settings, start, end, pattern, zone)
     return _publish(DISCOMFORT_HOURS, rows, settings, target)
@@ -118,7 +150,8 @@ def publish_energy_savings(
     Also writes a JSON document per building under ``exports``. Returns the new rows as read back
     from the building result table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry, column_map={BIOMASS: biomass_col, GAS: gas_col})
+    stored = StoredTelemetry(spark, telemetry, column_map={BIOMASS: biomass_col, GAS: gas_col})
+    readings = stored.covering(*trailing_year(as_of))
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
     rows = monthly_indicators(readings, settings, weights, as_of, [ENERGY_SAVINGS], whole_months)
     return _publish_and_export(ENERGY_SAVINGS, checkpointed(rows), settings, target, exports)
@@ -141,7 +174,8 @@ def publish_co2_reduction(
     Also writes a JSON document per building under ``exports``. Returns the new rows as read back
     from the building result table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry, column_map={GAS: gas_col})
+    stored = StoredTelemetry(spark, telemetry, column_map={GAS: gas_col})
+    readings = stored.covering(*trailing_year(as_of))
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
     rows = monthly_indicators(readings, settings, weights, as_of, [CO2_REDUCTION], whole_months)
     return _publish_and_export(CO2_REDUCTION, checkpointed(rows), settings, target, exports)
@@ -173,7 +207,7 @@ def publish_portfolio(
     """
     if unknown := set(indicators) - set(INDICATORS):
         raise ValueError(f"Unknown indicators: {', '.join(sorted(unknown))}")
-    readings = scan_telemetry(spark, telemetry)
+    readings = StoredTelemetry(spark, telemetry)
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
     # Opening a target fails if something else lies there.
     building_results(spark, building_target)
@@ -184,14 +218,16 @@ def publish_portfolio(
     @cache
     def monthly_rows() -> DataFrame:
         kpi_ids = [kpi_id for kpi_id in MONTHLY_INDICATORS if kpi_id in indicators]
-        rows = monthly_indicators(readings, settings, weights, as_of, kpi_ids, whole_months)
+        year = readings.covering(*trailing_year(as_of))
+        rows = monthly_indicators(year, settings, weights, as_of, kpi_ids, whole_months)
         return checkpointed(rows)
 
     def publish(kpi_id: str) -> None:
         if kpi_id == SILO_AUTONOMY:
             _publish(kpi_id, silo_rows(readings, settings), settings, building_target)
         elif kpi_id == DISCOMFORT_HOURS:
-            rows = kpi_discomfort_hours(readings, settings, start, end, pattern, zone)
+            period = readings.covering(start, end)
+            rows = kpi_discomfort_hours(period, settings, start, end, pattern, zone)
             _publish(kpi_id, rows, settings, dwelling_target)
         else:
             _publish_and_export(kpi_id, monthly_rows(), settings, building_target, exports)
@@ -231,7 +267,8 @@ def append_energy_month(
     nothing. Returns the whole table at ``target``.
     """
     first, following = month_start(month), month_start(month, 1)
-    readings = filter_half_open(scan_telemetry(spark, telemetry), first, following)
+    stored = StoredTelemetry(spark, telemetry).covering(first, following - timedelta(days=1))
+    readings = filter_half_open(stored, first, following)
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
     rows = monthly_kpi_rows(savings_ledger(readings, settings, weights), [ENERGY_SAVINGS])
     return append_kpi_rows(rows, target, once=f"{ENERGY_SAVINGS} {first:%Y-%m}").read()

@@ -1,27 +1,41 @@
 """Recomputing only the indicators that were asked for, each as of its own date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.jobs.indicators import silo_rows
 from heatledger.operators.comfort import daily_discomfort_hours, discomfort_kpi_rows, sensor_hours
-from heatledger.operators.filters import filter_own_periods
-from heatledger.operators.requests import requested_slices, with_last_week, with_trailing_year
+from heatledger.operators.counters import condensed_meter_readings
+from heatledger.operators.filters import filter_own_periods, filter_time_range, with_known_sensors
+from heatledger.operators.requests import requested_slices, with_periods
 from heatledger.operators.savings import monthly_kpi_rows, savings_ledger
-from heatledger.schemas import DISCOMFORT_HOURS, MONTHLY_INDICATORS, RUN_REQUESTS, SILO_AUTONOMY
+from heatledger.operators.silo import kpi_silo_autonomy
+from heatledger.schemas import BUILDING_INDICATORS, DISCOMFORT_HOURS, RUN_REQUESTS, SILO_AUTONOMY
 from heatledger.session import checkpointed
 from heatledger.sources.inputs import (
+    StoredTelemetry,
     read_checked_params,
     read_month_profiles,
     read_table,
-    scan_telemetry,
 )
-from heatledger.sources.kpi_tables import replace_building_kpi, replace_dwelling_kpi
+from heatledger.sources.kpi_tables import (
+    building_results,
+    replace_building_kpi,
+    replace_dwelling_kpi,
+)
 
 
-def _read_slices(requests: str, settings: DataFrame, *kpi_ids: str) -> DataFrame:
-    stored = read_table(settings.sparkSession, requests, RUN_REQUESTS)
-    return checkpointed(requested_slices(stored, settings, *kpi_ids))
+def _read_requests(
+    requests: str, telemetry: str, settings: DataFrame, *kpi_ids: str
+) -> tuple[DataFrame, list[str], DataFrame]:
+    """The requested slices with their periods, their indicators, and the readings of that time."""
+    spark = settings.sparkSession
+    readings, stored = StoredTelemetry(spark, telemetry), read_table(spark, requests, RUN_REQUESTS)
+    slices = checkpointed(with_periods(requested_slices(stored, settings, *kpi_ids), settings))
+    summary = slices.agg(F.collect_set("kpi_id"), F.min("first_day"), F.max("last_day"))
+    asked, *span = (date.max if value is None else value for value in summary.first())
+    return slices, sorted(asked), filter_time_range(readings.covering(*span), *span)
 
 
 def recompute_building_requests(
@@ -36,19 +50,22 @@ def recompute_building_requests(
     """Recompute the requested KPI_03, KPI_19 and KPI_20 of single buildings, and swap them in.
 
     The monthly indicators cover the year before the latest ``as_of`` requested for them; the silo
-    has no use for it. All change in one step. Returns the whole table at ``target``.
+    has no use for it. The telemetry is read once, and all slices change in one step, which rewrites
+    only the indicators asked for. Returns the whole table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry)
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
-    kpi_ids = (SILO_AUTONOMY, *MONTHLY_INDICATORS)
-    slices = _read_slices(requests, settings, *kpi_ids)
-    asked = {kpi_id: slices.where(F.col("kpi_id") == kpi_id) for kpi_id in kpi_ids}
+    slices, kpi_ids, readings = _read_requests(requests, telemetry, settings, *BUILDING_INDICATORS)
+    asking = settings.join(slices, "edificio_id", "left_semi")
+    meters = checkpointed(condensed_meter_readings(readings, asking))
 
-    rows = silo_rows(readings, settings.join(asked[SILO_AUTONOMY], "edificio_id", "left_semi"))
-    for kpi_id in MONTHLY_INDICATORS:
-        own_year = filter_own_periods(readings, with_trailing_year(asked[kpi_id]))
-        monthly = monthly_kpi_rows(savings_ledger(own_year, settings, weights), [kpi_id])
-        rows = rows.unionByName(monthly, allowMissingColumns=True)
+    rows = building_results(spark, target).read(partitions=())
+    for kpi_id in kpi_ids:
+        own = filter_own_periods(meters, slices.where(F.col("kpi_id") == kpi_id))
+        if kpi_id == SILO_AUTONOMY:
+            more = kpi_silo_autonomy(own, settings)
+        else:
+            more = monthly_kpi_rows(savings_ledger(own, settings, weights), [kpi_id])
+        rows = rows.unionByName(more, allowMissingColumns=True)
     return replace_building_kpi(rows, target, slices, kpi_ids).read()
 
 
@@ -60,9 +77,8 @@ def recompute_dwelling_requests(
     Each building gets the seven days before the latest ``as_of`` requested for it. Returns the
     whole table at ``target``.
     """
-    readings = scan_telemetry(spark, telemetry)
-    settings = read_checked_params(spark, params)
-    slices = _read_slices(requests, settings, DISCOMFORT_HOURS)
-    own_week = filter_own_periods(readings, with_last_week(slices))
-    rows = discomfort_kpi_rows(daily_discomfort_hours(sensor_hours(own_week, settings)))
-    return replace_dwelling_kpi(rows, target, slices, [DISCOMFORT_HOURS]).read()
+    settings = with_known_sensors(read_checked_params(spark, params))
+    slices, kpi_ids, readings = _read_requests(requests, telemetry, settings, DISCOMFORT_HOURS)
+    hours = sensor_hours(filter_own_periods(readings, slices), settings)
+    rows = discomfort_kpi_rows(daily_discomfort_hours(hours))
+    return replace_dwelling_kpi(rows, target, slices, kpi_ids).read()

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators.audits import POINT_KEYS, repair_report, stored_points
-from heatledger.schemas import KPI_EDI, SLICE
+from heatledger.schemas import KPI_EDI
 from heatledger.session import checkpointed, side_by_side
-from heatledger.sources.documents import DOCUMENT_COLUMNS, export_split_json, read_split_json
+from heatledger.sources.documents import (
+    DOCUMENT_COLUMNS,
+    export_split_json,
+    read_split_json,
+    stored_documents,
+)
 from heatledger.sources.files import Folder
 from heatledger.sources.inputs import read_table
 from heatledger.sources.kpi_tables import RESULT_LAYOUTS
@@ -33,12 +38,11 @@ def export_documents(spark: SparkSession, *, source: str, exports: str) -> DataF
     documents, as read back.
     """
     stored = read_table(spark, source, KPI_EDI)
-    earlier = stored.select(*SLICE).where("false")
-    if Folder(spark, exports).exists():
-        earlier = checkpointed(read_split_json(spark, exports).select(*SLICE).distinct())
+    Folder(spark, exports).create()
+    earlier = stored_documents(spark, exports)
     for kpi_id, columns in DOCUMENT_COLUMNS.items():
-        wanted = F.col("kpi_id") == kpi_id
-        export_split_json(stored.where(wanted), columns, exports, earlier.where(wanted))
+        expected = earlier.where(F.col("path").endswith(f"/{kpi_id}.json"))
+        export_split_json(stored.where(F.col("kpi_id") == kpi_id), columns, exports, expected)
     return read_split_json(spark, exports)
 
 

@@ -1,12 +1,23 @@
 """Loading the INI settings files of all buildings, and applying them to the parameter table."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatledger.defaults import EMISSION_FACTORS
+from heatledger.jobs.indicators import publish_portfolio
+from heatledger.operators.filters import has_bad_pattern
 from heatledger.operators.settings import apply_newest_settings
-from heatledger.schemas import BUILDING_PARAMS, CONFIG_FILES, SILO_SETTINGS, STRING, extended
+from heatledger.schemas import (
+    CONFIG_FILES,
+    PATTERN,
+    PATTERN_PARAMS,
+    SILO_SETTINGS,
+    STRING,
+    extended,
+)
 from heatledger.session import checkpointed
 from heatledger.sources.config_files import (
     SETTING_NAMES,
@@ -16,13 +27,12 @@ from heatledger.sources.config_files import (
     scan_config_folder,
     typed_settings,
 )
-from heatledger.sources.inputs import read_table, require_one_row_per_building
+from heatledger.sources.inputs import params_schema, read_table, require_one_row_per_building
 from heatledger.sources.tables import Layout, VersionedTable, store
 
 # The settings that site staff are in charge of from day to day.
 SITE_SETTINGS = ("area_m2", "baseline_kwh_m2", *SILO_SETTINGS, "price_eur_kwh")
 
-_PARAMS = Layout(BUILDING_PARAMS)
 _REJECTED_FILES = Layout(extended(CONFIG_FILES, reason=STRING))
 
 
@@ -49,7 +59,9 @@ def _usable_files(
     spark: SparkSession, configs: str, quarantine: str, columns: Sequence[str]
 ) -> DataFrame:
     files = checkpointed(typed_settings(read_table(spark, configs, CONFIG_FILES), columns))
-    VersionedTable(spark, quarantine, _REJECTED_FILES).overwrite(files.where("reason IS NOT NULL"))
+    remark = F.when(has_bad_pattern(), "entity_vent is no regular expression; the rest is used")
+    reported = files.withColumn("reason", F.coalesce("reason", remark)).where("reason IS NOT NULL")
+    VersionedTable(spark, quarantine, _REJECTED_FILES).overwrite(reported)
     return files.where("reason IS NULL")
 
 
@@ -68,10 +80,11 @@ def update_params(
     result goes to ``target``, which may be ``params`` itself if the library wrote that table.
     Returns each building's outcome and its settings afterwards.
     """
-    stored = require_one_row_per_building(read_table(spark, params, BUILDING_PARAMS))
+    schema = params_schema(spark, params)
+    stored = require_one_row_per_building(read_table(spark, params, schema))
     files = _usable_files(spark, configs, quarantine, columns)
     updated = apply_newest_settings(stored, files, columns)
-    VersionedTable(spark, target, _PARAMS).overwrite(updated)
+    VersionedTable(spark, target, Layout(schema)).overwrite(updated)
     return updated.select("edificio_id", "outcome", "config_id", *columns)
 
 
@@ -79,11 +92,49 @@ def import_params(spark: SparkSession, *, configs: str, target: str, quarantine:
     """Build a whole parameter table from each building's newest usable settings file.
 
     This is the way in for a portfolio that has kept nothing but such files. Emission factors take
-    their standard values. Returns the new table.
+    their standard values, and a file's ``entity_vent`` becomes the building's ``sensor_pattern``.
+    Returns the new table.
     """
     columns = [column for column in SETTING_NAMES if column != "edificio_id"]
-    table = VersionedTable(spark, target, _PARAMS)
+    table = VersionedTable(spark, target, Layout(PATTERN_PARAMS))
     files = _usable_files(spark, configs, quarantine, columns)
-    imported = apply_newest_settings(table.read(partitions=()), files, columns)
+    imported = apply_newest_settings(table.read(partitions=()), files, [*columns, PATTERN])
     table.overwrite(imported.fillna(EMISSION_FACTORS))
     return table.read()
+
+
+def publish_from_settings(
+    spark: SparkSession,
+    *,
+    configs: str,
+    telemetry: str,
+    params_target: str,
+    building_target: str,
+    dwelling_target: str,
+    exports: str,
+    quarantine: str,
+    as_of: date,
+    start: date | None = None,
+    end: date | None = None,
+    profiles: str | None = None,
+) -> DataFrame:
+    """Publish all four indicators straight from each building's newest usable settings file.
+
+    This is `import_params` into ``params_target``, followed by `publish_portfolio`. Buildings
+    without a usable file keep all their stored rows, and those with an invalid ``entity_vent``
+    keep their KPI_06. Returns the files of either kind with the reason, as kept in ``quarantine``.
+    """
+    import_params(spark, configs=configs, target=params_target, quarantine=quarantine)
+    publish_portfolio(
+        spark,
+        telemetry=telemetry,
+        params=params_target,
+        building_target=building_target,
+        dwelling_target=dwelling_target,
+        exports=exports,
+        as_of=as_of,
+        start=start,
+        end=end,
+        profiles=profiles,
+    )
+    return VersionedTable(spark, quarantine).read().drop("body")

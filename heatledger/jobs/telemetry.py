@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,20 @@ from heatledger.operators.filters import filter_half_open
 from heatledger.operators.validation import PLAUSIBLE_RANGES, assess_readings, verdict_report
 from heatledger.schemas import DEVICE, INT, LONG, MEASURES, STRING, TELEMETRY, extended
 from heatledger.session import checkpointed, side_by_side
+from heatledger.sources.files import Folder
 from heatledger.sources.gateway import parse_gateway_messages
-from heatledger.sources.inputs import read_checked_params, read_table, scan_telemetry
+from heatledger.sources.inputs import (
+    TELEMETRY_LAYOUT,
+    read_checked_params,
+    read_table,
+    scan_telemetry,
+)
 from heatledger.sources.tables import Layout, VersionedTable, conform, store
 
-TELEMETRY_LAYOUT = Layout.by_month(TELEMETRY, "time_index")
+MERGED_LAYOUT = Layout.by_month(extended(TELEMETRY, message_id=LONG), "time_index")
 
 _INSTANT = (*DEVICE, "time_index")
 
-_MERGED = Layout.by_month(extended(TELEMETRY, message_id=LONG), "time_index")
 _REJECTED_READINGS = Layout.by_month(extended(TELEMETRY, verdict=STRING), "time_index")
 _REJECTED_MESSAGES = Layout(extended(schemas.GATEWAY_MESSAGES, status=STRING))
 _DAILY_COUNTERS = Layout.by_month(
@@ -29,27 +35,46 @@ _DAILY_COUNTERS = Layout.by_month(
 )
 
 
-def _parse_and_quarantine(
-    spark: SparkSession, messages: str, params: str, quarantine: str
-) -> DataFrame:
+def sort_messages(messages: DataFrame, settings: DataFrame, quarantine: str) -> DataFrame:
     """Parse the messages once. The quarantine gains the rejected and loses any accepted by now."""
-    stored = read_table(spark, messages, schemas.GATEWAY_MESSAGES)
-    parsed = checkpointed(parse_gateway_messages(stored, read_checked_params(spark, params)))
-    rejected = VersionedTable(spark, quarantine, _REJECTED_MESSAGES)
+    parsed = checkpointed(parse_gateway_messages(messages, settings))
+    rejected = VersionedTable(messages.sparkSession, quarantine, _REJECTED_MESSAGES)
     rejected.replace(parsed.where("status != 'ok'"), keys=parsed.select("message_id"))
     return parsed
 
 
+def _read_and_sort(spark: SparkSession, messages: str, params: str, quarantine: str) -> DataFrame:
+    stored = read_table(spark, messages, schemas.GATEWAY_MESSAGES)
+    return sort_messages(stored, read_checked_params(spark, params), quarantine)
+
+
+def hand_on(accepted: DataFrame, landing: str) -> None:
+    """Deliver accepted messages to a folder that telemetry streams watch, the same set once."""
+    n, ids = accepted.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id")))).first()
+    folder = Folder(accepted.sparkSession, landing)
+    folder.deliver(f"messages-{n}-{ids}", conform(accepted, TELEMETRY))
+
+
 def ingest_messages(
-    spark: SparkSession, *, messages: str, params: str, target: str, quarantine: str
+    spark: SparkSession,
+    *,
+    messages: str,
+    params: str,
+    target: str,
+    quarantine: str,
+    landing: str | None = None,
 ) -> DataFrame:
     """Turn raw gateway messages into a telemetry table, and quarantine the unusable ones.
 
     ``target`` ends up with exactly these messages' readings; use `merge_messages` to add readings
-    to a table. Returns every message's status and reading.
+    to a table. They also go to the streams that watch ``landing``, if that is given. Returns every
+    message's status and reading.
     """
-    parsed = _parse_and_quarantine(spark, messages, params, quarantine)
-    VersionedTable(spark, target, TELEMETRY_LAYOUT).overwrite(parsed.where("status = 'ok'"))
+    parsed = _read_and_sort(spark, messages, params, quarantine)
+    accepted = parsed.where("status = 'ok'")
+    VersionedTable(spark, target, TELEMETRY_LAYOUT).overwrite(accepted)
+    if landing:
+        hand_on(accepted, landing)
     return parsed.drop("received_at", "payload")
 
 
@@ -60,6 +85,12 @@ def _latest_per_instant(readings: DataFrame) -> DataFrame:
     return winners.select(*_INSTANT, "row.*")
 
 
+def merge_readings(table: VersionedTable, *readings: DataFrame) -> None:
+    """Upsert readings into a table of the `MERGED_LAYOUT`, by the rules of `merge_messages`."""
+    incoming = reduce(DataFrame.union, (conform(rows, table.layout.schema) for rows in readings))
+    table.merge(_latest_per_instant(incoming), _INSTANT, _latest_per_instant)
+
+
 def merge_messages(
     spark: SparkSession,
     *,
@@ -76,13 +107,10 @@ def merge_messages(
     Only the months that the messages touch are rewritten. A new table begins with the telemetry
     at ``start_from``. Returns the whole table.
     """
-    table = VersionedTable(spark, target, _MERGED)
-    history = scan_telemetry(spark, start_from) if start_from and not table.version else None
-    parsed = _parse_and_quarantine(spark, messages, params, quarantine)
-    incoming = conform(parsed.where("status = 'ok'"), _MERGED.schema)
-    if history is not None:
-        incoming = incoming.unionByName(history, allowMissingColumns=True)
-    table.merge(_latest_per_instant(incoming), _INSTANT, _latest_per_instant)
+    table = VersionedTable(spark, target, MERGED_LAYOUT)
+    history = [scan_telemetry(spark, start_from)] if start_from and not table.version else []
+    parsed = _read_and_sort(spark, messages, params, quarantine)
+    merge_readings(table, parsed.where("status = 'ok'"), *history)
     return table.read()
 
 

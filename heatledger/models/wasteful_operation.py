@@ -14,71 +14,80 @@ from pyspark.sql import functions as F
 from heatledger.functions.columns import named
 from heatledger.functions.numbers import percent_of
 from heatledger.functions.periods import utc_day
-from heatledger.operators.counters import daily_counter_use, total_use
-from heatledger.operators.filters import filter_entity_pattern
+from heatledger.operators.counter_steps import metered_days
+from heatledger.operators.filters import filter_sensors
 from heatledger.operators.lookups import attach_building_params, attach_month_weight
 from heatledger.operators.series import spread_buildings
 from heatledger.operators.validation import PLAUSIBLE_RANGES
 from heatledger.schemas import DOUBLE, GAUGES, extended
 from heatledger.session import checkpointed
 
-# A day above this many times the building's heavy days is a counter reset, not heat.
-_RESET_FACTOR = 5
-# Fewer buildings than this say nothing about a day.
-_MIN_PEERS = 5
+# What the other buildings say about a day is blended with the calendar, which weighs as much as
+# this many of them. So a small portfolio leans on the season, and a large one on its peers.
+_CALENDAR_WEIGHT = 0.5
+_MAX_PULL = 0.2
 
+# The weather's range is cut into one more piece, with a slope of its own, for each so many days.
+_DAYS_PER_SLOPE = 30
+_CUTS = (0.5, 0.3, 0.7, 0.4)
 
-def _with_daily_figures(days: DataFrame, **figures: str) -> DataFrame:
-    """Add aggregates over all the buildings of each row's day; null where there are too few."""
-    per_day = days.groupBy("day").agg(*named(n_peers="count(*)", **figures))
+
+def _with_daily(days: DataFrame, **figures: str) -> DataFrame:
     # One row per calendar day.
-    return days.join(F.broadcast(per_day.where(f"n_peers >= {_MIN_PEERS}")), "day", "left")
+    return days.join(F.broadcast(days.groupBy("day").agg(*named(**figures))), "day")
+
+
+def _with_peer_mean(days: DataFrame, name: str, value: str, prior: str) -> DataFrame:
+    """Add the mean ``value`` of the other buildings on each row's day, shrunk towards ``prior``.
+
+    Values count as at most `_MAX_PULL` from the day's median, so one wasteful peer cannot sway it.
+    """
+    own = f"least(greatest({value}, middle - {_MAX_PULL}D), middle + {_MAX_PULL}D)"
+    mean = f"(total - own + {_CALENDAR_WEIGHT}D * {prior}) / (n_all - 1 + {_CALENDAR_WEIGHT}D)"
+    return (
+        _with_daily(days, middle=f"percentile_approx({value}, 0.5)")
+        .withColumn("own", F.expr(own))
+        .transform(_with_daily, n_all="count(*)", total="sum(own)")
+        .selectExpr(*days.columns, f"{mean} AS {name}")
+    )
 
 
 def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each building's days with plausible use, and what could explain that use.
+    """Each building's `metered_days` with any use, and what could explain that use.
 
     ``season`` is the month's baseline against an average month. ``weather`` is how hard the other
     buildings ran on the day, against their own means. ``indoor_temp`` is null without sensors.
     """
-    own = "OVER (PARTITION BY edificio_id)"
+    load = "use_kwh / avg(use_kwh) OVER (PARTITION BY edificio_id)"
     days = checkpointed(
-        total_use(daily_counter_use(readings, params))
+        metered_days(readings, params)
         .where("use_kwh > 0")
-        .selectExpr("edificio_id", "day", "use_kwh", f"percentile(use_kwh, 0.8) {own} AS heavy_kwh")
-        .where(f"use_kwh <= {_RESET_FACTOR} * heavy_kwh")
-        .selectExpr("*", f"use_kwh / avg(use_kwh) {own} AS load")
+        .selectExpr("*", f"ln({load}) AS log_load", "trunc(day, 'month') AS month_start")
+        .transform(attach_month_weight, profiles, ["energy"])
+        .selectExpr("*", "coalesce(12 * energy_weight, 1) AS season")
     )
     temperature = GAUGES["temp"]
     indoors = (
-        filter_entity_pattern(readings)
-        .where(F.col(temperature).between(*PLAUSIBLE_RANGES[temperature]))
+        readings.where(F.col(temperature).between(*PLAUSIBLE_RANGES[temperature]))
+        .transform(filter_sensors, params)
         .groupBy("edificio_id", utc_day("time_index").alias("day"))
         .agg(*named(indoor_temp=f"avg({temperature})"))
     )
     return (
-        _with_daily_figures(days, total_load="sum(load)")
-        .withColumn("month_start", F.trunc("day", "month"))
-        .transform(attach_month_weight, profiles, ["energy"])
+        _with_peer_mean(days, "weather", "log_load", prior="zeroifnull(ln(season))")
         .join(indoors, ["edificio_id", "day"], "left")
-        .selectExpr(
-            "edificio_id",
-            "day",
-            "use_kwh",
-            "coalesce(12 * energy_weight, 1) AS season",
-            "coalesce((total_load - load) / (n_peers - 1), season) AS weather",
-            "indoor_temp",
-        )
+        .withColumn("weather", F.exp("weather"))
+        .select("edificio_id", "day", "use_kwh", "season", "weather", "indoor_temp")
     )
 
 
-def _habit_fitter(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _habit_fitter() -> Callable[[pd.DataFrame], pd.DataFrame]:
     def causes(days: pd.DataFrame) -> np.ndarray:
         season, weather, indoors = days[["season", "weather", "indoor_temp"]].to_numpy(float).T
         known = ~np.isnan(indoors)
         indoors = np.where(known, indoors, indoors[known].mean() if known.any() else 0)
         # Buildings start heating in different weather, so each range of it gets its own slope.
-        knots = np.quantile(weather, [0, 0.3, 0.4, 0.5, 0.7, 1])
+        knots = np.quantile(weather, sorted([0, *_CUTS[: len(days) // _DAYS_PER_SLOPE], 1]))
         raw = np.column_stack([season, indoors, weather[:, None].clip(knots[:-1], knots[1:])])
         scores = (raw - raw.mean(axis=0)) / (raw.std(axis=0) + 1e-6)
         return np.column_stack([np.ones(len(days)), scores])
@@ -94,8 +103,6 @@ def _habit_fitter(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             design = np.delete(design, 1 + slopes[1:].argmin(), axis=1)
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
-        if len(days) < min_days:
-            return days.assign(expected_kwh=None, scatter=None)
         typical_kwh = days["use_kwh"].median()
         design, use = causes(days), days["use_kwh"].to_numpy() / typical_kwh
         weights = 1 / np.maximum(use, 1) ** 2
@@ -110,14 +117,11 @@ def _habit_fitter(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return fit
 
 
-def with_expected_use(days: DataFrame, min_days: int = 60) -> DataFrame:
-    """Add ``expected_kwh`` and the building's usual relative ``scatter`` around it.
-
-    Both are null for a building with fewer than ``min_days`` days to learn from.
-    """
+def with_expected_use(days: DataFrame) -> DataFrame:
+    """Add ``expected_kwh`` and the building's usual relative ``scatter`` around it."""
     schema = extended(days.schema, expected_kwh=DOUBLE, scatter=DOUBLE)
     buildings = spread_buildings(days).groupBy("edificio_id")
-    return buildings.applyInPandas(_habit_fitter(min_days), schema)
+    return buildings.applyInPandas(_habit_fitter(), schema)
 
 
 def wasteful_spells(
@@ -131,14 +135,20 @@ def wasteful_spells(
     """One row per lasting spell of wasteful days, with the heat and money lost on them.
 
     A day is wasteful if its use exceeds the expected by the share ``min_excess``, by twice the
-    building's scatter, and by twice the error within which most buildings stayed that day. A spell
-    has at least ``min_days`` such days, with no longer pause between two than ``max_pause_days``.
+    building's scatter, and by twice the mean error of the other buildings that day. A spell has at
+    least ``min_days`` such days, with no longer pause between two than ``max_pause_days``.
+
+    Waste only shows against a majority of normal days. So a building that used heat on no more than
+    twice ``min_days`` days is not ``assessed``, and has one row that says so.
     """
     fitted = with_expected_use(explained_days(readings, params, profiles))
+    fitted = checkpointed(fitted.selectExpr("*", "use_kwh / expected_kwh - 1 AS excess"))
+    assessed = fitted.groupBy("edificio_id").count().where(F.col("count") > 2 * min_days)
+    others = params.select("edificio_id").join(assessed, "edificio_id", "left_anti")
     in_order = "OVER (PARTITION BY edificio_id ORDER BY day)"
-    return (
-        checkpointed(fitted.selectExpr("*", "use_kwh / expected_kwh - 1 AS excess"))
-        .transform(_with_daily_figures, usual_error="percentile_approx(abs(excess), 0.7)")
+    spells = (
+        _with_peer_mean(fitted, "usual_error", "least(abs(excess), 1)", prior="0")
+        .join(assessed, "edificio_id", "left_semi")
         .where(f"excess > greatest({float(min_excess)}D, 2 * scatter, 2 * usual_error)")
         .selectExpr("*", f"datediff(day, lag(day) {in_order}) - 1 AS pause_days")
         .selectExpr("*", f"count_if(pause_days > {max_pause_days:d}) {in_order} AS spell")
@@ -157,6 +167,7 @@ def wasteful_spells(
         .where(f"wasteful_days >= {min_days:d}")
         .transform(attach_building_params, params, "price_eur_kwh")
         .withColumn("excess_pct", percent_of("excess_kwh", "expected_kwh"))
-        .selectExpr("*", "excess_kwh * price_eur_kwh AS excess_eur")
+        .selectExpr("*", "excess_kwh * price_eur_kwh AS excess_eur", "true AS assessed")
         .drop("spell", "price_eur_kwh")
     )
+    return spells.unionByName(others.selectExpr("*", "false AS assessed"), allowMissingColumns=True)

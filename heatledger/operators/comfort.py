@@ -13,7 +13,7 @@ from heatledger.defaults import SENSOR_PATTERN
 from heatledger.functions.columns import named
 from heatledger.functions.numbers import percent_of
 from heatledger.functions.periods import local_day, utc_day, utc_hour
-from heatledger.operators.filters import filter_entity_pattern, filter_time_range
+from heatledger.operators.filters import filter_entity_pattern, filter_sensors, filter_time_range
 from heatledger.operators.lookups import attach_building_params
 from heatledger.operators.results import shape_kpi_rows, tag_kpi
 from heatledger.schemas import (
@@ -22,6 +22,7 @@ from heatledger.schemas import (
     DISCOMFORT_HOURS,
     DWELLING,
     GAUGES,
+    PATTERN,
     SEASON_LIMITS,
 )
 
@@ -87,8 +88,10 @@ def flag_discomfort(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", f"if({breach_sql()}, 1, 0) AS discomfort")
 
 
-def assess_hours(means: DataFrame, params: DataFrame, zone: str | None = None) -> DataFrame:
-    """Add ``day``, the season, its limits and ``discomfort`` to hourly means.
+def assess_hours(
+    means: DataFrame, source: DataFrame, params: DataFrame, zone: str | None = None
+) -> DataFrame:
+    """Add ``day``, the season, its limits and ``discomfort`` to the hourly means of ``source``.
 
     Days are UTC, or the calendar days of ``zone``. Hours are always cut in UTC, which keeps the
     two hours that share a wall time in autumn apart.
@@ -97,7 +100,7 @@ def assess_hours(means: DataFrame, params: DataFrame, zone: str | None = None) -
     settings = (*COMFORT_LIMITS, *SEASON_LIMITS)
     return (
         means.withColumn("day", day)
-        .transform(attach_building_params, params, *settings, skewed=True)
+        .transform(attach_building_params, params, *settings, skewed_like=source)
         .transform(label_season)
         .transform(flag_discomfort)
     )
@@ -106,8 +109,16 @@ def assess_hours(means: DataFrame, params: DataFrame, zone: str | None = None) -
 def sensor_hours(
     readings: DataFrame, params: DataFrame, pattern: str = SENSOR_PATTERN, zone: str | None = None
 ) -> DataFrame:
-    """Every sensor-hour of a building with settings, with its means, limits and verdict."""
-    return assess_hours(hourly_gauge_means(readings, pattern), params, zone)
+    """Every sensor-hour of a building with settings, with its means, limits and verdict.
+
+    ``pattern`` picks the sensors of the buildings that have no ``sensor_pattern`` of their own.
+    """
+    if PATTERN in params.columns:
+        # Averaging all devices first leaves far fewer rows to join and to match.
+        means = filter_sensors(hourly_gauge_means(readings, ".*"), params, pattern)
+    else:
+        means = hourly_gauge_means(readings, pattern)
+    return assess_hours(means, readings, params, zone)
 
 
 def daily_discomfort_hours(hours: DataFrame) -> DataFrame:

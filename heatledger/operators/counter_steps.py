@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named, stacked
-from heatledger.functions.periods import utc_day
+from heatledger.functions.periods import MICROS_PER_DAY, utc_day
 from heatledger.operators.counters import counter_extremes
 from heatledger.operators.filters import filter_meter_readings
-from heatledger.operators.series import over_day, with_neighbours
+from heatledger.operators.series import distinct_by_day, over_day, with_neighbours
 from heatledger.schemas import BIOMASS, COUNTERS, GAS
+from heatledger.session import checkpointed
 
 COUNTER = ("edificio_id", "counter")
 
-_MICROS_PER_DAY = 86_400_000_000
+# A first value of more than so many of the counter's later steps was not counted up from zero.
+_IMPLAUSIBLE_STEPS = 100
 
 
 def counter_points(readings: DataFrame, params: DataFrame) -> DataFrame:
@@ -30,11 +32,9 @@ def counter_points(readings: DataFrame, params: DataFrame) -> DataFrame:
     return (
         readings.where(f"{BIOMASS} IS NOT NULL OR {GAS} IS NOT NULL")
         .transform(filter_meter_readings, params)
-        .groupBy("edificio_id", "time_index")
+        .transform(distinct_by_day, ["edificio_id"], BIOMASS, GAS)
+        .groupBy("edificio_id", "day", "time_index")
         .agg(*counter_extremes())
-        .withColumn("day", utc_day("time_index"))
-        # Shuffling before the counters are stacked moves half the rows.
-        .repartition("edificio_id", "day")
         .select("edificio_id", "time_index", "day", per_counter)
         .where("kwh IS NOT NULL")
     )
@@ -80,8 +80,8 @@ def reset_safe_daily_use(points: DataFrame) -> DataFrame:
 def interpolated_daily_use(points: DataFrame) -> DataFrame:
     """Use on every calendar day of a counter's life, each rise spread evenly over its time."""
     start, end = "unix_micros(opening_from)", "unix_micros(first_time)"
-    midnight = f"unix_date(day) * {_MICROS_PER_DAY}"
-    overlap = f"least({end}, {midnight} + {_MICROS_PER_DAY}) - greatest({start}, {midnight})"
+    midnight = f"unix_date(day) * {MICROS_PER_DAY}"
+    overlap = f"least({end}, {midnight} + {MICROS_PER_DAY}) - greatest({start}, {midnight})"
     opening_part = f"coalesce(opening_rise * (({overlap}) / ({end} - {start})), 0)"
     spanned_days = F.sequence(utc_day("coalesce(opening_from, first_time)"), "reading_day")
     return (
@@ -108,6 +108,21 @@ def interpolated_monthly_use(points: DataFrame) -> DataFrame:
     )
 
 
+def metered_days(readings: DataFrame, params: DataFrame) -> DataFrame:
+    """Each building's ``use_kwh`` on the days on which both counters were read.
+
+    It is the `interpolated_daily_use` `without_glitches`, so no reset or stray zero inflates it.
+    """
+    return (
+        interpolated_daily_use(without_glitches(counter_points(readings, params)))
+        .where("has_reading")
+        .groupBy("edificio_id", "day")
+        .agg(*named(use_kwh="sum(use_kwh)", n_counters="count(*)"))
+        .where(F.col("n_counters") == len(COUNTERS))
+        .drop("n_counters")
+    )
+
+
 def reconcile_monthly_use(points: DataFrame) -> DataFrame:
     """A month's use measured three ways: its range, its days' ranges, and the sum of rises."""
     return (
@@ -142,7 +157,68 @@ def meter_resets(points: DataFrame) -> DataFrame:
     )
 
 
+def _dips(points: DataFrame, counters: DataFrame) -> DataFrame:
+    """The stretches from a fall until the old level, where that is regained in one leap."""
+    falls = (
+        with_neighbours(points, COUNTER, "kwh", wanted="kwh < previous_kwh")
+        .join(counters, list(COUNTER))
+        .selectExpr(
+            *COUNTER,
+            "time_index AS since",
+            "previous_kwh AS level",
+            "(previous_kwh + kwh) / 2 AS half_way",
+            "day AS fall_day",
+            "highs",
+        )
+    )
+    # The lower half is left on the day of the fall, or else on the next day with a high enough top.
+    next_day = "array_min(filter(highs, top -> top.day > fall_day AND top.kwh > half_way).day)"
+    return (
+        falls.withColumn("day", F.expr(f"explode(array(fall_day, {next_day}))"))
+        .join(points, [*COUNTER, "day"])
+        .where("time_index > since AND kwh > half_way")
+        .groupBy(*COUNTER, "since")
+        .agg(*named(before="min(time_index)", is_back="min_by(kwh >= level, time_index)"))
+        .where("is_back")
+        .drop("is_back")
+    )
+
+
 def without_glitches(points: DataFrame) -> DataFrame:
-    """The points less one-off dips, whose recovery would otherwise count as a huge rise."""
-    glitches = meter_resets(points).where("kind = 'glitch'")
-    return points.join(glitches, [*COUNTER, "time_index"], "left_anti")
+    """The points less runs of false low values, whose end would otherwise count as a huge rise.
+
+    After a fall, the first value that is more than half-way back decides. If it has reached the
+    old level, all values in between were a glitch, however many and however long. If not, the
+    counter was reset and is counting up again. Zeros before the first positive value are a glitch
+    if that value is over a hundred times the mean step after it; otherwise the meter was new.
+    """
+    points = checkpointed(points)
+    days = points.groupBy(*COUNTER, "day").agg(
+        *named(
+            kwh="max(kwh)",
+            since="min(time_index)",
+            before="min(time_index) FILTER (WHERE kwh > 0)",
+            first_kwh="min_by(kwh, time_index) FILTER (WHERE kwh > 0)",
+            n_positive="count_if(kwh > 0)",
+        )
+    )
+    counters = days.groupBy(*COUNTER).agg(
+        *named(
+            highs="collect_list(struct(day, kwh))",
+            since="min(since)",
+            before="min(before)",
+            first_kwh="min_by(first_kwh, before)",
+            mean_step="try_divide(max(kwh) - min_by(first_kwh, before), sum(n_positive) - 1)",
+        )
+    )
+    starts_falsely = f"since < before AND first_kwh > {_IMPLAUSIBLE_STEPS} * mean_step"
+    spoilt_days = (
+        _dips(points, counters.select(*COUNTER, "highs"))
+        .unionByName(counters.where(starts_falsely).select(*COUNTER, "since", "before"))
+        .withColumn("day", F.explode(F.sequence(utc_day("since"), utc_day("before"))))
+        .groupBy(*COUNTER, "day")
+        .agg(*named(glitches="collect_list(struct(since, before))"))
+    )
+    is_false = "exists(glitches, it -> time_index >= it.since AND time_index < it.before)"
+    marked = points.join(spoilt_days, [*COUNTER, "day"], "left")
+    return marked.where(f"{is_false} IS NOT TRUE").drop("glitches")

@@ -8,8 +8,9 @@ a counter reset into a huge figure. `heatledger.operators.counter_steps` has nei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.functions.columns import stacked
 from heatledger.functions.numbers import percent_of
-from heatledger.functions.periods import utc_day, utc_day_sql
+from heatledger.functions.periods import MICROS_PER_DAY, utc_day, utc_day_sql
 from heatledger.operators.filters import heat_meters
 from heatledger.operators.series import cumulative_use
 from heatledger.schemas import COUNTERS, DEVICE
@@ -67,6 +68,22 @@ def daily_extremes(readings: DataFrame, params: DataFrame) -> DataFrame:
     return _meter_extremes(readings, params, day, F.expr("count(*) AS n_rows"))
 
 
+def condensed_meter_readings(readings: DataFrame, params: DataFrame) -> DataFrame:
+    """At most four rows per building and day, from which the meter indicators come out the same.
+
+    They hold the counters' extremes at midnight, where periods end, and over the rest of the day.
+    """
+    micros = "unix_micros(time_index)"
+    since_midnight = f"pmod({micros}, {MICROS_PER_DAY})"
+    part = F.expr(f"timestamp_micros({micros} - greatest({since_midnight} - 1, 0)) AS time_index")
+    extremes = {end: [f"{name}_{end}" for name in COUNTERS] for end in ("min", "max")}
+    return (
+        _meter_extremes(readings, params, part)
+        .join(heat_meters(params), "edificio_id")
+        .select(*DEVICE, "time_index", stacked(("extreme", *COUNTERS.values()), extremes))
+    )
+
+
 def daily_counter_use(readings: DataFrame, params: DataFrame) -> DataFrame:
     """``n_rows``, ``biomass_kwh`` and ``gas_kwh`` per building and UTC ``day`` with meter rows."""
     return use_from_extremes(daily_extremes(readings, params))

@@ -10,7 +10,7 @@ from heatledger.functions.periods import micros, utc_day
 from heatledger.operators.comfort import extract_dwelling
 from heatledger.operators.filters import filter_entity_pattern
 from heatledger.operators.ranks import exact_median
-from heatledger.operators.series import constant_runs, over_day
+from heatledger.operators.series import constant_runs, distinct_by_day, over_day
 from heatledger.schemas import DEVICE, DWELLING, GAUGES
 
 
@@ -29,11 +29,11 @@ def reporting_gaps(readings: DataFrame, factor: float = 3.0) -> DataFrame:
     The median is handed to each day in turn, so a busy device's instants never meet in one task.
     """
     device_day = [*DEVICE, "day"]
-    instants = (
-        readings.select(*DEVICE, "time_index", utc_day("time_index").alias("day"))
-        .where(" AND ".join(f"{key} IS NOT NULL" for key in device_day))
-        .distinct()
+    # With no nulls among the keys, all uses of the instants have one plan, which is run once.
+    complete = readings.withColumn("day", utc_day("time_index")).where(
+        " AND ".join(f"{key} IS NOT NULL" for key in device_day)
     )
+    instants = distinct_by_day(complete, DEVICE)
     days = instants.groupBy(*device_day).agg(
         *named(time_index="min(time_index)", last_time="max(time_index)")
     )
@@ -74,11 +74,9 @@ def stuck_sensors(
     gauges = {column: column for column in GAUGES.values()}
     points = (
         filter_entity_pattern(readings)
-        .groupBy(*DEVICE, "time_index")
+        .transform(distinct_by_day, DEVICE, *gauges)
+        .groupBy(*DEVICE, "day", "time_index")
         .agg(*(F.expr(f"max({column}) AS {column}") for column in gauges))
-        .withColumn("day", utc_day("time_index"))
-        # Shuffling before the gauges are stacked moves a third of the rows.
-        .repartition(*DEVICE, "day")
         .select(*DEVICE, "time_index", "day", stacked(("gauge", "value"), gauges))
         .where("value IS NOT NULL")
     )

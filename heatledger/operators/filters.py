@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.defaults import SENSOR_PATTERN
-from heatledger.functions.periods import instant, month_start, trailing_year
-from heatledger.operators.lookups import attach_building_params, join_lookup
+from heatledger.functions.periods import day_start, instant, month_start, trailing_year
+from heatledger.operators.lookups import join_lookup
+from heatledger.schemas import PATTERN
+from heatledger.session import fits_broadcast
 
-_PLAIN_SUFFIX = re.compile(r"\.\*([\w:-]+)")
+_PLAIN_SUFFIX = re.compile(r"\.\*([\w:-]*)")
+_WHOLE_ID = r"(?s)\A(?:%s)\z"
+
+# Meters' ids are hashed into this many buckets, so that the list of those in use stays short.
+_ID_BUCKETS = 1024
 
 
 def filter_entity(df: DataFrame, entity: str | Column) -> DataFrame:
@@ -24,12 +30,17 @@ def heat_meters(params: DataFrame) -> DataFrame:
 
 
 def filter_meter_readings(readings: DataFrame, params: DataFrame, *settings: str) -> DataFrame:
-    """The readings of each building's own heat meter, with any named ``settings`` attached."""
-    return (
-        attach_building_params(readings, params, "meter_entity", *settings, skewed=True)
-        .transform(filter_entity, F.col("meter_entity"))
-        .drop("meter_entity")
-    )
+    """The readings of each building's own heat meter, with any named ``settings`` attached.
+
+    If the settings are too large to broadcast, ids that no meter has are dropped before the join.
+    """
+    lookup = params.select("edificio_id", "meter_entity", *settings)
+    if not fits_broadcast(lookup):
+        bucket = F.pmod(F.hash("entity_id"), F.lit(_ID_BUCKETS))
+        in_use = heat_meters(params).select(bucket).distinct().collect()
+        readings = readings.where(bucket.isin([number for (number,) in in_use]))
+    joined = join_lookup(readings, lookup)
+    return filter_entity(joined, F.col("meter_entity")).drop("meter_entity")
 
 
 def matches_entity(pattern: str = SENSOR_PATTERN) -> Column:
@@ -39,7 +50,7 @@ def matches_entity(pattern: str = SENSOR_PATTERN) -> Column:
     """
     if suffix := _PLAIN_SUFFIX.fullmatch(pattern):
         return F.col("entity_id").endswith(suffix[1])
-    return F.col("entity_id").rlike(rf"(?s)\A(?:{pattern})\z")
+    return F.col("entity_id").rlike(_WHOLE_ID % pattern)
 
 
 def filter_entity_pattern(df: DataFrame, pattern: str = SENSOR_PATTERN) -> DataFrame:
@@ -47,6 +58,41 @@ def filter_entity_pattern(df: DataFrame, pattern: str = SENSOR_PATTERN) -> DataF
     return df.where(matches_entity(pattern))
 
 
+def has_bad_pattern() -> Column:
+    """Whether a building's own ``sensor_pattern`` is set but is no regular expression."""
+    trials = (
+        F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text)
+        for text in (F.col(PATTERN), F.format_string(_WHOLE_ID, PATTERN))
+    )
+    return F.isnotnull(PATTERN) & F.concat(*trials).isNull()
+
+
+def with_known_sensors(params: DataFrame) -> DataFrame:
+    """The settings of the buildings whose room sensors can be told from their other devices."""
+    return params.where(~has_bad_pattern()) if PATTERN in params.columns else params
+
+
+def filter_sensors(df: DataFrame, params: DataFrame, pattern: str = SENSOR_PATTERN) -> DataFrame:
+    """Rows whose whole entity id matches their building's ``sensor_pattern``, or else ``pattern``.
+
+    ``params`` need not have that column. A building whose own pattern is invalid has no sensors.
+    """
+    if PATTERN not in params.columns:
+        return filter_entity_pattern(df, pattern)
+    own = F.when(F.col(PATTERN) != pattern, F.format_string(_WHOLE_ID, PATTERN)).alias(PATTERN)
+    matches = F.coalesce(F.regexp_like("entity_id", PATTERN), matches_entity(pattern))
+    patterns = with_known_sensors(params).select("edificio_id", own)
+    return join_lookup(df, patterns).where(matches).drop(PATTERN)
+
+
+def earliest_refill(silos: DataFrame) -> date:
+    """The earliest ``refill_date``, or the last date there is if none is set.
+
+    Spark cannot push a bound from a joined table into a scan, so this one is fetched beforehand.
+    """
+    return silos.agg(F.min("refill_date")).first()[0] or date.max
+
+
 def filter_since_refill(df: DataFrame) -> DataFrame:
     """Rows whose ``day`` is not before their ``refill_date``; none where that is null."""
     return df.where("day >= refill_date")
@@ -83,30 +129,11 @@ def filter_trailing_year(df: DataFrame, as_of: date, whole_months: bool = False)
     return filter_time_range(df, *trailing_year(as_of))
 
 
-def narrow_to_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Readings from the earliest ``period_start`` through the latest ``period_end``, if given.
-
-    Spark cannot push bounds from a joined table into a scan. So this fetches the two instants at
-    once and filters on them as literals, which lets the scan skip all other files and row groups.
-    """
-    last = "max(period_end)" if "period_end" in periods.columns else "timestamp(NULL)"
-    span = periods.selectExpr("unix_micros(min(period_start))", f"unix_micros({last})")
-    start, end = span.first()
-    if start is None:
-        return df.where("false")
-    df = df.where(f"time_index >= timestamp_micros({start})")
-    return df if end is None else df.where(f"time_index <= timestamp_micros({end})")
-
-
 def filter_own_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Readings from their own building's ``period_start`` through its ``period_end``.
+    """Readings from the midnight of their own building's ``first_day`` through its ``last_day``'s.
 
     ``periods`` has at most one row per building.
     """
-    bounds = periods.select("edificio_id", "period_start", "period_end")
-    return (
-        narrow_to_periods(df, bounds)
-        .transform(join_lookup, bounds)
-        .where("time_index >= period_start AND time_index <= period_end")
-        .drop("period_start", "period_end")
-    )
+    bounded = join_lookup(df, periods.select("edificio_id", "first_day", "last_day"))
+    inside = F.col("time_index").between(day_start("first_day"), day_start("last_day"))
+    return bounded.where(inside).drop("first_day", "last_day")

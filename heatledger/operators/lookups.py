@@ -10,32 +10,52 @@ from heatledger.session import fits_broadcast
 SALTS = 64
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+def hot_buildings(rows: DataFrame) -> list[str]:
+    """The buildings that each own more than one shuffle partition's share of ``rows``.
+
+    So they are fewer than the partitions. Only one column is read, and only counts are shuffled.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy("edificio_id").count()
+    with_total = counts.rollup("edificio_id").agg(F.sum("count").alias("n"))
+    largest = with_total.orderBy(F.desc("n"), "edificio_id").head(partitions + 1)
+    return [building for building, n in largest[1:] if n * partitions > largest[0].n]
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, how: str = "inner", sized_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, of which one building may own a large share, to one row per building.
 
-    A lookup that fits the broadcast threshold is broadcast. A larger one is repeated once per
-    salt, and each partition of ``rows`` takes one salt. Unlike a hash of the row, that also splits
-    a mass of identical rows; unlike a random salt, it is the same when a task is run again. The
-    join's partitioning then serves no later step, which leaves adaptive execution free to split
-    it further. ``how`` is 'inner' or 'left'.
+    A lookup that fits the broadcast threshold is broadcast. In a larger one, the rows of the
+    `hot_buildings` are repeated once per salt, and each partition of ``rows`` takes one salt.
+    Unlike a hash of the row, that also splits a mass of identical rows; unlike a random salt, it
+    is the same when a task is run again. The join's partitioning then serves no later step, which
+    leaves adaptive execution free to split it further.
+
+    ``how`` is 'inner' or 'left'. ``sized_like`` is a cheaper frame with the same hot buildings.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), "edificio_id", how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    is_hot = F.col("edificio_id").isin(hot_buildings(rows if sized_like is None else sized_like))
+    n_salts = F.when(is_hot, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, ["edificio_id", "_salt"], how).drop("_salt")
 
 
 def attach_building_params(
-    df: DataFrame, params: DataFrame, *settings: str, skewed: bool = False
+    df: DataFrame, params: DataFrame, *settings: str, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the named settings of each row's building, dropping buildings that have none.
 
-    A frame with a row per building and day or month has no hot key. Mark anything finer as
-    ``skewed``, so that a large estate is not joined in a single task.
+    A frame with a row per building and day or month has no hot key. For anything finer, give it or
+    its source as ``skewed_like``, so that a large estate is not joined in a single task.
     """
     lookup = params.select("edificio_id", *settings)
-    return join_lookup(df, lookup) if skewed else df.join(lookup, "edificio_id")
+    if skewed_like is None:
+        return df.join(lookup, "edificio_id")
+    return join_lookup(df, lookup, sized_like=skewed_like)
 
 
 def attach_month_weight(

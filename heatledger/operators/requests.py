@@ -1,11 +1,14 @@
 """Requests to recompute one indicator of one building, and the periods that they stand for."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
-from heatledger.functions.periods import TRAILING_YEAR_DAYS_BACK, day_start
-from heatledger.schemas import SLICE
+from heatledger.functions.periods import TRAILING_YEAR_DAYS_BACK
+from heatledger.operators.lookups import attach_building_params
+from heatledger.schemas import DISCOMFORT_HOURS, SILO_AUTONOMY, SLICE
 
 
 def requested_slices(requests: DataFrame, params: DataFrame, *kpi_ids: str) -> DataFrame:
@@ -21,16 +24,15 @@ def requested_slices(requests: DataFrame, params: DataFrame, *kpi_ids: str) -> D
     )
 
 
-def _with_period(slices: DataFrame, anchor: str, days_back: tuple[int, int]) -> DataFrame:
-    start, end = (day_start(f"date_sub({anchor}, {days})") for days in days_back)
-    return slices.withColumns({"period_start": start, "period_end": end})
-
-
-def with_trailing_year(slices: DataFrame) -> DataFrame:
-    """Add ``period_start`` and ``period_end``: the trailing year of each row's own ``as_of``."""
-    return _with_period(slices, "trunc(as_of, 'month')", TRAILING_YEAR_DAYS_BACK)
+def with_periods(slices: DataFrame, params: DataFrame) -> DataFrame:
+    """Add the ``first_day`` and ``last_day`` of the readings that each slice is made from.
 
-
-def with_last_week(slices: DataFrame) -> DataFrame:
-    """Add ``period_start`` and ``period_end``: the seven days before each row's own ``as_of``."""
-    return _with_period(slices, "as_of", (7, 0))
+    That is the time since the refill, the week before ``as_of``, or the trailing year.
+    """
+    start, end = (f"date_sub(trunc(as_of, 'month'), {days})" for days in TRAILING_YEAR_DAYS_BACK)
+    silo, comfort = f"WHEN '{SILO_AUTONOMY}' THEN", f"WHEN '{DISCOMFORT_HOURS}' THEN"
+    return attach_building_params(slices, params, "refill_date").selectExpr(
+        *slices.columns,
+        f"CASE kpi_id {silo} refill_date {comfort} as_of - 7 ELSE {start} END AS first_day",
+        f"CASE kpi_id {silo} DATE '{date.max}' {comfort} as_of ELSE {end} END AS last_day",
+    )

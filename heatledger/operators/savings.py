@@ -7,7 +7,7 @@ A missing operand or a zero baseline gives null.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from heatledger.functions.columns import named, stacked
 from heatledger.functions.numbers import percent_below
@@ -136,15 +136,12 @@ def kpi_co2_reduction(
     return monthly_indicators(readings, params, profiles, as_of, [CO2_REDUCTION])
 
 
-def annual_reductions(
-    readings: DataFrame, params: DataFrame, profiles: DataFrame, as_of: date
-) -> DataFrame:
-    """Each building's energy and CO2 figures over the twelve whole months before ``as_of``.
+def annual_totals(ledger: DataFrame, *more: Column) -> DataFrame:
+    """Each building's energy and CO2 figures over all its ledger months, and ``more`` aggregates.
 
     Percentages compare sums, so that winter weighs more than summer. ``energy_months`` and
     ``co2_months`` count the months behind the sums.
     """
-    year = filter_trailing_year(readings, as_of, whole_months=True)
     sums = named(
         energy_months=f"int(count_if({_ENERGY_KNOWN}))",
         use_kwh=f"sum(use_kwh) FILTER (WHERE {_ENERGY_KNOWN})",
@@ -154,8 +151,15 @@ def annual_reductions(
         baseline_kg=f"sum(baseline_kg) FILTER (WHERE {_CO2_KNOWN})",
         price_eur_kwh="max(price_eur_kwh)",
     )
-    ledger = savings_ledger(year, params, profiles)
-    return _compare_with_baselines(ledger.groupBy("edificio_id").agg(*sums))
+    return _compare_with_baselines(ledger.groupBy("edificio_id").agg(*sums, *more))
+
+
+def annual_reductions(
+    readings: DataFrame, params: DataFrame, profiles: DataFrame, as_of: date
+) -> DataFrame:
+    """The `annual_totals` of the twelve whole months before ``as_of``."""
+    year = filter_trailing_year(readings, as_of, whole_months=True)
+    return annual_totals(savings_ledger(year, params, profiles))
 
 
 def annual_energy_reduction(

@@ -3,24 +3,50 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
+from heatledger.functions.periods import month_start
 from heatledger.operators.comfort import discomfort_alarm_7d
-from heatledger.operators.savings import annual_reductions
-from heatledger.operators.silo import silo_autonomy_percent
+from heatledger.operators.counters import daily_extremes, merged_extremes, use_from_extremes
+from heatledger.operators.filters import earliest_refill, filter_half_open
+from heatledger.operators.lookups import attach_building_params
+from heatledger.operators.savings import annual_totals, ledger_from_use
+from heatledger.operators.silo import silo_full_energy, silo_remaining_energy
 from heatledger.schemas import DWELLING
 
 
+def _meter_figures(
+    readings: DataFrame, params: DataFrame, profiles: DataFrame, as_of: date
+) -> DataFrame:
+    """The annual totals, and the biomass ``used_kwh`` from the refill through ``silo_day``.
+
+    Both come from the same daily extremes, so the meters are read once.
+    """
+    first, last = month_start(as_of, -12), month_start(as_of, -1)
+    needed = filter_half_open(readings, min(first, earliest_refill(params)))
+    since_refill = "FILTER (WHERE day >= refill_date AND biomass_max IS NOT NULL)"
+    silo = named(
+        used_kwh=f"sum(biomass_max - biomass_min) {since_refill}",
+        silo_day=f"max(day) {since_refill}",
+    )
+    in_year = F.col("month_start").between(first, last)
+    return (
+        daily_extremes(needed, params)
+        .transform(attach_building_params, params, "refill_date")
+        .groupBy("edificio_id", *named(month_start="trunc(day, 'month')"))
+        .agg(*merged_extremes(), *silo)
+        .transform(use_from_extremes)
+        .withColumns({use: F.when(in_year, F.col(use)) for use in ("biomass_kwh", "gas_kwh")})
+        .transform(ledger_from_use, params, profiles)
+        .transform(annual_totals, *named(used_kwh="sum(used_kwh)", silo_day="max(silo_day)"))
+    )
+
+
 def building_scorecard(
     readings: DataFrame, params: DataFrame, profiles: DataFrame, as_of: date, alarm_pct: float
 ) -> DataFrame:
     """Per building with settings: its latest silo level, dwellings in alarm and annual results."""
-    silos = (
-        silo_autonomy_percent(readings, params)
-        .where("remaining_pct IS NOT NULL")
-        .groupBy("edificio_id")
-        .agg(*named(silo_day="max(day)", silo_pct="max_by(remaining_pct, day)"))
-    )
     dwellings = (
         discomfort_alarm_7d(readings, params, alarm_pct)
         .groupBy(*DWELLING)
@@ -28,13 +54,20 @@ def building_scorecard(
         .groupBy("edificio_id")
         .agg(*named(n_dwellings="count(*)", dwellings_in_alarm="count_if(alarm)"))
     )
-    annual = annual_reductions(readings, params, profiles, as_of).select(
-        "edificio_id", "saving_pct", "saving_eur", "reduction_pct", "avoided_tonnes"
-    )
     return (
-        params.select("edificio_id")
-        .join(silos, "edificio_id", "left")
+        silo_full_energy(params)
+        .join(_meter_figures(readings, params, profiles, as_of), "edificio_id", "left")
         .join(dwellings, "edificio_id", "left")
-        .join(annual, "edificio_id", "left")
-        .fillna(0, ["n_dwellings", "dwellings_in_alarm"])
+        .transform(silo_remaining_energy)
+        .selectExpr(
+            "edificio_id",
+            "nvl2(remaining_pct, silo_day, NULL) AS silo_day",
+            "remaining_pct AS silo_pct",
+            "zeroifnull(n_dwellings) AS n_dwellings",
+            "zeroifnull(dwellings_in_alarm) AS dwellings_in_alarm",
+            "saving_pct",
+            "saving_eur",
+            "reduction_pct",
+            "avoided_tonnes",
+        )
     )

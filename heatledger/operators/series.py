@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
+from heatledger.functions.periods import utc_day
 from heatledger.session import estimated_bytes
 
 
@@ -50,6 +51,19 @@ def label_runs(df: DataFrame, series: Sequence[str], position: str) -> DataFrame
     return df.withColumn("run", F.expr(position) - place)
 
 
+def distinct_by_day(readings: DataFrame, series: Sequence[str], *columns: str) -> DataFrame:
+    """The distinct ``time_index`` and ``columns`` of each series, partitioned by it and ``day``.
+
+    This takes one shuffle, before which copies are folded and a day's readings are packed.
+    """
+    reading = F.struct("time_index", *columns)
+    return (
+        readings.groupBy(*series, utc_day("time_index").alias("day"))
+        .agg(F.collect_set(reading).alias("readings"))
+        .select(*series, "day", F.inline_outer("readings"))
+    )
+
+
 def over_day(series: Sequence[str], frame: str = "") -> str:
     """SQL text for a window over the points of one series and ``day``, in time order."""
     return f"OVER (PARTITION BY {', '.join(series)}, day ORDER BY time_index {frame})"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.columns import named
 from heatledger.functions.numbers import percent_of, truncated
 from heatledger.operators.counters import daily_counter_use
-from heatledger.operators.filters import filter_half_open, filter_since_refill
+from heatledger.operators.filters import earliest_refill, filter_half_open, filter_since_refill
 from heatledger.operators.lookups import attach_building_params
 from heatledger.operators.results import shape_kpi_rows, tag_kpi
 from heatledger.operators.series import cumulative_use
@@ -45,9 +45,18 @@ def stock_from_use(daily: DataFrame, params: DataFrame) -> DataFrame:
     return _run_down(filter_since_refill(attach_building_params(daily, params, *SILO_SETTINGS)))
 
 
+def daily_stock(readings: DataFrame, params: DataFrame, since: date | None = None) -> DataFrame:
+    """`stock_from_use` of the readings, which are scanned only from the `earliest_refill` on.
+
+    Give that date as ``since`` if it is known already.
+    """
+    recent = filter_half_open(readings, since or earliest_refill(params))
+    return stock_from_use(daily_counter_use(recent, params), params)
+
+
 def silo_autonomy_percent(readings: DataFrame, params: DataFrame) -> DataFrame:
     """Use and stock per building and day with meter rows since its configured refill."""
-    return stock_from_use(daily_counter_use(readings, params), params).selectExpr(
+    return daily_stock(readings, params).selectExpr(
         "edificio_id",
         "day",
         "biomass_kwh AS use_kwh",
@@ -58,9 +67,11 @@ def silo_autonomy_percent(readings: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def kpi_silo_autonomy(readings: DataFrame, params: DataFrame) -> DataFrame:
+def kpi_silo_autonomy(
+    readings: DataFrame, params: DataFrame, since: date | None = None
+) -> DataFrame:
     """Result rows with the kWh left (``v_01``). Labels lack the year, so key them by ``time``."""
-    stock = tag_kpi(silo_autonomy_percent(readings, params), SILO_AUTONOMY)
+    stock = tag_kpi(daily_stock(readings, params, since), SILO_AUTONOMY)
     return shape_kpi_rows(stock, ["remaining_kwh"], "day", "MM-dd")
 
 
@@ -138,12 +149,12 @@ def days_left(
         .groupBy("edificio_id")
         .agg(*named(refill_date="max(refill_date)"))
     )
-    daily = daily_counter_use(filter_half_open(readings, before=as_of), params)
+    silos = _working_silos(params).join(last_refills, "edificio_id")
+    first_recent = as_of - timedelta(recent_days)
+    needed = filter_half_open(readings, min(earliest_refill(silos), first_recent), as_of)
     return (
-        _working_silos(params)
-        .join(last_refills, "edificio_id")
-        .join(daily, "edificio_id", "left")
-        .withColumn("is_recent", F.col("day") >= as_of - timedelta(recent_days))
+        silos.join(daily_counter_use(needed, params), "edificio_id", "left")
+        .withColumn("is_recent", F.col("day") >= first_recent)
         .groupBy(*_CYCLE, "full_kwh")
         .agg(
             *named(

@@ -8,10 +8,11 @@ from heatledger.models import (
     climate_types,
     discomfort_risk,
     heat_forecast,
+    heating_signature,
     month_profile,
     wasteful_operation,
 )
-from heatledger.operators import comfort, counters, heat_insights, sketches
+from heatledger.operators import comfort, counter_steps, counters, heat_insights, sketches
 from heatledger.operators.filters import filter_half_open
 from heatledger.plans.folder import ALARM_PCT, AS_OF, WEEK_END, DataFolder
 
@@ -97,3 +98,18 @@ def detect_wasteful_operation(
     return wasteful_operation.wasteful_spells(
         data.readings, data.params, data.profiles, min_excess, min_days
     )
+
+
+def fit_heating_signature(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lowest_balance: float = 10.0,
+    highest_balance: float = 20.0,
+    min_days: int = 30,
+) -> DataFrame:
+    """Each building's constant base load, and the heat that each degree of cold adds to it."""
+    data = DataFolder(spark, data_dir)
+    metered = counter_steps.metered_days(data.readings, data.params)
+    days = heating_signature.with_outdoor_temperature(metered, data.outdoors)
+    return heating_signature.fit_heating_signature(days, lowest_balance, highest_balance, min_days)

@@ -1,14 +1,16 @@
 """A folder that holds each input table as ``<name>.parquet``, and the queries' default dates."""
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger import schemas
 from heatledger.jobs.result_tables import copy_results
-from heatledger.session import work_folder
+from heatledger.operators.audits import all_result_rows
+from heatledger.session import side_by_side, work_folder
 from heatledger.sources import inputs
+from heatledger.sources.tables import VersionedTable
 
 AS_OF = date(2022, 9, 15)
 WEEK_START, WEEK_END = date(2022, 8, 13), date(2022, 8, 20)
@@ -52,6 +54,19 @@ class DataFolder:
         copy_results(self._spark, table=table, source=self.location(table), target=copy)
         return copy
 
+    def result_copies(self) -> dict[str, str]:
+        """A `copy_of` each result table, by the names that jobs give them as arguments."""
+        copying = (partial(self.copy_of, table) for table in ("kpi_edi", "kpi_viv"))
+        # Named here, so that the two threads do not each choose a work folder.
+        buildings, dwellings = self.output("kpi_edi"), self.output("kpi_viv")
+        side_by_side(self._spark, *copying)
+        return {"building_target": buildings, "dwelling_target": dwellings}
+
+    def all_results(self) -> DataFrame:
+        """Every row that the `result_copies` now hold."""
+        tables = (VersionedTable(self._spark, self.output(name)) for name in ("kpi_edi", "kpi_viv"))
+        return all_result_rows(*(table.read() for table in tables))
+
     @cached_property
     def _work_folder(self) -> str:
         return work_folder(self._spark, "heatledger")
@@ -72,6 +87,11 @@ class DataFolder:
     def refills(self) -> DataFrame:
         return inputs.read_table(self._spark, self.location("silo_refills"), schemas.SILO_REFILLS)
 
+    @cached_property
+    def outdoors(self) -> DataFrame:
+        location = self.location("outdoor_temperature")
+        return inputs.read_table(self._spark, location, schemas.OUTDOOR_TEMPERATURE)
+
     @cached_property
     def kpi_edi(self) -> DataFrame:
         return inputs.read_table(self._spark, self.location("kpi_edi"), schemas.KPI_EDI)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.jobs import settings, telemetry
 from heatledger.operators.filters import filter_half_open
 from heatledger.plans.folder import DataFolder
+from heatledger.schemas import PATTERN
 
 LOAD_CUTOFFS = (datetime(2022, 3, 15, 12), datetime(2022, 8, 15, 12))
 
@@ -59,8 +60,9 @@ def upsert_building_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_building_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a whole parameter table from the settings files alone."""
+    """Build a parameter table from the settings files alone, and return its standard columns."""
     data = DataFolder(spark, data_dir)
-    return settings.import_params(
+    imported = settings.import_params(
         spark, **data.locations("configs"), **data.outputs("target", "quarantine")
     )
+    return imported.drop(PATTERN)

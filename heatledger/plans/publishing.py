@@ -10,7 +10,6 @@ from heatledger.operators import audits, savings, scorecard
 from heatledger.operators.results import portfolio_slices
 from heatledger.plans.folder import ALARM_PCT, AS_OF, WEEK_END, WEEK_START, DataFolder
 from heatledger.schemas import MONTHLY_INDICATORS
-from heatledger.sources.kpi_tables import building_results, dwelling_results
 
 
 def silo_autonomy_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +68,16 @@ def portfolio_kpi_run(
 ) -> DataFrame:
     """Publish all four indicators, and return every row of both result tables."""
     data = DataFolder(spark, data_dir)
-    kpi_edi, kpi_viv = data.copy_of("kpi_edi"), data.copy_of("kpi_viv")
     indicators.publish_portfolio(
         spark,
         **data.locations("telemetry", "params", "profiles"),
-        building_target=kpi_edi,
-        dwelling_target=kpi_viv,
+        **data.result_copies(),
         exports=data.output("exports"),
         as_of=as_of,
         start=start,
         end=end,
     )
-    return audits.all_result_rows(
-        building_results(spark, kpi_edi).read(), dwelling_results(spark, kpi_viv).read()
-    )
+    return data.all_results()
 
 
 def replace_requested_building_kpi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.functions.periods import utc_day
-from heatledger.operators import comfort, counters, filters, results, savings, series, silo
+from heatledger.operators import comfort, filters, results, savings, series, silo
 from heatledger.plans.folder import AS_OF, WEEK_END, WEEK_START, DataFolder
 from heatledger.schemas import (
     CO2_REDUCTION,
@@ -24,8 +24,7 @@ _BANDS = ("temp_min", "temp_max", "rh_min", "rh_max", "co2_max")
 
 def _silo_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    daily = counters.daily_counter_use(data.readings, data.params)
-    return silo.stock_from_use(daily, data.params).select("edificio_id", "day", *columns)
+    return silo.daily_stock(data.readings, data.params).select("edificio_id", "day", *columns)
 
 
 def _sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def filter_entity_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_since_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter readings that count against the present silo filling."""
     data = DataFolder(spark, data_dir)
-    meters = filters.filter_meter_readings(data.readings, data.params, "refill_date")
+    recent = filters.filter_half_open(data.readings, filters.earliest_refill(data.params))
+    meters = filters.filter_meter_readings(recent, data.params, "refill_date")
     return filters.filter_since_refill(meters.withColumn("day", utc_day("time_index")))
 
 

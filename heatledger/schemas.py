@@ -29,6 +29,7 @@ ENERGY_SAVINGS = "KPI_19"
 CO2_REDUCTION = "KPI_20"
 INDICATORS = (SILO_AUTONOMY, DISCOMFORT_HOURS, ENERGY_SAVINGS, CO2_REDUCTION)
 MONTHLY_INDICATORS = (ENERGY_SAVINGS, CO2_REDUCTION)
+BUILDING_INDICATORS = (SILO_AUTONOMY, *MONTHLY_INDICATORS)
 
 SILO_SETTINGS = ("refill_date", "silo_capacity_kg", "fuel_kwh_per_kg")
 COMFORT_LIMITS = (
@@ -81,6 +82,12 @@ BUILDING_PARAMS = schema_of(
     baseline_kg_per_kwh=DOUBLE,
 )
 
+# A building whose room sensors have unusual ids can have a regular expression of its own for them.
+PATTERN = "sensor_pattern"
+PATTERN_PARAMS = extended(BUILDING_PARAMS, sensor_pattern=STRING)
+
+OUTDOOR_TEMPERATURE = schema_of(edificio_id=STRING, day=DATE, temp_c=DOUBLE)
+
 MONTH_PROFILES = schema_of(profile=STRING, month=INT, weight=DOUBLE)
 
 GATEWAY_MESSAGES = schema_of(

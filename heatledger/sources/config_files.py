@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
-from heatledger.schemas import BUILDING_PARAMS
+from heatledger.schemas import BUILDING_PARAMS, PATTERN
 
 # The section and lower-cased setting that each column of the parameter table is kept under.
 SETTING_NAMES = {
@@ -37,6 +37,7 @@ SETTING_NAMES = {
     "winter_from_doy": ("kpi_06", "doy_invierno"),
     "price_eur_kwh": ("kpi_19", "coste_energia"),
 }
+_PATTERN_SETTING = ("kpi_06", "entity_vent")
 
 # What a setting must look like, by the type of its column. Decimal commas and signs do not pass.
 _WELL_FORMED = {
@@ -128,19 +129,25 @@ def config_settings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _own_and_default(section: str, setting: str) -> list[str]:
+    return [
+        f"max(setting_value) FILTER (WHERE section = '{name}' AND setting = '{setting}')"
+        for name in (section, "DEFAULT")
+    ]
+
+
 def typed_settings(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every file with its ``edificio_id`` and the given parameter columns; null where absent.
 
     ``reason`` says why a file cannot be used: it is invalid, names no building, or has one of
-    these settings ill-formed. It is null for a usable file.
+    these settings ill-formed. It is null for a usable file. The file's ``sensor_pattern`` is given
+    as it stands, and has no bearing on that.
     """
-    texts, values, ill_formed = {}, [], []
+    texts = {PATTERN: f"coalesce({', '.join(_own_and_default(*_PATTERN_SETTING))})"}
+    values, ill_formed = [], []
     for column in ("edificio_id", *columns):
         section, setting = SETTING_NAMES[column]
-        own, default = (
-            f"max(setting_value) FILTER (WHERE section = '{name}' AND setting = '{setting}')"
-            for name in (section, "DEFAULT")
-        )
+        own, default = _own_and_default(section, setting)
         kind = BUILDING_PARAMS[column].dataType.simpleString()
         text = f"{column}_text"
         texts[text] = f"coalesce({own}, if(bool_or(section = '{section}'), {default}, NULL))"
@@ -153,5 +160,5 @@ def typed_settings(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         files.join(per_file, "config_id", "left")
         .selectExpr("*", *values)
         .withColumn("reason", F.expr(f"coalesce({', '.join(reasons)})"))
-        .drop("fault", *texts)
+        .drop("fault", *(texts.keys() - {PATTERN}))
     )

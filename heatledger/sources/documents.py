@@ -10,8 +10,11 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.numbers import finite_sql
@@ -25,6 +28,9 @@ DOCUMENT_COLUMNS = {
 
 _DECIMALS = 10
 _LONGEST_NAME = 200
+_DOCUMENT_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def _path_segment(text: str) -> Column:
@@ -41,8 +47,8 @@ def _path_segment(text: str) -> Column:
     )
 
 
-def _document_writer(base_uri: str, columns: Sequence[str]) -> Callable[[Iterator[Row]], None]:
-    """A task that streams sorted rows into documents, so that none is ever held in memory.
+def _document_writer(base_uri: str, columns: Sequence[str]) -> Callable[[_Batches], _Batches]:
+    """A task that streams sorted batches into documents, so that none is ever held in memory.
 
     Each document is finished under a hidden name first. Readers therefore never see half of one,
     and a task that is run again does no harm.
@@ -50,28 +56,52 @@ def _document_writer(base_uri: str, columns: Sequence[str]) -> Callable[[Iterato
     arrow_uri = re.sub(r"^s3[an]:", "s3:", base_uri)
     opening = f'{{"columns":{json.dumps(list(columns), separators=(",", ":"))},"data":['
 
-    def write(rows: Iterator[Row]) -> None:
-        files, base = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-        for (folder, name), entries in itertools.groupby(rows, lambda row: (row.folder, row.name)):
-            files.create_dir(f"{base}/{folder}")
-            draft = f"{base}/{folder}/.{uuid.uuid4().hex}"
+    def chunks(batches: _Batches) -> Iterator[tuple[str, str]]:
+        """The path of each document in a batch, with the text of all its rows in that batch."""
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            rows_so_far = np.cumsum(batch["cells"].is_valid())[runs.run_ends.to_numpy() - 1]
+            rows = pa.ListArray.from_arrays(np.append(0, rows_so_far), batch["cells"].drop_null())
+            texts = pc.binary_join(rows, pa.scalar(",", batch["cells"].type))
+            yield from zip(runs.values.to_pylist(), texts.to_pylist(), strict=True)
+
+    def write(batches: _Batches) -> _Batches:
+        files, base = FileSystem.from_uri(arrow_uri)
+        for path, pieces in itertools.groupby(chunks(batches), lambda chunk: chunk[0]):
+            folder = f"{base}/{path.partition('/')[0]}"
+            files.create_dir(folder)
+            draft = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(draft, buffer_size=1 << 16) as document:
                 document.write(opening.encode())
-                for place, cells in enumerate(entry.cells for entry in entries if entry.cells):
-                    document.write(f"{',' if place else ''}{cells}".encode())
+                for place, text in enumerate(text for _, text in pieces if text):
+                    document.write(f"{',' if place else ''}{text}".encode())
                 document.write(b"]}")
-            files.move(draft, f"{base}/{folder}/{name}.json")
+            files.move(draft, f"{base}/{path}")
+        return iter(())
 
     return write
 
 
+def document_paths(slices: DataFrame) -> DataFrame:
+    """``slices`` with the ``path`` of each one's document under the base folder."""
+    segments = (_path_segment(key) for key in SLICE)
+    return slices.withColumn("path", F.concat(F.concat_ws("/", *segments), F.lit(".json")))
+
+
+def stored_documents(spark: SparkSession, base_path: str) -> DataFrame:
+    """The ``path`` of every document under ``base_path``. None of them is opened."""
+    files = spark.read.format("binaryFile").load(base_path, **_DOCUMENT_FILES)
+    return files.selectExpr("substring_index(path, '/', -2) AS path")
+
+
 def export_split_json(
-    df: DataFrame, columns: Sequence[str], base_path: str, slices: DataFrame | None = None
+    df: DataFrame, columns: Sequence[str], base_path: str, expected: DataFrame | None = None
 ) -> None:
     """Write one document per building and indicator in ``df``, in place of any earlier one.
 
     Rows ascend by ``columns``, nulls first. Numbers keep ten decimals and non-finite ones become
-    null. Any of ``slices`` without rows gets an empty document, so no old figures stay on offer.
+    null. Any ``path`` in ``expected`` without rows gets an empty document, so no old figures stay
+    on offer.
     """
     base = Folder(df.sparkSession, base_path)
     base.create()
@@ -80,20 +110,16 @@ def export_split_json(
         f"round({finite_sql(f'double({name})')}, {_DECIMALS})" if name in numbers else name
         for name in columns
     ]
-    rows = df.selectExpr(
-        *SLICE,
+    rows = document_paths(df).selectExpr(
+        "path",
         f"struct({', '.join(cells)}) AS position",
         f"to_json(array({', '.join(f'cast({cell} AS variant)' for cell in cells)})) AS cells",
     )
-    if slices is not None:
-        rows = rows.unionByName(slices.select(*SLICE), allowMissingColumns=True)
-    (
-        rows.withColumns({"folder": _path_segment("edificio_id"), "name": _path_segment("kpi_id")})
-        .repartition("folder", "name")
-        .sortWithinPartitions("folder", "name", "position")
-        .select("folder", "name", "cells")
-        .foreachPartition(_document_writer(base.uri(), columns))
-    )
+    if expected is not None:
+        rows = rows.unionByName(expected.select("path"), allowMissingColumns=True)
+    ordered = rows.repartition("path").sortWithinPartitions("path", "position").drop("position")
+    writing = ordered.mapInArrow(_document_writer(base.uri(), columns), "path string")
+    writing.write.format("noop").mode("append").save()
 
 
 def read_split_json(spark: SparkSession, base_path: str) -> DataFrame:
@@ -102,8 +128,7 @@ def read_split_json(spark: SparkSession, base_path: str) -> DataFrame:
         base_path,
         schema="columns array<string>, data array<array<string>>",
         mode="FAILFAST",
-        pathGlobFilter="*.json",
-        recursiveFileLookup=True,
+        **_DOCUMENT_FILES,
     )
     return (
         documents.selectExpr("columns", "posexplode(data) AS (place, cells)")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -66,11 +66,33 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if it is there."""
-        draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        stream = self._files.create(draft)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self._finish(draft, name)
+
+    def add_parquet(self, name: str, rows: DataFrame) -> None:
+        """Make a folder of plain Parquet appear whole or not at all, unless it is there already."""
+        if not self.exists(name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(self._path(draft).toString())
+            self._finish(draft, name)
+
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` as Parquet files to a folder that streams watch, once for each ``name``.
+
+        They are first written to a hidden subfolder, which stays behind as the delivery's receipt.
+        A delivery that was stopped half-way is completed by repeating it.
+        """
+        self.add_parquet(f"_{name}", rows)
+        for file in list(self.names(f"_{name}")):
+            if file.endswith(".parquet") and not self.exists(file):
+                self._finish(f"_{name}/{file}", file)
+
+    def _finish(self, draft: str, name: str) -> None:
+        final = self._path(name)
+        if self._files.exists(final) or not self._files.rename(self._path(draft), final):
             raise FileExistsError(final.toString())

@@ -34,6 +34,9 @@ def parse_gateway_messages(messages: DataFrame, params: DataFrame) -> DataFrame:
     Other statuses name the first fault: 'malformed' JSON, 'no_entity', 'bad_time' (not whole epoch
     milliseconds up to the arrival), 'unknown_building', or 'bad_value' (a measure that is not a
     number). Counters go by their building's ``biomass_col`` and ``gas_col``.
+
+    Spark's JSON reader refuses nesting about 1,000 deep, numbers of over 1,000 digits and names of
+    over 50,000 characters. Such a message is 'malformed' even if that member would be ignored.
     """
     counter_names = params.selectExpr("edificio_id", "biomass_col", "gas_col", "true AS registered")
     member_names = {

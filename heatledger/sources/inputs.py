@@ -1,76 +1,44 @@
-"""Reading input tables with their declared schemas.
-
-Spark fills a declared column that a file lacks with nulls, which would publish empty indicators
-over good ones. So every reader first compares the declaration with what is stored.
-"""
+"""Reading input tables with their declared schemas, which every file is checked against first."""
 
 from collections.abc import Mapping
+from datetime import date
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from heatledger import schemas
 from heatledger.defaults import MONTH_WEIGHTS
 from heatledger.functions.numbers import finite_sql
+from heatledger.sources.columns import InputError, files_of, require_columns, require_file_columns
 from heatledger.sources.files import Folder
-from heatledger.sources.tables import VersionedTable, is_versioned
-
-# Pairs of a stored type and a declared one that it can be read as without loss.
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
-
-
-class InputError(ValueError):
-    """An input is not fit to start a job on."""
-
-
-def require_columns(stored: StructType, declared: StructType, source: str) -> None:
-    """Raise `InputError` naming every declared column that is missing or of another type."""
-    stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    faults = []
-    for field in declared:
-        found, wanted = stored_types.get(field.name.lower()), field.dataType.simpleString()
-        if found is None:
-            faults.append(f"column {field.name} is missing")
-        elif found != wanted and (found, wanted) not in _WIDENINGS:
-            faults.append(f"column {field.name} is {found}, not {wanted}")
-    if faults:
-        raise InputError(f"{source}: {'; '.join(faults)}")
+from heatledger.sources.tables import Layout, VersionedTable, is_versioned
 
+TELEMETRY_LAYOUT = Layout.by_month(schemas.TELEMETRY, "time_index")
 
-def _require_file_columns(spark: SparkSession, file: str, declared: StructType) -> None:
-    """`require_columns` for one Parquet file. Columns that its folders are named by count too."""
-    in_file = StructType([field for field in declared if f"/{field.name}=" not in file])
-    wanted = {name.lower() for name in in_file.names}
-    stored = Folder(spark, file).parquet_schema()
-    found = pa.schema(field for field in stored if field.name.lower() in wanted)
-    require_columns(from_arrow_schema(found), in_file, file)
 
-
-def read_parquet(
-    spark: SparkSession, location: str, schema: StructType, require_files: bool = True
-) -> DataFrame:
-    """The declared columns of plain Parquet files, of which the first and last are checked."""
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The declared columns of plain Parquet files."""
     df = spark.read.schema(schema).parquet(location)
-    # Unlike df.inputFiles(), this leaves the list, which may be very long, in the JVM.
-    files = df._jdf.inputFiles()
-    if require_files and not len(files):
+    if not (files := files_of(df)):
         raise InputError(f"{location}: there are no files")
-    for uri in {files[0], files[-1]} if len(files) else ():
-        _require_file_columns(spark, unquote(uri), schema)
+    require_file_columns(spark, files, schema)
     return df if df.columns == schema.names else df.to(schema)
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The declared columns of plain Parquet files or of a `VersionedTable`, values untouched."""
+def _checked_table(spark: SparkSession, location: str, schema: StructType) -> VersionedTable | None:
     if not is_versioned(spark, location):
-        return read_parquet(spark, location, schema)
+        return None
     table = VersionedTable(spark, location)
     require_columns(table.layout.schema, schema, location)
-    return table.read().to(schema)
+    return table
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The declared columns of plain Parquet files or of a `VersionedTable`, values untouched."""
+    table = _checked_table(spark, location, schema)
+    return table.read().to(schema) if table else read_parquet(spark, location, schema)
 
 
 def without_non_finite(df: DataFrame) -> DataFrame:
@@ -111,26 +79,67 @@ def standard_telemetry(
     source that holds a single building and so has no id column.
     """
     names = _source_names(building, column_map)
-    renamed = source.selectExpr(*(f"{_quoted(own)} AS {name}" for name, own in names.items()))
+    # A needless alias can keep Spark from seeing that two branches of a query share their scan.
+    columns = (name if own == name else f"{_quoted(own)} AS {name}" for name, own in names.items())
+    renamed = source.selectExpr(*columns)
     if building is not None:
         renamed = renamed.select(F.lit(building).alias("edificio_id"), "*")
     return without_non_finite(renamed)
 
 
+class StoredTelemetry:
+    """Telemetry at a location, which is checked once however many periods are read from it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        building: str | None = None,
+        column_map: Mapping[str, str] | None = None,
+    ):
+        self._building, self._column_map = building, column_map or {}
+        self._schema = source_schema(building, column_map)
+        self._table = _checked_table(spark, location, self._schema)
+        self._files = None if self._table else read_parquet(spark, location, self._schema)
+
+    def covering(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """`standard_telemetry` that holds at least the UTC days from ``first`` through ``last``.
+
+        Of a table that the library wrote, the other months are not even listed.
+        """
+        source = self._files
+        if self._table:
+            by_month = self._table.layout.partition == TELEMETRY_LAYOUT.partition
+            can_skip = (first or last) and by_month and "time_index" not in self._column_map
+            months = self._table.months(first, last) if can_skip else None
+            source = self._table.read(months).to(self._schema)
+        return standard_telemetry(source, self._building, self._column_map)
+
+
 def scan_telemetry(
     spark: SparkSession,
     location: str,
     building: str | None = None,
     column_map: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stored telemetry as `standard_telemetry`."""
-    source = read_table(spark, location, source_schema(building, column_map))
-    return standard_telemetry(source, building, column_map)
+    """All stored telemetry as `standard_telemetry`."""
+    return StoredTelemetry(spark, location, building, column_map).covering()
+
+
+def params_schema(spark: SparkSession, location: str) -> StructType:
+    """The columns of a parameter table, which may or may not have a ``sensor_pattern``."""
+    if is_versioned(spark, location):
+        stored = VersionedTable(spark, location).layout.schema
+    elif len(files := files_of(spark.read.schema(schemas.BUILDING_PARAMS).parquet(location))) > 1:
+        stored = spark.read.parquet(location, mergeSchema=True).schema
+    else:
+        stored = Folder(spark, unquote(files[0])).parquet_schema() if files else StructType()
+    return schemas.PATTERN_PARAMS if schemas.PATTERN in stored.names else schemas.BUILDING_PARAMS
 
 
 def read_building_params(spark: SparkSession, location: str) -> DataFrame:
     """The settings of every building, with non-finite numbers as null."""
-    return without_non_finite(read_table(spark, location, schemas.BUILDING_PARAMS))
+    return without_non_finite(read_table(spark, location, params_schema(spark, location)))
 
 
 def require_one_row_per_building(params: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from heatledger.functions.periods import utc_day_sql
+from heatledger.functions.periods import month_start, utc_day_sql
 from heatledger.session import checkpointed, fits_broadcast, measured_bytes
 from heatledger.sources.files import Folder
 
@@ -34,16 +35,20 @@ Combiner = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's schema, and the SQL expression that gives each row's partition a plain label."""
+    """A table's schema, and the SQL expression that gives each row's partition a plain label.
+
+    With a column in ``sorted_by``, each partition is written as few files, each sorted by it.
+    """
 
     schema: StructType
     partition: str = "'all'"
+    sorted_by: str | None = field(default=None, compare=False)
 
     @classmethod
     def by_month(cls, schema: StructType, column: str) -> "Layout":
-        """One partition per UTC month of a date or timestamp column."""
+        """One partition per UTC month of a date or timestamp column, in order of time."""
         day = column if isinstance(schema[column].dataType, DateType) else utc_day_sql(column)
-        return cls(schema, f"trunc({day}, 'month')")
+        return cls(schema, f"trunc({day}, 'month')", column)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -51,9 +56,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     present = set(df.columns)
     return df.selectExpr(
         *(
-            f"cast({field.name if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
+            f"cast({column.name if column.name in present else 'NULL'}"
+            f" AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in schema
         )
     )
 
@@ -96,7 +101,8 @@ class VersionedTable:
         if self.version:
             entry = json.loads(self._folder.read_text(_version_file(self.version)))
             self._folders, self._marks = entry["folders"], entry["marks"]
-            self.layout = Layout(StructType.fromJson(entry["schema"]), entry["partition"])
+            schema = StructType.fromJson(entry["schema"])
+            self.layout = Layout(schema, entry["partition"], entry.get("sorted_by"))
             if layout not in (None, self.layout):
                 raise ValueError(f"The table at {location} has another schema or partitioning.")
         elif layout is None:
@@ -115,6 +121,11 @@ class VersionedTable:
         reader = self.spark.read.schema(self.layout.schema)
         return reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
 
+    def months(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The stored partitions of a table by month that hold the days ``first`` to ``last``."""
+        low, high = str(month_start(first or date.min)), str(last or date.max)
+        return sorted(label for label in self._folders if low <= label <= high)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that ``rows`` belong in: a few months or indicators."""
         labels = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
@@ -151,6 +162,11 @@ class VersionedTable:
             rows = kept.unionByName(conform(rows, self.layout.schema))
         self._commit(rows, partitions)
 
+    def replace_where(self, rows: DataFrame, stale: Column, partitions: Sequence[str]) -> None:
+        """Drop the rows of ``partitions`` for which ``stale`` is true, and add ``rows``."""
+        kept = self.read(partitions).where(~stale.eqNullSafe(True))
+        self._commit(kept.unionByName(conform(rows, self.layout.schema)), partitions)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same ``key``. They are computed only once."""
         if self._folders:
@@ -210,6 +226,8 @@ class VersionedTable:
         write = f"data/{uuid.uuid4().hex}"
         schema, partition = self.layout.schema, self.layout.partition
         labelled = conform(rows, schema).selectExpr("*", f"{partition} AS part")
+        if order := self.layout.sorted_by:
+            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", order)
         labelled.write.partitionBy("part").parquet(f"{self.location}/{write}")
 
         folders = {label: kept for label, kept in self._folders.items() if label not in replaced}
@@ -219,6 +237,7 @@ class VersionedTable:
         entry = {
             "schema": schema.jsonValue(),
             "partition": partition,
+            "sorted_by": order,
             "folders": folders,
             "marks": marks,
         }

@@ -1,9 +1,9 @@
 """Streams that keep tables current as telemetry files arrive.
 
 Readings come in up to weeks late and must still count, so no stream sets a watermark. Instead each
-keeps summaries that a late reading can be merged into: extremes, sums and counts. Small summaries,
-per device or per meter and period, live in Spark's state store. Those per sensor-hour are nearly as
-many as the readings; they are appended to monthly tables and read back only for the days in hand.
+keeps summaries that a late reading can be merged into: extremes, sums and counts. Only the summary
+per device lives in Spark's state store. Those per hour, day or month grow with time; they are
+appended to monthly tables and read back only for the months in hand.
 
 A stream keeps its tables and its checkpoint in one ``output`` folder and resumes from there. A
 batch that is replayed after a stop is recognised by its number, or rewrites the same rows.

@@ -10,14 +10,15 @@ from heatledger.functions.periods import micros, utc_month
 from heatledger.schemas import DATE, DEVICE, DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, schema_of
 from heatledger.session import fits_broadcast
 from heatledger.sources.tables import Layout, Mark, VersionedTable
-from heatledger.streaming.feed import read_telemetry_stream, run_stream
+from heatledger.streaming.feed import Feed
 
 _DEVICE_COLUMNS = dict.fromkeys(DEVICE, STRING)
 _MEASURE_COLUMNS = dict.fromkeys(MEASURES, DOUBLE)
 
-_ARCHIVE = Layout.by_month(
+_ARCHIVE = Layout(
     schema_of(**_DEVICE_COLUMNS, time_index=TIMESTAMP, **_MEASURE_COLUMNS, month_start=DATE),
-    "month_start",
+    partition="trunc(month_start, 'month')",
+    sorted_by="time_index",
 )
 _REGISTER = Layout(
     schema_of(
@@ -53,9 +54,10 @@ def archive_telemetry(
         new, old = batch.distinct().alias("new"), stored.alias("old")
         archive.append(new.join(old, F.expr(same_reading), "left_anti"), mark)
 
-    readings = read_telemetry_stream(spark, telemetry).drop("received_at")
-    by_month = readings.withColumn("month_start", utc_month("time_index"))
-    run_stream("archive", by_month, add_unseen, output, every)
+    def by_month(readings: DataFrame) -> DataFrame:
+        return readings.drop("received_at").withColumn("month_start", utc_month("time_index"))
+
+    Feed(spark, telemetry).run("archive", add_unseen, output, every, by_month)
     return archive.read()
 
 
@@ -87,18 +89,18 @@ def track_devices(
         name: f"max(nvl2({name}, struct(time_index, received_at, {name}), NULL)).{name}"
         for name in MEASURES
     }
-    devices = (
-        read_telemetry_stream(spark, telemetry)
-        .groupBy(*DEVICE)
-        .agg(
-            *named(
-                first_time="min(time_index)",
-                last_time="max(time_index)",
-                n_rows="count(*)",
-                **newest,
-                last_received="max(received_at)",
-            )
-        )
+    figures = named(
+        first_time="min(time_index)",
+        last_time="max(time_index)",
+        n_rows="count(*)",
+        **newest,
+        last_received="max(received_at)",
+    )
+    Feed(spark, telemetry).run(
+        "devices",
+        lambda changed, _: register.upsert(changed, DEVICE),
+        output,
+        every,
+        prepare=lambda readings: readings.groupBy(*DEVICE).agg(*figures),
     )
-    run_stream("devices", devices, lambda batch, _: register.upsert(batch, DEVICE), output, every)
     return device_status(register.read(), silent_hours)

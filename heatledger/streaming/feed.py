@@ -1,34 +1,93 @@
-"""Reading telemetry as a stream, and running a stream batch by batch."""
+"""Reading a folder that files keep landing in as a stream, and running it batch by batch."""
 
 import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from heatledger.schemas import TELEMETRY
+from heatledger.sources.columns import files_of, require_file_columns
 from heatledger.sources.files import Folder
-from heatledger.sources.inputs import read_parquet, without_non_finite
+from heatledger.sources.inputs import without_non_finite
 from heatledger.sources.tables import Mark, is_versioned
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 << 30
 
+# By default Spark skips files that were modified over a week before the newest one, such as a
+# backlog that is moved in. The price of never doing so is to remember every file's name.
+_MAX_FILE_AGE = "1000000d"
+
 _OWNER_FILE = "stream.txt"
 
 
-def read_telemetry_stream(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet file, or a folder that files keep landing in, as a stream of telemetry.
+class Feed:
+    """A Parquet file, or a folder of them, as the stream ``rows``, with non-finite numbers as null.
 
-    Files that are there already are checked against the schema. Non-finite measures become null.
+    Every file is checked against ``schema`` before any of its rows count. A faulty one stops the
+    stream until a sound file is put in its place. ``max_files`` limits a batch by files, not bytes.
     """
-    if is_versioned(spark, location):
-        raise ValueError(f"{location} is a table whose rows get rewritten, not a landing folder.")
-    read_parquet(spark, location, TELEMETRY, require_files=False)
-    if Folder(spark, location).is_file():
-        # The file source refuses a single file, but takes a pattern that matches only it.
-        location = re.sub(r"[^/]+$", r"{\g<0>}", location)
-    reader = spark.readStream.schema(TELEMETRY).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return without_non_finite(reader.parquet(location).select(*TELEMETRY.names))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType = TELEMETRY,
+        max_files: int | None = None,
+    ):
+        if is_versioned(spark, location):
+            raise ValueError(f"{location} is a table that gets rewritten, not a landing folder.")
+        self._spark, self._location, self._schema = spark, location, schema
+        self._checked: set[str] = set()
+        self._check_new_files()
+        if Folder(spark, location).is_file():
+            # The file source refuses a single file, but takes a pattern that matches only it.
+            location = re.sub(r"[^/]+$", r"{\g<0>}", location)
+        by_files = {"maxFilesPerTrigger": max_files}
+        limit = by_files if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+        reader = spark.readStream.schema(schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
+        self.rows = without_non_finite(reader.parquet(location).select(*schema.names))
+
+    def _check_new_files(self) -> None:
+        files = set(files_of(self._spark.read.schema(self._schema).parquet(self._location)))
+        require_file_columns(self._spark, files - self._checked, self._schema)
+        self._checked = files
+
+    def run(
+        self,
+        name: str,
+        handle: Callable[[DataFrame, Mark], None],
+        output: str,
+        every: str | None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Hand each batch of new or changed rows to ``handle``, with a mark that names the batch.
+
+        ``prepare`` is applied to the stream itself, where it narrows the scan and may keep state.
+        With an interval such as '5 minutes' in ``every``, this runs until it is stopped. Without,
+        it returns once all files that have landed are worked off. A failure is raised either way.
+        """
+
+        def check_and_handle(batch: DataFrame, number: int) -> None:
+            self._check_new_files()
+            handle(batch, ("batch", number))
+
+        _claim(Folder(self._spark, output), name)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        query = (
+            prepare(self.rows)
+            .writeStream.queryName(f"{name} to {output}")
+            .outputMode("update")
+            .foreachBatch(check_and_handle)
+            .option("checkpointLocation", f"{output}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _claim(output: Folder, name: str) -> None:
@@ -37,31 +96,3 @@ def _claim(output: Folder, name: str) -> None:
         output.add_text(_OWNER_FILE, name)
     elif (owner := output.read_text(_OWNER_FILE)) != name:
         raise ValueError(f"{output.uri()} is the output of the {owner} stream.")
-
-
-def run_stream(
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Mark], None],
-    output: str,
-    every: str | None,
-) -> None:
-    """Hand each batch of new or changed rows to ``handle``, with a mark that names the batch.
-
-    With an interval such as '5 minutes' in ``every``, this runs until it is stopped. Without, it
-    returns once all files that have landed are worked off. A failure is raised either way.
-    """
-    _claim(Folder(stream.sparkSession, output), name)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.queryName(f"{name} to {output}")
-        .outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, ("batch", number)))
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -1,35 +1,115 @@
 """Streams over heat meters: silo stock and month-to-date savings.
 
-Spark's state store holds four numbers per meter and period, and emits those that a batch changed.
-Settings are read once, when a stream starts.
+A batch appends the counters' extremes to a table by month, and the results are derived from that
+table. Nothing is kept in Spark's state store. Settings are read once, when a stream starts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatledger.functions.periods import utc_day, utc_month
-from heatledger.operators.counters import counter_extremes, use_from_extremes
-from heatledger.operators.filters import filter_meter_readings
+from heatledger.functions.columns import named
+from heatledger.functions.periods import day_start, utc_day, utc_month
+from heatledger.operators.counters import use_from_extremes
+from heatledger.operators.filters import heat_meters
 from heatledger.operators.savings import ledger_from_use, monthly_kpi_rows
 from heatledger.operators.silo import stock_from_use
-from heatledger.schemas import DATE, DOUBLE, KPI_EDI, SLICE, STRING, schema_of
-from heatledger.session import checkpointed
+from heatledger.schemas import (
+    BUILDING_PARAMS,
+    COUNTERS,
+    DATE,
+    DEVICE,
+    DOUBLE,
+    KPI_EDI,
+    SILO_SETTINGS,
+    STRING,
+    extended,
+    schema_of,
+)
+from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.inputs import read_checked_params, read_month_profiles
 from heatledger.sources.tables import Layout, Mark, VersionedTable
-from heatledger.streaming.feed import read_telemetry_stream, run_stream
+from heatledger.streaming.feed import Feed
+from heatledger.streaming.summaries import DEVICE_EXTREMES, SummaryTable
 
-_BUILDING_DAY = ["edificio_id", "day"]
+_SILO_COLUMNS = ("edificio_id", "meter_entity", *SILO_SETTINGS)
+_BUILDING_MONTH = schema_of(edificio_id=STRING, month_start=DATE)
 
+_SILOS = Layout(schema_of(**{name: BUILDING_PARAMS[name].dataType for name in _SILO_COLUMNS}))
+_MONTHLY_USE = Layout.by_month(extended(_BUILDING_MONTH, biomass_kwh=DOUBLE), "month_start")
 _STOCK = Layout.by_month(
-    schema_of(
-        edificio_id=STRING, day=DATE, biomass_kwh=DOUBLE, remaining_kwh=DOUBLE, remaining_pct=DOUBLE
-    ),
-    "day",
+    extended(_BUILDING_MONTH, day=DATE, remaining_kwh=DOUBLE, remaining_pct=DOUBLE), "day"
 )
 
 
-def _changing_use(readings: DataFrame, settings: DataFrame, period: Column) -> DataFrame:
-    meters = filter_meter_readings(readings, settings)
-    return use_from_extremes(meters.groupBy("edificio_id", period).agg(*counter_extremes()))
+def _counters_by(period: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.select(*DEVICE, period("time_index").alias("day"), *COUNTERS.values())
+
+
+def _add(extremes: SummaryTable, batch: DataFrame, mark: Mark, settings: DataFrame) -> DataFrame:
+    """Count a batch in, and give the heat meters and periods that it touched."""
+    periods = batch.select(*DEVICE, "day").distinct()
+    touched, _ = side_by_side(
+        extremes.spark,
+        lambda: checkpointed(periods.join(heat_meters(settings), list(DEVICE), "left_semi")),
+        lambda: extremes.add(batch, mark),
+    )
+    return touched
+
+
+class _SiloBook:
+    """The daily stock of all silos, and the tables that it is derived from."""
+
+    def __init__(self, output: str, settings: DataFrame):
+        spark = settings.sparkSession
+        self.silos = settings.select(*_SILO_COLUMNS).where("refill_date IS NOT NULL")
+        self.stock = VersionedTable(spark, f"{output}/silo_stock", _STOCK)
+        self.days = SummaryTable(spark, f"{output}/device_days", DEVICE_EXTREMES)
+        self.monthly_use = VersionedTable(spark, f"{output}/monthly_use", _MONTHLY_USE)
+        self.applied = VersionedTable(spark, f"{output}/applied_settings", _SILOS)
+
+    def take_in_settings(self) -> None:
+        """Redo the buildings whose stock was derived with other settings than the present ones."""
+        applied = self.applied.read()
+        changed = checkpointed(applied.subtract(self.silos).union(self.silos.subtract(applied)))
+        if changed.isEmpty():
+            return
+        if self.days.version:
+            # These rows match no settings, so after a stop the buildings are redone in any case.
+            self.applied.append(changed.withColumn("silo_capacity_kg", F.lit(float("nan"))))
+            self._redo(changed.withColumnRenamed("refill_date", "day"))
+        self.applied.overwrite(self.silos)
+
+    def take_in_readings(self, batch: DataFrame, mark: Mark) -> None:
+        touched = _add(self.days, batch, mark, self.silos)
+        self._redo(touched.join(self.silos, "edificio_id").where("day >= refill_date"))
+
+    def _redo(self, changes: DataFrame) -> None:
+        """Derive each building's stock afresh from the month of its earliest changed ``day``."""
+        first_months = changes.groupBy("edificio_id").agg(*named(since="trunc(min(day), 'month')"))
+        redone = checkpointed(first_months)
+        (first,) = redone.agg(F.min("since")).first()
+        if first is None or not (months := self.days.months(first)):
+            return
+        meters = heat_meters(self.silos).join(redone, "edificio_id", "left_semi")
+        days = use_from_extremes(self.days.rows_for(meters, months)).join(redone, "edificio_id")
+        # Each earlier month enters the running total as a single day.
+        earlier = self.monthly_use.read().join(redone, "edificio_id").where("month_start < since")
+        series = days.where("day >= since").unionByName(
+            earlier.withColumn("day", F.last_day("month_start")), allowMissingColumns=True
+        )
+        stock = stock_from_use(series, self.silos).where("day >= since")
+        stock = checkpointed(stock.withColumn("month_start", F.trunc("day", "month")))
+        use = stock.groupBy(*_BUILDING_MONTH.names).agg(*named(biomass_kwh="sum(biomass_kwh)"))
+
+        stale = redone.withColumn("month_start", F.explode(F.lit(months).cast("array<date>")))
+        stale = stale.where("month_start >= since").drop("since")
+        side_by_side(
+            stock.sparkSession,
+            lambda: self.stock.replace(stock, stale, months),
+            lambda: self.monthly_use.replace(use, stale, months),
+        )
 
 
 def track_silo_stock(
@@ -37,24 +117,14 @@ def track_silo_stock(
 ) -> DataFrame:
     """Keep each silo's daily stock since its refill current in ``<output>/silo_stock``.
 
-    A reading that changes a day's use also lowers the stock of all the days after it. So the series
-    of a building that reported is worked out afresh, and the rows that differ are swapped. That
-    also takes in a new refill date after a restart. Returns the stock in kWh and as a percentage.
+    A reading that changes a day's use also lowers the stock of all the days after it, so its
+    building is redone from that month on. At the start, so is every building whose meter, silo or
+    refill date has been entered, changed or cleared. Returns the stock in kWh and as a percentage.
     """
-    settings = read_checked_params(spark, params).where("refill_date IS NOT NULL")
-    stock = VersionedTable(spark, f"{output}/silo_stock", _STOCK)
-    readings = read_telemetry_stream(spark, telemetry)
-    daily = _changing_use(readings, settings, utc_day("time_index").alias("day")).drop("gas_kwh")
-
-    def revise(batch: DataFrame, _: Mark) -> None:
-        changed = checkpointed(batch)
-        old = stock.read().join(changed, "edificio_id", "left_semi")
-        days = old.select(*changed.columns).join(changed, _BUILDING_DAY, "left_anti").union(changed)
-        new = checkpointed(stock_from_use(days, settings).select(*old.columns))
-        stock.replace(new.subtract(old), keys=old.subtract(new).select(*_BUILDING_DAY))
-
-    run_stream("silo stock", daily, revise, output, every)
-    return stock.read().drop("biomass_kwh")
+    feed, book = Feed(spark, telemetry), _SiloBook(output, read_checked_params(spark, params))
+    book.take_in_settings()
+    feed.run("silo stock", book.take_in_readings, output, every, _counters_by(utc_day))
+    return book.stock.read().drop("month_start")
 
 
 def track_monthly_savings(
@@ -72,13 +142,16 @@ def track_monthly_savings(
     Returns the table.
     """
     settings, weights = read_checked_params(spark, params), read_month_profiles(spark, profiles)
+    extremes = SummaryTable(spark, f"{output}/device_months", DEVICE_EXTREMES)
     results = VersionedTable(spark, f"{output}/kpi_edi", Layout.by_month(KPI_EDI, "time"))
-    readings = read_telemetry_stream(spark, telemetry)
-    monthly = _changing_use(readings, settings, utc_month("time_index").alias("month_start"))
 
-    def upsert(changed: DataFrame, _: Mark) -> None:
-        rows = monthly_kpi_rows(ledger_from_use(changed, settings, weights))
-        results.upsert(rows, [*SLICE, "time"])
+    def upsert(batch: DataFrame, mark: Mark) -> None:
+        touched = _add(extremes, batch, mark, settings)
+        months = extremes.partitions_of(touched)
+        use = use_from_extremes(extremes.rows_for(touched, months))
+        ledger = ledger_from_use(use.withColumnRenamed("day", "month_start"), settings, weights)
+        keys = touched.select("edificio_id", day_start("day").alias("time"))
+        results.replace(monthly_kpi_rows(ledger), keys, months)
 
-    run_stream("monthly savings", monthly, upsert, output, every)
+    Feed(spark, telemetry).run("savings by month", upsert, output, every, _counters_by(utc_month))
     return results.read()

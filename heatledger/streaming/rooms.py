@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from heatledger.defaults import SENSOR_PATTERN
 from heatledger.functions.columns import named
 from heatledger.functions.periods import day_start, micros, utc_day, utc_hour
 from heatledger.operators import comfort
-from heatledger.operators.filters import filter_entity_pattern, filter_meter_readings
+from heatledger.operators.filters import (
+    filter_entity_pattern,
+    filter_meter_readings,
+    filter_sensors,
+)
 from heatledger.operators.lookups import attach_building_params
 from heatledger.schemas import (
     COUNTERS,
@@ -33,7 +38,7 @@ from heatledger.schemas import (
 from heatledger.session import checkpointed, side_by_side
 from heatledger.sources.inputs import read_checked_params
 from heatledger.sources.tables import Layout, Mark, VersionedTable
-from heatledger.streaming.feed import read_telemetry_stream, run_stream
+from heatledger.streaming.feed import Feed
 from heatledger.streaming.summaries import METER_DAYS, SENSOR_HOURS, SummaryTable
 
 _DWELLING_DAY = [*DWELLING, "day"]
@@ -41,7 +46,7 @@ _MEANS = {f"mean_{gauge}": f"try_divide({gauge}_sum, {gauge}_count)" for gauge i
 
 # Readings that count are at most a day old, so a batch seldom touches more than one week.
 _HOURLY_MEANS = Layout(
-    extended(SENSOR_HOURS.schema, **dict.fromkeys(_MEANS, DOUBLE)), "trunc(day, 'week')"
+    extended(SENSOR_HOURS.schema, **dict.fromkeys(_MEANS, DOUBLE)), "trunc(day, 'week')", "day"
 )
 
 # Both counters were seen at two instants or more, and neither moved.
@@ -54,14 +59,13 @@ def _per_dwelling_day(**columns: DataType) -> Layout:
     return Layout.by_month(schema_of(edificio_id=STRING, v=STRING, day=DATE, **columns), "day")
 
 
-def _keyed_stream(spark: SparkSession, telemetry: str) -> DataFrame:
+def _keyed(readings: DataFrame) -> DataFrame:
     periods = {"day": utc_day("time_index"), "hour_start": utc_hour("time_index")}
-    return comfort.extract_dwelling(read_telemetry_stream(spark, telemetry)).withColumns(periods)
+    return comfort.extract_dwelling(readings).withColumns(periods)
 
 
-def _gauge_stream(spark: SparkSession, telemetry: str) -> DataFrame:
-    sensors = filter_entity_pattern(_keyed_stream(spark, telemetry))
-    return sensors.select(*SENSOR_HOURS.keys, *GAUGES.values())
+def _gauges(readings: DataFrame) -> DataFrame:
+    return _keyed(readings).select(*SENSOR_HOURS.keys, *GAUGES.values())
 
 
 def _with_means(hours: DataFrame) -> DataFrame:
@@ -74,6 +78,7 @@ def track_hourly_means(
     telemetry: str,
     output: str,
     late_hours: float = 24,
+    pattern: str = SENSOR_PATTERN,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the hourly means of all room sensors current in ``<output>/hourly_means``.
@@ -89,24 +94,21 @@ def track_hourly_means(
     allowed_delay = micros(timedelta(hours=late_hours))
     late = f"unix_micros(received_at) - unix_micros(time_index) > {allowed_delay}"
 
-    def ready_to_store(hours: DataFrame) -> DataFrame:
-        # Without this, every task would write a small file to every week.
-        weekly = _with_means(hours).withColumn("week", F.expr(_HOURLY_MEANS.partition))
-        return weekly.hint("rebalance", "week").drop("week")
-
     def combine(pieces: DataFrame) -> DataFrame:
-        return ready_to_store(SENSOR_HOURS.combined(pieces))
+        return _with_means(SENSOR_HOURS.combined(pieces))
 
     def route(batch: DataFrame, mark: Mark) -> None:
-        hours = ready_to_store(SENSOR_HOURS.of(batch.where(f"NOT ({late})")))
+        hours = _with_means(SENSOR_HOURS.of(batch.where(f"NOT ({late})")))
         side_by_side(
             spark,
             lambda: means.merge(hours, comfort.SENSOR_HOUR, combine, mark),
             lambda: diverted.append(batch.where(late), mark),
         )
 
-    sensors = filter_entity_pattern(_keyed_stream(spark, telemetry))
-    run_stream("hourly means", sensors, route, output, every)
+    def of_sensors(readings: DataFrame) -> DataFrame:
+        return filter_entity_pattern(_keyed(readings), pattern)
+
+    Feed(spark, telemetry).run("hourly means", route, output, every, of_sensors)
     return means.read().select(*DEVICE, "v", "hour_start", "n_rows", *_MEANS)
 
 
@@ -114,13 +116,15 @@ def _revise_days(
     hours: SummaryTable, batch: DataFrame, mark: Mark, settings: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add a batch, and give the dwelling days it touched: their totals, keys and months."""
+    batch = filter_sensors(batch, settings)
     touched, _ = side_by_side(
         hours.spark,
         lambda: checkpointed(batch.select(*_DWELLING_DAY).distinct()),
         lambda: hours.add(batch, mark),
     )
     months = hours.partitions_of(touched)
-    assessed = comfort.assess_hours(_with_means(hours.rows_for(touched, months)), settings)
+    means = _with_means(hours.rows_for(touched, months))
+    assessed = comfort.assess_hours(means, touched, settings)
     return comfort.daily_discomfort_hours(assessed), touched, months
 
 
@@ -137,7 +141,7 @@ def track_discomfort_hours(
         keys = touched.select(*DWELLING, day_start("day").alias("time"))
         results.replace(comfort.discomfort_kpi_rows(days), keys, months)
 
-    run_stream("discomfort hours", _gauge_stream(spark, telemetry), upsert, output, every)
+    Feed(spark, telemetry).run("discomfort hours", upsert, output, every, _gauges)
     return results.read()
 
 
@@ -195,13 +199,13 @@ def track_discomfort_alarms(
         alarms = checkpointed(alarms)
         log.replace(comfort.alarm_events(alarms, "was_on"), alarms.select(*_DWELLING_DAY))
 
-    run_stream("discomfort alarms", _gauge_stream(spark, telemetry), correct, output, every)
+    Feed(spark, telemetry).run("discomfort alarms", correct, output, every, _gauges)
     return log.read()
 
 
-def _cold_dwellings(hours: DataFrame, settings: DataFrame) -> DataFrame:
+def _cold_dwellings(hours: DataFrame, batch: DataFrame, settings: DataFrame) -> DataFrame:
     return (
-        attach_building_params(_with_means(hours), settings, "temp_min_winter", skewed=True)
+        attach_building_params(_with_means(hours), settings, "temp_min_winter", skewed_like=batch)
         .where("mean_temp < temp_min_winter")
         .groupBy(*_DWELLING_DAY)
         .agg(*named(cold_hours="count(*)", lowest_temp="min(mean_temp)"))
@@ -227,14 +231,13 @@ def track_cold_without_heat(
         touched, *_ = side_by_side(
             spark,
             lambda: checkpointed(batch.select("edificio_id", "day").distinct()),
-            lambda: hours.add(filter_entity_pattern(batch), mark),
+            lambda: hours.add(filter_sensors(batch, settings), mark),
             lambda: meters.add(filter_meter_readings(batch, settings), mark),
         )
         months = findings.partitions_of(touched)
         heatless = meters.rows_for(touched, months).where(_HEATLESS).select(*touched.columns)
-        cold = _cold_dwellings(hours.rows_for(heatless, months), settings)
+        cold = _cold_dwellings(hours.rows_for(heatless, months), batch, settings)
         findings.replace(cold, touched, months)
 
-    readings = _keyed_stream(spark, telemetry).drop("received_at")
-    run_stream("cold without heat", readings, match, output, every)
+    Feed(spark, telemetry).run("cold without heat", match, output, every, _keyed)
     return findings.read()

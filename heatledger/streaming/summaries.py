@@ -71,6 +71,13 @@ METER_DAYS = Summary(
     },
 )
 
+# The counters' extreme values of every device, since any may be named as a building's meter later.
+# Per month, ``day`` is the month's first.
+DEVICE_EXTREMES = Summary(
+    keys=dict(edificio_id=STRING, entity_id=STRING, day=DATE),
+    figures={name: part for name, part in METER_DAYS.figures.items() if part.kind == DOUBLE},
+)
+
 
 class SummaryTable(VersionedTable):
     """A stored summary by month. Each batch appends its own piece and rewrites nothing."""

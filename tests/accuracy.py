@@ -160,7 +160,7 @@ def predict_next_day_discomfort(result: pa.Table, data_dir: Path) -> dict[str, f
 
 
 def detect_wasteful_operation(result: pa.Table, data_dir: Path) -> dict[str, float]:
-    spells = result.to_pandas().sort_values(["edificio_id", "first_day"])
+    spells = result.to_pandas().query("assessed").sort_values(["edificio_id", "first_day"])
     assert (spells.wasteful_days >= 7).all()
     assert (spells.excess_pct > 20).all()
     for _, own in spells.groupby("edificio_id"):
@@ -168,3 +168,13 @@ def detect_wasteful_operation(result: pa.Table, data_dir: Path) -> dict[str, flo
     flagged = spells.wasteful_days.sum() / _exact("FROM meter_days", data_dir).num_rows
     assert flagged < 0.1
     return {"spells": len(spells), "share of days": flagged}
+
+
+def fit_heating_signature(result: pa.Table, data_dir: Path) -> dict[str, float]:
+    fits = result.to_pandas().query("n_days >= 30")
+    assert fits.balance_c.between(10, 20).all()
+    assert (fits[["base_kwh", "kwh_per_degree"]] >= 0).all(axis=None)
+    mean_kwh = fits.base_kwh / (1 - fits.heating_pct / 100)
+    relative_error = (fits.rmse_kwh / mean_kwh).median()
+    assert relative_error < 0.4
+    return {"median error against the mean use": relative_error}

@@ -5,7 +5,7 @@ import math
 
 from heatledger.jobs.result_tables import export_documents
 from heatledger.schemas import DOUBLE, KPI_EDI, STRING, schema_of
-from heatledger.sources.documents import DOCUMENT_COLUMNS, export_split_json
+from heatledger.sources.documents import DOCUMENT_COLUMNS, document_paths, export_split_json
 from tests.support import assert_rows, frame, utc, write_table
 
 ROWS = schema_of(edificio_id=STRING, kpi_id=STRING, fecha=STRING, v_01=DOUBLE)
@@ -28,6 +28,16 @@ def test_a_document_lists_its_columns_and_its_rows_in_order(spark, tmp_path):
     )
 
 
+def test_a_document_is_continued_over_several_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [[name, "KPI_19", "2022-01", n] for name in "ab" for n in range(8)]
+    expected = document_paths(frame(session, [(name, "KPI_19") for name in "abc"], ROWS))
+    export_split_json(frame(session, map(tuple, rows), ROWS), ROWS.names, str(tmp_path), expected)
+    documents = [json.loads(path.read_text())["data"] for path in sorted(tmp_path.glob("*/*"))]
+    assert documents == [rows[:8], rows[8:], []]
+
+
 def test_no_building_id_escapes_the_base_folder_or_shares_a_document(spark, tmp_path):
     # Ids made up to attack the file layout.
     ids = ["..", ".", "", "../up", "/root", "a b", "a+b", "~", "_", "~_", "é" * 200, "é" * 201]
@@ -45,7 +55,9 @@ def test_a_rerun_replaces_documents_and_empties_those_whose_rows_are_gone(spark,
         exported = export_documents(spark, source=source, exports=str(tmp_path / "out"))
         return exported.select("edificio_id", "v_01")
 
+    first = [("a", 1), ("a", 1), ("b", 2), ("_é %41", 4)]
     assert_rows(export("nothing"), [])
-    assert_rows(export("first", ("a", 1), ("a", 1), ("b", 2)), [("a", 1), ("a", 1), ("b", 2)])
+    assert_rows(export("first", *first), first)
+    (tmp_path / "out" / "b" / "KPI_20.json").write_text("corrupted for the test, and never parsed")
     assert_rows(export("second", ("a", 3)), [("a", 3)])
     assert json.loads((tmp_path / "out" / "b" / "KPI_20.json").read_text())["data"] == []

@@ -10,6 +10,7 @@ import pytest
 from heatledger.models.climate_types import cluster_climates
 from heatledger.models.discomfort_risk import predict_discomfort
 from heatledger.models.heat_forecast import forecast_heat_use
+from heatledger.models.heating_signature import fit_heating_signature
 from heatledger.models.month_profile import fit_month_profile
 from heatledger.models.wasteful_operation import wasteful_spells
 from heatledger.operators.comfort import sensor_hours
@@ -40,6 +41,7 @@ MONTHLY = schema_of(
     edificio_id=STRING, month_start=DATE, n_days=INT, biomass_kwh=DOUBLE, gas_kwh=DOUBLE
 )
 DAILY = schema_of(edificio_id=STRING, day=DATE, biomass_kwh=DOUBLE, gas_kwh=DOUBLE)
+WEATHER_DAYS = schema_of(edificio_id=STRING, outdoor_c=DOUBLE, use_kwh=DOUBLE)
 CLIMATES = schema_of(v=STRING, median_temp=DOUBLE, median_rh=DOUBLE, median_co2=DOUBLE)
 
 
@@ -169,21 +171,72 @@ def test_discomfort_risk_copes_with_no_past_and_with_a_past_without_discomfort(s
     assert {chance for *_, chance in rows_of(chances)} == {0}
 
 
-def test_a_planted_wasteful_spell_is_found_but_not_a_cold_snap_a_reset_or_a_short_peak(spark):
-    chance = random.Random(3)
-    rows = []
-    for name in "abcdefgh":
-        for n in range(300 if name != "h" else 20):
+def spells_found(spark, lengths, factor, reset=lambda name, n: False):
+    """The spells of buildings with so many days each, whose use on day n is scaled by a factor."""
+    chance, rows = random.Random(3), []
+    for name, length in lengths.items():
+        counter = 1e6
+        for n in range(length):
             midnight = utc("2022-01-01") + timedelta(n)
-            use = (300 + 150 * math.cos(n / 58)) * chance.uniform(0.93, 1.07)
-            use *= 1.6 if 40 <= n < 55 else 1
-            use *= 1.5 if name == "a" and 150 <= n < 180 else 1
-            use *= 1.8 if name == "b" and 100 <= n < 104 else 1
-            use += 1e6 if name == "c" and 200 <= n < 210 else 0
-            rows.append(reading(METER, midnight, name, biomass=0, gas=0))
-            rows.append(reading(METER, midnight + timedelta(hours=23), name, biomass=use, gas=0))
-    params = settings(spark, *(building(name) for name in "abcdefgh"))
-    (spell,) = wasteful_spells(telemetry(spark, rows), params, read_month_profiles(spark)).collect()
+            rows.append(reading(METER, midnight, name, biomass=counter, gas=0))
+            use = (300 + 150 * math.cos(n / 58)) * chance.uniform(0.93, 1.07) * factor(name, n)
+            counter = use + (0 if reset(name, n) else counter)
+            evening = midnight + timedelta(hours=23)
+            rows.append(reading(METER, evening, name, biomass=counter, gas=0))
+    params = settings(spark, *map(building, lengths))
+    spells = wasteful_spells(telemetry(spark, rows), params, read_month_profiles(spark))
+    return sorted(spells.collect())
+
+
+def test_a_planted_wasteful_spell_is_found_but_not_a_cold_snap_a_reset_or_a_short_peak(spark):
+    def factor(name, n):
+        own = {"a": 1.5 if 150 <= n < 180 else 1, "b": 1.8 if 100 <= n < 104 else 1}
+        return own.get(name, 1) * (1.6 if 40 <= n < 55 else 1)
+
+    lengths = dict.fromkeys("abcdefg", 300) | {"h": 20}
+    (spell,) = spells_found(spark, lengths, factor, lambda name, n: (name, n) == ("c", 200))
     assert spell[:4] == ("a", date(2022, 5, 31), date(2022, 6, 29), 30)
     assert spell.excess_pct == pytest.approx(50, abs=5)
     assert spell.excess_eur == pytest.approx(spell.excess_kwh * 0.08)
+
+
+@pytest.mark.parametrize(
+    ("names", "history", "length", "times"),
+    [("abcdefgh", 300, 20, 8), ("abcdefgh", 59, 8, 2), ("abcd", 300, 20, 8), ("a", 120, 10, 2)],
+)
+def test_waste_is_found_however_large_and_however_few_the_days_or_the_buildings(
+    spark, names, history, length, times
+):
+    def factor(name, n):
+        return times if name == "a" and 35 <= n < 35 + length else 1
+
+    (spell,) = spells_found(spark, dict.fromkeys(names, history), factor)
+    assert spell[:4] == ("a", date(2022, 2, 5), date(2022, 2, 4 + length), length)
+    assert spell.excess_pct == pytest.approx(100 * (times - 1), rel=0.2)
+
+
+def test_buildings_with_too_few_days_are_listed_as_not_assessed(spark):
+    found = spells_found(spark, {"a": 15, "b": 14, "c": 1, "d": 0}, lambda name, n: 1)
+    assert [(row.edificio_id, row.assessed) for row in found] == [(name, False) for name in "bcd"]
+
+
+def test_a_heating_signature_is_recovered_exactly_and_kept_within_its_bounds(spark):
+    uses = {
+        "exact": lambda cold: 40 + 12 * max(15.37 - cold, 0),
+        "no base load": lambda cold: 5 * max(11.1 - cold, 0),
+        "cooling": lambda cold: 100 + cold,
+        "idle": lambda cold: 0,
+    }
+    rows = [(name, cold, use(cold)) for name, use in uses.items() for cold in range(30)]
+    days = frame(spark, [*rows, *(("short", 5, 1),) * 29], WEATHER_DAYS)
+    heating = 12 * sum(15.37 - cold for cold in range(16)) / 30
+    assert_rows(
+        fit_heating_signature(days),
+        [
+            ("exact", 30, 15.37, 40, 12, 0, 100 * heating / (40 + heating)),
+            ("no base load", 30, 11.1, 0, 5, 0, 100),
+            ("cooling", 30, 10, 114.5, 0, math.sqrt(899 / 12), 0),
+            ("idle", 30, 10, 0, 0, 0, None),
+            ("short", 29, *[None] * 5),
+        ],
+    )

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from heatledger import schemas
-from heatledger.jobs import indicators, result_tables, telemetry
+from heatledger.jobs import indicators, on_request, result_tables, settings, telemetry
 from heatledger.operators.audits import all_result_rows
 from heatledger.plans import intake_sql, publishing_sql
 from heatledger.plans.folder import AS_OF, WEEK_END, DataFolder
-from heatledger.sources.inputs import InputError
+from heatledger.sources.columns import InputError
 from heatledger.sources.tables import VersionedTable
 from tests.support import (
     METER,
@@ -23,6 +23,7 @@ from tests.support import (
     reading,
     rows_of,
     run_sql,
+    utc,
     write_table,
 )
 
@@ -89,6 +90,66 @@ def test_nothing_is_written_if_any_input_lacks_a_column(spark, data, tmp_path, s
     assert not Path(options["exports"]).parent.exists()
 
 
+@pytest.mark.parametrize(("faulty", "kind"), [(1, None), (2, "string"), (3, None)])
+def test_nothing_is_written_if_any_one_file_has_a_faulty_column(spark, tmp_path, faulty, kind):
+    options = small_inputs(tmp_path, reading(METER, "2022-05-01", biomass=1))
+    sound, folder = pq.read_table(options["telemetry"]), tmp_path / "five files ñ%41"
+    spoiled = sound.drop_columns(schemas.BIOMASS)
+    if kind:
+        spoiled = spoiled.append_column(schemas.BIOMASS, sound[schemas.BIOMASS].cast(kind))
+    folder.mkdir()
+    for number in range(5):
+        pq.write_table(spoiled if number == faulty else sound, folder / f"{number}.parquet")
+    options["telemetry"] = str(folder)
+    with pytest.raises(InputError, match=f"{faulty}.parquet: column {schemas.BIOMASS} is"):
+        indicators.publish_silo_autonomy(spark, **options)
+    with pytest.raises(InputError, match=f"{faulty}.parquet"):
+        telemetry.split_telemetry(spark, **options, quarantine=str(tmp_path / "target" / "q"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_each_building_picks_its_sensors_by_the_pattern_in_its_settings_file(spark, tmp_path):
+    # The settings files are made up for the test.
+    patterns = {"usual": None, "own": r".*:room\d", "unmatched": ":vent", "invalid": "a)(b"}
+    bodies = [
+        f"[DEFAULT]\nedificio = {name}\n[kpi_06]\nnivel_co2_limite_superior = 1000\n"
+        + (f"entity_vent = {pattern}" if pattern else "")
+        for name, pattern in patterns.items()
+    ]
+    files = [(n, utc("2022-01-01"), body) for n, body in enumerate([*bodies, "stray line"])]
+    names, devices = [*patterns, "no file"], [SENSOR, "urn:ngsd-ld:viv09:room1"]
+    readings = [reading(each, "2022-09-10", name, co2=1500) for name in names for each in devices]
+    old = [(name, "KPI_06", "old", "", 0, utc("2020-01-01")) for name in names]
+    outputs = "params_target building_target dwelling_target exports quarantine".split()
+    options = {name: str(tmp_path / name) for name in outputs}
+    source = write_table(tmp_path / "old", old, schemas.KPI_VIV)
+    result_tables.copy_results(spark, table="kpi_viv", source=source, target=options[outputs[2]])
+
+    options["configs"] = write_table(tmp_path / "configs", files, schemas.CONFIG_FILES)
+    options["telemetry"] = write_table(tmp_path / "telemetry", readings, schemas.TELEMETRY)
+    reported = settings.publish_from_settings(spark, **options, as_of=AS_OF)
+    assert_rows(reported.selectExpr("config_id", "left(reason, 6)"), [(3, "entity"), (4, "line 1")])
+    assert_rows(
+        stored(spark, options["dwelling_target"]).select("edificio_id", "v"),
+        [("usual", "viv01"), ("own", "viv09"), ("invalid", "old"), ("no file", "old")],
+    )
+
+    params = options["params_target"]
+    kept = {name: options[name] for name in ("configs", "quarantine")}
+    settings.update_params(spark, **kept, params=params, target=params)
+    assert_rows(stored(spark, params).select("edificio_id", "sensor_pattern"), patterns.items())
+
+
+def test_a_request_rewrites_only_its_own_indicator(spark, data, tmp_path):
+    target = data.copy_of("kpi_edi")
+    before = set(stored(spark, target).inputFiles())
+    for name, asked in (("none", []), ("one", [(1, "007", "KPI_20", AS_OF)])):
+        requests = write_table(tmp_path / name, asked, schemas.RUN_REQUESTS)
+        options = data.locations("telemetry", "params") | {"requests": requests, "target": target}
+        after = on_request.recompute_building_requests(spark, **options).inputFiles()
+    assert {Path(file).parent.name for file in before - set(after)} == {"part=KPI_20"}
+
+
 def test_the_counter_column_and_the_sensor_pattern_can_be_chosen(spark, tmp_path):
     options = small_inputs(
         tmp_path,
@@ -153,11 +214,12 @@ def test_overlapping_batches_of_messages_merge_like_one(spark, data, awkward_dat
 
 
 def test_ingesting_twice_stores_every_message_once(spark, data):
-    options = data.locations("messages", "params") | data.outputs("target", "quarantine")
+    options = data.locations("messages", "params") | data.outputs("target", "quarantine", "landing")
     for _ in range(2):
         statuses = telemetry.ingest_messages(spark, **options)
     accepted, rejected = stored(spark, options["target"]), stored(spark, options["quarantine"])
     assert accepted.schema == schemas.TELEMETRY
+    assert_same_table(accepted, pq.read_table(options["landing"]))
     assert accepted.count() == statuses.where("status = 'ok'").count()
     assert accepted.count() + rejected.count() == pq.read_metadata(options["messages"]).num_rows
 

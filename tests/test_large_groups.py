@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators.lookups import SALTS, join_lookup
+from heatledger.operators.lookups import SALTS, hot_buildings, join_lookup
 from heatledger.operators.ranks import exact_median, value_ranks
 from heatledger.operators.series import constant_runs, with_neighbours
 from heatledger.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema_of
@@ -104,6 +104,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key_over_tasks(spark):
     rows = rows.selectExpr("id", "if(id % 3 = 0, 0, id) AS edificio_id")
     lookup = session.range(15_000).selectExpr("id AS edificio_id", "-id AS found")
     assert not fits_broadcast(lookup)
+    assert hot_buildings(rows) == hot_buildings(rows.where("edificio_id = 0")) == [0]
 
     joined = join_lookup(rows, lookup, how="left")
     placed = joined.withColumn("task", F.spark_partition_id()).toArrow()

@@ -11,9 +11,12 @@ from heatledger.models.climate_types import dwelling_climates
 from heatledger.plans import comfort, heat_use, quality, savings, silo
 from heatledger.plans.catalogue import QUERIES
 from heatledger.plans.folder import DataFolder
+from heatledger.sources.inputs import StoredTelemetry
 
 REPORT_MODULES = {module.__name__ for module in (savings, silo, comfort, heat_use, quality)}
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ in REPORT_MODULES]
+SILO_QUERIES = """kpi_silo_autonomy silo_autonomy_percent silo_days_left building_scorecard
+    filter_since_refill cumulative_use silo_remaining_energy tag_kpi shape_kpi_rows""".split()
 
 
 def plan_of(df) -> str:
@@ -73,9 +76,25 @@ def test_discomfort_pushes_its_sensor_suffix_into_the_scan(session, sample_data)
     assert "termica" not in scan
 
 
+@pytest.mark.parametrize("name", SILO_QUERIES)
+def test_silo_query_skips_telemetry_before_the_earliest_refill(session, sample_data, name):
+    lines = plan_of(QUERIES[name](session, str(sample_data))).splitlines()
+    (scan,) = (line for line in lines if "etbuilding.parquet" in line and "termica" in line)
+    assert "GreaterThanOrEqual(time_index" in scan
+
+
 def test_the_silo_job_skips_telemetry_before_the_earliest_refill(session, sample_data):
     data = DataFolder(session, str(sample_data))
-    assert "GreaterThanOrEqual(time_index" in telemetry_scan(silo_rows(data.readings, data.params))
+    rows = silo_rows(StoredTelemetry(session, data.location("etbuilding")), data.params)
+    assert "GreaterThanOrEqual(time_index" in telemetry_scan(rows)
+
+
+@pytest.mark.parametrize("name", ["reset_safe_daily_use", "stuck_sensors", "reporting_gaps"])
+def test_raw_readings_are_scanned_once_and_shuffled_only_by_day(session, sample_data, name):
+    result = QUERIES[name](session, str(sample_data))
+    result.collect()
+    assert telemetry_scan(result)
+    assert not re.search("hashpartitioning.*time_index", plan_of(result))
 
 
 def test_exact_medians_scan_their_input_once(session, awkward_data):

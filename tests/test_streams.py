@@ -1,6 +1,8 @@
 """Streams end up right however arrivals are batched, and wherever they are stopped."""
 
 import itertools
+import json
+import os
 import random
 import time
 from datetime import date
@@ -12,11 +14,11 @@ from pyspark.errors import StreamingQueryException
 
 from heatledger.plans import live_sql
 from heatledger.plans.folder import ALARM_PCT, DataFolder
-from heatledger.schemas import BUILDING_PARAMS, TELEMETRY
+from heatledger.schemas import BIOMASS, BUILDING_PARAMS, GATEWAY_MESSAGES, PATTERN_PARAMS, TELEMETRY
+from heatledger.sources.columns import InputError
 from heatledger.sources.files import Folder
-from heatledger.sources.inputs import InputError
 from heatledger.sources.tables import VersionedTable
-from heatledger.streaming import devices, meters, rooms, summaries
+from heatledger.streaming import devices, gateway, meters, rooms, summaries
 from tests.support import (
     METER,
     SENSOR,
@@ -95,6 +97,8 @@ def results(request, spark, awkward_data, tmp_path_factory, stop_after):
         assert commits > 1, "the stream was never stopped"
         stop_after[output] = -1
         pq.write_table(readings.take(deliveries[2]), landing / "2.parquet")
+        # Like a backlog that is moved in, this file looks a month older than those before it.
+        os.utime(landing / "2.parquet", (time.time() - 30 * 86400,) * 2)
         return resume().toArrow()
 
     tasks = {
@@ -106,7 +110,7 @@ def results(request, spark, awkward_data, tmp_path_factory, stop_after):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_stops_give_the_result_of_one_pass(results, awkward_data, name):
+def test_shuffled_old_and_stopped_deliveries_give_the_result_of_one(results, awkward_data, name):
     assert_same_table(results[name].result(), run_sql(getattr(live_sql, name), awkward_data))
 
 
@@ -160,6 +164,112 @@ def test_a_refill_entered_days_later_restarts_the_silos_series(deliver, params,
     )
 
 
+def burnt(when, meter=METER):
+    return [reading(meter, f"2022-{when} {at}:00", biomass=at * 10) for at in (10, 20)]
+
+
+def test_changed_settings_are_taken_in_even_if_the_building_sends_nothing(spark, tmp_path):
+    readings = [*burnt("03-31"), *burnt("04-10"), *burnt("05-12"), *burnt("05-20", "spare")]
+    locations = {"telemetry": write_table(tmp_path / "readings", readings, TELEMETRY)}
+    for number, (settings, expected) in enumerate(
+        [
+            ({"refill_date": None}, []),
+            ({"refill_date": date(2022, 4, 10)}, [(10, 40852), (12, 40752)]),
+            ({"refill_date": date(2022, 3, 1)}, [(31, 40852), (10, 40752), (12, 40652)]),
+            ({"refill_date": date(2022, 4, 11), "fuel_kwh_per_kg": 1}, [(12, 9660)]),
+            ({"meter_entity": "spare"}, [(20, 40852)]),
+            ({"refill_date": None}, []),
+        ]
+    ):
+        params = write_table(tmp_path / f"params {number}", [building(**settings)], BUILDING_PARAMS)
+        stock = meters.track_silo_stock(spark, **locations, params=params, output=f"{tmp_path}/out")
+        assert_rows(stock.selectExpr("dayofmonth(day)", "remaining_kwh"), expected)
+
+
+def test_a_batch_of_meter_readings_leaves_earlier_months_alone(deliver, params, monkeypatch):
+    deliver(meters.track_silo_stock, *burnt("04-10"), *burnt("05-10"), params=params)
+    read, listed = VersionedTable.read, set()
+
+    def noting_files(table, partitions=None):
+        rows = read(table, partitions)
+        if table.location.endswith(("device_days", "silo_stock")) and partitions is not None:
+            listed.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", noting_files)
+    stock = deliver(meters.track_silo_stock, *burnt("07-10"), params=params)
+    assert_rows(stock.select("remaining_kwh"), zip([40852, 40752, 40652]))
+    assert listed == {"part=2022-07-01"}
+
+
+def test_a_building_has_its_own_sensor_pattern_in_a_stream(deliver, tmp_path):
+    params = write_table(tmp_path / "own", [building(sensor_pattern=".*:room")], PATTERN_PARAMS)
+    hot = (reading(device, "2022-01-10", temp=30) for device in (SENSOR, "urn:ngsd-ld:viv09:room"))
+    hours = deliver(rooms.track_discomfort_hours, *hot, params=params)
+    assert_rows(hours.select("v"), [("viv09",)])
+
+
+@pytest.mark.parametrize("stream", [devices.archive_telemetry, devices.track_devices])
+def test_a_faulty_file_that_lands_later_stops_the_stream(spark, tmp_path, monkeypatch, stream):
+    sound = write_table(tmp_path / "sound", [reading(METER, "2022-01-10", biomass=5)], TELEMETRY)
+    landed, add_text = tmp_path / "landing" / "0.parquet", Folder.add_text
+    landed.parent.mkdir()
+    run = partial(stream, spark, telemetry=str(landed.parent), output=str(tmp_path / "output"))
+
+    def land_once_started(folder, name, text):
+        pq.write_table(pq.read_table(sound).drop_columns(BIOMASS), landed)
+        add_text(folder, name, text)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match=f"{BIOMASS} is missing"):
+        patched.setattr(Folder, "add_text", land_once_started)
+        run()
+    pq.write_table(pq.read_table(sound), landed)
+    assert_rows(run().select(BIOMASS), [(5,)])
+
+
+def test_gateway_messages_reach_the_results_and_other_streams(spark, tmp_path, params, stop_after):
+    output, results = tmp_path / "output", tmp_path / "output results"
+    run = partial(
+        gateway.track_indicators,
+        spark,
+        messages=str(tmp_path / "messages"),
+        params=params,
+        building_target=str(results / "buildings"),
+        dwelling_target=str(results / "dwellings"),
+        output=str(output),
+        as_of=date(2022, 4, 15),
+        start_from=write_table(tmp_path / "history", burnt("04-10"), TELEMETRY),
+    )
+
+    def message(number, entity, **measures):
+        # The payloads are made up for the test.
+        millis = int(utc("2022-04-10 20:00").timestamp() * 1000)
+        payload = json.dumps({"entity_id": entity, "time_index": millis, **measures})
+        return number, "b0", utc("2022-04-11"), payload
+
+    first = [message(1, METER, **{BIOMASS: 900}), message(2, SENSOR, nivel_co2=2000)]
+    write_table(tmp_path / "messages" / "0.parquet", [*first, message(3, "")], GATEWAY_MESSAGES)
+    run()
+    corrected = [message(4, METER, **{BIOMASS: 152})]
+    write_table(tmp_path / "messages" / "1.parquet", corrected, GATEWAY_MESSAGES)
+    for commits in (2, 3):
+        stop_after[str(output)] = commits
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            run()
+    run()
+
+    def newest(table):
+        return pq.read_table(max((output / "snapshots" / table).glob("0*"))).select(["v_01"])
+
+    assert_rows(newest("kpi_edi"), [(40900,)])
+    assert_rows(newest("kpi_viv"), [(1,)])
+    assert VersionedTable(spark, str(results / "dwellings")).version == 1
+    quarantine = VersionedTable(spark, str(output / "quarantine")).read()
+    assert_rows(quarantine.select("message_id", "status"), [(3, "no_entity")])
+    register = devices.track_devices(spark, telemetry=f"{output}/accepted", output=f"{tmp_path}/d")
+    assert_rows(register.select("entity_id", "n_rows"), [(METER, 2), (SENSOR, 1)])
+
+
 def test_readings_more_than_a_day_late_are_diverted(spark, deliver, tmp_path):
     means = deliver(
         rooms.track_hourly_means,

@@ -1,20 +1,28 @@
 """Versioned tables, the result tables kept in them, and the checks on reading."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from heatledger import schemas
-from heatledger.jobs.housekeeping import compact_table
+from heatledger.jobs.housekeeping import compact_table, snapshot_table
 from heatledger.schemas import BIOMASS, FLOAT, GAS, KPI_EDI, LONG, STRING, TIMESTAMP, schema_of
 from heatledger.session import shared_folder, work_folder
+from heatledger.sources.columns import InputError
 from heatledger.sources.files import Folder
-from heatledger.sources.inputs import InputError, read_checked_params, read_table, scan_telemetry
+from heatledger.sources.inputs import (
+    TELEMETRY_LAYOUT,
+    StoredTelemetry,
+    read_checked_params,
+    read_table,
+    scan_telemetry,
+)
 from heatledger.sources.kpi_tables import append_kpi_rows, building_results, replace_building_kpi
-from heatledger.sources.tables import Layout, VersionedTable
+from heatledger.sources.tables import Layout, VersionedTable, store
 from tests.support import METER, assert_rows, building, frame, reading, rows_of, utc, write_table
 
 EVENTS = Layout.by_month(schema_of(key=STRING, time=TIMESTAMP, n=LONG), "time")
@@ -122,6 +130,34 @@ def test_compacting_keeps_the_rows_and_lists_only_unused_folders(spark, target):
     assert not any(folder in file for folder in unused for file in files)
 
 
+def test_a_snapshot_holds_the_current_rows_for_any_reader(spark, target, tmp_path):
+    replace_building_kpi(results(spark, []), target, results(spark, STORED[:1]))
+    for _ in range(2):
+        snapshot_table(spark, source=target, snapshots=str(tmp_path / "plain"))
+    (snapshot,) = (tmp_path / "plain").iterdir()
+    assert_rows(pq.read_table(snapshot, columns=["edificio_id", "kpi_id", "v_01"]), OTHER_SLICES)
+
+
+def test_a_week_of_stored_telemetry_is_one_sorted_file(spark, tmp_path):
+    rows = [reading(METER, f"2022-0{month}-{day}") for month in "789" for day in range(10, 30)]
+    store(frame(spark, rows, schemas.TELEMETRY).repartition(6), str(tmp_path), TELEMETRY_LAYOUT)
+    week = StoredTelemetry(spark, str(tmp_path)).covering(date(2022, 8, 13), date(2022, 8, 20))
+    (file,) = week.inputFiles()
+    times = pq.read_table(file)["time_index"].to_pylist()
+    assert times == [row["time_index"] for row in rows[20:40]]
+
+
+def test_of_many_files_with_one_schema_only_one_is_opened_outside_the_tasks(
+    spark, tmp_path, monkeypatch
+):
+    for number in range(6):
+        write_table(tmp_path / "a b%41" / f"{number}.parquet", [], schemas.TELEMETRY)
+    opened, read_schema = [], Folder.parquet_schema
+    monkeypatch.setattr(Folder, "parquet_schema", lambda f: opened.append(f) or read_schema(f))
+    scan_telemetry(spark, str(tmp_path / "a b%41"))
+    assert len(opened) == 1
+
+
 def test_the_latest_version_and_its_marks_are_found_again(spark, tmp_path):
     for number in range(9):
         table = VersionedTable(spark, str(tmp_path), EVENTS)
