@@ -38,12 +38,14 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[Da
     """``docs`` joined to ``facts``, which has at most a row per ``doc_id`` and `text_hash`.
 
     The facts come as one struct column, whose name is returned too. Within a query, all such
-    joins that need the same columns of ``docs`` share one shuffle of the texts.
+    joins that need the same columns of ``docs`` share one shuffle, which leaves the texts behind
+    if nothing needs them afterwards.
     """
-    name = spare_name(docs)
-    fact = F.col(name)
-    same = F.col("doc_id").eqNullSafe(fact["doc_id"]) & (text_hash() == fact["text_hash"])
-    return docs.join(facts.select(F.struct("*").alias(name)), same, how), name
+    key = spare_name(docs)
+    keyed = docs.withColumn(key, text_hash())
+    name = spare_name(keyed)
+    same = F.expr(f"doc_id <=> {name}.doc_id AND {key} = {name}.text_hash")
+    return keyed.join(facts.select(F.struct("*").alias(name)), same, how).drop(key), name
 
 
 def texts_of(facts: DataFrame, docs: DataFrame) -> DataFrame:
