@@ -4,6 +4,8 @@ import bisect
 import random
 from collections.abc import Sequence
 
+import numpy as np
+
 _Key = tuple[int, int]
 
 
@@ -63,9 +65,20 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def fit_into(sizes: Sequence[int], n_bins: int) -> list[int]:
-    """`best_fit_decreasing` at a capacity, found by bisection, at which ``n_bins`` just suffice."""
+    """`best_fit_decreasing` at a capacity, found by bisection, at which ``n_bins`` just suffice.
+
+    That leaves all spare room in the last bins, so items then move to the emptiest bin for as long
+    as it helps. In the end no bin is fuller than another by more than its own smallest item.
+    """
 
     def suffices(capacity: int) -> bool:
         return max(best_fit_decreasing(sizes, capacity), default=0) < n_bins
 
-    return best_fit_decreasing(sizes, bisect.bisect_left(range(sum(sizes)), True, key=suffices))
+    capacity = bisect.bisect_left(range(sum(sizes)), True, key=suffices)
+    bins, sizes = np.array(best_fit_decreasing(sizes, capacity), int), np.array(sizes)
+    while True:
+        loads = np.bincount(bins, sizes, n_bins)
+        gains = sizes * (loads[bins] - loads.min() - sizes)
+        if not np.any(gains > 0):
+            return bins.tolist()
+        bins[gains.argmax()] = loads.argmin()

@@ -28,10 +28,10 @@ def plan_shards(
     """Each row's ``shard``, and its ``slot`` in the shard; both count from 0 without gaps.
 
     A row's ``size`` is the UTF-8 length of its text plus one byte for a separator. Give either a
-    ``capacity`` in bytes, to fill few shards of that size, or ``n_shards``, to get the least
-    capacity with which so many suffice; with too few groups, the last of those stay empty. Equal
-    texts, null and empty ones counting as equal, always share a shard, and a group beyond the
-    capacity has one to itself. A repeated row gets a slot each time.
+    ``capacity`` in bytes, to fill few shards of that size, or ``n_shards``, to get so many of
+    nearly equal size; with fewer groups than that, the last stay empty. Equal texts, null and empty
+    ones counting as equal, always share a shard, and a group that is too large for one has it to
+    itself. A repeated row gets a slot each time.
 
     The result also has ``doc_id``, ``row_key`` and the checksum ``text_crc32``, but no texts.
     """

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heatledger.llm.best_fit import best_fit_decreasing
+from heatledger.llm.best_fit import best_fit_decreasing, fit_into
 from heatledger.llm.sharding import plan_shards, shard_documents, write_shards
 from tests.llm.corpus import by_id, documents, prose
 
@@ -25,6 +25,15 @@ def test_the_tree_chooses_the_bins_that_a_search_of_all_bins_does(sizes, capacit
     assert dict(enumerate(best_fit_decreasing(sizes, capacity))) == expected
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.sampled_from([1, 10, 10, 10, 11, 500]), max_size=60), st.integers(1, 9))
+def test_no_bin_of_a_set_number_is_ahead_by_more_than_its_smallest_item(sizes, n_bins):
+    bins = fit_into(sizes, n_bins)
+    loads = [sum(size for size, own in zip(sizes, bins) if own == n) for n in range(n_bins)]
+    assert set(bins) == set(range(min(n_bins, len(sizes))))
+    assert all(loads[own] - size <= min(loads) for size, own in zip(sizes, bins))
+
+
 def shard_sizes(plan, texts):
     """The bytes of each shard, once slots and groups have been found in order."""
     shards, homes = defaultdict(list), {}
