@@ -20,6 +20,7 @@ from heatledger.llm.words import (
     ALPHANUMERIC,
     SPANS,
     Words,
+    combine,
     expand,
     lists,
     look_up,
@@ -108,7 +109,9 @@ def _index(items: pa.Table, window: int) -> dict:
         item, position = expand(np.where(widths == width, words.counts - width + 1, 0))
         starts = words.first[item] + position
         windows = window_hashes(hashes, starts, width)
-        order = np.argsort(windows)
+        # An item that repeats a window is listed for it only once.
+        _, order = np.unique(combine(windows, id_numbers[item]), return_index=True)
+        order = order[np.argsort(windows[order])]
         distinct, first = np.unique(windows[order], return_index=True)
         by_width[width] = {
             "fingerprints": np.unique(winnow(hashes, starts, width)[0]),
