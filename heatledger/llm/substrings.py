@@ -23,6 +23,7 @@ from heatledger.llm.words import (
     SECOND_BASE,
     SPANS,
     Words,
+    combine,
     expand,
     merged_spans,
     mix,
@@ -116,7 +117,7 @@ def _repeated(occurrences: DataFrame, stride: int) -> DataFrame:
         occurrences.withColumn("n", F.count("*").over(same_hashes))
         .where("known OR n > 1")
         .groupBy((F.col("place") - position).alias("origin"))
-        .agg(F.collect_list(position.cast("int")).alias("positions"))
+        .agg(F.collect_set(position.cast("int")).alias("positions"))
     )
 
 
@@ -130,7 +131,7 @@ def _occurrences(place: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
     place, hashes = place[order], {name: values[order] for name, values in hashes.items()}
     again = np.zeros(len(place), bool)
     again[1:] = np.all([values[1:] == values[:-1] for values in hashes.values()], axis=0)
-    hashes["hash"][again] = mix(place[again])
+    hashes["hash"][again] = combine(mix(place[again]), np.flatnonzero(again))
     signed = {name: values.view(np.int64) for name, values in hashes.items()}
     return pa.record_batch({**signed, "place": place, "known": again | np.roll(again, -1)})
 
