@@ -6,6 +6,8 @@
 4. Within neighbourhoods, the overlap of the multisets is worked out exactly from the texts.
 
 Step 3 lets each text travel to one place, rather than to every bucket or candidate that it has.
+Shared boilerplate can make a bucket too large to compare within. It then joins a neighbourhood as
+a whole, and such a neighbourhood is split up again by its rare shingles, which loses no link.
 """
 
 import math
@@ -21,16 +23,7 @@ from heatledger.llm import rows
 from heatledger.llm.bag_minhash import signatures
 from heatledger.llm.components import connected_components
 from heatledger.llm.tiles import spanning_links
-from heatledger.llm.words import (
-    Words,
-    combine,
-    expand,
-    mix,
-    sliced,
-    text_function,
-    window_hashes,
-    word_count,
-)
+from heatledger.llm.words import Words, combine, expand, mix, sliced, text_function, window_hashes
 from heatledger.session import checkpointed
 
 # Sketches are trusted to rule a pair out only this many standard errors below the threshold.
@@ -78,17 +71,18 @@ def near_duplicate_classes(
     in_buckets = _bucket_members(nodes, bands, band_slots)
     least = threshold - _SKETCH_ERRORS * math.sqrt(threshold * (1 - threshold) / n_slots)
     alike = partial(_sketches_agree, least=least)
-    neighbours = connected_components(spanning_links(in_buckets, alike, 4 * block_rows))
+    neighbours = connected_components(spanning_links(in_buckets, alike, 4 * block_rows, _link_all))
 
-    groups = neighbours.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
     centrality = in_buckets.groupBy("node").agg(F.max("centrality").alias("centrality"))
-    named = groups.join(centrality, "node").join(nodes.drop("digest", "content", "n_rows"), "node")
+    addresses = nodes.select("node", "doc_id", "text_hash")
+    named = _as_groups(neighbours).join(centrality, "node").join(addresses, "node")
     texts = rows.texts_of(named, docs).dropDuplicates(["node"]).withColumnRenamed("text", "content")
+    similar = partial(_overlap_enough, shingle=shingle, threshold=threshold)
     links = spanning_links(
         checkpointed(texts.drop("doc_id", "text_hash")),
-        partial(_overlap_enough, shingle=shingle, threshold=threshold),
+        similar,
         block_rows,
-        partial(_without_loners, shingle=shingle, threshold=threshold),
+        lambda huge: spanning_links(_split_up(huge, shingle, threshold), similar, block_rows),
     )
     return _with_classes(docs, sketched, nodes, connected_components(links))
 
@@ -99,6 +93,10 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return near_duplicate_classes(wrapped, **settings).where("kept").select("row.*")
 
 
+def _as_groups(components: DataFrame) -> DataFrame:
+    return components.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
+
+
 def _with_classes(
     docs: DataFrame, sketched: DataFrame, nodes: DataFrame, roots: DataFrame
 ) -> DataFrame:
@@ -206,37 +204,39 @@ def _overlap_enough(texts: pa.Array, shingle: int, threshold: float) -> np.ndarr
     return overlap >= (threshold - _SLACK) * (sizes[:, None] + sizes - overlap)
 
 
+def _link_all(members: DataFrame) -> DataFrame:
+    return members.selectExpr("node", "centre AS root")
+
+
 def _element_rows(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         text, elements = _occurrences(batch["text"], shingle)
-        holders = batch.select(["group", "node"]).take(text)
-        yield holders.append_column("element", pa.array(elements.view(np.int64)))
+        yield batch.select(["node"]).take(text).append_column("element", elements.view(np.int64))
 
 
-def _without_loners(members: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """The members that share enough with their group, all others taken together, to have a link.
+def _split_up(members: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """The members in smaller groups that no link crosses, and without those that have no link.
 
-    A link between sizes a and b needs an overlap of (a + b) x t / (1 + t), where b is at least
-    t x a and at least the group's smallest size.
+    This is a prefix filter. A link between sizes a and b needs an overlap of (a + b) t / (1 + t),
+    and so of t a at least. With each text's elements ordered rarest first, the first element that
+    two linked texts share must thus have that many after it. Boilerplate comes too late in the
+    order, so the many texts that share nothing else fall apart.
     """
-    elements = members.selectExpr("group", "node", "content AS text").mapInArrow(
-        partial(_element_rows, shingle=shingle), "group bigint, node bigint, element bigint"
+    members = checkpointed(members.select("node", "centrality", "content"))
+    elements = members.selectExpr("node", "content AS text").mapInArrow(
+        partial(_element_rows, shingle=shingle), "node bigint, element bigint"
     )
-    own = (
-        elements.groupBy("group", "element")
-        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
-        .where("n_holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_own"))
+    in_text, least = Window.partitionBy("node"), threshold - _SLACK
+    n_left = F.row_number().over(in_text.orderBy(F.desc("count"), "element"))
+    prefixes = checkpointed(
+        elements.join(elements.groupBy("element").count().hint("rebalance"), "element")
+        .withColumns({"size": F.count("*").over(in_text), "n_left": n_left})
+        .where((F.col("count") > 1) & (F.col("n_left") >= least * F.col("size")))
     )
-    size = F.greatest(word_count("content") - (shingle - 1), F.lit(1))
-    sized = members.withColumn("size", size)
-    smallest = sized.groupBy("group").agg(F.min("size").alias("smallest")).hint("rebalance")
-    both = F.col("size") + F.greatest("smallest", threshold * F.col("size"))
-    needed = both * (threshold / (1 + threshold) - _SLACK)
-    return (
-        sized.join(smallest, "group")
-        .join(own, "node", "left")
-        .where(F.col("size") - F.zeroifnull("n_own") >= needed)
-        .select(*members.columns)
+    smallest = prefixes.groupBy("element").agg(F.min(F.struct("size", "node")).alias("smallest"))
+    links = (
+        prefixes.join(smallest.hint("rebalance"), "element")
+        .where(F.col("n_left") >= F.expr("size + smallest.size") * (least / (1 + least)))
+        .selectExpr("node", "smallest.node AS root")
     )
+    return checkpointed(members.join(_as_groups(connected_components(links.distinct())), "node"))

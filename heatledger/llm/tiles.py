@@ -21,12 +21,15 @@ Comparison = Callable[[pa.Array], np.ndarray]
 
 _BLOCK_BYTES = 1 << 20
 
+# Tiles may copy a member once for each block of its group. Beyond this many, the group is *huge*.
+_MAX_BLOCKS = 8
+
 
 def spanning_links(
     members: DataFrame,
     compare: Comparison,
     block_rows: int,
-    without_loners: Callable[[DataFrame], DataFrame] | None = None,
+    link_huge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links from ``node`` to ``root`` that connect all that the similar pairs in a group connect.
 
@@ -35,8 +38,8 @@ def spanning_links(
 
     First every block is compared within itself and with its group's centre, which takes one pass
     and settles a group of close copies of any size. Only the *strays*, which that did not connect
-    to the centre, are then held against the other blocks. Before that, ``without_loners`` may
-    take out members that it can prove to resemble no other.
+    to the centre, are then held against the other blocks. If ``link_huge`` is given, it gets the
+    members of huge groups instead, with their ``centre``, and returns their links.
     """
     groups = checkpointed(
         members.groupBy("group").agg(
@@ -44,21 +47,27 @@ def spanning_links(
             F.max(F.struct("centrality", "node"))["node"].alias("centre"),
         )
     )
-    placed = members.join(groups, "group")
+    is_huge = (F.col("n_blocks") > _MAX_BLOCKS) & F.lit(link_huge is not None)
+    is_cut = (F.col("n_blocks") > 1) & ~is_huge
+    any_huge, any_cut = groups.agg(F.max(is_huge), F.max(is_cut)).first()
+
+    placed = members.join(groups.where(~is_huge), "group")
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(F.expr("node = centre"), all_blocks).otherwise(F.array(_block("n_blocks")))
     found = _compare_tiles(placed.withColumn("tile", F.explode(blocks)), compare)
-    large = groups.where("n_blocks > 1")
-    if not large.isEmpty():
+    if any_cut:
         found = checkpointed(found)
-        settled = found.join(large, "group").where("root = centre")
-        spread = members.join(large, "group")
-        spread = (without_loners(spread) if without_loners else spread).join(
-            settled.select("group", "node", "root"), ["group", "node"], "left"
+        settled = found.selectExpr("group", "node", "root AS centre", "false AS stray")
+        spread = checkpointed(
+            members.join(groups.where(is_cut), "group")
+            .join(settled, ["group", "node", "centre"], "left")
+            .withColumn("stray", F.expr("coalesce(stray, node != centre)"))
         )
-        spread = checkpointed(spread.withColumn("stray", F.expr("root IS NULL AND node != centre")))
         found = found.union(_compare_tiles(_stray_tiles(spread, block_rows), compare))
-    return found.select("node", "root").distinct()
+    links = found.select("node", "root")
+    if any_huge:
+        links = links.union(link_huge(members.join(groups.where(is_huge), "group")))
+    return links.distinct()
 
 
 def _n_blocks(counted: Column, block_rows: int) -> Column:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from heatledger.llm import tiles
 from heatledger.llm.bag_minhash import signatures
 from heatledger.llm.components import LINKS, connected_components
 from heatledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -66,14 +67,16 @@ def test_components_of_a_path_and_a_hub_that_many_tasks_share(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("block_rows", [256, 4])
+@pytest.mark.parametrize("block_rows", [256, 12, 1])
 def test_classes_match_brute_force_whatever_the_size_of_blocks(spark, block_rows):
     loose = [edited(words(100, "loose"), i % 5, i) for i in range(70)]
     chain = [words(120, "chain")]
     for step in range(25):
         chain.append(edited(chain[-1], 2, ("chain", step)))
     pairs = [edited(words(20 + 9 * (i // 2), i // 2), 1, ("pair", i)) for i in range(40)]
-    texts = [" ".join(each) for each in loose + chain + pairs] + [None, "", " ", "a b", "a  b", "a"]
+    framed = [words(90, "frame") + edited(words(5 + i // 2, i // 2), 1, i) for i in range(90)]
+    texts = [" ".join(each) for each in loose + chain + pairs + framed]
+    texts += [None, "", " ", "a b", "a  b", "a"]
     random.Random(0).shuffle(texts)
 
     expected = classes_of(texts)
@@ -83,6 +86,20 @@ def test_classes_match_brute_force_whatever_the_size_of_blocks(spark, block_rows
     ]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    own = [prose(25, n) for n in range(400)]
+    texts = [f"{prose(100, 'frame')} {each}" for each in (*own, own[0] + " more")]
+    compare, compared = tiles._compare_tiles, []
+
+    def counting(tiled, comparison):
+        compared.append(tiled.where("typeof(content) = 'string'").count())
+        return compare(tiled, comparison)
+
+    monkeypatch.setattr(tiles, "_compare_tiles", counting)
+    classes = by_id(near_duplicate_classes(documents(spark, texts), block_rows=2), "class_id")
+    assert classes == [*range(400), 0] and sum(compared) == 2
+
+
 def test_the_threshold_is_included_and_counts_matter(spark):
     at, below, refrain = words(104, "at"), words(104, "below"), prose(10, "refrain") + " "
     texts = [" ".join(each) for each in (at, at[:84], below, below[:83])]
