@@ -1,11 +1,13 @@
 """Packing documents into shards by best-fit decreasing, with equal texts kept together.
 
 Groups of equal texts are dealt by hash into *lanes* of bounded length, and each lane is packed
-into bins by one task. That costs at most one poorly filled bin per lane.
+into bins by one task. That costs at most one poorly filled bin per lane. For a set number of
+shards, small bins are made first and then packed in their turn.
 """
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ def plan_shards(
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
+    if lane_groups < 10:
+        raise ValueError("A lane must hold at least ten groups.")
     text = rows.text_or_empty()
     names = checkpointed(
         docs.select(
@@ -49,37 +53,41 @@ def plan_shards(
     )
     n_rows, total = names.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     bin_bytes = capacity or math.ceil(total / (n_shards * _BINS_PER_SHARD))
+    groups = names.groupBy("digest").agg(F.sum("size").alias("size"))
+    placed = names.join(_shards_of(groups, n_rows, bin_bytes, n_shards, lane_groups), "digest")
+    slots = totals_before(placed, ["shard"], ["digest", "doc_id", "row_key"], slot=F.lit(1))
+    return slots.drop("digest").withColumn("shard", F.col("shard").cast("int"))
+
+
+def _shards_of(
+    items: DataFrame, n_items: int, bin_bytes: int, n_shards: int | None, lane_items: int
+) -> DataFrame:
+    """The ``shard`` of each of at most ``n_items`` items, which have a ``digest`` and ``size``."""
+    n_lanes = n_items // lane_items + 1
     packed = checkpointed(
-        names.groupBy("digest")
-        .agg(F.sum("size").alias("group_size"))
-        .withColumn("lane", F.pmod(F.xxhash64("digest"), F.lit(n_rows // lane_groups + 1)))
-        .groupBy("lane")
-        .applyInArrow(
-            lambda lane: _pack_lane(lane, bin_bytes),
-            "digest binary, group_size bigint, lane bigint, bin bigint",
+        items.groupBy(F.pmod(F.xxhash64("digest"), F.lit(n_lanes))).applyInArrow(
+            lambda lane: _pack_lane(lane, bin_bytes), "digest binary, size bigint, bin binary"
         )
     )
-    bins = packed.groupBy("lane", "bin").agg(F.sum("group_size").alias("bin_size"))
+    bins = packed.groupBy(F.col("bin").alias("digest")).agg(F.sum("size").alias("size"))
     if n_shards is None:
-        shards = totals_before(bins, [], ["lane", "bin"], shard=F.lit(1))
+        shards = totals_before(bins, [], ["digest"], shard=F.lit(1))
+    elif n_lanes > n_shards * _BINS_PER_SHARD:
+        shards = _shards_of(bins, bins.count(), bin_bytes, n_shards, lane_items)
     else:
-        shards = _bins_into_shards(bins, n_shards)
-    placed = names.join(packed.join(shards, ["lane", "bin"]).select("digest", "shard"), "digest")
-    slots = totals_before(placed, ["shard"], ["digest", "doc_id", "row_key"], slot=F.lit(1))
-    return slots.drop("digest").withColumn("shard", F.col("shard").cast("int"))
-
-
-def _pack_lane(groups: pa.Table, capacity: int) -> pa.Table:
-    groups = groups.sort_by("digest")
-    bins = best_fit_decreasing(groups["group_size"].to_pylist(), capacity)
-    return groups.append_column("bin", pa.array(bins, pa.int64()))
-
-
-def _bins_into_shards(bins: DataFrame, n_shards: int) -> DataFrame:
-    """Pack the bins in turn. There are at most twice `_BINS_PER_SHARD` a shard, plus one a lane."""
-    table = bins.toArrow().sort_by([("lane", "ascending"), ("bin", "ascending")])
-    shards = pa.array(fit_into(table["bin_size"].to_pylist(), n_shards), pa.int64())
-    return bins.sparkSession.createDataFrame(table.append_column("shard", shards))
+        # All but one bin a lane are over half full, which leaves thrice _BINS_PER_SHARD at most.
+        table = bins.toArrow().sort_by("digest")
+        numbers = pa.array(fit_into(table["size"].to_pylist(), n_shards), pa.int64())
+        shards = bins.sparkSession.createDataFrame(table.append_column("shard", numbers))
+    return packed.join(shards.selectExpr("digest AS bin", "shard"), "bin").select("digest", "shard")
+
+
+def _pack_lane(items: pa.Table, capacity: int) -> pa.Table:
+    """Add each item's ``bin``, which is named by the first digest in it."""
+    items = items.sort_by("digest")
+    bins = best_fit_decreasing(items["size"].to_pylist(), capacity)
+    _, first = np.unique(bins, return_index=True)
+    return items.append_column("bin", items["digest"].take(first[bins]))
 
 
 def shard_documents(

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from heatledger.llm import sharding
 from heatledger.llm.best_fit import best_fit_decreasing, fit_into
 from heatledger.llm.sharding import plan_shards, shard_documents, write_shards
 from tests.llm.corpus import by_id, documents, prose
@@ -53,6 +54,12 @@ def test_a_set_number_of_shards_come_out_even(spark):
     assert len(sizes) == 8 and sizes[-1] < 1.01 * sizes[0]
 
 
+def test_the_bins_of_very_many_lanes_are_packed_again(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BINS_PER_SHARD", 8)
+    sizes = shard_sizes(plan_shards(documents(spark, TEXTS), n_shards=2, lane_groups=10), TEXTS)
+    assert len(sizes) == 2 and sizes[1] - sizes[0] <= sum(sizes) / 16
+
+
 def test_a_huge_group_has_a_shard_to_itself_and_the_others_stay_even(spark):
     texts = TEXTS + [prose(40, "hot")] * 300
     *others, hot = shard_sizes(plan_shards(documents(spark, texts), n_shards=8), texts)
