@@ -35,6 +35,11 @@ from heatledger.llm.words import (
 from heatledger.session import checkpointed
 
 _MAX_PERIOD = 31
+
+# Hash bits that are left empty, and so cost nothing in a compressed shuffle. Anchors only propose
+# windows, so that two of them may collide.
+_ANCHOR_SPARE_BITS, _WINDOW_SPARE_BITS = 16, 32
+
 _RESULT = f"struct<text: string, n_words: bigint, n_removed: bigint, removed_spans: {SPANS}>"
 
 
@@ -57,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, period: int = 21
     and those within one document too, and a repeated row is a copy like any other. ``text``
     becomes what is left, with its own spacing, and stays null if it was. The result also has
     ``n_words``, ``n_removed`` and the ``removed_spans``, in words of the input. A text shorter
-    than the window is never changed. Windows count as equal if their 128-bit hashes are.
+    than the window is never changed. Windows count as equal if 96 bits of hash agree.
 
     ``period`` does not change the result: a longer one gives fewer but less selective anchors.
     """
@@ -145,10 +150,9 @@ def _anchors(
         text, position = words.windows(anchor)
         chosen = in_cover[position % period]
         text, position = text[chosen], position[chosen]
-        yield _occurrences(
-            batch["origin"].to_numpy()[text] + position,
-            hash=window_hashes(words.hashes(), words.first[text] + position, anchor),
-        )
+        hashes = window_hashes(words.hashes(), words.first[text] + position, anchor)
+        place = batch["origin"].to_numpy()[text] + position
+        yield _occurrences(place, hash=hashes << _ANCHOR_SPARE_BITS)
 
 
 def _windows_around(
@@ -168,7 +172,7 @@ def _windows_around(
         hashes = words.hashes()
         yield _occurrences(
             batch["origin"].to_numpy()[text[chosen]] + position[chosen],
-            hash=window_hashes(hashes, start[chosen], window),
+            hash=window_hashes(hashes, start[chosen], window) << _WINDOW_SPARE_BITS,
             second_hash=window_hashes(hashes, start[chosen], window, SECOND_BASE),
         )
 
