@@ -22,6 +22,7 @@ from heatledger.llm.words import structs, text_function
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 512
+_HEATS_PER_PASSAGE = 16
 
 # Short matches and a patient search, as single words and syllables are what tell languages apart.
 _COMPRESSION = {
@@ -54,7 +55,10 @@ def train_dictionaries(
         return df.withColumn("rank", rank).where(F.col("rank") <= passages)
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    named = labelled.groupBy("lang", rows.text_hash()).agg(F.min("doc_id").alias("doc_id"))
+    # A first round in many small heats leaves few texts to rank, however common a language is.
+    heat = F.pmod(rows.text_hash(), F.lit(_HEATS_PER_PASSAGE * passages))
+    winner = F.min(F.struct(rows.text_hash(), "doc_id")).alias("winner")
+    named = labelled.groupBy("lang", heat).agg(winner).select("lang", "winner.*")
     picks = first_of_language(named, "text_hash").limit(passages * max_languages + 1).toArrow()
     if len(picks["lang"].unique()) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages.")
