@@ -36,6 +36,9 @@ _ANY_WORD = 0
 # The likelihood-ratio statistic that a cue must reach; chance does so once in about 2,000 cues.
 _MIN_EVIDENCE = 12.0
 
+# In a large sample even a slight lean of a common word is evident, but it can blame no sentence.
+_MIN_ODDS_RATIO = 2.0
+
 # The fit starts from sentences that are nearly always harmless, and pays for every unit of weight.
 _START_LOGIT, _START_WEIGHT = -10.0, 4.0
 _WEIGHT_PENALTY = 0.1
@@ -45,7 +48,7 @@ _STEPS, _STEP_SIZE = 400, 0.15
 # sample would add nothing to the fit, and be forgotten.
 _MAX_CHANCE = 0.55
 
-_BAGS = "toxic boolean, n_sentences bigint, cues array<struct<sentence: bigint, cue: bigint>>"
+_BAGS = "toxic boolean, n_sentences bigint, cues array<struct<sentence: int, cue: int>>"
 _RESULT = (
     "struct<toxicity: double,"
     " toxic_sentences: array<struct<number: bigint, sentence: string, score: double>>>"
@@ -185,7 +188,8 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     )
     chosen = (
         counts.withColumn("evidence", evidence)
-        .where((n_toxic * all_words > n * all_toxic) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .where(n_toxic * (all_words - all_toxic) > _MIN_ODDS_RATIO * (n - n_toxic) * all_toxic)
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
     )
@@ -196,7 +200,7 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.Re
     for batch in sliced(batches):
         sentences = _Sentences(batch["text"])
         sentence, cue = sentences.holding(cues)
-        uses = structs(sentence=sentences.number[sentence], cue=cue)
+        uses = structs(sentence=np.int32(sentences.number[sentence]), cue=np.int32(cue))
         yield pa.record_batch(
             {
                 "text_hash": batch["text_hash"],
