@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from heatledger.llm import __main__ as command_line
 from heatledger.llm import queries
 from tests.support import assert_same_table, rows_of, run_sql, running_ahead, statement_of
 
@@ -114,3 +115,10 @@ def test_every_decision_of_the_pipeline_takes_effect(ask):
     assert {1, 2} <= set(copies.values()) <= {1, 2, 3}
     shards = ask(corpus_pipeline.run, "SELECT sum(strlen(text))::INT FROM result GROUP BY shard")
     assert len(shards) == 8 and max(shards)[0] < 1.02 * min(shards)[0]
+
+
+def test_the_command_line_saves_a_result(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["balanced_shards", str(sample_data), "--save", str(tmp_path / "plan")])
+    sizes = pq.read_table(tmp_path / "plan").to_pandas().groupby("shard")["size"].sum()
+    assert list(sizes.index) == list(range(8)) and sizes.max() < 1.001 * sizes.min()
