@@ -22,7 +22,7 @@ from heatledger.llm.words import structs, text_function
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 512
-_HEATS_PER_PASSAGE = 16
+_HEATS_PER_PASSAGE = 4
 
 # Short matches and a patient search, as single words and syllables are what tell languages apart.
 _COMPRESSION = {
