@@ -5,6 +5,7 @@ import random
 from datetime import date, timedelta
 from functools import partial
 
+import numpy as np
 import pytest
 
 from heatledger.models.climate_types import cluster_climates
@@ -240,3 +241,17 @@ def test_a_heating_signature_is_recovered_exactly_and_kept_within_its_bounds(spa
             ("short", 29, *[None] * 5),
         ],
     )
+
+
+def test_no_point_of_a_fine_grid_beats_the_signature_of_noisy_days(spark):
+    chance = np.random.default_rng(4)
+    cold = chance.uniform(-5, 28, (12, 40)).round()
+    use = 9 * np.maximum(chance.uniform(5, 25, (12, 1)) - cold, 0) + chance.gamma(1, 20, cold.shape)
+    rows = [(f"{n:02}", *day) for n in range(12) for day in zip(cold[n], use[n])]
+    fits = fit_heating_signature(frame(spark, rows, WEATHER_DAYS)).orderBy("edificio_id").collect()
+    for fit, outdoor, actual in zip(fits, cold, use, strict=True):
+        degrees = np.maximum(np.linspace(10, 20, 101)[:, None] - outdoor, 0)
+        rest = actual - np.linspace(0, 25, 251)[:, None, None] * degrees
+        errors = rest - np.maximum(rest.mean(axis=2, keepdims=True), 0)
+        best = np.sqrt((errors**2).mean(axis=2).min())
+        assert 0.99 * best < fit.rmse_kwh <= best + 1e-9
