@@ -19,6 +19,9 @@ COUNTER = ("edificio_id", "counter")
 # A first value of more than so many of the counter's later steps was not counted up from zero.
 _IMPLAUSIBLE_STEPS = 100
 
+# A spike towers over the values after it by so many times their rise over the values before it.
+_SPIKE_FACTOR = 3
+
 
 def counter_points(readings: DataFrame, params: DataFrame) -> DataFrame:
     """One row per building, ``counter`` and instant with a value.
@@ -157,6 +160,29 @@ def meter_resets(points: DataFrame) -> DataFrame:
     )
 
 
+def _without_spikes(points: DataFrame) -> DataFrame:
+    """The points less stray high values, judged by the medians of three points on either side.
+
+    Points are judged within their day. Only those near a day's ends meet the rest of the series.
+    """
+    place = f"row_number() {over_day(COUNTER)}"
+    n_points = "count(*) OVER (PARTITION BY edificio_id, counter, day)"
+    in_scope = "OVER (PARTITION BY edificio_id, counter, scope ORDER BY time_index)"
+
+    def median(shift: str) -> str:
+        values = [f"{shift}(kwh, {distance}) {in_scope}" for distance in (1, 2, 3)]
+        return f"coalesce(array_sort(array({', '.join(values)}))[1], {values[0]})"
+
+    spike = f"before > 0 AND after >= before AND kwh - after > {_SPIKE_FACTOR} * (after - before)"
+    return (
+        points.selectExpr("*", f"least({place}, {n_points} + 1 - {place}) AS depth")
+        .selectExpr("*", "explode(if(depth <= 6, array(day, NULL), array(day))) AS scope")
+        .select("*", *named(before=median("lag"), after=median("lead")))
+        .where(f"isnull(scope) = (depth <= 3) AND ({spike}) IS NOT TRUE")
+        .select(*points.columns)
+    )
+
+
 def _dips(points: DataFrame, counters: DataFrame) -> DataFrame:
     """The stretches from a fall until the old level, where that is regained in one leap."""
     falls = (
@@ -185,14 +211,14 @@ def _dips(points: DataFrame, counters: DataFrame) -> DataFrame:
 
 
 def without_glitches(points: DataFrame) -> DataFrame:
-    """The points less runs of false low values, whose end would otherwise count as a huge rise.
+    """The points less spikes and runs of false low values, which would count as huge rises.
 
     After a fall, the first value that is more than half-way back decides. If it has reached the
     old level, all values in between were a glitch, however many and however long. If not, the
     counter was reset and is counting up again. Zeros before the first positive value are a glitch
     if that value is over a hundred times the mean step after it; otherwise the meter was new.
     """
-    points = checkpointed(points)
+    points = checkpointed(_without_spikes(points))
     days = points.groupBy(*COUNTER, "day").agg(
         *named(
             kwh="max(kwh)",

@@ -47,21 +47,30 @@ LEFT JOIN (SELECT * FROM ledger WHERE use_kwh + baseline_kwh IS NOT NULL) w
 GROUP BY ALL"""
 
 CORRECTED_SAVINGS_LEDGER = f"""{WITH_SHARED},
+unspiked AS (
+    SELECT *, lag(kwh) OVER (PARTITION BY edificio_id, counter ORDER BY time_index) AS previous_kwh
+    FROM (
+        SELECT edificio_id, counter, time_index, kwh,
+               -quantile_disc(-kwh, 0.5) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS low,
+               -quantile_disc(-kwh, 0.5) OVER (w ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS high
+        FROM counter_steps WINDOW w AS (PARTITION BY edificio_id, counter ORDER BY time_index)
+    ) WHERE (low > 0 AND high >= low AND kwh - high > 3 * (high - low)) IS NOT TRUE
+),
 dips AS (
     SELECT f.edificio_id, f.counter, f.time_index AS since, min(p.time_index) AS till
-    FROM counter_steps f JOIN counter_steps p USING (edificio_id, counter)
+    FROM unspiked f JOIN unspiked p USING (edificio_id, counter)
     WHERE f.kwh < f.previous_kwh AND p.time_index > f.time_index
       AND p.kwh > (f.kwh + f.previous_kwh) / 2
     GROUP BY ALL HAVING arg_min(p.kwh - f.previous_kwh, p.time_index) >= 0
     UNION ALL
     SELECT edificio_id, counter, '-infinity'::TIMESTAMP, min(time_index)
-    FROM counter_steps WHERE kwh > 0 GROUP BY ALL
+    FROM unspiked WHERE kwh > 0 GROUP BY ALL
     HAVING arg_min(kwh, time_index) * (count(*) - 1) > 100 * (max(kwh) - arg_min(kwh, time_index))
 ),
 rises AS (
     SELECT edificio_id, counter, coalesce(lag(time_index) OVER w, time_index) AS since,
            time_index AS till, if(kwh > lag(kwh) OVER w, kwh - lag(kwh) OVER w, 0) AS rise
-    FROM counter_steps p WHERE NOT EXISTS (
+    FROM unspiked p WHERE NOT EXISTS (
         FROM dips d WHERE d.edificio_id = p.edificio_id AND d.counter = p.counter
                       AND p.time_index >= d.since AND p.time_index < d.till)
     WINDOW w AS (PARTITION BY edificio_id, counter ORDER BY time_index)

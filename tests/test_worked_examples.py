@@ -114,6 +114,8 @@ def corrected_savings_ledger():
         "days of zeros": ([500000, *[0] * 100, 500020], 20),
         "mixed lows": ([500000, 9, 0, 4, 500000, 500020], 20),
         "leading zeros": ([0, 0, 500000, 500010, 500020], 20),
+        "spike": ([500000, 9e6, 500020], 20),
+        "spikes and a zero": ([*range(500, 510), 0, 9e6, 8e6, *range(511, 521)], 20),
         "new meter": ([0, 10, 20, 30], 30),
         "reset": ([500000, 500010, 0, 10, 20], 30),
         "reset and past the old level": ([50, 0, 20, 40, 60], 60),
