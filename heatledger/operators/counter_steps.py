@@ -19,7 +19,7 @@ COUNTER = ("edificio_id", "counter")
 # A first value of more than so many of the counter's later steps was not counted up from zero.
 _IMPLAUSIBLE_STEPS = 100
 
-# A spike towers over the values after it by so many times their rise over the values before it.
+# A spike towers over a later value by so many times the rise to that from an earlier one.
 _SPIKE_FACTOR = 3
 
 
@@ -114,7 +114,7 @@ def interpolated_monthly_use(points: DataFrame) -> DataFrame:
 def metered_days(readings: DataFrame, params: DataFrame) -> DataFrame:
     """Each building's ``use_kwh`` on the days on which both counters were read.
 
-    It is the `interpolated_daily_use` `without_glitches`, so no reset or stray zero inflates it.
+    It is the `interpolated_daily_use` `without_glitches`, so resets and stray values do not count.
     """
     return (
         interpolated_daily_use(without_glitches(counter_points(readings, params)))
@@ -161,7 +161,7 @@ def meter_resets(points: DataFrame) -> DataFrame:
 
 
 def _without_spikes(points: DataFrame) -> DataFrame:
-    """The points less stray high values, judged by the medians of three points on either side.
+    """The points less stray high values, which the counter passes by within three points.
 
     Points are judged within their day. Only those near a day's ends meet the rest of the series.
     """
@@ -169,16 +169,16 @@ def _without_spikes(points: DataFrame) -> DataFrame:
     n_points = "count(*) OVER (PARTITION BY edificio_id, counter, day)"
     in_scope = "OVER (PARTITION BY edificio_id, counter, scope ORDER BY time_index)"
 
-    def median(shift: str) -> str:
-        values = [f"{shift}(kwh, {distance}) {in_scope}" for distance in (1, 2, 3)]
-        return f"coalesce(array_sort(array({', '.join(values)}))[1], {values[0]})"
+    def nearest(shift: str) -> str:
+        return f"array({', '.join(f'{shift}(kwh, {n}) {in_scope}' for n in (1, 2, 3))})"
 
-    spike = f"before > 0 AND after >= before AND kwh - after > {_SPIKE_FACTOR} * (after - before)"
+    bypassed = f"low > 0 AND high >= low AND kwh - high > {_SPIKE_FACTOR} * (high - low)"
+    spike = f"exists(before, low -> exists(after, high -> {bypassed}))"
     return (
         points.selectExpr("*", f"least({place}, {n_points} + 1 - {place}) AS depth")
         .selectExpr("*", "explode(if(depth <= 6, array(day, NULL), array(day))) AS scope")
-        .select("*", *named(before=median("lag"), after=median("lead")))
-        .where(f"isnull(scope) = (depth <= 3) AND ({spike}) IS NOT TRUE")
+        .select("*", *named(before=nearest("lag"), after=nearest("lead")))
+        .where(f"isnull(scope) = (depth <= 3) AND {spike} IS NOT TRUE")
         .select(*points.columns)
     )
 

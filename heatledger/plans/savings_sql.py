@@ -51,10 +51,13 @@ unspiked AS (
     SELECT *, lag(kwh) OVER (PARTITION BY edificio_id, counter ORDER BY time_index) AS previous_kwh
     FROM (
         SELECT edificio_id, counter, time_index, kwh,
-               -quantile_disc(-kwh, 0.5) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS low,
-               -quantile_disc(-kwh, 0.5) OVER (w ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS high
+               list(kwh) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS earlier,
+               list(kwh) OVER (w ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS later
         FROM counter_steps WINDOW w AS (PARTITION BY edificio_id, counter ORDER BY time_index)
-    ) WHERE (low > 0 AND high >= low AND kwh - high > 3 * (high - low)) IS NOT TRUE
+    ) WHERE list_contains(
+        flatten([[a > 0 AND b >= a AND kwh - b > 3 * (b - a) FOR b IN later] FOR a IN earlier]),
+        true
+    ) IS NOT TRUE
 ),
 dips AS (
     SELECT f.edificio_id, f.counter, f.time_index AS since, min(p.time_index) AS till
