@@ -2,11 +2,15 @@
 
 Winnowing keeps the smallest k-gram hash of every window of words. Equal windows have the same
 smallest hash, so a document that holds a window of an item shares a fingerprint with the item.
-Fingerprints are joined, and each hit is extended to the windows around it, word by word.
+Fingerprints are joined, and each hit is extended to the windows around it.
+
+A small benchmark is joined within the tasks that read the documents, as a broadcast index. A large
+one is joined by Spark, behind a Bloom filter that keeps most fingerprints out of the shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm import rows
-from heatledger.llm.running import totals_before
+from heatledger.llm.bloom import bloom_filter, maybe_among
 from heatledger.llm.words import (
     ALPHANUMERIC,
+    SECOND_BASE,
     SPANS,
     Words,
     combine,
@@ -25,76 +30,108 @@ from heatledger.llm.words import (
     lists,
     look_up,
     merged_spans,
+    sliced,
     structs,
     text_function,
     window_hashes,
+    word_count,
 )
 from heatledger.session import checkpointed
 
 _HITS = f"struct<n_words: bigint, hit_spans: {SPANS}, item_ids: array<string>>"
+_WINDOW_KEY = ["fingerprint", "window"]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, index_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    index_bytes: int = 8 << 20,
+    filter_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Mark the words of ``docs`` that lie in an occurrence of a window of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of digits, letters and non-ASCII
     characters, with A to Z lowered. A window is ``window`` consecutive words of an item, or all
-    words of a shorter item; an item without words has none. The result adds ``n_words``, the
+    words of a shorter item; a null or wordless text has none. The result adds ``n_words``, the
     ``hit_spans`` in words, their length ``n_hit``, ``contaminated``, and the distinct
-    ``item_ids`` as sorted strings. An item without an id makes hits but is not listed.
+    ``item_ids`` as sorted strings. An item without an id makes hits but is not listed. Repeated
+    rows get the same result, and an empty benchmark hits nothing.
 
-    The items' fingerprints are broadcast, so no document is shuffled. A benchmark with more than
-    ``index_bytes`` of text is cut into parts of that size, and the corpus is read once for each.
+    The sizes only choose the plan. A benchmark of up to ``index_bytes`` is broadcast, and nothing
+    is shuffled. Of a larger one, just a filter of up to ``filter_bytes`` is; that works best at
+    an eighth of the benchmark's size or more.
     """
-    if window < 1 or index_bytes < 1:
-        raise ValueError("The window and the index size must be positive.")
-    context = docs.sparkSession.sparkContext
-    searches = [
-        text_function(partial(_search, index=context.broadcast(_index(part, window))), _HITS)
-        for part in _parts(benchmark, index_bytes)
-    ]
-    if len(searches) == 1:
-        found = rows.with_fields(docs, searches[0]("text"))
+    if min(window, index_bytes, filter_bytes) < 1:
+        raise ValueError("The window and both sizes must be positive.")
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text != ''")
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    (total,) = items.agg(F.zeroifnull(F.sum(size))).first()
+    if total <= index_bytes:
+        index = docs.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window))
+        found = rows.with_fields(docs, text_function(partial(_search, index=index), _HITS)("text"))
     else:
-        named = docs.select("doc_id", rows.text_hash(), "text")
-        passes = (named.select("doc_id", "text_hash", find("text").alias("h")) for find in searches)
-        found = _with_merged_hits(docs, reduce(DataFrame.union, passes))
+        found = _with_joined_hits(docs, items, window, min(filter_bytes, total))
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end - span.start)")
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
-def _parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The items, in tables of at most ``index_bytes`` and one item more."""
-    items = benchmark.selectExpr(
-        "string(item_id) AS item_id", "text", "octet_length(concat_ws(' ', item_id, text)) AS size"
-    ).where("text != ''")
-    (total,) = items.agg(F.sum("size")).first()
-    if (total or 0) <= index_bytes:
-        yield items.toArrow()
-        return
-    placed = totals_before(items, [], ["item_id", "size"], before=F.col("size"))
-    placed = checkpointed(placed.withColumn("part", F.expr(f"before DIV {index_bytes}")))
-    for (part,) in placed.select("part").distinct().collect():
-        yield placed.where(F.col("part") == part).toArrow()
-
-
-def _gram_length(width: int) -> int:
-    return width // 2 + 1
-
-
 def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of the windows of ``width`` words at ``starts``, and whose each one is.
 
     Neighbouring windows mostly have the same smallest k-gram, which is then given only once:
     fingerprint ``f`` belongs to the windows at ``starts[bounds[f]:bounds[f + 1]]``.
     """
-    k = _gram_length(width)
+    k = width // 2 + 1
     grams = window_hashes(hashes, np.arange(len(hashes) - k + 1), k)
     smallest = reduce(np.minimum, (grams[starts + shift] for shift in range(width - k + 1)))
     changes = np.flatnonzero(np.diff(smallest, prepend=~smallest[:1]))
-    return smallest[changes], np.append(changes, len(starts))
+    # Windows of another width may have the same k-gram, but cannot be equal.
+    return combine(smallest[changes], np.array([width])), np.append(changes, len(starts))
+
+
+class _Windows(NamedTuple):
+    """Windows of one width: their texts, first words, fingerprints and hashes of all words."""
+
+    text: np.ndarray
+    start: np.ndarray
+    fingerprint: np.ndarray
+    window: np.ndarray
+
+    def key(self) -> dict[str, np.ndarray]:
+        """The columns by which Spark joins them."""
+        return {name: getattr(self, name).view(np.int64) for name in _WINDOW_KEY}
+
+
+class _Texts:
+    """Several items or documents, cut into hashed words."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = Words(texts, ALPHANUMERIC, lower_ascii=True)
+        self.hashes = self.words.hashes()
+
+    def item_windows(self, window: int) -> Iterator[tuple[int, _Windows]]:
+        """Each width that the windows of these items have, with all windows of that width."""
+        counts = self.words.counts
+        widths = np.minimum(counts, window)
+        for width in np.unique(widths[widths > 0]).tolist():
+            item, position = expand(np.where(widths == width, counts - width + 1, 0))
+            yield width, self._extended(item, position, width, lambda every: np.arange(len(every)))
+
+    def candidates(self, width: int, choose: Callable[[np.ndarray], np.ndarray]) -> _Windows:
+        """The windows around those fingerprints whose indexes ``choose`` gives."""
+        return self._extended(*self.words.windows(width), width, choose)
+
+    def _extended(
+        self, text: np.ndarray, position: np.ndarray, width: int, choose: Callable
+    ) -> _Windows:
+        starts = self.words.first[text] + position
+        fingerprints, bounds = winnow(self.hashes, starts, width)
+        chosen = choose(fingerprints)
+        owner, step = expand(bounds[chosen + 1] - bounds[chosen])
+        around = bounds[chosen][owner] + step
+        whole = window_hashes(self.hashes, starts[around], width, SECOND_BASE)
+        return _Windows(text[around], starts[around], fingerprints[chosen][owner], whole)
 
 
 def _index(items: pa.Table, window: int) -> dict:
@@ -102,46 +139,42 @@ def _index(items: pa.Table, window: int) -> dict:
     items = items.sort_by("item_id")
     ids = items["item_id"].combine_chunks().dictionary_encode()
     id_numbers = ids.indices.fill_null(-1).to_numpy()
-    words = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower_ascii=True)
-    hashes, widths = words.hashes(), np.minimum(words.counts, window)
+    texts = _Texts(items["text"].combine_chunks())
     by_width = {}
-    for width in np.unique(widths[widths > 0]).tolist():
-        item, position = expand(np.where(widths == width, words.counts - width + 1, 0))
-        starts = words.first[item] + position
-        windows = window_hashes(hashes, starts, width)
+    for width, (item, starts, fingerprints, windows) in texts.item_windows(window):
         # An item that repeats a window is listed for it only once.
         _, order = np.unique(combine(windows, id_numbers[item]), return_index=True)
         order = order[np.argsort(windows[order])]
         distinct, first = np.unique(windows[order], return_index=True)
         by_width[width] = {
-            "fingerprints": np.unique(winnow(hashes, starts, width)[0]),
+            "fingerprints": np.unique(fingerprints),
             "windows": distinct,
             "starts": starts[order][first],
             "id_bounds": np.append(first, len(order)),
             "id_numbers": id_numbers[item[order]],
         }
-    return {"ids": ids.dictionary.cast(pa.string()), "hashes": hashes, "by_width": by_width}
+    return {"ids": ids.dictionary.cast(pa.string()), "hashes": texts.hashes, "by_width": by_width}
+
+
+def _among(fingerprints: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return look_up(fingerprints, known)[0]
 
 
 def _search(texts: pa.Array, index: Broadcast) -> pa.Array:
-    words = Words(texts, ALPHANUMERIC, lower_ascii=True)
-    hashes, item_hashes = words.hashes(), index.value["hashes"]
+    """The `_HITS` of each text. Windows are compared with those of the index word by word."""
+    docs = _Texts(texts)
+    hashes, item_hashes = docs.hashes, index.value["hashes"]
     spans, mentions = [np.empty((3, 0), np.int64)], [np.empty((2, 0), np.int64)]
     for width, known in index.value["by_width"].items():
-        text, position = words.windows(width)
-        starts = words.first[text] + position
-        fingerprints, bounds = winnow(hashes, starts, width)
-        shared, _ = look_up(fingerprints, known["fingerprints"])
-
-        owner, step = expand(bounds[shared + 1] - bounds[shared])
-        around = bounds[shared][owner] + step
-        likely, window = look_up(window_hashes(hashes, starts[around], width), known["windows"])
-        ours, theirs = starts[around[likely]], known["starts"][window]
+        around = docs.candidates(width, partial(_among, known=known["fingerprints"]))
+        likely, window = look_up(around.window, known["windows"])
+        ours, theirs = around.start[likely], known["starts"][window]
         equal = np.all([hashes[ours + i] == item_hashes[theirs + i] for i in range(width)], axis=0)
-        hit, window = around[likely][equal], window[equal]
-        spans.append([text[hit], position[hit], position[hit] + width])
+        text, window = around.text[likely][equal], window[equal]
+        position = ours[equal] - docs.words.first[text]
+        spans.append([text, position, position + width])
 
-        holder, window = np.unique([text[hit], window], axis=1)
+        holder, window = np.unique([text, window], axis=1)
         first = known["id_bounds"][window]
         owner, step = expand(known["id_bounds"][window + 1] - first)
         mentions.append([holder[owner], known["id_numbers"][first[owner] + step]])
@@ -149,23 +182,67 @@ def _search(texts: pa.Array, index: Broadcast) -> pa.Array:
     holder, number = np.unique(np.hstack(mentions), axis=1)
     named = number >= 0
     return structs(
-        n_words=words.counts,
+        n_words=docs.words.counts,
         hit_spans=merged_spans(len(texts), *np.hstack(spans)),
         item_ids=lists(len(texts), holder[named], index.value["ids"].take(number[named])),
     )
 
 
+def _with_joined_hits(
+    docs: DataFrame, items: DataFrame, window: int, filter_bytes: int
+) -> DataFrame:
+    """``docs`` with their `_HITS`. Windows count as equal if fingerprint and 64-bit hash are."""
+    known = checkpointed(
+        items.mapInArrow(
+            partial(_item_rows, window=window),
+            "fingerprint bigint, window bigint, width bigint, item_id string",
+        )
+        .groupBy(*_WINDOW_KEY, "width")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    widths = sorted(width for (width,) in known.select("width").distinct().collect())
+    context = docs.sparkSession.sparkContext
+    cells = context.broadcast(bloom_filter(known, "fingerprint", filter_bytes))
+    named = docs.select("doc_id", rows.text_hash(), "text")
+    candidates = named.mapInArrow(
+        partial(_candidate_rows, widths=widths, cells=cells),
+        "fingerprint bigint, window bigint, start bigint, " + named.drop("text").schema.toDDL(),
+    )
+    span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+    # A shuffle of its own lets Spark split the join for a passage that very many documents hold.
+    hits = (
+        candidates.join(known.hint("rebalance"), _WINDOW_KEY)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.arrow_udf(_merge, SPANS)(F.collect_set(span)).alias("spans"), item_ids.alias("ids"))
+    )
+    counted = docs.withColumn("n_words", word_count("text", ALPHANUMERIC))
+    joined, name = rows.with_facts(counted, hits)
+    spans, ids = (F.coalesce(F.col(name)[field], F.array()) for field in ("spans", "ids"))
+    return joined.withColumns({"hit_spans": spans, "item_ids": ids}).drop(name)
+
+
+def _item_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        for width, windows in _Texts(batch["text"]).item_windows(window):
+            ids = batch["item_id"].take(windows.text)
+            yield pa.record_batch(
+                {**windows.key(), "width": np.full(len(ids), width), "item_id": ids}
+            )
+
+
+def _candidate_rows(
+    batches: Iterator[pa.RecordBatch], widths: list[int], cells: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        docs = _Texts(batch["text"])
+        for width in widths:
+            around = docs.candidates(width, partial(maybe_among, cells=cells.value))
+            position = around.start - docs.words.first[around.text]
+            names = {name: batch[name].take(around.text) for name in ("doc_id", "text_hash")}
+            yield pa.record_batch({**around.key(), "start": position, **names})
+
+
 def _merge(spans: pa.Array) -> pa.Array:
     text, _ = expand(spans.value_lengths().to_numpy())
     return merged_spans(len(spans), text, *(edge.to_numpy() for edge in spans.flatten().flatten()))
-
-
-def _with_merged_hits(docs: DataFrame, passes: DataFrame) -> DataFrame:
-    """``docs`` with the hits ``h`` that the passes over all parts have made."""
-    hits = passes.groupBy("doc_id", "text_hash").agg(
-        F.max("h.n_words").alias("n_words"),
-        F.arrow_udf(_merge, SPANS)(F.flatten(F.collect_set("h.hit_spans"))).alias("hit_spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("h.item_ids")))).alias("item_ids"),
-    )
-    joined, name = rows.with_facts(docs, hits)
-    return rows.with_fields(joined, F.col(name).dropFields("doc_id", "text_hash")).drop(name)

@@ -26,9 +26,9 @@ SLICE_BYTES = 2 << 20
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of runs of non-blank characters, counted by Spark itself; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(f"{NON_BLANK}+"))).cast("bigint")
+def word_count(text: Column | str, letters: str = NON_BLANK) -> Column:
+    """The number of runs of ``letters``, counted by Spark itself; 0 for null."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(f"{letters}+"))).cast("bigint")
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,11 +1,20 @@
 import random
 import re
+from functools import partial
 
+import numpy as np
 import pytest
 
+from heatledger.llm.bloom import bloom_filter, maybe_among
 from heatledger.llm.decontamination import find_contamination
 from tests.llm.corpus import by_id, documents, prose, table, words
 
+PLANS = {
+    "broadcast": {},
+    "joined": {"index_bytes": 1},
+    "joined behind a full filter": {"index_bytes": 1, "filter_bytes": 1},
+}
+
 
 def split(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -24,8 +33,12 @@ def hits_of(text, items, window):
     return len(own), len(hit), sorted(ids), bool(hit)
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 400])
-def test_hits_match_brute_force_whether_or_not_the_benchmark_is_cut_up(spark, index_bytes):
+@pytest.fixture(params=PLANS)
+def find(request):
+    return partial(find_contamination, **PLANS[request.param])
+
+
+def test_hits_match_brute_force(spark, find):
     chance = random.Random(0)
 
     def text(n):
@@ -35,12 +48,12 @@ def test_hits_match_brute_force_whether_or_not_the_benchmark_is_cut_up(spark, in
     items = {str(n): text(n) for n in range(3, 22)} | {"none": None, "marks": "?!", "one": "Rare"}
     texts = [text(chance.randrange(50)) for _ in range(150)] + [None, "", "a rare word", "rarely"]
     benchmark = table(spark, item_id=items, text=items.values())
-    result = find_contamination(documents(spark, texts), benchmark, 6, index_bytes)
+    result = find(documents(spark, texts), benchmark, 6)
     found = by_id(result, "n_words", "n_hit", "item_ids", "contaminated")
     assert found == [hits_of(each, items, 6) for each in texts]
 
 
-def test_every_window_of_an_item_is_found_and_nothing_shorter(spark):
+def test_every_window_of_an_item_is_found_and_nothing_shorter(spark, find):
     item = words(40, "item")
     texts = [
         f"{prose(start, 'lead')} {' '.join(item[start : start + n]).upper()} x"
@@ -48,18 +61,38 @@ def test_every_window_of_an_item_is_found_and_nothing_shorter(spark):
         for start in range(31)
     ]
     benchmark = table(spark, item_id=["q"], text=[" ".join(item)])
-    spans = by_id(find_contamination(documents(spark, texts), benchmark), "hit_spans")
+    spans = by_id(find(documents(spark, texts), benchmark), "hit_spans")
     assert spans == [[{"start": start, "end": start + 10}] for start in range(31)] + [[]] * 31
 
 
-def test_windows_do_not_run_from_one_text_into_the_next(spark):
+def test_windows_do_not_run_from_one_text_into_the_next(spark, find):
     docs = table(spark, doc_id=[0, 1, 2], text=["x a", "b y", "b c"]).coalesce(1)
     benchmark = table(spark, item_id=["1", "2"], text=["a b", "c d"])
-    assert by_id(find_contamination(docs, benchmark), "n_hit") == [0, 0, 0]
+    assert by_id(find(docs, benchmark), "n_hit") == [0, 0, 0]
 
 
-def test_repeated_and_missing_item_ids_and_an_empty_benchmark(spark):
+def test_repeated_and_missing_item_ids_and_an_empty_benchmark(spark, find):
     docs = documents(spark, ["a b c d", "e f"])
     benchmark = table(spark, item_id=["7", "7", "7", None], text=["a b", "a b", "c d", "e f"])
-    assert by_id(find_contamination(docs, benchmark), "n_hit", "item_ids") == [(4, ["7"]), (2, [])]
-    assert by_id(find_contamination(docs, benchmark.limit(0)), "n_hit") == [0, 0]
+    assert by_id(find(docs, benchmark), "n_hit", "item_ids") == [(4, ["7"]), (2, [])]
+    assert by_id(find(docs, benchmark.limit(0)), "n_hit") == [0, 0]
+
+
+def test_odd_rows_and_clashing_columns(spark, find):
+    clashing = dict.fromkeys(("found", "start", "window", "n_words", "item_ids"), ["x"] * 5)
+    texts = ["a b", "a b", "c", None, "c a b"]
+    docs = documents(spark, texts, doc_id=[1, 1, 1, 2, None], **clashing)
+    benchmark = table(spark, item_id=["q"], text=["a b"])
+    found = by_id(find(docs, benchmark), "n_words", "n_hit", "item_ids", "start")
+    expected = [(0, 0, []), (1, 0, []), (2, 2, ["q"]), (2, 2, ["q"]), (3, 2, ["q"])]
+    assert sorted(found) == [(*each, "x") for each in expected]
+    assert find(docs.limit(0), benchmark).isEmpty()
+    wordless = table(spark, item_id=["q"], text=["?!"])
+    assert by_id(find(docs, wordless), "n_hit") == [0] * 5
+
+
+def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
+    keys = spark.range(40_000).selectExpr("id", "xxhash64(id) AS key")
+    cells = bloom_filter(keys.where("id < 10000"), "key", n_bytes=20_000)
+    held = maybe_among(keys.toArrow().sort_by("id")["key"].to_numpy().view(np.uint64), cells)
+    assert held[:10_000].tolist() == list(range(10_000)) and len(held) < 10_300
