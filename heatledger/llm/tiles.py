@@ -5,7 +5,7 @@ memory. It gives back one link per member at most, never the pairs.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.components import smallest_connected
+from heatledger.llm.components import connected_components, smallest_connected
 from heatledger.session import checkpointed
 
 # Takes the contents of a tile's members, and gives the square matrix of who is similar to whom.
@@ -24,6 +24,9 @@ _BLOCK_BYTES = 1 << 20
 # Tiles may copy a member once for each block of its group. Beyond this many, the group is *huge*.
 _MAX_BLOCKS = 8
 
+# Another centre is tried as long as the last one gathered this share of the members left to it.
+_MIN_GATHERED = 1 / 32
+
 
 def spanning_links(
     members: DataFrame,
@@ -37,32 +40,24 @@ def spanning_links(
     highest for the member likeliest to resemble the others. It is read several times.
 
     First every block is compared within itself and with its group's centre, which takes one pass
-    and settles a group of close copies of any size. Only the *strays*, which that did not connect
-    to the centre, are then held against the other blocks. If ``link_huge`` is given, it gets the
-    members of huge groups instead, with their ``centre``, and returns their links.
+    and settles a family of close copies of any size. Each further large family takes one more
+    pass. Only the *strays*, which all that did not connect to the centre, are then held against
+    the other blocks. If ``link_huge`` is given, it gets the members of huge groups instead, with
+    their ``centre``, and returns their links.
     """
-    groups = checkpointed(
-        members.groupBy("group").agg(
-            _n_blocks(F.lit(True), block_rows).alias("n_blocks"),
-            F.max(F.struct("centrality", "node"))["node"].alias("centre"),
-        )
-    )
+    groups = checkpointed(members.groupBy("group").agg(*_blocks_and_centre(block_rows)))
     is_huge = (F.col("n_blocks") > _MAX_BLOCKS) & F.lit(link_huge is not None)
     is_cut = (F.col("n_blocks") > 1) & ~is_huge
-    any_huge, any_cut = groups.agg(F.max(is_huge), F.max(is_cut)).first()
+    cut_into = F.when(is_cut, F.col("n_blocks"))
+    any_huge, most_blocks = groups.agg(F.max(is_huge), F.max(cut_into)).first()
 
-    placed = members.join(groups.where(~is_huge), "group")
-    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.expr("node = centre"), all_blocks).otherwise(F.array(_block("n_blocks")))
-    found = _compare_tiles(placed.withColumn("tile", F.explode(blocks)), compare)
-    if any_cut:
+    found = _around_centres(members.join(groups.where(~is_huge), "group"), compare)
+    if most_blocks:
         found = checkpointed(found)
-        settled = found.selectExpr("group", "node", "root AS centre", "false AS stray")
-        spread = checkpointed(
-            members.join(groups.where(is_cut), "group")
-            .join(settled, ["group", "node", "centre"], "left")
-            .withColumn("stray", F.expr("coalesce(stray, node != centre)"))
-        )
+        spread = _with_strays_marked(members.join(groups.where(is_cut), "group"), found)
+        if most_blocks > _MAX_BLOCKS and (more := _further_families(spread, compare, block_rows)):
+            found = reduce(DataFrame.union, more, found)
+            spread = _with_fewer_strays(spread, found)
         found = found.union(_compare_tiles(_stray_tiles(spread, block_rows), compare))
     links = found.select("node", "root")
     if any_huge:
@@ -70,6 +65,51 @@ def spanning_links(
     return links.distinct()
 
 
+def _blocks_and_centre(block_rows: int) -> tuple[Column, Column]:
+    centre = F.max(F.struct("centrality", "node"))["node"]
+    return _n_blocks(F.lit(True), block_rows).alias("n_blocks"), centre.alias("centre")
+
+
+def _around_centres(members: DataFrame, compare: Comparison) -> DataFrame:
+    """The links within each block, to every one of which its group's ``centre`` is added."""
+    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    blocks = F.when(F.expr("node = centre"), all_blocks).otherwise(F.array(_block("n_blocks")))
+    return _compare_tiles(members.withColumn("tile", F.explode(blocks)), compare)
+
+
+def _with_strays_marked(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Each member is a ``stray`` unless one of the links `_around_centres` leads to its centre."""
+    settled = found.selectExpr("group", "node", "root AS centre", "false AS stray")
+    marked = members.drop("stray").join(settled, ["group", "node", "centre"], "left")
+    return checkpointed(marked.withColumn("stray", F.expr("coalesce(stray, node != centre)")))
+
+
+def _further_families(members: DataFrame, compare: Comparison, block_rows: int) -> list[DataFrame]:
+    """The links around one more centre after another, in the groups that have very many strays."""
+    left, families = members.where("stray"), []
+    while True:
+        centres = checkpointed(
+            left.groupBy("group", F.col("n_blocks").alias("n_before"))
+            .agg(*_blocks_and_centre(block_rows))
+            .where(f"n_blocks > {_MAX_BLOCKS} AND n_blocks <= n_before * {1 - _MIN_GATHERED}")
+            .drop("n_before")
+        )
+        if centres.isEmpty():
+            return families
+        recentred = members.drop("centre").join(centres.drop("n_blocks"), "group")
+        families.append(checkpointed(_around_centres(recentred, compare)))
+        left = left.drop("centre", "n_blocks").join(centres, "group")
+        left = _with_strays_marked(left, families[-1]).where("stray")
+
+
+def _with_fewer_strays(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Each member is a ``stray`` unless any chain of the links ``found`` leads to its centre."""
+    roots = connected_components(found.select("node", "root"))
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    homes = checkpointed(rooted.where("node = centre").selectExpr("group", "root AS home"))
+    return checkpointed(rooted.join(homes, "group").withColumn("stray", F.expr("root != home")))
+
+
 def _n_blocks(counted: Column, block_rows: int) -> Column:
     cost = F.greatest(F.octet_length("content"), F.lit(_BLOCK_BYTES // block_rows))
     return F.ceil(F.sum(F.when(counted, F.least(cost, F.lit(_BLOCK_BYTES)))) / _BLOCK_BYTES)

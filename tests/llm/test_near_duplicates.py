@@ -86,20 +86,36 @@ def test_classes_match_brute_force_whatever_the_size_of_blocks(spark, block_rows
     ]
 
 
-def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
-    own = [prose(25, n) for n in range(400)]
-    texts = [f"{prose(100, 'frame')} {each}" for each in (*own, own[0] + " more")]
-    compare, compared = tiles._compare_tiles, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many texts each pass over tiles is given."""
+    compare, counts = tiles._compare_tiles, []
 
     def counting(tiled, comparison):
-        compared.append(tiled.where("typeof(content) = 'string'").count())
+        counts.append(tiled.where("typeof(content) = 'string'").count())
         return compare(tiled, comparison)
 
     monkeypatch.setattr(tiles, "_compare_tiles", counting)
+    return counts
+
+
+def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spark, compared):
+    own = [prose(25, n) for n in range(400)]
+    texts = [f"{prose(100, 'frame')} {each}" for each in (*own, own[0] + " more")]
     classes = by_id(near_duplicate_classes(documents(spark, texts), block_rows=2), "class_id")
     assert classes == [*range(400), 0] and sum(compared) == 2
 
 
+def test_a_class_of_several_large_families_takes_one_pass_for_each(spark, compared):
+    # Each version resembles only the one before and the one after it.
+    story = words(300, "story")
+    versions = [" ".join(story[start : start + 200]) for start in range(0, 80, 16)]
+    texts = versions + [f"{version} copy{n}" for version in versions[::2] for n in range(100)]
+    classes = by_id(near_duplicate_classes(documents(spark, texts), block_rows=4), "class_id")
+    assert classes == [0] * len(texts)
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_the_threshold_is_included_and_counts_matter(spark):
     at, below, refrain = words(104, "at"), words(104, "below"), prose(10, "refrain") + " "
     texts = [" ".join(each) for each in (at, at[:84], below, below[:83])]
