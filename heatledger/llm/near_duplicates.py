@@ -114,14 +114,27 @@ def _with_classes(
         .select("doc_id", "text_hash", "count", "class_id", "class_size", "kept")
     )
     joined, name = rows.with_facts(docs, facts)
-    verdict = F.col(name).dropFields("doc_id", "text_hash", "count")
     if not facts.where("kept AND count > 1").isEmpty():
-        # Rows with one id and one text can only be told apart by counting them off.
-        twins = Window.partitionBy(f"{name}.doc_id", f"{name}.text_hash").orderBy(rows.row_key())
-        verdict = verdict.withField("kept", verdict["kept"] & (F.row_number().over(twins) == 1))
+        joined = _with_one_twin_kept(joined, name)
+    verdict = F.col(name).dropFields("doc_id", "text_hash", "count")
     return rows.with_fields(joined, verdict).drop(name)
 
 
+def _with_one_twin_kept(joined: DataFrame, name: str) -> DataFrame:
+    """Of the rows that share a kept id and text, just one stays kept in the facts ``name``.
+
+    Such twins draw lots where they lie, so that any number of them need not meet in one task.
+    """
+    facts = F.col(name)
+    is_twin = facts["kept"] & (facts["count"] > 1)
+    lot = F.struct(rows.row_key(), F.monotonically_increasing_id())
+    twins = checkpointed(joined.where(is_twin).withColumn(name, facts.withField("lot", lot)))
+    rivals = twins.select(f"{name}.*").groupBy("doc_id", "text_hash")
+    twins, winner = rows.with_facts(twins, checkpointed(rivals.agg(F.min("lot").alias("lot"))))
+    decided = facts.withField("kept", facts["lot"] == F.col(winner)["lot"]).dropFields("lot")
+    return joined.where(~is_twin).union(twins.withColumn(name, decided).drop(winner))
+
+
 def _bucket_members(nodes: DataFrame, bands: int, band_slots: int) -> DataFrame:
     """The nodes of each bucket that has several. Of buckets with the same nodes, one is enough.
 
