@@ -46,18 +46,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``known`` has a ``license_id`` for each ``text``, and defaults to `standard_licenses`. A
     document ``is_license`` if its entire text is such a wording. If not, each entire paragraph and
-    line counts, which is where notices stand; a mention within a line is no match. Case, spacing,
-    punctuation, list marks, copyright lines and the `EQUIVALENTS` make no difference, but any
-    other word does. A null or empty text states no licence, and known wordings that lack an id or
-    any letter or digit are ignored.
+    line counts, which is where notices stand, and so do all paragraphs of a wording in a row, as
+    at the head of a source file. A mention within a line is no match. Case, spacing, punctuation,
+    list marks, copyright lines and the `EQUIVALENTS` make no difference, but any other word does.
+    A null or empty text states no licence, and known wordings that lack an id or any letter or
+    digit are ignored.
     """
-    known = standard_licenses(docs.sparkSession) if known is None else known
-    wordings = known.where("license_id IS NOT NULL").withColumn("unit", _bare_lines("text"))
-    digests = checkpointed(
-        wordings.where(F.col("unit").rlike("[^\n]"))
-        .select(_digest(F.col("unit")), F.col("license_id").cast("string"))
-        .distinct()
-    )
+    digests = _known_digests(standard_licenses(docs.sparkSession) if known is None else known)
     if fits_broadcast(digests, measured_bytes):
         digests = F.broadcast(digests)
 
@@ -65,11 +60,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     matches = (
         docs.select("doc_id", rows.text_hash(), units.alias("units"))
         .select("doc_id", "text_hash", F.posexplode_outer("units").alias("number", "unit"))
-        .select("doc_id", "text_hash", "number", _digest(F.col("unit")))
+        .select("doc_id", "text_hash", "number", _digest(F.col("unit")).alias("digest"))
         .join(digests, "digest")
+        .withColumn("start", F.col("number") - F.col("part"))
+        .groupBy("doc_id", "text_hash", "license_id", "wording", "n_parts", "start")
+        .agg(F.collect_set("part").alias("parts"))
+        .where("size(parts) = n_parts")
         .groupBy("doc_id", "text_hash")
         .agg(
-            F.collect_set(F.when(F.col("number") == 0, F.col("license_id"))).alias("entire"),
+            F.collect_set(F.when(F.col("start") == 0, F.col("license_id"))).alias("entire"),
             F.collect_set("license_id").alias("anywhere"),
         )
     )
@@ -79,15 +78,43 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return joined.withColumns({"licenses": F.sort_array(ids), "is_license": is_license}).drop(name)
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``part`` of each ``wording``: in one piece, and by paragraphs."""
+    bare = F.col("bare")
+    return checkpointed(
+        known.where("license_id IS NOT NULL")
+        .select(F.col("license_id").cast("string"), _bare_lines("text").alias("bare"))
+        .where(bare.rlike("[^\n]"))
+        .select("license_id", F.explode(F.array(F.array(bare), _paragraphs(bare))).alias("parts"))
+        .withColumn("parts", F.transform("parts", _digest))
+        .selectExpr(
+            "license_id",
+            "xxhash64(parts) AS wording",
+            "size(parts) AS n_parts",
+            "posexplode(parts) AS (part, digest)",
+        )
+        .distinct()
+    )
+
+
 def _bare_lines(text: str) -> Column:
     """Only the lower-case letters and digits of each line."""
     terms = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}|{_LIST_MARK}", "")
     return F.regexp_replace(F.replace(terms, F.lit(" & "), F.lit("and")), _NOT_WORDING, "")
 
 
+def _paragraphs(bare: Column) -> Column:
+    return F.array_remove(F.split(F.trim(bare, F.lit("\n")), "\n\n+"), "")
+
+
 def _units(bare: Column) -> Column:
-    """The entire text first, then those of its paragraphs and lines that differ from it."""
-    return F.array_distinct(F.concat(F.array(bare), F.split(bare, "\n\n"), F.split(bare, "\n")))
+    """The entire text, then its paragraphs in order if it has several, then any other lines."""
+
+    def around(paragraphs: Column) -> Column:
+        several = F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array())
+        return F.concat(F.array(bare), several, F.array_except(F.split(bare, "\n"), paragraphs))
+
+    return rows.let(_paragraphs(bare), around)
 
 
 def _digest(unit: Column) -> Column:
@@ -97,4 +124,4 @@ def _digest(unit: Column) -> Column:
     # In front of a licence, this formula is part of the copyright line.
     wording = F.regexp_replace(wording, "allrightsreserved(?=.)", "")
     # A key that cannot be null is not worked out a second time just to filter nulls.
-    return F.coalesce(F.unhex(F.sha2(wording, 256)), F.lit(b"")).alias("digest")
+    return F.coalesce(F.unhex(F.sha2(wording, 256)), F.lit(b""))

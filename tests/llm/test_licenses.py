@@ -45,3 +45,21 @@ def test_own_wordings_with_repeats_ties_and_gaps(spark):
     known = table(spark, license_id=ids, text=texts)
     found = scan_licenses(documents(spark, ["DO IT", "x", "!"]), known)
     assert by_id(found, "licenses") == [["A", "B"], [], []]
+
+
+def test_all_paragraphs_of_a_licence_in_a_row_count_within_a_longer_text(spark):
+    def source_file(*paragraphs):
+        # The holder and the code are made up for the test.
+        header = "\n\n".join(["Copyright (c) 2020 Somebody", *paragraphs]).replace("\n", "\n * ")
+        return f"/*\n * {header}\n */\nint main() {{ return 0; }}\n"
+
+    grant, condition, disclaimer = MIT.split("\n\n")
+    texts = [
+        source_file(grant, condition, disclaimer),
+        source_file(condition, grant, "", condition, disclaimer),
+        source_file(grant, disclaimer),
+        source_file(grant, condition, "It shall be used for good.", disclaimer),
+        source_file(condition, grant, disclaimer),
+    ]
+    found = by_id(scan_licenses(documents(spark, texts)), "licenses", "is_license")
+    assert found == [(["MIT"], False)] * 2 + [([], False)] * 3
