@@ -36,6 +36,8 @@ def plan_shards(
     itself. A repeated row gets a slot each time.
 
     The result also has ``doc_id``, ``row_key`` and the checksum ``text_crc32``, but no texts.
+    With ``n_shards``, a last packing of at most 768 bins a shard runs in the calling process, so
+    give a ``capacity`` for thousands of shards.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")

@@ -55,6 +55,9 @@ OPERATORS = {
     "decontamination": lambda docs: find_contamination(
         docs, docs.selectExpr("doc_id AS item_id", "text")
     ),
+    "decontamination_by_join": lambda docs: find_contamination(
+        docs, docs.selectExpr("doc_id AS item_id", "text"), index_bytes=1
+    ),
     "quality": apply_quality_rules,
     "sharding": partial(shard_documents, n_shards=8),
     "line_templates": drop_template_lines,
