@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.functions.periods import utc_day
-from heatledger.session import estimated_bytes
+from heatledger.session import estimated_bytes, source_bytes, tasks_needed
 
 
 def spread_buildings(df: DataFrame) -> DataFrame:
@@ -25,6 +25,15 @@ def spread_buildings(df: DataFrame) -> DataFrame:
     return df.repartition(min(useful, allowed), "edificio_id")
 
 
+def spread_points(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys``, in as many tasks as keep each one's share of the readings small.
+
+    Small inputs are left as they are.
+    """
+    tasks = tasks_needed(df.sparkSession, source_bytes(df))
+    return df.repartition(tasks, *keys) if tasks else df
+
+
 def cumulative_use(
     df: DataFrame, value: str, total: str, series: Sequence[str] = ("edificio_id",)
 ) -> DataFrame:
@@ -54,12 +63,14 @@ def label_runs(df: DataFrame, series: Sequence[str], position: str) -> DataFrame
 def distinct_by_day(readings: DataFrame, series: Sequence[str], *columns: str) -> DataFrame:
     """The distinct ``time_index`` and ``columns`` of each series, partitioned by it and ``day``.
 
-    This takes one shuffle, before which copies are folded and a day's readings are packed.
+    Copies are folded and a day's readings are packed before any shuffle. They are unpacked only
+    after `spread_points` has dealt out the days.
     """
     reading = F.struct("time_index", *columns)
     return (
         readings.groupBy(*series, utc_day("time_index").alias("day"))
         .agg(F.collect_set(reading).alias("readings"))
+        .transform(spread_points, *series, "day")
         .select(*series, "day", F.inline_outer("readings"))
     )
 

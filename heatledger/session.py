@@ -1,5 +1,6 @@
 """Working with the Spark session: its settings, its shared folder and its size estimates."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_UNKNOWN_SIZE = 2**63 - 1
+
+# Stored readings take some thirty times their size in memory once they are grouped and sorted.
+_STORED_BYTES_PER_TASK = 8 << 20
+
 RECOMMENDED_SETTINGS = {
     # Results never depend on the session's zone; UTC only makes printed times match the periods.
     "spark.sql.session.timeZone": "UTC",
@@ -70,6 +76,28 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The size of the sources of ``df``, which joins do not inflate. Nothing is run to get it.
+
+    Sources of unknown size, such as databases and checkpoints, count as nothing.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (int(it.stats().sizeInBytes()) for it in sources if it.nodeName() != "LogicalRDD")
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def tasks_needed(spark: SparkSession, stored_bytes: int) -> int | None:
+    """How many tasks can sort the rows of so many stored bytes, or None if they are only a few.
+
+    Adaptive execution goes by compressed bytes and never adds tasks, so it fills them ever more as
+    the input grows.
+    """
+    tasks = stored_bytes // _STORED_BYTES_PER_TASK + 1
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores if tasks > 2 else None
+
+
 def measured_bytes(df: DataFrame) -> int:
     """The size of ``df`` as text, found by reading it. Estimates after a join are far too high."""
     (size,) = df.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
