@@ -13,7 +13,7 @@ from heatledger.operators.counters import daily_extremes, merged_extremes, use_f
 from heatledger.operators.filters import filter_half_open
 from heatledger.operators.validation import PLAUSIBLE_RANGES, assess_readings, verdict_report
 from heatledger.schemas import DEVICE, INT, LONG, MEASURES, STRING, TELEMETRY, extended
-from heatledger.session import checkpointed, side_by_side
+from heatledger.session import checkpointed, side_by_side, source_bytes
 from heatledger.sources.files import Folder
 from heatledger.sources.gateway import parse_gateway_messages
 from heatledger.sources.inputs import (
@@ -22,7 +22,7 @@ from heatledger.sources.inputs import (
     read_table,
     scan_telemetry,
 )
-from heatledger.sources.tables import Layout, VersionedTable, conform, store
+from heatledger.sources.tables import Layout, VersionedTable, conform, in_ranges, store
 
 MERGED_LAYOUT = Layout.by_month(extended(TELEMETRY, message_id=LONG), "time_index")
 
@@ -88,7 +88,11 @@ def _latest_per_instant(readings: DataFrame) -> DataFrame:
 def merge_readings(table: VersionedTable, *readings: DataFrame) -> None:
     """Upsert readings into a table of the `MERGED_LAYOUT`, by the rules of `merge_messages`."""
     incoming = reduce(DataFrame.union, (conform(rows, table.layout.schema) for rows in readings))
-    table.merge(_latest_per_instant(incoming), _INSTANT, _latest_per_instant)
+    if table.version:
+        table.merge(_latest_per_instant(incoming), _INSTANT, _latest_per_instant)
+    else:
+        by_time = in_ranges(incoming, source_bytes(incoming), "time_index", *DEVICE)
+        table.append(_latest_per_instant(by_time), in_order=True)
 
 
 def merge_messages(

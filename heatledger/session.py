@@ -110,11 +110,11 @@ def fits_broadcast(df: DataFrame, size_of: Callable[[DataFrame], int] = estimate
     return size_of(df) <= limit
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
     All have ended when this returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -14,16 +14,24 @@ A table has one writer at a time; one that was overtaken fails instead of undoin
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from heatledger.functions.periods import month_start, utc_day_sql
-from heatledger.session import checkpointed, fits_broadcast, measured_bytes
+from heatledger.session import (
+    checkpointed,
+    estimated_bytes,
+    fits_broadcast,
+    measured_bytes,
+    side_by_side,
+    tasks_needed,
+)
 from heatledger.sources.files import Folder
 
 # Names an update that must not be applied twice: a series, and a number that rises within it.
@@ -32,12 +40,16 @@ Mark = tuple[str, int]
 # Turns rows among which keys repeat into one row per key.
 Combiner = Callable[[DataFrame], DataFrame]
 
+# A Bloom filter of this many 64-bit words lets 1 in 100 other rows pass at two million keys.
+_FILTER_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's schema, and the SQL expression that gives each row's partition a plain label.
 
-    With a column in ``sorted_by``, each partition is written as few files, each sorted by it.
+    With a column in ``sorted_by``, each partition is written as few files, each sorted by it. A
+    merge into a large table may join such files end to end.
     """
 
     schema: StructType
@@ -63,6 +75,30 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def in_ranges(rows: DataFrame, stored_bytes: int, *order: str) -> DataFrame:
+    """``rows``, which take about ``stored_bytes`` as files, partitioned into ranges of ``order``.
+
+    This one shuffle serves both a grouping that includes those columns and a write ``in_order``.
+    """
+    if tasks := tasks_needed(rows.sparkSession, stored_bytes):
+        return rows.repartitionByRange(tasks, *order)
+    return rows.repartitionByRange(*order)
+
+
+def _split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and those that surely have none, with no shuffle.
+
+    What is broadcast is a Bloom filter, whose size is bounded however many keys there are.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(_FILTER_WORDS))
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (40, 46, 52)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = stored.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(stored.columns), marked.where(~passes).select(stored.columns)
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:08}.json"
 
@@ -139,10 +175,13 @@ class VersionedTable:
         """Whether the update with this mark, or a later one of its series, has been applied."""
         return mark is not None and self._marks.get(mark[0], mark[1] - 1) >= mark[1]
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add rows, unless ``mark`` shows that they were added before."""
+    def append(self, rows: DataFrame, mark: Mark | None = None, in_order: bool = False) -> None:
+        """Add rows, unless ``mark`` shows that they were added before.
+
+        Rows ``in_order`` are `in_ranges` of the sort column already, and are not shuffled again.
+        """
         if not self.has(mark):
-            self._commit(rows, replaced=(), mark=mark)
+            self._commit(rows, replaced=(), mark=mark, in_order=in_order)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -178,22 +217,38 @@ class VersionedTable:
     ) -> None:
         """Add ``rows``, one per ``key``, and ``combine`` them with stored rows of the same key.
 
-        Nothing happens if ``mark`` shows that they were merged before. If they are few, the other
-        rows of their partitions are copied over without a shuffle.
+        Nothing happens if ``mark`` shows that they were merged before. Where their partitions are
+        large, the other rows in them are copied over without a shuffle or a sort.
         """
         if self.has(mark):
             return
         if self._folders:
             rows = checkpointed(rows)
+        copied = {}
         if partitions := self.stored_partitions_of(rows):
             stored, keys = self.read(partitions), rows.select(*key)
-            if fits_broadcast(keys, measured_bytes):
+            if tasks_needed(self.spark, estimated_bytes(stored)):
+                matched, copied = self._split(partitions, rows, key)
+                rows = combine(matched.unionByName(rows))
+            elif fits_broadcast(keys, measured_bytes):
                 matched = stored.join(F.broadcast(keys), list(key), "left_semi")
                 others = stored.join(F.broadcast(keys), list(key), "left_anti")
                 rows = others.unionByName(combine(matched.unionByName(rows)))
             else:
                 rows = combine(stored.unionByName(rows))
-        self._commit(rows, partitions, mark)
+        self._commit(rows, partitions, mark, copied=copied)
+
+    def _split(
+        self, partitions: Sequence[str], rows: DataFrame, key: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The stored rows that may share a ``key`` with ``rows``, and the others by partition."""
+        # Equal keys only hash alike if their types are the same.
+        typed, label_of = conform(rows, self.layout.schema), F.expr(self.layout.partition)
+        matched, others = {}, {}
+        for label in partitions:
+            keys = typed.where(label_of.cast("string") == label).select(*key)
+            matched[label], others[label] = _split_by_keys(self.read([label]), keys)
+        return reduce(DataFrame.union, matched.values()), others
 
     def crowded_partitions(self, max_folders: int = 1) -> list[str]:
         """The partitions that appends have spread over more than ``max_folders`` folders."""
@@ -222,13 +277,28 @@ class VersionedTable:
         names = (name for name in self._folder.names(write) if name.startswith("part="))
         return {name.removeprefix("part="): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], mark: Mark | None = None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        replaced: Sequence[str],
+        mark: Mark | None = None,
+        in_order: bool = False,
+        copied: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         write = f"data/{uuid.uuid4().hex}"
         schema, partition = self.layout.schema, self.layout.partition
         labelled = conform(rows, schema).selectExpr("*", f"{partition} AS part")
         if order := self.layout.sorted_by:
-            labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", order)
-        labelled.write.partitionBy("part").parquet(f"{self.location}/{write}")
+            gathered = labelled if in_order else labelled.hint("rebalance", "part")
+            labelled = gathered.sortWithinPartitions("part", order)
+        path, codec = f"{self.location}/{write}", "zstd" if in_order or copied else None
+        labelled.write.partitionBy("part").parquet(path, compression=codec)
+
+        def copy(label: str) -> None:
+            # Spark sorts whatever it writes by partition, so each folder is filled on its own.
+            copied[label].write.parquet(f"{path}/part={label}", "append", compression=codec)
+
+        side_by_side(self.spark, *(partial(copy, label) for label in copied or ()))
 
         folders = {label: kept for label, kept in self._folders.items() if label not in replaced}
         for label, folder in self._written_partitions(write).items():

@@ -4,11 +4,14 @@ The tables are tiny. A compression factor makes Spark, and so the library, take
 """
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from heatledger.jobs.telemetry import MERGED_LAYOUT, merge_readings
 from heatledger.plans.catalogue import QUERIES
-from tests.support import assert_rows, rows_of
+from heatledger.sources.tables import VersionedTable
+from tests.support import METER, assert_rows, reading, rows_of, telemetry, utc
 from tests.test_physical_plans import plan_of
 
 
@@ -44,3 +47,53 @@ def test_days_are_sorted_in_more_tasks_as_the_input_grows(spark, large, awkward_
     assert min(day_tasks(plan_of(spread)), default=0) >= 10
     assert min(day_tasks(plan_of(wider)), default=0) >= 1000
     assert_rows(spread, rows_of(plain))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every frame that is written."""
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write.fget
+
+    def write(df):
+        plans.append(plan_of(df))
+        return writer(df)
+
+    monkeypatch.setattr(frames, "write", property(write))
+    return plans
+
+
+def test_a_history_is_shuffled_once_however_many_batches_follow(spark, tmp_path, written_plans):
+    def hourly(hours, **values):
+        times = (utc("2022-01-31") + timedelta(hours=hour) for hour in hours)
+        return [reading(METER, time, **values) for time in times]
+
+    history = telemetry(spark, hourly(range(48), gas=1) * 2)
+    merge_readings(VersionedTable(spark, str(tmp_path), MERGED_LAYOUT), history)
+    assert written_plans.pop().count("Exchange") == 1
+
+    session = taking_for(spark, tmp_path, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = VersionedTable(session, str(tmp_path))
+    corrected = hourly([3, 30, 800], gas=2, received_at=utc("2022-04-01"))
+    outdated = hourly([4], gas=3, received_at=utc("2022-01-01"))
+    for _ in range(2):
+        merge_readings(table, telemetry(session, corrected + outdated))
+    copies = [plan for plan in written_plans if "Sort" not in plan]
+    assert len(copies) == 2 + 3
+    assert not any("Exchange" in plan.partition("FileScan")[0] for plan in copies)
+    expected = hourly({*range(48)} - {3, 30}, gas=1) + corrected
+    assert_rows(table.read().drop("message_id"), rows_of(telemetry(spark, expected)))
+    assert not table.crowded_partitions()
+
+
+def test_a_merge_is_exact_when_its_keys_overfill_the_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("heatledger.sources.tables._FILTER_WORDS", 1)
+    history = [reading(f"meter {number}", "2022-01-01", gas=1) for number in range(200)]
+    merge_readings(VersionedTable(spark, str(tmp_path), MERGED_LAYOUT), telemetry(spark, history))
+    session = taking_for(spark, tmp_path, 100)
+    table = VersionedTable(session, str(tmp_path))
+    corrected = [reading(f"meter {number}", "2022-01-01", gas=2) for number in range(40)]
+    merge_readings(table, telemetry(session, corrected))
+    expected = telemetry(spark, corrected + history[40:])
+    assert_rows(table.read().drop("message_id"), rows_of(expected))
