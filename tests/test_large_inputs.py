@@ -39,6 +39,7 @@ def large(spark, awkward_data):
     "name",
     [
         "stuck_sensors",
+        "counter_use_reconciliation",
     ],
 )
 def test_days_are_sorted_in_more_tasks_as_the_input_grows(spark, large, awkward_data, name):
