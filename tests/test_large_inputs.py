@@ -40,6 +40,7 @@ def large(spark, awkward_data):
     [
         "stuck_sensors",
         "counter_use_reconciliation",
+        "interpolated_daily_use",
     ],
 )
 def test_days_are_sorted_in_more_tasks_as_the_input_grows(spark, large, awkward_data, name):
