@@ -10,7 +10,13 @@ from heatledger.functions.columns import named, stacked
 from heatledger.functions.periods import MICROS_PER_DAY, utc_day
 from heatledger.operators.counters import counter_extremes
 from heatledger.operators.filters import filter_meter_readings
-from heatledger.operators.series import distinct_by_day, over_day, with_neighbours
+from heatledger.operators.series import (
+    distinct_by_day,
+    over_day,
+    spread_for_joins,
+    spread_points,
+    with_neighbours,
+)
 from heatledger.schemas import BIOMASS, COUNTERS, GAS
 from heatledger.session import checkpointed
 
@@ -167,18 +173,27 @@ def _without_spikes(points: DataFrame) -> DataFrame:
     """
     place = f"row_number() {over_day(COUNTER)}"
     n_points = "count(*) OVER (PARTITION BY edificio_id, counter, day)"
+    depth = f"least({place}, {n_points} + 1 - {place})"
     in_scope = "OVER (PARTITION BY edificio_id, counter, scope ORDER BY time_index)"
 
-    def nearest(shift: str) -> str:
-        return f"array({', '.join(f'{shift}(kwh, {n}) {in_scope}' for n in (1, 2, 3))})"
+    def nearest(window: str) -> dict[str, str]:
+        return {
+            side: f"array({', '.join(f'{shift}(kwh, {n}) {window}' for n in (1, 2, 3))})"
+            for side, shift in (("before", "lag"), ("after", "lead"))
+        }
 
     bypassed = f"low > 0 AND high >= low AND kwh - high > {_SPIKE_FACTOR} * (high - low)"
     spike = f"exists(before, low -> exists(after, high -> {bypassed}))"
     return (
-        points.selectExpr("*", f"least({place}, {n_points} + 1 - {place}) AS depth")
-        .selectExpr("*", "explode(if(depth <= 6, array(day, NULL), array(day))) AS scope")
-        .select("*", *named(before=nearest("lag"), after=nearest("lead")))
-        .where(f"isnull(scope) = (depth <= 3) AND {spike} IS NOT TRUE")
+        points.select("*", *named(depth=depth, **nearest(over_day(COUNTER))))
+        .selectExpr(
+            *points.columns,
+            f"if(depth > 3, {spike} IS TRUE, NULL) AS is_spike",
+            "if(depth > 6, day, NULL) AS scope",
+        )
+        .transform(spread_points, *COUNTER, "scope")
+        .select("*", *named(**nearest(in_scope)))
+        .where(f"coalesce(is_spike, {spike}) IS NOT TRUE")
         .select(*points.columns)
     )
 
@@ -218,8 +233,11 @@ def without_glitches(points: DataFrame) -> DataFrame:
     counter was reset and is counting up again. Zeros before the first positive value are a glitch
     if that value is over a hundred times the mean step after it; otherwise the meter was new.
     """
-    points = checkpointed(_without_spikes(points))
-    days = points.groupBy(*COUNTER, "day").agg(
+    kept = checkpointed(_without_spikes(points))
+    # With no nulls left for the joins to filter, all uses of the points share one shuffle.
+    known = " AND ".join(f"{name} IS NOT NULL" for name in (*COUNTER, "day", "time_index", "kwh"))
+    by_day = spread_for_joins(kept.where(known), *COUNTER, "day", sized_like=points)
+    days = kept.groupBy(*COUNTER, "day").agg(
         *named(
             kwh="max(kwh)",
             since="min(time_index)",
@@ -239,12 +257,13 @@ def without_glitches(points: DataFrame) -> DataFrame:
     )
     starts_falsely = f"since < before AND first_kwh > {_IMPLAUSIBLE_STEPS} * mean_step"
     spoilt_days = (
-        _dips(points, counters.select(*COUNTER, "highs"))
+        _dips(by_day, counters.select(*COUNTER, "highs"))
         .unionByName(counters.where(starts_falsely).select(*COUNTER, "since", "before"))
         .withColumn("day", F.explode(F.sequence(utc_day("since"), utc_day("before"))))
+        .transform(spread_for_joins, *COUNTER, "day", sized_like=points)
         .groupBy(*COUNTER, "day")
         .agg(*named(glitches="collect_list(struct(since, before))"))
     )
     is_false = "exists(glitches, it -> time_index >= it.since AND time_index < it.before)"
-    marked = points.join(spoilt_days, [*COUNTER, "day"], "left")
+    marked = by_day.join(spoilt_days, [*COUNTER, "day"], "left")
     return marked.where(f"{is_false} IS NOT TRUE").drop("glitches")

@@ -34,6 +34,15 @@ def spread_points(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df
 
 
+def spread_for_joins(df: DataFrame, *keys: str, sized_like: DataFrame) -> DataFrame:
+    """`spread_points` for a checkpoint of ``sized_like``, in one shuffle that joins can share."""
+    spark = df.sparkSession
+    tasks = tasks_needed(spark, source_bytes(sized_like))
+    # With fewer partitions than the session's, each join would have a shuffle of its own.
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, fewest), *keys) if tasks else df
+
+
 def cumulative_use(
     df: DataFrame, value: str, total: str, series: Sequence[str] = ("edificio_id",)
 ) -> DataFrame:

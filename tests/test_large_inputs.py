@@ -9,7 +9,14 @@ from datetime import timedelta
 import pytest
 
 from heatledger.jobs.telemetry import MERGED_LAYOUT, merge_readings
+from heatledger.operators.counter_steps import (
+    counter_points,
+    interpolated_daily_use,
+    without_glitches,
+)
 from heatledger.plans.catalogue import QUERIES
+from heatledger.plans.folder import DataFolder
+from heatledger.session import checkpointed
 from heatledger.sources.tables import VersionedTable
 from tests.support import METER, assert_rows, reading, rows_of, telemetry, utc
 from tests.test_physical_plans import plan_of
@@ -100,3 +107,31 @@ def test_a_merge_is_exact_when_its_keys_overfill_the_filter(spark, tmp_path, mon
     merge_readings(table, telemetry(session, corrected))
     expected = telemetry(spark, corrected + history[40:])
     assert_rows(table.read().drop("message_id"), rows_of(expected))
+
+
+def test_the_search_for_glitches_shuffles_the_points_by_day_once(large, awkward_data):
+    data = DataFolder(large, str(awkward_data))
+    use = interpolated_daily_use(without_glitches(counter_points(data.readings, data.params)))
+    use.collect()
+    of_the_points, of_the_spoilt_days = day_tasks(plan_of(use))
+    assert of_the_points == of_the_spoilt_days >= 10
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "corrected_savings_ledger",
+    ],
+)
+def test_spikes_are_sought_in_many_small_tasks(spark, sample_data, monkeypatch, name):
+    large, plans = taking_for(spark, sample_data / "etbuilding.parquet", 100), []
+
+    def noting_the_plan(df):
+        plans.append(plan_of(df))
+        return checkpointed(df)
+
+    monkeypatch.setattr("heatledger.operators.counter_steps.checkpointed", noting_the_plan)
+    spread, plain = (QUERIES[name](it, str(sample_data)) for it in (large, spark))
+    assert min(day_tasks(plans[0]), default=0) >= 10
+    assert re.search(r"scope#\d+, \d\d+\), REPARTITION_BY_NUM", plans[0])
+    assert_rows(spread, rows_of(plain), tolerance=1e-6)
