@@ -122,6 +122,7 @@ def test_the_search_for_glitches_shuffles_the_points_by_day_once(large, awkward_
     [
         "corrected_savings_ledger",
         "detect_wasteful_operation",
+        "fit_heating_signature",
     ],
 )
 def test_spikes_are_sought_in_many_small_tasks(spark, sample_data, monkeypatch, name):
