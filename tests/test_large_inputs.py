@@ -49,6 +49,7 @@ def large(spark, awkward_data):
         "counter_use_reconciliation",
         "interpolated_daily_use",
         "reset_safe_daily_use",
+        "meter_resets",
     ],
 )
 def test_days_are_sorted_in_more_tasks_as_the_input_grows(spark, large, awkward_data, name):
