@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from heatledger.functions.columns import named
 from heatledger.functions.periods import micros, utc_month
 from heatledger.schemas import DATE, DEVICE, DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, schema_of
-from heatledger.session import fits_broadcast
-from heatledger.sources.tables import Layout, Mark, VersionedTable
+from heatledger.session import estimated_bytes, fits_broadcast
+from heatledger.sources.tables import Layout, Mark, VersionedTable, in_ranges
 from heatledger.streaming.feed import Feed
 
 _DEVICE_COLUMNS = dict.fromkeys(DEVICE, STRING)
@@ -42,17 +42,26 @@ def archive_telemetry(
     Returns the archive.
     """
     archive = VersionedTable(spark, f"{output}/archive", _ARCHIVE)
-    same_reading = " AND ".join(f"new.{name} <=> old.{name}" for name in _ARCHIVE.schema.names)
 
     def add_unseen(batch: DataFrame, mark: Mark) -> None:
         stored = archive.read(archive.stored_partitions_of(batch))
         hashes = batch.select(F.xxhash64(*DEVICE, "time_index").alias("hash"))
+        size = estimated_bytes(batch)
         if fits_broadcast(hashes):
             # A small batch thus has only its likely copies shuffled, and not whole months.
             is_likely_copy = F.xxhash64(*DEVICE, "time_index") == F.col("hash")
             stored = stored.join(F.broadcast(hashes), is_likely_copy, "left_semi")
-        new, old = batch.distinct().alias("new"), stored.alias("old")
-        archive.append(new.join(old, F.expr(same_reading), "left_anti"), mark)
+        else:
+            size += estimated_bytes(stored)
+        old = stored.withColumn("archived", F.lit(True))
+        both = batch.withColumn("archived", F.lit(False)).unionByName(old)
+        unseen = (
+            in_ranges(both, size, "time_index", *DEVICE)
+            .groupBy(*_ARCHIVE.schema.names)
+            .agg(*named(archived="bool_or(archived)"))
+            .where("NOT archived")
+        )
+        archive.append(unseen, mark, in_order=True)
 
     def by_month(readings: DataFrame) -> DataFrame:
         return readings.drop("received_at").withColumn("month_start", utc_month("time_index"))

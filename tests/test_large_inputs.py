@@ -16,9 +16,11 @@ from heatledger.operators.counter_steps import (
 )
 from heatledger.plans.catalogue import QUERIES
 from heatledger.plans.folder import DataFolder
+from heatledger.schemas import TELEMETRY
 from heatledger.session import checkpointed
 from heatledger.sources.tables import VersionedTable
-from tests.support import METER, assert_rows, reading, rows_of, telemetry, utc
+from heatledger.streaming.devices import archive_telemetry
+from tests.support import METER, assert_rows, reading, rows_of, telemetry, utc, write_table
 from tests.test_physical_plans import plan_of
 
 
@@ -138,3 +140,14 @@ def test_spikes_are_sought_in_many_small_tasks(spark, sample_data, monkeypatch,
     assert min(day_tasks(plans[0]), default=0) >= 10
     assert re.search(r"scope#\d+, \d\d+\), REPARTITION_BY_NUM", plans[0])
     assert_rows(spread, rows_of(plain), tolerance=1e-6)
+
+
+def test_the_archive_shuffles_each_batch_once(spark, tmp_path, written_plans):
+    landing, days = tmp_path / "landing", ["2022-01-30", "2022-01-31", "2022-02-01"]
+    for number, delivered in enumerate((days[:2] * 2, days[1:] * 2)):
+        rows = [reading(METER, day, gas=1) for day in delivered]
+        write_table(landing / f"{number}.parquet", rows, TELEMETRY)
+        archive = archive_telemetry(spark, telemetry=str(landing), output=str(tmp_path / "output"))
+    assert [len(re.findall(r"\bExchange", plan)) for plan in written_plans] == [1, 1]
+    once = telemetry(spark, [reading(METER, day, gas=1) for day in days])
+    assert_rows(archive.drop("month_start"), rows_of(once.drop("received_at")))
