@@ -50,7 +50,10 @@ def counter_points(readings: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def _counter_days(points: DataFrame) -> DataFrame:
-    """Per counter and day: the steps within it, and the opening step that leads into it."""
+    """Per counter and day: the steps within it, and the opening step that leads into it.
+
+    The days are partitioned by building, which also serves later sums by day, month or building.
+    """
     day_before = "OVER (PARTITION BY edificio_id, counter ORDER BY day)"
     return (
         points.selectExpr("*", f"kwh - lag(kwh) {over_day(COUNTER)} AS step")
@@ -67,6 +70,7 @@ def _counter_days(points: DataFrame) -> DataFrame:
                 high_kwh="max(kwh)",
             )
         )
+        .transform(spread_points, "edificio_id")
         .selectExpr(
             "*",
             f"lag(last_time) {day_before} AS opening_from",

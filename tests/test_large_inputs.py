@@ -151,3 +151,18 @@ def test_the_archive_shuffles_each_batch_once(spark, tmp_path, written_plans):
     assert [len(re.findall(r"\bExchange", plan)) for plan in written_plans] == [1, 1]
     once = telemetry(spark, [reading(METER, day, gas=1) for day in days])
     assert_rows(archive.drop("month_start"), rows_of(once.drop("received_at")))
+
+
+def final_tasks(df) -> int:
+    """The partitions of the last shuffle, or 0 if their number is left to the session."""
+    last = re.search(r"\bExchange .*", plan_of(df))[0]
+    return int(fixed[1]) if (fixed := re.search(r"(\d+)\), REPARTITION_BY_NUM", last)) else 0
+
+
+@pytest.fixture
+def huge(spark, awkward_data):
+    return taking_for(spark, awkward_data / "etbuilding.parquet", 10_000)
+
+
+def test_months_are_reconciled_in_more_tasks_as_the_input_grows(huge, awkward_data):
+    assert final_tasks(QUERIES["counter_use_reconciliation"](huge, str(awkward_data))) >= 1000
