@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.functions.periods import utc_day
-from heatledger.session import estimated_bytes, source_bytes, tasks_needed
+from heatledger.session import checkpoint_partitions, estimated_bytes, source_bytes, tasks_needed
+
+
+def _tasks_for(df: DataFrame) -> int | None:
+    """How many tasks keep each one's share of the sources of ``df`` small, or None for a few.
+
+    A checkpoint's size is unknown, so it keeps the tasks that it was made in.
+    """
+    spark = df.sparkSession
+    tasks, kept = tasks_needed(spark, source_bytes(df)), checkpoint_partitions(df)
+    return kept if kept > (tasks or spark.sparkContext.defaultParallelism) else tasks
 
 
 def spread_buildings(df: DataFrame) -> DataFrame:
@@ -30,14 +40,14 @@ def spread_points(df: DataFrame, *keys: str) -> DataFrame:
 
     Small inputs are left as they are.
     """
-    tasks = tasks_needed(df.sparkSession, source_bytes(df))
+    tasks = _tasks_for(df)
     return df.repartition(tasks, *keys) if tasks else df
 
 
 def spread_for_joins(df: DataFrame, *keys: str, sized_like: DataFrame) -> DataFrame:
     """`spread_points` for a checkpoint of ``sized_like``, in one shuffle that joins can share."""
     spark = df.sparkSession
-    tasks = tasks_needed(spark, source_bytes(sized_like))
+    tasks = _tasks_for(sized_like)
     # With fewer partitions than the session's, each join would have a shuffle of its own.
     fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(tasks, fewest), *keys) if tasks else df

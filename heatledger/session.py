@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,17 +77,26 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _sources(df: DataFrame) -> list[JavaObject]:
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
+
+
 def source_bytes(df: DataFrame) -> int:
     """The size of the sources of ``df``, which joins do not inflate. Nothing is run to get it.
 
     Sources of unknown size, such as databases and checkpoints, count as nothing.
     """
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sources = (leaves.apply(place) for place in range(leaves.size()))
-    sizes = (int(it.stats().sizeInBytes()) for it in sources if it.nodeName() != "LogicalRDD")
+    sizes = (int(it.stats().sizeInBytes()) for it in _sources(df) if it.nodeName() != "LogicalRDD")
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def checkpoint_partitions(df: DataFrame) -> int:
+    """The most partitions of any checkpoint that ``df`` reads, or 0. Nothing is run to get it."""
+    checkpoints = (it for it in _sources(df) if it.nodeName() == "LogicalRDD")
+    return max((it.rdd().getNumPartitions() for it in checkpoints), default=0)
+
+
 def tasks_needed(spark: SparkSession, stored_bytes: int) -> int | None:
     """How many tasks can sort the rows of so many stored bytes, or None if they are only a few.
 

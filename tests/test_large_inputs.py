@@ -166,3 +166,15 @@ def huge(spark, awkward_data):
 
 def test_months_are_reconciled_in_more_tasks_as_the_input_grows(huge, awkward_data):
     assert final_tasks(QUERIES["counter_use_reconciliation"](huge, str(awkward_data))) >= 1000
+
+
+def test_rises_are_interpolated_in_more_tasks_as_the_input_grows(huge, awkward_data):
+    assert final_tasks(QUERIES["interpolated_daily_use"](huge, str(awkward_data))) >= 1000
+
+
+def test_points_from_a_checkpoint_keep_their_number_of_tasks(spark, awkward_data):
+    data, tasks = DataFolder(spark, str(awkward_data)), spark.sparkContext.defaultParallelism + 3
+    points = counter_points(data.readings, data.params)
+    use = interpolated_daily_use(checkpointed(points.repartition(tasks)))
+    assert final_tasks(use) == tasks
+    assert_rows(use, rows_of(interpolated_daily_use(points)))
