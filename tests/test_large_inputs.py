@@ -178,3 +178,7 @@ def test_points_from_a_checkpoint_keep_their_number_of_tasks(spark, awkward_data
     use = interpolated_daily_use(checkpointed(points.repartition(tasks)))
     assert final_tasks(use) == tasks
     assert_rows(use, rows_of(interpolated_daily_use(points)))
+
+
+def test_days_are_joined_up_in_more_tasks_as_the_input_grows(huge, awkward_data):
+    assert final_tasks(QUERIES["reset_safe_daily_use"](huge, str(awkward_data))) >= 1000
