@@ -118,9 +118,8 @@ def with_neighbours(
 
     on_edge = "previous_time IS NULL OR next_time IS NULL"
     # Inner points are complete, and stay with their day.
-    over_edges = (
-        f"OVER (PARTITION BY {', '.join(series)}, if({on_edge}, NULL, day) ORDER BY time_index)"
-    )
+    scope = f"if({on_edge}, NULL, day) AS _scope"
+    over_edges = f"OVER (PARTITION BY {', '.join(series)}, _scope ORDER BY time_index)"
     completed = {
         name: f"if({name.partition('_')[0]}_time IS NULL, {among_edges}, {name})"
         for name, among_edges in neighbours(over_edges).items()
@@ -128,6 +127,8 @@ def with_neighbours(
     return (
         points.select("*", *named(**neighbours(over_day(series))))
         .where(f"{on_edge} OR {wanted}")
+        .selectExpr("*", scope)
+        .transform(spread_points, *series, "_scope")
         .select(*points.columns, *named(**completed))
         .where(wanted)
     )

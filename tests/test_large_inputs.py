@@ -182,3 +182,7 @@ def test_points_from_a_checkpoint_keep_their_number_of_tasks(spark, awkward_data
 
 def test_days_are_joined_up_in_more_tasks_as_the_input_grows(huge, awkward_data):
     assert final_tasks(QUERIES["reset_safe_daily_use"](huge, str(awkward_data))) >= 1000
+
+
+def test_the_edges_of_days_meet_in_more_tasks_as_the_input_grows(huge, awkward_data):
+    assert final_tasks(QUERIES["meter_resets"](huge, str(awkward_data))) >= 1000
