@@ -17,7 +17,7 @@ from heatledger.functions.periods import utc_day
 from heatledger.operators.counter_steps import metered_days
 from heatledger.operators.filters import filter_sensors
 from heatledger.operators.lookups import attach_building_params, attach_month_weight
-from heatledger.operators.series import spread_buildings
+from heatledger.operators.series import spread_buildings, spread_for_joins
 from heatledger.operators.validation import PLAUSIBLE_RANGES
 from heatledger.schemas import DOUBLE, GAUGES, extended
 from heatledger.session import checkpointed
@@ -72,9 +72,11 @@ def explained_days(readings: DataFrame, params: DataFrame, profiles: DataFrame)
         .transform(filter_sensors, params)
         .groupBy("edificio_id", utc_day("time_index").alias("day"))
         .agg(*named(indoor_temp=f"avg({temperature})"))
+        .transform(spread_for_joins, "edificio_id", "day", sized_like=readings)
     )
     return (
         _with_peer_mean(days, "weather", "log_load", prior="zeroifnull(ln(season))")
+        .transform(spread_for_joins, "edificio_id", "day", sized_like=readings)
         .join(indoors, ["edificio_id", "day"], "left")
         .withColumn("weather", F.exp("weather"))
         .select("edificio_id", "day", "use_kwh", "season", "weather", "indoor_temp")
@@ -148,6 +150,7 @@ def wasteful_spells(
     in_order = "OVER (PARTITION BY edificio_id ORDER BY day)"
     spells = (
         _with_peer_mean(fitted, "usual_error", "least(abs(excess), 1)", prior="0")
+        .transform(spread_for_joins, "edificio_id", sized_like=readings)
         .join(assessed, "edificio_id", "left_semi")
         .where(f"excess > greatest({float(min_excess)}D, 2 * scatter, 2 * usual_error)")
         .selectExpr("*", f"datediff(day, lag(day) {in_order}) - 1 AS pause_days")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named, stacked
-from heatledger.functions.periods import MICROS_PER_DAY, utc_day
+from heatledger.functions.periods import MICROS_PER_DAY, utc_day, utc_day_sql
 from heatledger.operators.counters import counter_extremes
 from heatledger.operators.filters import filter_meter_readings
 from heatledger.operators.series import (
@@ -217,7 +217,8 @@ def _dips(points: DataFrame, counters: DataFrame) -> DataFrame:
         )
     )
     # The lower half is left on the day of the fall, or else on the next day with a high enough top.
-    next_day = "array_min(filter(highs, top -> top.day > fall_day AND top.kwh > half_way).day)"
+    later_tops = "filter(highs, top -> top.since > since AND top.kwh > half_way)"
+    next_day = utc_day_sql(f"array_min({later_tops}.since)")
     return (
         falls.withColumn("day", F.expr(f"explode(array(fall_day, {next_day}))"))
         .join(points, [*COUNTER, "day"])
@@ -229,6 +230,19 @@ def _dips(points: DataFrame, counters: DataFrame) -> DataFrame:
     )
 
 
+def _day_outlines(points: DataFrame) -> DataFrame:
+    """Per counter and day: its top, its first instant, and its first and all positive values."""
+    return points.groupBy(*COUNTER, "day").agg(
+        *named(
+            kwh="max(kwh)",
+            since="min(time_index)",
+            before="min(time_index) FILTER (WHERE kwh > 0)",
+            first_kwh="min_by(kwh, time_index) FILTER (WHERE kwh > 0)",
+            n_positive="count_if(kwh > 0)",
+        )
+    )
+
+
 def without_glitches(points: DataFrame) -> DataFrame:
     """The points less spikes and runs of false low values, which would count as huge rises.
 
@@ -241,18 +255,15 @@ def without_glitches(points: DataFrame) -> DataFrame:
     # With no nulls left for the joins to filter, all uses of the points share one shuffle.
     known = " AND ".join(f"{name} IS NOT NULL" for name in (*COUNTER, "day", "time_index", "kwh"))
     by_day = spread_for_joins(kept.where(known), *COUNTER, "day", sized_like=points)
-    days = kept.groupBy(*COUNTER, "day").agg(
-        *named(
-            kwh="max(kwh)",
-            since="min(time_index)",
-            before="min(time_index) FILTER (WHERE kwh > 0)",
-            first_kwh="min_by(kwh, time_index) FILTER (WHERE kwh > 0)",
-            n_positive="count_if(kwh > 0)",
-        )
+    days = _day_outlines(by_day)
+    highs = (
+        spread_for_joins(days, *COUNTER, sized_like=points)
+        .groupBy(*COUNTER)
+        .agg(*named(highs="collect_list(struct(since, kwh))"))
     )
-    counters = days.groupBy(*COUNTER).agg(
+    with_undated = days.unionByName(_day_outlines(kept.where(f"NOT ({known})")))
+    counters = with_undated.groupBy(*COUNTER).agg(
         *named(
-            highs="collect_list(struct(day, kwh))",
             since="min(since)",
             before="min(before)",
             first_kwh="min_by(first_kwh, before)",
@@ -261,7 +272,7 @@ def without_glitches(points: DataFrame) -> DataFrame:
     )
     starts_falsely = f"since < before AND first_kwh > {_IMPLAUSIBLE_STEPS} * mean_step"
     spoilt_days = (
-        _dips(by_day, counters.select(*COUNTER, "highs"))
+        _dips(by_day, highs)
         .unionByName(counters.where(starts_falsely).select(*COUNTER, "since", "before"))
         .withColumn("day", F.explode(F.sequence(utc_day("since"), utc_day("before"))))
         .transform(spread_for_joins, *COUNTER, "day", sized_like=points)

@@ -27,12 +27,13 @@ def _tasks_for(df: DataFrame) -> int | None:
 def spread_buildings(df: DataFrame) -> DataFrame:
     """Partition by building, with at least a task per core, for a step that is costly per row.
 
-    Adaptive execution goes by bytes, and would put such work into too few tasks.
+    Adaptive execution goes by bytes, and would put such work into too few tasks. Large inputs get
+    more tasks than the session has shuffle partitions.
     """
     spark = df.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) >> 20)
     allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(min(useful, allowed), "edificio_id")
+    return df.repartition(max(min(useful, allowed), _tasks_for(df) or 0), "edificio_id")
 
 
 def spread_points(df: DataFrame, *keys: str) -> DataFrame:
@@ -45,7 +46,7 @@ def spread_points(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_for_joins(df: DataFrame, *keys: str, sized_like: DataFrame) -> DataFrame:
-    """`spread_points` for a checkpoint of ``sized_like``, in one shuffle that joins can share."""
+    """`spread_points` by the size of ``sized_like``, in one shuffle that joins can share."""
     spark = df.sparkSession
     tasks = _tasks_for(sized_like)
     # With fewer partitions than the session's, each join would have a shuffle of its own.

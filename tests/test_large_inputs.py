@@ -9,11 +9,14 @@ from datetime import timedelta
 import pytest
 
 from heatledger.jobs.telemetry import MERGED_LAYOUT, merge_readings
+from heatledger.models.wasteful_operation import explained_days
 from heatledger.operators.counter_steps import (
     counter_points,
     interpolated_daily_use,
+    metered_days,
     without_glitches,
 )
+from heatledger.operators.series import spread_buildings
 from heatledger.plans.catalogue import QUERIES
 from heatledger.plans.folder import DataFolder
 from heatledger.schemas import TELEMETRY
@@ -186,3 +189,16 @@ def test_days_are_joined_up_in_more_tasks_as_the_input_grows(huge, awkward_data)
 
 def test_the_edges_of_days_meet_in_more_tasks_as_the_input_grows(huge, awkward_data):
     assert final_tasks(QUERIES["meter_resets"](huge, str(awkward_data))) >= 1000
+
+
+def test_buildings_are_fitted_in_more_tasks_as_the_input_grows(huge, awkward_data):
+    assert final_tasks(spread_buildings(DataFolder(huge, str(awkward_data)).readings)) >= 1000
+
+
+def test_days_are_metered_and_explained_in_many_small_tasks(spark, awkward_data):
+    cores = spark.sparkContext.defaultParallelism
+    session = taking_for(spark, awkward_data / "etbuilding.parquet", 20 * cores)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = DataFolder(session, str(awkward_data))
+    assert final_tasks(metered_days(data.readings, data.params)) > 2 * cores
+    assert final_tasks(explained_days(data.readings, data.params, data.profiles)) > 2 * cores
