@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.operators.series import spread_buildings
+from heatledger.operators.series import spread_buildings, spread_for_joins
 from heatledger.schemas import DOUBLE, INT, STRING, schema_of
 
 # Daily means outside this range, in degrees Celsius, are fault codes.
@@ -23,9 +23,12 @@ _SIGNATURE = schema_of(edificio_id=STRING, n_days=INT, **dict.fromkeys(_FIGURES,
 
 def with_outdoor_temperature(days: DataFrame, outdoors: DataFrame) -> DataFrame:
     """The building-days that have a plausible ``outdoor_c``: the mean of their distinct values."""
+    keys = ["edificio_id", "day"]
     plausible = outdoors.where(F.col("temp_c").between(*PLAUSIBLE_OUTDOORS))
-    means = plausible.groupBy("edificio_id", "day").agg(F.expr("avg(DISTINCT temp_c) AS outdoor_c"))
-    return days.join(means, ["edificio_id", "day"])
+    both = days.join(plausible, keys)
+    days, plausible = (spread_for_joins(it, *keys, sized_like=both) for it in (days, plausible))
+    means = plausible.groupBy(*keys).agg(F.expr("avg(DISTINCT temp_c) AS outdoor_c"))
+    return days.join(means, keys)
 
 
 def _fitter(lowest: float, highest: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -9,6 +9,7 @@ from datetime import timedelta
 import pytest
 
 from heatledger.jobs.telemetry import MERGED_LAYOUT, merge_readings
+from heatledger.models.heating_signature import with_outdoor_temperature
 from heatledger.models.wasteful_operation import explained_days
 from heatledger.operators.counter_steps import (
     counter_points,
@@ -19,7 +20,7 @@ from heatledger.operators.counter_steps import (
 from heatledger.operators.series import spread_buildings
 from heatledger.plans.catalogue import QUERIES
 from heatledger.plans.folder import DataFolder
-from heatledger.schemas import TELEMETRY
+from heatledger.schemas import OUTDOOR_TEMPERATURE, TELEMETRY
 from heatledger.session import checkpointed
 from heatledger.sources.tables import VersionedTable
 from heatledger.streaming.devices import archive_telemetry
@@ -202,3 +203,20 @@ def test_days_are_metered_and_explained_in_many_small_tasks(spark, awkward_data)
     data = DataFolder(session, str(awkward_data))
     assert final_tasks(metered_days(data.readings, data.params)) > 2 * cores
     assert final_tasks(explained_days(data.readings, data.params, data.profiles)) > 2 * cores
+
+
+def test_days_meet_the_weather_in_more_tasks_as_the_input_grows(spark, tmp_path):
+    day, location = utc("2022-01-01").date(), tmp_path / "outdoors.parquet"
+    temperatures = [("a", day, degrees) for degrees in (1.0, 1.0, 4.0, 999.0, None)]
+    write_table(location, [*temperatures, ("b", day, 999.0)], OUTDOOR_TEMPERATURE)
+
+    def joined(megabytes):
+        session = taking_for(spark, location, megabytes)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        days = session.createDataFrame([(it, day) for it in "abc"], "edificio_id string, day date")
+        return with_outdoor_temperature(days, session.read.parquet(str(location)))
+
+    plan = plan_of(joined(10_000))
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert min(day_tasks(plan), default=0) >= 1000
+    assert_rows(joined(100), [("a", day, 2.5)])
