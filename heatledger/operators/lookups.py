@@ -31,7 +31,8 @@ def join_lookup(
     `hot_buildings` are repeated once per salt, and each partition of ``rows`` takes one salt.
     Unlike a hash of the row, that also splits a mass of identical rows; unlike a random salt, it
     is the same when a task is run again. The join's partitioning then serves no later step, which
-    leaves adaptive execution free to split it further.
+    leaves adaptive execution free to split it further. A task holds only its share of the lookup,
+    and ``rows`` pass through it unsorted, however many they are.
 
     ``how`` is 'inner' or 'left'. ``sized_like`` is a cheaper frame with the same hot buildings.
     """
@@ -41,7 +42,7 @@ def join_lookup(
     n_salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, ["edificio_id", "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("shuffle_hash"), ["edificio_id", "_salt"], how).drop("_salt")
 
 
 def attach_building_params(

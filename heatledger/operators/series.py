@@ -83,15 +83,25 @@ def label_runs(df: DataFrame, series: Sequence[str], position: str) -> DataFrame
 def distinct_by_day(readings: DataFrame, series: Sequence[str], *columns: str) -> DataFrame:
     """The distinct ``time_index`` and ``columns`` of each series, partitioned by it and ``day``.
 
-    Copies are folded and a day's readings are packed before any shuffle. They are unpacked only
-    after `spread_points` has dealt out the days.
+    Copies are folded per partition of ``readings`` first, so a mass of them never meets in one
+    task. A small input does that where it is read, and packs each day. A large one's partitions
+    would take too much memory, so they are first cut up by day, among tasks sized by the input.
     """
-    reading = F.struct("time_index", *columns)
+    keys = [*series, "day"]
+    dated = readings.select(*series, utc_day("time_index").alias("day"), "time_index", *columns)
+    if tasks := _tasks_for(dated):
+        return (
+            dated.withColumn("_source", F.spark_partition_id())
+            .repartition(tasks, "_source", *keys)
+            .distinct()
+            .drop("_source")
+            .repartition(tasks, *keys)
+            .distinct()
+        )
     return (
-        readings.groupBy(*series, utc_day("time_index").alias("day"))
-        .agg(F.collect_set(reading).alias("readings"))
-        .transform(spread_points, *series, "day")
-        .select(*series, "day", F.inline_outer("readings"))
+        dated.groupBy(*keys)
+        .agg(F.collect_set(F.struct("time_index", *columns)).alias("readings"))
+        .select(*keys, F.inline_outer("readings"))
     )
 
 

@@ -17,10 +17,10 @@ from heatledger.operators.counter_steps import (
     metered_days,
     without_glitches,
 )
-from heatledger.operators.series import spread_buildings
+from heatledger.operators.series import distinct_by_day, spread_buildings
 from heatledger.plans.catalogue import QUERIES
 from heatledger.plans.folder import DataFolder
-from heatledger.schemas import OUTDOOR_TEMPERATURE, TELEMETRY
+from heatledger.schemas import GAS, OUTDOOR_TEMPERATURE, TELEMETRY
 from heatledger.session import checkpointed
 from heatledger.sources.tables import VersionedTable
 from heatledger.streaming.devices import archive_telemetry
@@ -220,3 +220,36 @@ def test_days_meet_the_weather_in_more_tasks_as_the_input_grows(spark, tmp_path)
     assert "ENSURE_REQUIREMENTS" not in plan
     assert min(day_tasks(plan), default=0) >= 1000
     assert_rows(joined(100), [("a", day, 2.5)])
+
+
+@pytest.mark.parametrize(
+    ("threshold", "join"), [("1g", "BroadcastHashJoin"), ("-1", "ShuffledHashJoin")]
+)
+def test_readings_are_only_held_in_tasks_sized_by_the_input(huge, awkward_data, threshold, join):
+    huge.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = plan_of(QUERIES["reset_safe_daily_use"](huge, str(awkward_data)))
+    in_sized_tasks, _, while_reading = plan.rpartition("REPARTITION_BY_NUM")
+    assert "ENSURE_REQUIREMENTS" not in in_sized_tasks
+    assert not re.search("Aggregate|Sort", while_reading)
+    assert re.search(f"{join} .*BuildRight", while_reading)
+
+
+def test_copies_are_folded_within_and_across_the_files_of_a_large_input(spark, tmp_path):
+    times = [utc("2022-01-01") + timedelta(hours=hours) for hours in (0, 23, 24)]
+    distinct = [(time, gas) for time in times for gas in (1.0, 2.0, None)]
+    for number in range(4):
+        rows = [reading(METER, time, gas=gas) for time, gas in distinct[number:] * 50]
+        write_table(tmp_path / f"{number}.parquet", rows, TELEMETRY)
+    readings = taking_for(spark, tmp_path, 100).read.parquet(str(tmp_path))
+    folded = distinct_by_day(readings, ["entity_id"], GAS)
+    across_files, within_files = day_tasks(plan_of(folded))
+    assert across_files == within_files >= 10
+    expected = [(METER, time.date(), time.replace(tzinfo=None), gas) for time, gas in distinct]
+    assert_rows(folded, expected)
+
+
+def test_gaps_are_found_in_one_scan_of_a_large_input(spark, large, awkward_data):
+    spread, plain = (QUERIES["reporting_gaps"](it, str(awkward_data)) for it in (large, spark))
+    spread.collect()
+    assert plan_of(spread).count("FileScan") == 1
+    assert_rows(spread, rows_of(plain))
